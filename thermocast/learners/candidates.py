@@ -1,0 +1,62 @@
+"""The candidate models, their settings, and fitting them to a block of series."""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+from thermocast.learners import least_squares, networks, trees
+from thermocast.learners.blocks import unpadded
+from thermocast.settings import DECISION_TREE, GRADIENT_BOOSTING, LINEAR, NEURAL_MODELS, RANDOM_FOREST, SEED
+
+# Hyperparameters of every candidate, in candidate order.
+SETTINGS = {
+    LINEAR: {},
+    DECISION_TREE: {"max_depth": 5, "random_state": SEED},
+    RANDOM_FOREST: {"n_estimators": 200, "random_state": SEED},
+    GRADIENT_BOOSTING: {
+        "n_estimators": 200,
+        "max_depth": 4,
+        "learning_rate": 0.05,
+        "subsample": 0.9,
+        "colsample": 0.9,
+        "leaf_l2": 1.0,
+        "random_state": SEED,
+    },
+    **{
+        name: {"epochs_max": 100, "batch_size": 16, "patience": 20, "validation_split": 0.1, "random_state": SEED}
+        for name in NEURAL_MODELS
+    },
+}
+
+_TREE_LEARNERS = {DECISION_TREE: trees.fit_tree, RANDOM_FOREST: trees.fit_forest, GRADIENT_BOOSTING: trees.fit_boosted}
+
+
+def logged_settings(name: str) -> dict[str, str]:
+    """A candidate's hyperparameters and architecture as the run log holds them."""
+    layers = networks.ARCHITECTURES[name]._asdict() | {"optimizer": "adam", "loss": "mse"} if name in NEURAL_MODELS else {}
+    return {key: str(value) for key, value in ((SETTINGS[name] | layers) or {"fit_intercept": True}).items()}
+
+
+def fit(
+    name: str, inputs: np.ndarray, target: np.ndarray, n_train: np.ndarray, scaler: np.ndarray | None
+) -> Mapping[str, pa.Array]:
+    """Fit a candidate on the first ``n_train`` rows of each series; return the saved-model columns it fills.
+
+    ``scaler`` holds each series' feature means followed by its scales; only networks need it.
+    """
+    inputs, target = inputs[:, : n_train.max()], target[:, : n_train.max()]
+    intercept, weights, fitted = np.zeros(len(inputs)), np.zeros((len(inputs), inputs.shape[2])), {}
+    if name == LINEAR:
+        intercept, weights = least_squares.fit_rows(rows[:size] for rows, size in zip(np.dstack([inputs, target]), n_train))
+    elif name in _TREE_LEARNERS:
+        intercept, fitted["trees"] = _TREE_LEARNERS[name](inputs, target, n_train, **SETTINGS[name])
+    else:
+        means, scales = np.hsplit(scaler, 2)
+        standard = (inputs - means[:, None]) / scales[:, None]
+        net = networks.ARCHITECTURES[name]
+        parameters, epochs = networks.fit_network(net, standard, target, n_train, **SETTINGS[name])
+        parts = [pa.repeat(name, len(inputs)), *map(unpadded, (means, scales, parameters))]
+        fitted["network"] = pa.StructArray.from_arrays(parts, ["architecture", "means", "scales", "parameters"])
+        fitted["epochs_trained"] = pa.array(epochs, pa.int32())
+    return {"intercept": pa.array(intercept), "weights": unpadded(weights), **fitted}
