@@ -54,33 +54,33 @@ def recursive_path(model: Column, recent: Column | str, future: Column | str, no
     return F.arrow_udf(_paths, "array<double>").asNondeterministic()(model, recent, future, noise)
 
 
-def _future(horizon: int | str) -> Column:
-    """The steps after an origin as an array of (year, month, projected CO2)."""
+def _started(models: DataFrame, starts: DataFrame, horizon: int | Column) -> DataFrame:
+    """Models beside their origin, the ``horizon``, and the ``future`` steps as (year, month, projected CO2)."""
     year = "int(last_year + months DIV 12)"
     step = f"named_struct('obs_year', {year}, 'obs_month', months % 12 + 1, 'co2', {trend_at(year)})"
-    return F.expr(f"transform(sequence(month(last_month), month(last_month) + {horizon} - 1), months -> {step})")
-
-
-def _started(models: DataFrame, starts: DataFrame) -> DataFrame:
-    return models.join(starts.where(CAN_FORECAST), "series_id")
+    future = f"transform(sequence(month(last_month), month(last_month) + horizon - 1), months -> {step})"
+    return (
+        models.join(starts.where(CAN_FORECAST), "series_id")
+        .withColumn("horizon", horizon if isinstance(horizon, Column) else F.lit(check_horizon(horizon)))
+        .withColumn("future", F.expr(future))
+    )
 
 
-def with_path(models: DataFrame, starts: DataFrame, horizon: int | str, noise_seed: int | None = None) -> DataFrame:
+def with_path(models: DataFrame, starts: DataFrame, horizon: int | Column, noise_seed: int | None = None) -> DataFrame:
     """Join models to their series' origin and add the forecast ``path``. Too short series drop out.
 
-    ``horizon`` is a number of months or the name of a column that holds one. With a
+    ``horizon`` is a number of months, or a column with one for each model. With a
     ``noise_seed``, the array ``noise`` is added to the steps before they are fed back.
     """
-    started, noise = _started(models, starts), None
-    horizon = horizon if isinstance(horizon, str) else check_horizon(horizon)
+    started, noise = _started(models, starts, horizon), None
     if noise_seed is not None:
-        steps, scale = F.expr(f"sequence(1, {horizon})"), F.col("noise_scale")
+        steps, scale = F.expr("sequence(1, horizon)"), F.col("noise_scale")
         draws = F.transform(steps, lambda step: standard_normal(noise_seed, "series_id", step) * scale + 0.0)
         started, noise = started.withColumn("noise", draws), F.col("noise")
-    return started.withColumn("path", recursive_path(model_struct(models), "recent", _future(horizon), noise))
+    return started.withColumn("path", recursive_path(model_struct(models), "recent", "future", noise))
 
 
-def forecast(models: DataFrame, starts: DataFrame, horizon: int | str, noise_seed: int | None = None) -> DataFrame:
+def forecast(models: DataFrame, starts: DataFrame, horizon: int | Column, noise_seed: int | None = None) -> DataFrame:
     """One row per model and future month: ``step_no``, the month, projected ``co2``, ``noise`` and ``forecast``."""
     kept = [column for column in ("series_id", "model_name", "test_rmse") if column in models.columns]
     noise = "0D" if noise_seed is None else "noise[step]"
@@ -119,7 +119,6 @@ def noise_bands(
     if not 0 < coverage < 1:
         raise ValueError(f"The coverage must lie between 0 and 1, got {coverage}")
     quantiles = [NormalDist().inv_cdf((path + 0.5) / n_paths) for path in range(n_paths)]
-    check_horizon(horizon)
 
     def bands(saved: pa.Array, recent: pa.Array, future: pa.Array, scale: pa.Array) -> pa.Array:
         shocks = np.random.default_rng(seed).permuted(np.tile(quantiles, (horizon, 1, 1)), axis=2)
@@ -136,9 +135,9 @@ def noise_bands(
 
     simulated = F.arrow_udf(bands, "array<struct<band_low: double, band_high: double>>").asNondeterministic()
     return (
-        _started(models, starts)
+        _started(models, starts, horizon)
         .repartition(full_parallelism(models), "series_id")
-        .withColumn("bands", simulated(model_struct(models), "recent", _future(horizon), "noise_scale"))
+        .withColumn("bands", simulated(model_struct(models), "recent", "future", "noise_scale"))
         .selectExpr("*", "posexplode(bands) AS (step, band)")
         .selectExpr(
             "series_id", "step + 1 AS step_no", "add_months(last_month, step + 1) AS month_start", "model_name", "band.*"
@@ -179,7 +178,7 @@ def response_documents(models: DataFrame, history: DataFrame, horizon: int) -> D
         'month', ahead.obs_month, 'co2', ahead.co2,
         'Temperature_Forecast', if(abs(path[step]) < double('inf'), path[step], NULL))"""
     observed = "named_struct('Date', string(seen.month_start), 'Temperature_Anomaly', seen.anomaly)"
-    response = f"""named_struct('model_name', model_name, 'months_ahead', {horizon},
+    response = f"""named_struct('model_name', model_name, 'months_ahead', horizon,
         'historical', transform(past, seen -> {observed}), 'forecast', transform(future, (ahead, step) -> {step}))"""
     paths = with_path(models, origins(history, F.expr(_PAST)), horizon)
-    return paths.withColumn("future", _future(horizon)).selectExpr("series_id", f"{response} AS response")
+    return paths.selectExpr("series_id", f"{response} AS response")

@@ -41,7 +41,7 @@ def requested_forecasts(resolved: DataFrame, models: DataFrame, starts: DataFram
         .agg(F.max("months_used").alias("horizon"))
     )
     so_far = "avg(forecast) OVER (PARTITION BY series_id, model_name ORDER BY step_no ROWS UNBOUNDED PRECEDING)"
-    steps = forecast(models.join(wanted, ["series_id", "model_name"]), starts, "horizon")
+    steps = forecast(models.join(wanted, ["series_id", "model_name"]), starts, F.col("horizon"))
     return steps.selectExpr("series_id", "model_name", "step_no", "month_start", "co2", "forecast", f"{so_far} AS mean_forecast")
 
 
