@@ -1,14 +1,17 @@
 """Slow, plain-Python versions of the model computations, with least squares in exact fractions."""
 
 import math
+import struct
 from collections import defaultdict
 from datetime import date
 from fractions import Fraction
-from functools import cache
+from functools import cache, lru_cache
+from itertools import count
 from statistics import fmean, pstdev, pvariance
 from typing import NamedTuple
 
-from tests.support import input_rows
+from tests.support import input_rows, run_sql, tuples
+from thermocast.plans.ingestion_sql import FRAME_FROM_FILES
 
 
 class Month(NamedTuple):
@@ -47,6 +50,15 @@ def histories(folder):
     return dict(found)
 
 
+@cache
+def file_histories(folder):
+    """Series -> the rows that its two newest files give, in order."""
+    found = defaultdict(tuple)
+    for series, _, start, _, _, anomaly, co2 in sorted(tuples(run_sql(FRAME_FROM_FILES, folder))):
+        found[series] += (Month(start, anomaly, co2),)
+    return dict(found)
+
+
 @cache
 def saved_models(folder):
     """Series -> name -> saved model, best first."""
@@ -125,14 +137,37 @@ def co2_trend(history):
     return intercept, *slopes
 
 
+@lru_cache(maxsize=8)
+def unpack(features, values):
+    """Packed trees as (nodes, position of the root) pairs, all over one list of nodes."""
+    features = struct.unpack(f"{len(features)}b", features)
+    n_trees = len(features) - 2 * sum(feature >= 0 for feature in features)
+    nodes, children = [], count(n_trees)
+    for feature, value in zip(features, struct.unpack(f"<{len(features)}d", values)):
+        if feature < 0:
+            nodes.append(dict(feature=None, leaf=value))
+        else:
+            nodes.append(dict(feature=feature, threshold=value, lo=next(children), hi=next(children)))
+    return [(nodes, root) for root in range(n_trees)]
+
+
+def trees_of(model):
+    """A model's trees, in either saved form, as (nodes, position of the root) pairs."""
+    if model.get("packed_trees"):
+        return unpack(**model["packed_trees"])
+    return [(nodes, 0) for nodes in model.get("trees") or []]
+
+
+def leaf_reached(nodes, root, inputs):
+    node = nodes[root]
+    while node["feature"] is not None:
+        node = nodes[node["lo"] if inputs[node["feature"]] <= node["threshold"] else node["hi"]]
+    return node["leaf"]
+
+
 def predict(model, inputs):
-    total = model["intercept"] + _dot(model["weights"], inputs)
-    for tree in model["trees"]:
-        node = tree[0]
-        while node["feature"] is not None:
-            node = tree[node["lo"] if inputs[node["feature"]] <= node["threshold"] else node["hi"]]
-        total += node["leaf"]
-    return total
+    leaves = [leaf_reached(nodes, root, inputs) for nodes, root in trees_of(model)]
+    return model["intercept"] + _dot(model["weights"], inputs) + sum(leaves)
 
 
 @cache
@@ -146,7 +181,8 @@ def future(history, n_months):
 def forecast(model, history, n_months, noise=None, predictor=predict):
     values, steps = [month.anomaly for month in history], []
     for at, (day, co2) in enumerate(future(history, n_months)):
-        values.append(predictor(model, (day.year, day.month, co2, values[-1], values[-12])) + (noise[at] if noise else 0))
+        prediction = predictor(model, (day.year, day.month, co2, values[-1], values[-12]))
+        values.append(prediction + (noise[at] if noise else 0))
         steps.append(Step(at + 1, day, co2, values[-1]))
     return steps
 
@@ -155,7 +191,10 @@ def errors(actuals, predictions):
     """RMSE, MAE, R² and the spread of the residuals."""
     residuals = [actual - prediction for actual, prediction in zip(actuals, predictions, strict=True)]
     rmse = math.sqrt(fmean(residual**2 for residual in residuals))
-    r2 = None if len(actuals) == 1 else float(rmse < 1e-9) if len(set(actuals)) == 1 else 1 - rmse**2 / pvariance(actuals)
+    if len(set(actuals)) > 1:
+        r2 = 1 - rmse**2 / pvariance(actuals)
+    else:
+        r2 = float(rmse < 1e-9) if len(actuals) > 1 else None
     return rmse, fmean(map(abs, residuals)), r2, pstdev(residuals)
 
 
@@ -167,7 +206,8 @@ def answers(folder):
     """Request id -> (months used, model used, outcome, last month, last forecast, mean forecast)."""
     found = {}
     for request in input_rows(folder, "forecast_requests"):
-        models, history = saved_models(folder).get(request["series_id"], {}), histories(folder).get(request["series_id"], ())
+        models = saved_models(folder).get(request["series_id"], {})
+        history = histories(folder).get(request["series_id"], ())
         n_months = 300 if request["months_ahead"] is None else request["months_ahead"]
         name = request["model_name"] or next(iter(models), None)
         checks = dict(bad_horizon=1 <= n_months <= 300, no_state=models, unknown_model=name in models)

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -40,3 +42,18 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the two datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -18,10 +18,12 @@ MODEL_NAMES = ["Linear Regression", "Decision Tree", "Random Forest", "Gradient
 HEADER = ",".join(["Year", *MONTHS])
 
 NUMBER_CELLS = [".12", "-.05", " 1.0 ", "1e0", "+1.", "-0", "2E-1", "007.5", "1.e-1"]
-JUNK_CELLS = ["***", " *** ", "", "  ", "0x1A", "1.0d", "1f", "1_000", "inf", "NaN", "−1", "５", "1e999", ".", "\t1", "1e"]
+JUNK_CELLS = ["***", " *** ", "", "  ", "0x1A", "1.0d", "1f", "1_000", "inf", "NaN", "−1", "５", "1e999"]
+JUNK_CELLS += [".", "\t1", "1e"]
 
 # Around the times at which the merge and the rollback cut.
-MOMENTS = [datetime(*day) + timedelta(seconds=shift) for day in ((2025, 7, 1), (2026, 1, 10)) for shift in (-9e5, -1, 0, 1)]
+CUTS = [datetime(2025, 7, 1), datetime(2026, 1, 10)]
+MOMENTS = [cut + timedelta(seconds=shift) for cut in CUTS for shift in (-9e5, -1, 0, 1)]
 
 
 def month(number, start_year=2000):
@@ -38,7 +40,8 @@ def temperature_file(values, start_year=2000):
 
 def co2_file(n_months, start_year=2000):
     """A well-formed CO2 file of a rising, seasonal curve."""
-    lines = (f"{start_year + at // 12},{at % 12 + 1},{370 + at / 6 + 2 * math.sin(at / 2):.2f}" for at in range(n_months))
+    values = [370 + at / 6 + 2 * math.sin(at / 2) for at in range(n_months)]
+    lines = (f"{start_year + at // 12},{at % 12 + 1},{value:.2f}" for at, value in enumerate(values))
     return "\n".join(["year,month,average", *lines])
 
 
@@ -98,11 +101,13 @@ def data_files(draw):
     rows += [(series, "data/co2.csv", MOMENTS[3], text) for series, text in enumerate(co2s, 1)]
     rows += [(series, "data/temperature.csv", MOMENTS[0], draw.choice(temperatures)) for series in SERIES[:14]]
     rows += [(series, "data/co2.csv", MOMENTS[1], co2_file(30)) for series in SERIES[5:12]]
-    rows += [(15, "legacy/co2.csv", MOMENTS[0], co2_file(30)), (15, "data/Temperature.csv", MOMENTS[0], temperatures[0])]
+    rows.append((15, "legacy/co2.csv", MOMENTS[0], co2_file(30)))
+    rows.append((15, "data/Temperature.csv", MOMENTS[0], temperatures[0]))
     shapes = [(13, 0.1), (14, 0.1), (15, 0.1), (60, 0.1), (90, 0.2), (80, 3.0), (40, 0.0)]
     for series, (n_months, step) in enumerate(shapes, 16):
         for _ in range(2):
-            rows.append((series, "data/temperature.csv", MOMENTS[2], temperature_file(wandering(draw, n_months, step))))
+            text = temperature_file(wandering(draw, n_months, step))
+            rows.append((series, "data/temperature.csv", MOMENTS[2], text))
         rows.append((series, "data/co2.csv", MOMENTS[2], co2_file(n_months)))
     return [(file_id, *row) for file_id, row in enumerate(rows)]
 
@@ -127,7 +132,8 @@ def observations(draw):
         start = draw.randrange(12)
         for at, anomaly in enumerate(wandering(draw, n_months, 0 if series == 15 else 0.3), start):
             co2 = {15: 400.1, 16: 400.1, 17: 380 + at / 4}.get(series, round(380 + at / 6 + draw.gauss(0, 1), 2))
-            rows.append((series, month(at), anomaly, -99.99 if series == 18 and at % 9 == 0 else co2, draw.choice(MOMENTS)))
+            sent = -99.99 if series == 18 and at % 9 == 0 else co2
+            rows.append((series, month(at), anomaly, sent, draw.choice(MOMENTS)))
             while series > 21 and draw.random() < 0.4:
                 revised = draw.choice([anomaly, 0.25, *UNUSABLE]), draw.choice([co2] * 9 + UNUSABLE)
                 rows.append((series, month(at + draw.choice([0, 0, 0, 5])), *revised, draw.choice(MOMENTS)))
@@ -149,7 +155,8 @@ def random_tree(draw, depth):
         position = len(nodes) - 1
         if levels and draw.random() < 0.8:
             feature = draw.randrange(5)
-            node.update(feature=feature, threshold=draw.choice(thresholds[feature]), hi=add(levels - 1), lo=add(levels - 1))
+            node.update(feature=feature, threshold=draw.choice(thresholds[feature]))
+            node.update(hi=add(levels - 1), lo=add(levels - 1))
         else:
             node["leaf"] = draw.randint(-4, 12) / 32
         return position
@@ -192,12 +199,14 @@ def training_runs(draw):
     errors, rows = [0.2, 0.25, 0.4, 0.5, 0.6, *UNUSABLE], []
     for run_id in range(300):
         start = draw.choice(MOMENTS)
-        end = draw.choice([None, start + timedelta(seconds=1.25), start - timedelta(microseconds=7), start + timedelta(300)])
-        parent, status = draw.choice([None, draw.randrange(330)]), draw.choice(["FINISHED"] * 5 + ["FAILED", "RUNNING"])
+        end = draw.choice([None, *(start + timedelta(seconds=span) for span in (1.25, -7e-6, 300 * 86400))])
+        parent = draw.choice([None, draw.randrange(330)])
+        status = draw.choice(["FINISHED"] * 5 + ["FAILED", "RUNNING"])
         params = some({"max_depth": ["4", "5", None], "learning_rate": ["0.05", "0.050"]})
         metrics = some({"RMSE": errors, "rmse": errors, "best_rmse": errors})
         tags = some({"session_id": ["a", "A", "b", "", None], "best_model": [*MODEL_NAMES[:2], "", " ", None]})
-        rows.append((run_id, parent, draw.choice(SERIES), draw.choice(MODEL_NAMES), status, start, end, params, metrics, tags))
+        series, name = draw.choice(SERIES), draw.choice(MODEL_NAMES)
+        rows.append((run_id, parent, series, name, status, start, end, params, metrics, tags))
     return rows
 
 
@@ -205,7 +214,8 @@ def model_versions(draw):
     rows, stages = [], ["None", "Staging", "Production", "Production", "Archived"]
     for series in SERIES:
         for name in ("anomaly_model", "Anomaly_Model"):
-            for version in draw.sample([*range(1, 70), 999999999], 67 if series == 23 else draw.choice([0, 0, 1, 2, 3, 5])):
+            n_versions = 67 if series == 23 else draw.choice([0, 0, 1, 2, 3, 5])
+            for version in draw.sample([*range(1, 70), 999999999], n_versions):
                 run_id = draw.choice([None, *draw.sample(range(330), 4)])
                 rows.append((len(rows), series, name, str(version), run_id, draw.choice(stages), draw.choice(MOMENTS)))
     old, new = MOMENTS[5], MOMENTS[6]
@@ -217,7 +227,8 @@ def model_versions(draw):
     }
     for series, versions in releases.items():
         for version, stage, created_at in versions:
-            rows.append((len(rows), series, "anomaly_model", str(version), version if version > 1 else None, stage, created_at))
+            run_id = version if version > 1 else None
+            rows.append((len(rows), series, "anomaly_model", str(version), run_id, stage, created_at))
     return rows
 
 
@@ -229,10 +240,12 @@ def summary_docs(draw):
         return json.dumps(whole | {"available_models": ["ANN", 1, None]} | changes, indent=draw.choice([None, 2]))
 
     tricky = 'NaN "NaN" \\ é: -Infinity'
+    odd_errors = 0.5, 0.5000001, 0, NAN, None, True, [0.1], 1e-7
+    odd_metrics = {}, [{"Decision Tree": 1}], None, '{"a": 1}', {"Decision Tree": None}
     texts = [
         *(document(best_model_name=name) for name in ("b.2 x", "ANN", "decision tree", None, 1, ["ANN"])),
-        *(document(metrics={"Decision Tree": {"rmse": error}}) for error in (0.5, 0.5000001, 0, NAN, None, True, [0.1], 1e-7)),
-        *(document(metrics=metrics) for metrics in ({}, [{"Decision Tree": 1}], None, '{"a": 1}', {"Decision Tree": None})),
+        *(document(metrics={"Decision Tree": {"rmse": error}}) for error in odd_errors),
+        *(document(metrics=metrics) for metrics in odd_metrics),
         document(metrics={tricky: {"rmse": 0.2}, "1": 3, "": {"rmse": -1}}, best_model_name=tricky, noise_scale=NAN),
         document(summary={"rows": 12.5}, available_models="ANN", noise_scale="0.1"),
         document(summary={"rows": "12"}, available_models=[], noise_scale=2),
@@ -250,7 +263,7 @@ def summary_docs(draw):
 def forecast_requests(draw):
     names = [None, "", " ", "random forest", "Random Forest ", *MODEL_NAMES]
     horizons, series = [None, -1, 0, 1, 5, 13, 300, 301], [*SERIES, None, 88, 99]
-    rows = [(at, draw.choice(series), draw.choice(MOMENTS), draw.choice(horizons), draw.choice(names)) for at in range(300)]
+    rows = [(request_id, *map(draw.choice, (series, MOMENTS, horizons, names))) for request_id in range(300)]
     return rows + draw.choices(rows, k=40)
 
 
@@ -271,7 +284,8 @@ def service_calls(draw):
 
 
 def events(draw):
-    rows = [(draw.randrange(50), draw.choice([*MOMENTS, None]), draw.choice([*range(20), *UNUSABLE])) for _ in range(300)]
+    times, values = [*MOMENTS, None], [*range(20), *UNUSABLE]
+    rows = [(draw.randrange(50), draw.choice(times), draw.choice(values)) for _ in range(300)]
     return rows + [(7, MOMENTS[2], 1.5)] * 150
 
 

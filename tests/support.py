@@ -1,22 +1,31 @@
 """Write small input tables, and compare results with expected rows or SQL."""
 
+import io
+import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-BIGINT, INT, DOUBLE, TEXT, DATE, TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.date32(), pa.timestamp("us")
+from thermocast.sources.store import Table
+
+BIGINT, INT, DOUBLE, TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
+DATE, TIME = pa.date32(), pa.timestamp("us")
 NODE = pa.struct({"feature": INT, "threshold": DOUBLE, "lo": INT, "hi": INT, "leaf": DOUBLE})
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 COLUMNS = {
     "series_catalog": dict(series_id=BIGINT, series_name=TEXT, region_name=TEXT, site_id=BIGINT),
     "data_files": dict(file_id=BIGINT, series_id=BIGINT, file_path=TEXT, received_at=TIME, file_text=TEXT),
-    "temp_matrix": dict(row_id=BIGINT, series_id=BIGINT, obs_year=INT, **{f"m_{name.lower()}": TEXT for name in MONTHS}),
+    "temp_matrix": dict(row_id=BIGINT, series_id=BIGINT, obs_year=INT)
+    | {f"m_{name.lower()}": TEXT for name in MONTHS},
     "co2_monthly": dict(row_id=BIGINT, site_id=BIGINT, obs_year=INT, obs_month=INT, average=DOUBLE),
-    "observations": dict(obs_id=BIGINT, series_id=BIGINT, month_start=DATE, anomaly=DOUBLE, co2=DOUBLE, received_at=TIME),
+    "observations": dict(obs_id=BIGINT, series_id=BIGINT, month_start=DATE)
+    | dict(anomaly=DOUBLE, co2=DOUBLE, received_at=TIME),
     "saved_models": dict(model_id=BIGINT, series_id=BIGINT, model_name=TEXT, saved_at=TIME, test_rmse=DOUBLE)
     | dict(noise_scale=DOUBLE, intercept=DOUBLE, weights=pa.list_(DOUBLE), trees=pa.list_(pa.list_(NODE))),
     "test_predictions": dict(series_id=BIGINT, session_id=TEXT, model_name=TEXT, month_start=DATE)
@@ -27,7 +36,8 @@ COLUMNS = {
     "model_versions": dict(version_id=BIGINT, series_id=BIGINT, registry_name=TEXT, version_text=TEXT, run_id=BIGINT)
     | dict(stage_name=TEXT, created_at=TIME),
     "summary_docs": dict(summary_id=BIGINT, series_id=BIGINT, written_at=TIME, summary_json=TEXT),
-    "forecast_requests": dict(request_id=BIGINT, series_id=BIGINT, requested_at=TIME, months_ahead=INT, model_name=TEXT),
+    "forecast_requests": dict(request_id=BIGINT, series_id=BIGINT, requested_at=TIME)
+    | dict(months_ahead=INT, model_name=TEXT),
     "service_calls": dict(call_id=BIGINT, series_id=BIGINT, called_at=TIME, deployment=TEXT, route=TEXT)
     | dict(http_status=INT, latency_ms=DOUBLE),
     "events": dict(event_id=BIGINT, ts=TIME, value=DOUBLE),
@@ -38,7 +48,8 @@ def write_input(folder, name, rows):
     """Add a file with ``rows`` (tuples in column order) to the input table ``name`` in ``folder``."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    data = pa.Table.from_pylist([dict(zip(COLUMNS[name], row, strict=True)) for row in rows], pa.schema(COLUMNS[name]))
+    records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
+    data = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
     pq.write_table(data, table / f"part-{len(list(table.iterdir())):05d}.parquet")
     return str(folder)
 
@@ -48,15 +59,31 @@ def input_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet"), columns=list(COLUMNS[name])).to_pylist()
 
 
+def json_lines(folder, pattern):
+    """The parsed lines of the UTF-8 files in ``folder`` that match a glob pattern."""
+    return [json.loads(line) for file in Path(folder).glob(pattern) for line in file.read_text("utf-8").splitlines()]
+
+
 def tuples(frame):
     """The rows of a DataFrame or Arrow table as plain tuples."""
     table = frame if isinstance(frame, pa.Table) else frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def last_written(spark, path):
-    """The newest write of a stored table, read as plain Parquet."""
-    return spark.read.parquet(str(max(Path(path).iterdir())))
+@contextmanager
+def failing_write(table_name, label=None, after_writing=False):
+    """Make the writes to one stored table fail, before or after they take effect; only those of ``label`` if given."""
+    write = Table._write
+
+    def fail(table, rows, kind, own_label):
+        is_target = table_name in (None, Path(table.path).name) and label in (None, own_label)
+        stored = write(table, rows, kind, own_label) if after_writing or not is_target else None
+        if is_target:
+            raise OSError("made-up crash")
+        return stored
+
+    with patch.object(Table, "_write", fail):
+        yield
 
 
 def close(left, right):
@@ -83,6 +110,13 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected)
 
 
+def physical_plan(frame):
+    """The frame's plan as formatted text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as database:

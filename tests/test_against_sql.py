@@ -10,6 +10,8 @@ from thermocast.plans import (
     features_sql,
     ingestion,
     ingestion_sql,
+    monitoring,
+    monitoring_sql,
     observations,
     observations_sql,
     release,
@@ -61,6 +63,7 @@ EXPECTED = {
     release.rollback_production_versions: release_sql.ROLLBACKS,
     release.latest_model_versions: release_sql.LATEST_VERSIONS,
     release.registry_audit: release_sql.AUDIT_FINDINGS,
+    monitoring.service_request_metrics: monitoring_sql.REQUEST_METRICS,
 }
 
 

@@ -11,9 +11,20 @@ from tests.support import DOUBLE, NODE, close
 from thermocast.learners import candidates, least_squares, networks, trees
 from thermocast.learners.blocks import similar_blocks
 from thermocast.learners.prediction import Models
-from thermocast.settings import ALL_MODELS, NEURAL_MODELS
+from thermocast.settings import ALL_MODELS
+
+SAVED = pa.struct(
+    {
+        "intercept": DOUBLE,
+        "weights": pa.list_(DOUBLE),
+        "trees": pa.list_(pa.list_(NODE)),
+        "packed_trees": pa.struct({"features": pa.binary(), "values": pa.binary()}),
+    }
+)
+
 
-SAVED = pa.struct({"intercept": DOUBLE, "weights": pa.list_(DOUBLE), "trees": pa.list_(pa.list_(NODE))})
+def packed(features, values):
+    return {"packed_trees": {"features": np.int8(features).tobytes(), "values": np.float64(values).tobytes()}}
 
 
 def series_block(*sizes, seed=0):
@@ -39,7 +50,7 @@ def plain_tree(inputs, target, depth, ridge=0.0):
 
 
 def walked(intercept, forest, inputs):
-    model = {"intercept": intercept, "weights": [0.0] * 5, "trees": forest}
+    model = {"intercept": intercept, "weights": [0.0] * 5, "packed_trees": forest}
     return np.array([slow.predict(model, row) for row in inputs])
 
 
@@ -53,8 +64,8 @@ def test_a_tree_takes_the_best_split_at_every_node(seed):
 
 def test_boosting_without_sampling_equals_trees_fitted_one_after_another():
     inputs, target, sizes = series_block(60, 25, 1)
-    options = dict(n_estimators=8, max_depth=4, learning_rate=0.3, subsample=1, colsample=1, leaf_l2=1.0, random_state=1)
-    intercepts, forests = trees.fit_boosted(inputs, target, sizes, **options)
+    options = dict(n_estimators=8, max_depth=4, learning_rate=0.3, subsample=1, colsample=1, leaf_l2=1.0)
+    intercepts, forests = trees.fit_boosted(inputs, target, sizes, **options, random_state=1)
     for rows, goal, size, intercept, forest in zip(inputs, target, sizes, intercepts, forests.to_pylist()):
         fitted = np.full(size, goal[:size].mean())
         for _ in range(8):
@@ -65,7 +76,8 @@ def test_boosting_without_sampling_equals_trees_fitted_one_after_another():
 def test_each_forest_tree_reproduces_its_own_bootstrap_sample():
     inputs, target, sizes = series_block(100)
     [intercept], forests = trees.fit_forest(inputs, target, sizes, n_estimators=200, random_state=42)
-    fitted = np.array([intercept + 200 * walked(0.0, [tree], inputs[0]) for tree in forests.to_pylist()[0]])
+    leaves = [[slow.leaf_reached(*tree, row) for row in inputs[0]] for tree in slow.unpack(**forests[0].as_py())]
+    fitted = intercept + 200 * np.array(leaves)
     reproduced = np.isclose(fitted, target[0], rtol=0, atol=1e-9)
     assert len(np.unique(reproduced, axis=0)) == 200
     assert reproduced.mean() == pytest.approx(1 - 0.99**100, abs=0.01)
@@ -82,26 +94,27 @@ def test_a_split_between_neighbouring_floats_separates_them():
 @pytest.mark.parametrize("name", ALL_MODELS)
 def test_a_fit_depends_only_on_its_own_training_rows(name):
     inputs, target, sizes = series_block(70, 33, 1)
-    scaler = np.tile(np.repeat([0.0, 1.0], 5), (3, 1))
-    together = candidates.fit(name, inputs, target, sizes, scaler)
-    alone = candidates.fit(name, inputs[1:2, :33], target[1:2, :33], sizes[1:2], scaler[:1])
+    together = candidates.fit(name, inputs, target, sizes)
+    alone = candidates.fit(name, inputs[1:2, :33], target[1:2, :33], sizes[1:2])
     assert {part: column[1].as_py() for part, column in together.items()} == {
         part: column[0].as_py() for part, column in alone.items()
     }
 
 
-@pytest.mark.parametrize("name, n_parameters", zip(NEURAL_MODELS, (2497, 4257, 1354)))
+@pytest.mark.parametrize("name, n_parameters", [("ANN", 2497), ("CNN", 4257), ("GCN", 1354)])
 def test_network_gradients_match_numeric_derivatives(name, n_parameters):
     net, random = networks.ARCHITECTURES[name], np.random.default_rng(0)
     inputs, target, _ = series_block(16, 16)
     keep = [(random.random((16, units)) > 0.2) * 1.25 for units in net.shapes()["hidden"]]
-    parameters, batch = random.normal(0, 0.3, (2, n_parameters)), (inputs + 0.01, target, random.random((2, 16)), keep)
+    parameters = random.normal(0, 0.3, (2, n_parameters))
+    batch = inputs + 0.01, target, random.random((2, 16)), keep
     assert net.n_parameters() == n_parameters
     for layer in net.shapes():
         nudge = np.zeros_like(parameters)
         net.layers(nudge)[layer][:] = random.normal(0, 1e-7, net.shapes()[layer])
         change = networks.loss(net, parameters + nudge, *batch) - networks.loss(net, parameters - nudge, *batch)
-        assert (networks.gradient(net, parameters, *batch) * nudge).sum(axis=1) == pytest.approx(change / 2, rel=1e-4)
+        predicted_change = (networks.gradient(net, parameters, *batch) * nudge).sum(axis=1)
+        assert predicted_change == pytest.approx(change / 2, rel=1e-4)
 
 
 def test_training_stops_twenty_epochs_after_the_best_one_and_keeps_its_weights():
@@ -135,6 +148,10 @@ def test_both_solvers_find_the_smallest_slopes(rows):
         {"trees": [[{"feature": 0, "threshold": 1.0, "lo": 1, "hi": 2}, {"leaf": 1.0}]]},
         {"trees": [[{"feature": 5, "threshold": 1.0, "lo": 1, "hi": 2}, {"leaf": 1.0}, {"leaf": 1.0}]]},
         {"trees": [[{"feature": 0, "threshold": 1.0, "lo": 1, "hi": 2}] * 2 + [{"leaf": 1.0}]]},
+        packed([0, -1], [1, 1]),
+        packed([0, -1, -1], [1, 1]),
+        packed([5, -1, -1], [1, 1, 1]),
+        packed([-1], [np.nan]),
     ],
 )
 def test_malformed_models_do_not_load(flaw):

@@ -3,12 +3,17 @@
 from collections import defaultdict
 from statistics import fmean
 
+import pytest
+from pyspark.ml import PipelineModel
+
 from tests import brute_force as slow
-from tests.support import assert_rows, last_written
+from tests.support import assert_rows
 from thermocast.operators.features import modelling_rows
 from thermocast.operators.scoring import score
-from thermocast.plans import features, linear
-from thermocast.plans.observations import read_history
+from thermocast.plans import features, linear, pooled
+from thermocast.plans.reading import read_history
+from thermocast.settings import CLASSIC_MODELS
+from thermocast.sources.store import read_saved
 
 
 def linear_test_predictions(folder):
@@ -28,7 +33,7 @@ def test_coefficients_are_the_smallest_least_squares_solution(spark, data_dir):
 def test_saved_linear_models_can_be_scored_by_a_later_job(spark, odd_dir, tmp_path):
     linear.linear_coefficients(spark, odd_dir, tmp_path)
     test_rows = modelling_rows(read_history(spark, odd_dir)).where("NOT is_train")
-    scored = score(test_rows, last_written(spark, tmp_path / "linear_models"), keep=())
+    scored = score(test_rows, read_saved(spark, tmp_path / "linear_models"), keep=())
     assert_rows(scored.drop("residual"), linear_test_predictions(odd_dir))
 
 
@@ -38,15 +43,16 @@ def test_test_metrics_and_stored_predictions(spark, data_dir, tmp_path):
         for series, train, test in slow.trainable(data_dir)
     ]
     assert_rows(linear.linear_test_metrics(spark, data_dir, tmp_path), expected)
-    stored = last_written(spark, tmp_path / "linear_test_predictions").drop("n_train", "n_test")
+    stored = read_saved(spark, tmp_path / "linear_test_predictions").drop("n_train", "n_test")
     assert_rows(stored, linear_test_predictions(data_dir))
 
 
 def test_skill_against_repeating_a_lag(spark, data_dir):
     expected = []
     for series, train, test in slow.trainable(data_dir):
-        repeated = [slow.errors([row.actual for row in test], [row.inputs[lag] for row in test])[0] for lag in (3, 4)]
-        errors = dict(zip(["linear", "lag_1", "lag_12"], [slow.model_errors(slow.linear_model(train), test)[0], *repeated]))
+        errors = {"linear": slow.model_errors(slow.linear_model(train), test)[0]}
+        for name, feature in (("lag_1", 3), ("lag_12", 4)):
+            errors[name] = slow.errors([row.actual for row in test], [row.inputs[feature] for row in test])[0]
         expected.append((series, len(test), *errors.values(), min(errors, key=lambda name: round(errors[name], 9))))
     assert_rows(linear.naive_baseline_skill(spark, data_dir), expected)
 
@@ -56,20 +62,39 @@ def test_backtest_fits_each_year_on_earlier_years_only(spark, data_dir):
     for series, *parts in slow.trainable(data_dir):
         rows = sum(parts, ())
         for year in {row.start.year for row in rows}:
-            earlier, tested = tuple(row for row in rows if row.start.year < year), [r for r in rows if r.start.year == year]
+            earlier = tuple(row for row in rows if row.start.year < year)
+            tested = [row for row in rows if row.start.year == year]
             if len(earlier) >= 24:
                 errors = slow.model_errors(slow.linear_model(earlier), tested)
                 expected.append((series, year, len(earlier), len(tested), *errors[:2]))
     assert_rows(linear.rolling_origin_backtest(spark, data_dir), expected)
 
 
+def all_examples(folder):
+    splits = [slow.split(history) for history in slow.histories(folder).values()]
+    return [tuple(row for rows in side for row in rows) for side in zip(*splits)]
+
+
+def test_pooled_candidates_are_ranked_by_held_out_error_and_saved(spark, sample_dir, tmp_path):
+    train, test = all_examples(sample_dir)
+    mean = fmean(row.actual for row in train)
+    error_of_mean = slow.errors([row.actual for row in test], [mean] * len(test))[0]
+    ranked = pooled.pooled_model_leaderboard(spark, sample_dir, tmp_path, n_trees=3).orderBy("place").collect()
+    by_name = {row.model_name: row for row in ranked}
+    assert by_name.keys() == set(CLASSIC_MODELS)
+    assert [row.rmse for row in ranked] == sorted(row.rmse for row in ranked)
+    assert all(row.n_test == len(test) and row.rmse < 0.7 * error_of_mean for row in ranked)
+    assert by_name["Linear Regression"][3:] == pytest.approx(slow.model_errors(slow.linear_model(train), test)[:3])
+    saved = PipelineModel.load(read_saved(spark, tmp_path / "pooled_leaderboard").first().model_path)
+    assert saved.stages[-1].getNumTrees == 3
+
+
 def test_pooled_model(spark, data_dir, tmp_path):
-    splits = [slow.split(history) for history in slow.histories(data_dir).values()]
-    train, test = (tuple(row for rows in side for row in rows) for side in zip(*splits))
+    train, test = all_examples(data_dir)
     model = slow.linear_model(train)
     expected = (len(train), len(test), model["intercept"], *model["weights"], *slow.model_errors(model, test)[:2])
-    assert_rows(linear.pooled_linear_model(spark, data_dir, tmp_path), [expected])
-    assert_rows(last_written(spark, tmp_path / "pooled_model").select("weights"), [(model["weights"],)])
+    assert_rows(pooled.pooled_linear_model(spark, data_dir, tmp_path), [expected])
+    assert_rows(read_saved(spark, tmp_path / "pooled_model").select("weights"), [(model["weights"],)])
 
 
 def test_recursive_forecast(spark, data_dir):
@@ -99,7 +124,8 @@ def test_co2_trend(spark, data_dir):
         (constant, slope, curvature), years = slow.co2_trend(history), [month.start.year for month in history]
         curve = [float(constant + slope * year + curvature * year**2) for year in years]
         described = curve[-1], float(slope + 2 * curvature * years[-1]), float(curvature)
-        expected.append((series, len(set(years)), years[-1], *described, slow.errors([m.co2 for m in history], curve)[0]))
+        fit_rmse = slow.errors([month.co2 for month in history], curve)[0]
+        expected.append((series, len(set(years)), years[-1], *described, fit_rmse))
     assert_rows(features.co2_trend_fit(spark, data_dir), expected)
 
 

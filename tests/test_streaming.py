@@ -7,8 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force as slow
 from tests.odd_tables import MOMENTS, co2_file, month, temperature_file
-from tests.support import assert_rows, input_rows, last_written, run_sql, tuples, write_input
-from thermocast.sources.store import Table
+from tests.support import assert_rows, failing_write, input_rows, run_sql, tuples, write_input
 from thermocast.streaming import deliveries, final_tables_sql, observations, service, training
 from thermocast.streaming.runner import Pace
 
@@ -20,7 +19,8 @@ def by_sql(sql):
 def next_months(folder):
     for series, history, model in slow.forecastable(folder):
         [step] = slow.forecast(model, history, 1)
-        yield series, step.start, model["model_name"], history[-1].anomaly, history[-12].anomaly, step.co2, step.forecast
+        lags = history[-1].anomaly, history[-12].anomaly
+        yield series, step.start, model["model_name"], *lags, step.co2, step.forecast
 
 
 def residual_alerts(folder):
@@ -32,7 +32,8 @@ def residual_alerts(folder):
 
 
 def answered_requests(folder):
-    asked = {row["request_id"]: (row["series_id"], row["requested_at"]) for row in input_rows(folder, "forecast_requests")}
+    requests = input_rows(folder, "forecast_requests")
+    asked = {row["request_id"]: (row["series_id"], row["requested_at"]) for row in requests}
     return [(request, *asked[request], *answer[:-1]) for request, answer in slow.answers(folder).items()]
 
 
@@ -57,23 +58,17 @@ def test_final_table(spark, sample_dir, job):
 
 
 @every_stream
-def test_resuming_after_a_crash_with_late_and_replayed_rows(spark, odd_dir, tmp_path, monkeypatch, job):
-    (followed, expected), out, write = STREAMS[job], tmp_path / "out", Table._write
+def test_resuming_after_a_crash_with_late_and_replayed_rows(spark, odd_dir, tmp_path, job):
+    followed, expected = STREAMS[job]
+    out = tmp_path / "out"
     for name in {"observations", "saved_models"} - {followed}:
         write_input(tmp_path, name, [row.values() for row in input_rows(odd_dir, name)])
     rows = [row.values() for row in input_rows(odd_dir, followed)]
     random.Random(1).shuffle(rows)
 
-    def write_then_crash(table, batch, kind, label):
-        stored = write(table, batch, kind, label)
-        if label == "batch_1":
-            raise OSError("made-up crash after the batch's first write")
-        return stored
-
     write_input(tmp_path, followed, rows[0::3])
     write_input(tmp_path, followed, rows[1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(Table, "_write", write_then_crash)
+    with failing_write(None, "batch_1", after_writing=True), pytest.raises(StreamingQueryException, match="made-up"):
         job(spark, tmp_path, out, pace=Pace(files_per_batch=1))
     write_input(tmp_path, followed, rows[2::3] + rows[::5])
     assert_rows(job(spark, tmp_path, out), expected(odd_dir))
@@ -85,7 +80,8 @@ def test_an_unusable_newer_file_empties_the_frame_and_an_older_one_changes_nothi
         return deliveries.stream_frame_from_files(spark, tmp_path, tmp_path / "out").count()
 
     wide = "data/temperature.csv"
-    assert months_after((1, 1, wide, MOMENTS[1], temperature_file([1] * 5)), (2, 1, "data/co2.csv", MOMENTS[1], co2_file(9))) == 5
+    co2 = 2, 1, "data/co2.csv", MOMENTS[1], co2_file(9)
+    assert months_after((1, 1, wide, MOMENTS[1], temperature_file([1] * 5)), co2) == 5
     assert months_after((3, 1, wide, MOMENTS[0], temperature_file([1] * 9))) == 5
     assert months_after((4, 1, wide, MOMENTS[2], "no header")) == 0
 
@@ -95,13 +91,15 @@ def test_a_forecast_is_removed_when_its_history_falls_under_twelve_months(spark,
         write_input(tmp_path, "observations", rows)
         return tuples(observations.stream_next_month_forecast(spark, tmp_path, tmp_path / "out").select("forecast"))
 
-    write_input(tmp_path, "saved_models", [(1, 1, "Linear Regression", MOMENTS[0], 0.1, 0.1, 1.0, [0, 0, 0, 1, 0], [])])
+    last_value_plus_one = 1, 1, "Linear Regression", MOMENTS[0], 0.1, 0.1, 1.0, [0, 0, 0, 1, 0], []
+    write_input(tmp_path, "saved_models", [last_value_plus_one])
     assert forecasts_after([(at, 1, month(at), at, 400.0, MOMENTS[0]) for at in range(12)]) == [(12.0,)]
     assert forecasts_after([(99, 1, month(4), None, 400.0, MOMENTS[1])]) == []
 
 
 def test_failing_summaries_are_recorded_with_their_reason(spark, odd_dir, tmp_path):
     n_failed = sum(row.n_failed for row in training.stream_summary_promotions(spark, odd_dir, tmp_path).collect())
-    failures = [row.failure for row in last_written(spark, tmp_path / "judged_summaries").collect() if not row.passed]
+    judged = spark.read.parquet(f"{tmp_path}/judged_summaries/*").collect()
+    failures = [row.failure for row in judged if not row.passed]
     assert len(failures) == n_failed
     assert set(failures) == {"unreadable", "no_best", "best_not_in_metrics", "no_rmse", "over_limit"}

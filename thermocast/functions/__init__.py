@@ -1,4 +1,4 @@
-"""Column expressions built from Spark's own functions.
+"""Column expressions that the operators share.
 
 Arguments typed ``str`` are column names or SQL expressions.
 """

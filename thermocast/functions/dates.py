@@ -27,8 +27,8 @@ def calendar_parts(day: str = "month_start") -> dict[str, Column]:
 
 
 def month_number(day: str = "month_start") -> Column:
-    """A count of months that grows by one from each calendar month to the next."""
-    return F.expr(f"year({day}) * 12 + month({day})")
+    """The months from January of year 0 to a date."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
 def iso_date(day: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thermocast.functions.numbers import parse_decimal
+
 # Everything since the last match, skipping whole strings, up to a bare NaN or Infinity.
 _UP_TO_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
 
@@ -11,34 +13,34 @@ def parse_document(text: str) -> Column:
     """The text as a variant if it is exactly one JSON object, else null. Bare NaN reads as JSON null.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed
-    inside an array that ends with the text's own digest: only a text that is one
-    complete value leaves the digest in second place.
+    inside an array that ends with the text's own hash: only a text that is one complete
+    value leaves the hash in second place.
     """
-    strict = f"regexp_replace({text}, r'{_UP_TO_NON_FINITE}', '$1null')"
-    wrapped = f"""try_parse_json(concat('[', {strict}, ',"', md5({text}), '"]'))"""
-    complete = f"filter(array({wrapped}), parsed -> try_variant_get(parsed, '$[1]', 'string') = md5({text}))"
+    has_non_finite = f"contains({text}, 'NaN') OR contains({text}, 'Infinity')"
+    strict = f"if({has_non_finite}, regexp_replace({text}, r'{_UP_TO_NON_FINITE}', '$1null'), {text})"
+    wrapped = f"try_parse_json(concat('[', {strict}, ',', xxhash64({text}), ']'))"
+    complete = f"filter(array({wrapped}), parsed -> try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}))"
     return F.expr(rf"if({text} RLIKE r'\A\s*\{{', try_variant_get(get({complete}, 0), '$[0]'), NULL)")
 
 
-def _typed(variant: str, path: str, json_types: str, sql_type: str) -> str:
-    found = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    return f"if({found} RLIKE '^({json_types})', try_variant_get({variant}, '{path}', '{sql_type}'), NULL)"
+def _of_type(variant: str, path: str, sql_type: str) -> Column:
+    value = f"try_variant_get({variant}, '{path}')"
+    return F.expr(f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)")
 
 
 def json_number(variant: str, path: str) -> Column:
     """The finite, unquoted number at ``path``, else null."""
-    number = _typed(variant, path, "BIGINT|DECIMAL|DOUBLE", "double")
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    return parse_decimal(f"to_json(try_variant_get({variant}, '{path}'))")
 
 
 def json_integer(variant: str, path: str) -> Column:
     """The unquoted integer at ``path``, else null."""
-    return F.expr(_typed(variant, path, "BIGINT", "bigint"))
+    return _of_type(variant, path, "BIGINT")
 
 
 def json_string(variant: str, path: str) -> Column:
     """The string at ``path``; null for any other type."""
-    return F.expr(_typed(variant, path, "STRING", "string"))
+    return _of_type(variant, path, "STRING")
 
 
 def json_object(variant: str, path: str) -> Column:
@@ -54,3 +56,8 @@ def json_array(variant: str, path: str) -> Column:
 def keys_as_written(text: str, field: str) -> Column:
     """The keys of a top-level object field in the document's own order, which variants do not keep."""
     return F.expr(f"map_keys(from_json({text}, '{field} MAP<STRING, STRING>').{field})")
+
+
+def to_document(value: str) -> Column:
+    """A nested value as JSON text in which missing values are spelled out as null."""
+    return F.to_json(F.expr(value), {"ignoreNullFields": "false"})

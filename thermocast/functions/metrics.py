@@ -22,7 +22,8 @@ def mae(actual: str = "actual", prediction: str = "prediction") -> Column:
 
 def r_squared(actual: str = "actual", prediction: str = "prediction") -> Column:
     """Share of variance explained: null for one row; with constant actuals 1 if perfect, else 0."""
-    error, scored = f"({actual} - {prediction})", f"if({prediction} IS NULL, NULL, {actual})"
+    error = f"({actual} - {prediction})"
+    scored = f"if({prediction} IS NULL, NULL, {actual})"
     return F.expr(
         f"""CASE WHEN count({error}) < 2 THEN NULL
                  WHEN min({scored}) = max({scored}) THEN if(sqrt(avg({error} * {error})) < 1e-9, 1D, 0D)

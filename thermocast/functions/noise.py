@@ -1,14 +1,16 @@
 """Seeded noise that depends on a row's key alone, not on how rows are ordered or partitioned."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def standard_normal(seed: int, *key: Column | str) -> Column:
-    """A standard normal draw per key: the Box-Muller transform of two hashed uniforms."""
-    radius, angle = (
-        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key, F.lit(stream)), 12) + 0.5) / 2.0**52 for stream in (0, 1)
-    )
-    return F.sqrt(F.log(radius) * -2) * F.cos(angle * math.tau)
+def _uniform(*key: int | str) -> str:
+    """SQL for a number strictly between 0 and 1, from 52 bits of the key's hash."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, key))}), 12) + 0.5D) / pow(2, 52)"
+
+
+def normal_draws(seed: int, key: str, n_draws: str, scale: str) -> Column:
+    """An array of independent normal draws with mean 0 for each key, by the Box-Muller transform."""
+    radius = f"sqrt(-2 * ln({_uniform(int(seed), key, 'draw', 0)}))"
+    angle = f"2 * pi() * {_uniform(int(seed), key, 'draw', 1)}"
+    return F.expr(f"transform(sequence(1, {n_draws}), draw -> if({scale} = 0, 0D, {scale} * {radius} * cos({angle})))")

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def is_finite(*values: str) -> Column:
-    """True where none of the values is null, NaN or infinite; never null."""
-    return F.expr(" AND ".join(f"({value} IS NOT NULL AND abs({value}) < double('inf'))" for value in values))
+def is_finite(value: str) -> Column:
+    """True where the value is none of null, NaN and infinite; never null."""
+    return F.expr(f"{value} IS NOT NULL AND abs({value}) < double('inf')")
 
 
 def finite(value: str) -> Column:
     """The value, with NaN and infinities turned into null."""
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+    # Modulo infinity, a finite number is itself and any other is NaN. This evaluates the value only once.
+    return F.expr(f"nanvl(({value}) % double('inf'), NULL)")
+
+
+def within_limit(value: str, limit: float) -> Column:
+    """True where the value is finite and at most the limit; never null."""
+    return F.coalesce(finite(value) <= limit, F.lit(False))
 
 
 def parse_decimal(text: str) -> Column:
     """The number in a cell such as ``.12`` or `` -1e3 ``; null for markers, junk and overflow."""
-    number = f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    return finite(f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)")

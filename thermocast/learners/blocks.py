@@ -5,12 +5,25 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+# Sums of squares of larger numbers overflow.
+_LARGEST_VALUE = 1e150
+
+
+def bounded(values: np.ndarray) -> np.ndarray:
+    """The values, held within the range that can be squared, so that one absurd series cannot fail a whole job."""
+    return np.clip(values, -_LARGEST_VALUE, _LARGEST_VALUE)
+
 
 def lengths(lists: pa.Array) -> np.ndarray:
-    """The length of every list."""
+    """The length of every list; 0 for a null."""
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
+def starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several consecutive runs of the given sizes begins."""
+    return np.cumsum(sizes) - sizes
+
+
 def leading(sizes: np.ndarray, width: int) -> np.ndarray:
     """A mask with the first ``sizes[i]`` places of row ``i`` set."""
     return np.arange(width) < sizes[:, None]
@@ -23,7 +36,7 @@ def _stacked(lists: pa.Array, fields: Sequence[str]) -> np.ndarray:
 
 def ragged(lists: pa.Array, fields: Sequence[str]) -> list[np.ndarray]:
     """Lists of structs as one (position, field) array each."""
-    return np.split(_stacked(lists, fields), np.cumsum(lengths(lists))[:-1])
+    return np.split(_stacked(lists, fields), starts(lengths(lists))[1:])
 
 
 def padded(lists: pa.Array, fields: Sequence[str]) -> np.ndarray:
@@ -34,6 +47,13 @@ def padded(lists: pa.Array, fields: Sequence[str]) -> np.ndarray:
     return block
 
 
+def padded_numbers(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of at most ``width`` numbers as the rows of a matrix, padded with zeros."""
+    block = np.zeros((len(lists), width))
+    block[leading(lengths(lists), width)] = lists.flatten().to_numpy(zero_copy_only=False)
+    return block
+
+
 def nested(items: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut ``items`` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), items)
@@ -46,6 +66,11 @@ def unpadded(block: np.ndarray, sizes: np.ndarray | None = None) -> pa.ListArray
     return nested(block[leading(sizes, block.shape[1])], sizes)
 
 
+def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    """Equally long columns as one column of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def similar_blocks(sizes: np.ndarray, budget: int, weights: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """Positions of all items, longest first, in blocks whose padded and weighted size fits the budget."""
     order = np.argsort(-sizes, kind="stable")

@@ -1,17 +1,15 @@
 """The candidate models, their settings, and fitting them to a block of series."""
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 
 from thermocast.learners import least_squares, networks, trees
-from thermocast.learners.blocks import unpadded
+from thermocast.learners.blocks import bounded, structs, unpadded
 from thermocast.settings import DECISION_TREE, GRADIENT_BOOSTING, LINEAR, NEURAL_MODELS, RANDOM_FOREST, SEED
 
 # Hyperparameters of every candidate, in candidate order.
 SETTINGS = {
-    LINEAR: {},
+    LINEAR: {"fit_intercept": True},
     DECISION_TREE: {"max_depth": 5, "random_state": SEED},
     RANDOM_FOREST: {"n_estimators": 200, "random_state": SEED},
     GRADIENT_BOOSTING: {
@@ -34,29 +32,40 @@ _TREE_LEARNERS = {DECISION_TREE: trees.fit_tree, RANDOM_FOREST: trees.fit_forest
 
 def logged_settings(name: str) -> dict[str, str]:
     """A candidate's hyperparameters and architecture as the run log holds them."""
-    layers = networks.ARCHITECTURES[name]._asdict() | {"optimizer": "adam", "loss": "mse"} if name in NEURAL_MODELS else {}
-    return {key: str(value) for key, value in ((SETTINGS[name] | layers) or {"fit_intercept": True}).items()}
+    settings = dict(SETTINGS[name])
+    if name in NEURAL_MODELS:
+        settings.update(networks.ARCHITECTURES[name]._asdict(), optimizer="adam", loss="mse")
+    return {key: str(value) for key, value in settings.items()}
+
 
+def _fit_network(name: str, inputs: np.ndarray, target: np.ndarray, n_train: np.ndarray) -> dict[str, pa.Array]:
+    # Measuring from the first row gives a constant feature a deviation of exactly zero, and so a scale of one.
+    shifted = [rows[:size] - rows[0] for rows, size in zip(inputs, n_train)]
+    means = inputs[:, 0] + [rows.mean(axis=0) for rows in shifted]
+    deviations = np.array([rows.std(axis=0) for rows in shifted])
+    scales = np.where(deviations > 0, deviations, 1)
+    standard = (inputs - means[:, None]) / scales[:, None]
+    parameters, epochs = networks.fit_network(networks.ARCHITECTURES[name], standard, target, n_train, **SETTINGS[name])
+    network = structs(
+        architecture=pa.repeat(name, len(inputs)),
+        means=unpadded(means),
+        scales=unpadded(scales),
+        parameters=unpadded(parameters),
+    )
+    return {"network": network, "epochs_trained": pa.array(epochs, pa.int32())}
 
-def fit(
-    name: str, inputs: np.ndarray, target: np.ndarray, n_train: np.ndarray, scaler: np.ndarray | None
-) -> Mapping[str, pa.Array]:
-    """Fit a candidate on the first ``n_train`` rows of each series; return the saved-model columns it fills.
 
-    ``scaler`` holds each series' feature means followed by its scales; only networks need it.
-    """
-    inputs, target = inputs[:, : n_train.max()], target[:, : n_train.max()]
-    intercept, weights, fitted = np.zeros(len(inputs)), np.zeros((len(inputs), inputs.shape[2])), {}
+def fit(name: str, inputs: np.ndarray, target: np.ndarray, n_train: np.ndarray) -> dict[str, pa.Array]:
+    """Fit a candidate on the first ``n_train`` rows of each series; return the saved-model columns it fills."""
+    inputs, target = bounded(inputs[:, : n_train.max()]), bounded(target[:, : n_train.max()])
+    intercept = np.zeros(len(inputs))
+    weights = np.zeros((len(inputs), inputs.shape[2]))
+    columns = {}
     if name == LINEAR:
-        intercept, weights = least_squares.fit_rows(rows[:size] for rows, size in zip(np.dstack([inputs, target]), n_train))
+        training_rows = (rows[:size] for rows, size in zip(np.dstack([inputs, target]), n_train))
+        intercept, weights = least_squares.fit_rows(training_rows)
     elif name in _TREE_LEARNERS:
-        intercept, fitted["trees"] = _TREE_LEARNERS[name](inputs, target, n_train, **SETTINGS[name])
+        intercept, columns["packed_trees"] = _TREE_LEARNERS[name](inputs, target, n_train, **SETTINGS[name])
     else:
-        means, scales = np.hsplit(scaler, 2)
-        standard = (inputs - means[:, None]) / scales[:, None]
-        net = networks.ARCHITECTURES[name]
-        parameters, epochs = networks.fit_network(net, standard, target, n_train, **SETTINGS[name])
-        parts = [pa.repeat(name, len(inputs)), *map(unpadded, (means, scales, parameters))]
-        fitted["network"] = pa.StructArray.from_arrays(parts, ["architecture", "means", "scales", "parameters"])
-        fitted["epochs_trained"] = pa.array(epochs, pa.int32())
-    return {"intercept": pa.array(intercept), "weights": unpadded(weights), **fitted}
+        columns = _fit_network(name, inputs, target, n_train)
+    return {"intercept": pa.array(intercept), "weights": unpadded(weights), **columns}

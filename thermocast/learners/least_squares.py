@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from thermocast.settings import FEATURES
+
 # Directions weaker than this, relative to the strongest, are rounding noise rather than data.
 RANK_TOLERANCE = 1e-11
 
@@ -11,18 +13,20 @@ RANK_TOLERANCE = 1e-11
 def fit_rows(series: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Intercepts and slopes of several series, each given as rows whose last column is the target.
 
-    Works on the rows rather than their cross products, which stays accurate for the
-    nearly singular systems that series with a handful of rows give.
+    Works on the rows rather than their cross products, which stays accurate for the nearly
+    singular systems that a handful of rows give.
     """
-    intercepts, slopes = [], []
+    intercepts, all_slopes = [], []
     for rows in series:
         # Measuring from the first row makes a constant column exactly zero.
-        shifted = rows - rows[0]
-        drift = shifted.mean(axis=0)
-        centred, mean = shifted - drift, rows[0] + drift
-        slopes.append(np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=RANK_TOLERANCE)[0])
-        intercepts.append(mean[-1] - mean[:-1] @ slopes[-1])
-    return np.array(intercepts), np.array(slopes)
+        centred = rows - rows[0]
+        drift = centred.sum(axis=0) / len(rows)
+        centred -= drift
+        slopes = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=RANK_TOLERANCE)[0]
+        mean = rows[0] + drift
+        intercepts.append(mean[-1] - mean[:-1] @ slopes)
+        all_slopes.append(slopes)
+    return np.array(intercepts), np.reshape(all_slopes, (-1, len(FEATURES)))
 
 
 def slopes_from_covariance(covariance: np.ndarray) -> np.ndarray:

@@ -14,7 +14,12 @@ from thermocast.learners.blocks import leading
 from thermocast.settings import CONV_NET, DENSE_NET, FEATURES, GRAPH_NET
 
 # Adam's usual step size, decay rates and stabiliser (Kingma and Ba, 2015).
-_STEP, _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.001, 0.9, 0.999, 1e-7
+_STEP = 0.001
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.999
+_EPSILON = 1e-7
+
+_NO_DROPOUT = (None, None)
 
 
 class Architecture(NamedTuple):
@@ -61,38 +66,70 @@ ARCHITECTURES = {
 }
 
 
-def forward(net: Architecture, layers: dict, inputs: np.ndarray, keep=(1, 1)):
-    """Outputs for (series, row, feature) inputs, and the activations behind them."""
+class Activations(NamedTuple):
+    """What each layer received, and the factors (``*_gate``) by which ReLU and dropout scaled its result."""
+
+    patches: np.ndarray
+    filter_gate: np.ndarray
+    filtered: np.ndarray
+    hidden_gate: np.ndarray
+    hidden: np.ndarray
+    output: np.ndarray
+
+
+def _rectify(values: np.ndarray, keep: np.ndarray | None) -> np.ndarray:
+    """Apply ReLU and the dropout factors ``keep`` in place; return the combined factors."""
+    gate = (values > 0).astype(values.dtype)
+    if keep is not None:
+        gate *= keep
+    values *= gate
+    return gate
+
+
+def forward(net: Architecture, layers: dict[str, np.ndarray], inputs: np.ndarray, keep=_NO_DROPOUT) -> Activations:
+    """Run (series, row, feature) inputs through each series' network."""
     mixed = inputs @ layers["mixing"] if net.mixes_inputs else inputs
     taps = np.arange(len(FEATURES) - net.filter_width + 1)[:, None] + np.arange(net.filter_width)
     patches = mixed.take(taps.ravel(), axis=2).reshape(len(inputs), -1, net.filter_width)
     filtered = patches * layers["filters"] if net.filter_width == 1 else patches @ layers["filters"]
-    filtered = np.maximum(filtered + layers.get("filter_bias", 0), 0).reshape(*inputs.shape[:2], -1) * keep[0]
-    hidden = np.maximum(filtered @ layers["hidden"] + layers["hidden_bias"], 0) * keep[1]
-    return (hidden @ layers["output"] + layers["output_bias"])[:, :, 0], (patches, filtered, hidden)
-
-
-def loss(net: Architecture, parameters, inputs, target, share, keep=(1, 1)) -> np.ndarray:
+    if "filter_bias" in layers:
+        filtered += layers["filter_bias"]
+    filtered = filtered.reshape(*inputs.shape[:2], -1)
+    filter_gate = _rectify(filtered, keep[0])
+    hidden = filtered @ layers["hidden"]
+    hidden += layers["hidden_bias"]
+    hidden_gate = _rectify(hidden, keep[1])
+    output = (hidden @ layers["output"] + layers["output_bias"])[:, :, 0]
+    return Activations(patches, filter_gate, filtered, hidden_gate, hidden, output)
+
+
+def loss(net: Architecture, parameters, inputs, target, share, keep=_NO_DROPOUT) -> np.ndarray:
     """Per series, the squared error weighted by each row's ``share``, plus the L2 penalties."""
     layers = net.layers(parameters)
-    error = ((forward(net, layers, inputs, keep)[0] - target) ** 2 * share).sum(axis=1, dtype=float)
-    squares = {name: (layers[name] ** 2).sum(axis=(1, 2)) for name in ("filters", "hidden")}
-    return error + net.filter_l2 * squares["filters"] + net.hidden_l2 * squares["hidden"]
+    total = ((forward(net, layers, inputs, keep).output - target) ** 2 * share).sum(axis=1, dtype=float)
+    for name, l2 in (("filters", net.filter_l2), ("hidden", net.hidden_l2)):
+        if l2:
+            total += l2 * (layers[name] ** 2).sum(axis=(1, 2))
+    return total
 
 
-def gradient(net: Architecture, parameters, inputs, target, share, keep=(1, 1)) -> np.ndarray:
+def gradient(net: Architecture, parameters, inputs, target, share, keep=_NO_DROPOUT) -> np.ndarray:
     """The derivative of :func:`loss` by the parameters."""
-    flat = np.empty_like(parameters)
-    layers, slopes = net.layers(parameters), net.layers(flat)
-    output, (patches, filtered, hidden) = forward(net, layers, inputs, keep)
-    at_output = (2 * (output - target) * share)[:, :, None]
-    at_hidden = at_output * layers["output"].mT * ((hidden > 0) * np.float32(keep[1]))
-    at_filters = (at_hidden @ layers["hidden"].mT) * ((filtered > 0) * np.float32(keep[0]))
+    layers = net.layers(parameters)
+    seen = forward(net, layers, inputs, keep)
+    at_output = (2 * (seen.output - target) * share)[:, :, None]
+    at_hidden = at_output * layers["output"].mT
+    at_hidden *= seen.hidden_gate
+    at_filters = at_hidden @ layers["hidden"].mT
+    at_filters *= seen.filter_gate
     at_filters = at_filters.reshape(len(inputs), -1, net.n_filters)
+
+    flat = np.empty_like(parameters)
+    slopes = net.layers(flat)
     for name, bias, below, above, l2 in (
-        ("output", "output_bias", hidden, at_output, 0),
-        ("hidden", "hidden_bias", filtered, at_hidden, net.hidden_l2),
-        ("filters", "filter_bias", patches, at_filters, net.filter_l2),
+        ("output", "output_bias", seen.hidden, at_output, 0),
+        ("hidden", "hidden_bias", seen.filtered, at_hidden, net.hidden_l2),
+        ("filters", "filter_bias", seen.patches, at_filters, net.filter_l2),
     ):
         np.matmul(below.mT, above, out=slopes[name])
         if l2:
@@ -104,46 +141,75 @@ def gradient(net: Architecture, parameters, inputs, target, share, keep=(1, 1))
     return flat
 
 
-def _initial_parameters(net: Architecture, seed: int) -> np.ndarray:
+def initial_parameters(net: Architecture, seed: int) -> np.ndarray:
     """Glorot-uniform weights, zero biases and an all-ones mixing matrix."""
-    random, parts = np.random.default_rng(seed), []
+    random = np.random.default_rng(seed)
+    parts = []
     for name, (n_in, n_out) in net.shapes().items():
-        slides = name == "filters" and net.filter_width < len(FEATURES)
-        limit = sqrt(6 / (n_in + n_out * (net.filter_width if slides else 1)))
-        drawn = name in ("filters", "hidden", "output")
-        parts.append(random.uniform(-limit, limit, n_in * n_out) if drawn else np.full(n_in * n_out, name == "mixing"))
+        if name in ("filters", "hidden", "output"):
+            slides = name == "filters" and net.filter_width < len(FEATURES)
+            limit = sqrt(6 / (n_in + n_out * (net.filter_width if slides else 1)))
+            parts.append(random.uniform(-limit, limit, n_in * n_out))
+        else:
+            parts.append(np.full(n_in * n_out, 1.0 if name == "mixing" else 0.0))
     return np.concatenate(parts).astype(np.float32)
 
 
-def _run_epoch(net, state, n_steps, inputs, target, n_fit, batch_size, seed):
-    """One shuffled pass of Adam, in place. Series come longest first, so those still busy are a prefix."""
-    width = -(-n_fit[0] // batch_size) * batch_size
+class _Adam(NamedTuple):
+    """Parameters and optimiser state, one row per series. The moments are kept as decayed sums."""
+
+    parameters: np.ndarray
+    slope_sum: np.ndarray
+    square_sum: np.ndarray
+    n_steps: np.ndarray
+
+    def of(self, series: slice | np.ndarray) -> "_Adam":
+        """The state of some series; a view if they are given as a slice."""
+        return _Adam(*(part[series] for part in self))
+
+    def step(self, slope: np.ndarray) -> None:
+        """Move the parameters against ``slope``, which is used up as scratch space."""
+        parameters, slope_sum, square_sum, n_steps = self
+        n_steps += 1
+        slope_sum *= _MEAN_DECAY
+        slope_sum += slope
+        square_sum *= _SQUARE_DECAY
+        square_sum += np.square(slope, out=slope)
+        norm = sqrt(1 - _SQUARE_DECAY)
+        size = _STEP * (1 - _MEAN_DECAY) / norm * np.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
+        change = np.sqrt(square_sum, out=slope)
+        change += _EPSILON / norm
+        np.divide(slope_sum, change, out=change)
+        change *= size.astype(np.float32)
+        parameters -= change
+
+
+def _rows(block: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The given rows of each series."""
+    first_row = np.arange(len(block))[:, None] * block.shape[1]
+    return block.reshape(-1, *block.shape[2:]).take(first_row + positions, axis=0)
+
+
+def _run_epoch(net: Architecture, adam: _Adam, inputs, target, n_fit, batch_size, seed) -> None:
+    """One shuffled pass over each series' first ``n_fit`` rows. Series still busy are always the first ones."""
+    n_batches = -(-n_fit[0] // batch_size)
     shuffler, dropper = np.random.default_rng(seed).spawn(2)
-    used = leading(n_fit, width)
-    shuffled = np.argsort(np.where(used, shuffler.random(width), 2), axis=1) * used
-    inputs, target = np.take_along_axis(inputs, shuffled[:, :, None], 1), np.take_along_axis(target, shuffled, 1)
-    for start in range(0, width, batch_size):
-        busy, batch = slice(np.count_nonzero(n_fit > start)), slice(start, start + batch_size)
-        parameters, mean, square = state[:, busy]
+    used = leading(n_fit, n_batches * batch_size)
+    order = np.argsort(shuffler.random(n_fit[0]))
+    shuffled = np.zeros(used.shape, np.intp)
+    shuffled[used] = np.tile(order, (len(n_fit), 1))[order < n_fit[:, None]]
+    inputs, target = _rows(inputs, shuffled), _rows(target, shuffled)
+    dropouts = list(zip(net.shapes()["hidden"], (net.filter_dropout, net.hidden_dropout)))
+
+    for start in range(0, n_fit[0], batch_size):
+        busy = slice(np.count_nonzero(n_fit > start))
+        batch = busy, slice(start, start + batch_size)
         keep = [
-            (dropper.random((batch_size, units)) >= rate) / np.float32(1 - rate) if rate else 1
-            for units, rate in zip(net.shapes()["hidden"], (net.filter_dropout, net.hidden_dropout))
+            (dropper.random((batch_size, units)) >= rate) / np.float32(1 - rate) if rate else None
+            for units, rate in dropouts
         ]
-        share = used[busy, batch] / used[busy, batch].sum(axis=1, keepdims=True, dtype=np.float32)
-        slope = gradient(net, parameters, inputs[busy, batch], target[busy, batch], share, keep)
-        # The moments are kept as decayed sums; their scale and bias correction go into the step.
-        n_steps[busy] += 1
-        mean *= _MEAN_DECAY
-        mean += slope
-        square *= _SQUARE_DECAY
-        square += np.square(slope, out=slope)
-        taken, norm = n_steps[busy, None], sqrt(1 - _SQUARE_DECAY)
-        step = _STEP * (1 - _MEAN_DECAY) / norm * np.sqrt(1 - _SQUARE_DECAY**taken) / (1 - _MEAN_DECAY**taken)
-        change = np.sqrt(square, out=slope)
-        change += _EPSILON / norm
-        np.divide(mean, change, out=change)
-        change *= step.astype(np.float32)
-        parameters -= change
+        share = used[batch] / used[batch].sum(axis=1, keepdims=True, dtype=np.float32)
+        adam.of(busy).step(gradient(net, adam.parameters[busy], inputs[batch], target[batch], share, keep))
 
 
 def fit_network(net, inputs, target, n_train, *, epochs_max, batch_size, patience, validation_split, random_state):
@@ -156,22 +222,26 @@ def fit_network(net, inputs, target, n_train, *, epochs_max, batch_size, patienc
     n_fit = np.maximum(1, (n_train * (1 - validation_split)).astype(int))
     n_held = np.maximum(1, n_train - n_fit)
     held = np.maximum(0, n_train[:, None] - 1 - np.arange(n_held.max()))
-    held_inputs, held_target = np.take_along_axis(inputs, held[:, :, None], 1), np.take_along_axis(target, held, 1)
+    held_inputs, held_target = _rows(inputs, held), _rows(target, held)
     held_share = leading(n_held, held.shape[1]) / n_held[:, None]
 
-    best = np.tile(_initial_parameters(net, random_state), (len(inputs), 1))
+    best = np.tile(initial_parameters(net, random_state), (len(inputs), 1))
     best_loss = np.full(len(inputs), np.inf)
-    best_epoch, epochs_run, n_steps = np.zeros((3, len(inputs)), int)
-    live, state = np.arange(len(inputs)), np.stack([best, np.zeros_like(best), np.zeros_like(best)])
+    best_epoch = np.zeros(len(inputs), int)
+    epochs_run = np.zeros(len(inputs), int)
+    live = np.arange(len(inputs))
+    adam = _Adam(best.copy(), np.zeros_like(best), np.zeros_like(best), np.zeros((len(best), 1)))
     for epoch in range(1, epochs_max + 1):
-        _run_epoch(net, state, n_steps, inputs[live], target[live], n_fit[live], batch_size, [random_state, epoch])
-        watched = loss(net, state[0], held_inputs[live], held_target[live], held_share[live])
-        gained = watched < best_loss[live]
-        best[live[gained]], best_loss[live[gained]], best_epoch[live[gained]] = state[0, gained], watched[gained], epoch
+        _run_epoch(net, adam, inputs[live], target[live], n_fit[live], batch_size, [random_state, epoch])
         epochs_run[live] = epoch
-        going = np.flatnonzero(epoch - best_epoch[live] < patience)
-        if not len(going):
+        watched = loss(net, adam.parameters, held_inputs[live], held_target[live], held_share[live])
+        gained = watched < best_loss[live]
+        best[live[gained]] = adam.parameters[gained]
+        best_loss[live[gained]] = watched[gained]
+        best_epoch[live[gained]] = epoch
+        goes_on = epoch - best_epoch[live] < patience
+        if not goes_on.any():
             break
-        if len(going) < len(live):
-            live, state, n_steps = live[going], state.take(going, axis=1), n_steps[going]
+        if not goes_on.all():
+            live, adam = live[goes_on], adam.of(goes_on)
     return best, epochs_run

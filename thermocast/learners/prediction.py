@@ -4,23 +4,120 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from thermocast.learners.blocks import lengths, similar_blocks
+from thermocast.learners.blocks import lengths, similar_blocks, starts
 from thermocast.learners.networks import ARCHITECTURES, forward
+from thermocast.learners.trees import LEAF
 from thermocast.settings import FEATURES, LONGEST_LAG
 
 # Row-and-tree pairs evaluated at once; bounds a task's memory and keeps the work in cache.
-_BLOCK_BUDGET = 32_768
+_BLOCK_BUDGET = 24_000
 
 
-def matrix(lists: pa.Array, width: int, what: str) -> np.ndarray:
-    """Lists of ``width`` finite numbers as the rows of a matrix."""
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(float)
-    if (lengths(lists) != width).any() or not np.isfinite(values).all():
-        raise ValueError(f"Cannot load a model: expected {width} finite {what}")
+def _require(condition: bool, expectation: str) -> None:
+    if not condition:
+        raise ValueError(f"Cannot load a model: expected {expectation}")
+
+
+def _numbers(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _matrix(lists: pa.Array, width: int, what: str) -> np.ndarray:
+    values = _numbers(lists.flatten()).astype(float)
+    _require((lengths(lists) == width).all() and np.isfinite(values).all(), f"{width} finite {what}")
     return values.reshape(-1, width)
 
 
+def _n_packed_trees(packed: pa.StructArray) -> np.ndarray:
+    """Every tree has one leaf more than it has splits."""
+    features = pc.struct_field(packed, "features").fill_null(b"").to_pylist()
+    leaf = np.int8(LEAF).tobytes()
+    return np.array([2 * nodes.count(leaf) - len(nodes) for nodes in features])
+
+
+class _Trees:
+    """The trees of a block of models as flat arrays. ``value`` is a split's threshold or a leaf's prediction."""
+
+    def __init__(self, n_trees, roots, is_split, feature, value, lo, hi):
+        self.members = np.flatnonzero(n_trees)
+        self.n_trees = n_trees[self.members]
+        self.roots, self.is_split, self.value = roots, is_split, value
+        self.feature = np.where(is_split, feature, 0).astype(np.intp)
+        _require(((0 <= self.feature) & (self.feature < len(FEATURES))).all(), "trees that split on known features")
+        _require(np.isfinite(value).all(), "finite thresholds and leaves")
+        # No path can loop if every node is reached in one way at most.
+        _require(np.bincount(np.concatenate([roots, lo, hi])).max(initial=0) <= 1, "trees without loops")
+        # Node n continues at next[2n] (lo) or next[2n + 1] (hi); a leaf leads to itself.
+        self.next = np.repeat(np.arange(len(value)), 2)
+        self.next[np.repeat(is_split, 2)] = np.column_stack([lo, hi]).ravel()
+
+    @classmethod
+    def from_lists(cls, forests: pa.Array) -> "_Trees":
+        """Load ``schemas.TREES``."""
+        sizes = lengths(forests.flatten())
+        feature, threshold, lo, hi, leaf = forests.flatten().flatten().flatten()
+        is_split = _numbers(feature.is_valid())
+        children = np.stack([_numbers(side.fill_null(-1))[is_split] for side in (lo, hi)])
+        in_tree = (0 <= children) & (children < np.repeat(sizes, sizes)[is_split])
+        _require(sizes.all() and in_tree.all(), "trees whose nodes all exist")
+        value = np.where(is_split, _numbers(threshold), _numbers(leaf))
+        roots = starts(sizes)
+        children = children + np.repeat(roots, sizes)[is_split]
+        return cls(lengths(forests), roots, is_split, _numbers(feature.fill_null(0)), value, *children)
+
+    @classmethod
+    def from_packed(cls, packed: pa.StructArray) -> "_Trees":
+        """Load ``schemas.PACKED_TREES``."""
+        features, values = (part.fill_null(b"").to_pylist() for part in packed.flatten())
+        sizes = np.array([len(nodes) for nodes in features])
+        n_trees = _n_packed_trees(packed)
+        is_whole = (8 * sizes == [len(nodes) for nodes in values]) & ((n_trees > 0) | (sizes == 0))
+        _require(is_whole.all(), "trees whose nodes all exist")
+        feature = np.frombuffer(b"".join(features), np.int8)
+        n_splits = (sizes - n_trees) // 2
+        roots = np.repeat(2 * starts(n_splits), n_trees) + np.arange(n_trees.sum())
+        lo = np.repeat(np.cumsum(n_trees), n_splits) + 2 * np.arange(n_splits.sum())
+        return cls(n_trees, roots, feature != LEAF, feature, np.frombuffer(b"".join(values), "<f8"), lo, lo + 1)
+
+    def _descend(self, node: np.ndarray, row_start: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The leaves reached from the given nodes. Finished paths are set aside once they are the majority."""
+        while True:
+            for _ in range(2):
+                goes_hi = ~(inputs.take(row_start + self.feature.take(node)) <= self.value.take(node))
+                node = self.next.take(node + node + goes_hi)
+            unfinished = np.flatnonzero(self.is_split.take(node))
+            if 2 * len(unfinished) <= len(node):
+                break
+        if len(unfinished):
+            node[unfinished] = self._descend(node[unfinished], row_start[unfinished], inputs)
+        return node
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Per member and row, the sum of the leaves reached."""
+        row_start = np.arange(0, inputs.size, len(FEATURES)).reshape(inputs.shape[:2]).repeat(self.n_trees, axis=0)
+        leaves = self._descend(np.repeat(self.roots, inputs.shape[1]), row_start.ravel(), inputs.ravel())
+        return np.add.reduceat(self.value.take(leaves).reshape(row_start.shape), starts(self.n_trees))
+
+
+class _Networks:
+    """The networks of one architecture in a block of models."""
+
+    def __init__(self, networks: pa.StructArray, name: str):
+        _require(name in ARCHITECTURES, f"a known kind of network, not {name!r}")
+        self.net = ARCHITECTURES[name]
+        self.members = np.flatnonzero(_numbers(pc.struct_field(networks, "architecture")) == name)
+        saved = networks.take(self.members)
+        self.means = _matrix(saved.field("means"), len(FEATURES), "means")[:, None]
+        self.scales = _matrix(saved.field("scales"), len(FEATURES), "scales")[:, None]
+        self.layers = self.net.layers(_matrix(saved.field("parameters"), self.net.n_parameters(), "parameters"))
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Per member and row, the output for inputs standardised with the training statistics."""
+        return forward(self.net, self.layers, (inputs - self.means) / self.scales).output
+
+
 class Models:
     """A block of saved models: intercept + weights x inputs + one leaf per tree + an optional network.
 
@@ -28,72 +125,24 @@ class Models:
     """
 
     def __init__(self, saved: pa.StructArray):
-        self.intercept = saved.field("intercept").to_numpy(zero_copy_only=False)
-        self.weights = matrix(saved.field("weights"), len(FEATURES), "weights")
-        if not np.isfinite(self.intercept).all():
-            raise ValueError("Cannot load a model: expected a finite intercept")
-        self._load_trees(saved.field("trees"))
-        self.networks = list(self._load_networks(saved.field("network"))) if "network" in saved.type.names else []
-
-    def _load_trees(self, forests: pa.Array) -> None:
-        n_trees, sizes = lengths(forests), lengths(forests.flatten())
-        feature, threshold, lo, hi, leaf = forests.flatten().flatten().flatten()
-        self.owner, self.roots = np.repeat(np.arange(len(forests)), n_trees), np.cumsum(sizes) - sizes
-        self.wooded = np.flatnonzero(n_trees)
-        self.first_tree = (np.cumsum(n_trees) - n_trees)[self.wooded]
-        self.is_split = feature.is_valid().to_numpy(zero_copy_only=False)
-        self.feature = feature.fill_null(0).to_numpy().astype(np.intp)
-        self.threshold, self.leaf = threshold.to_numpy(zero_copy_only=False), leaf.to_numpy(zero_copy_only=False)
-
-        splits = np.flatnonzero(self.is_split)
-        root, size = np.repeat(self.roots, sizes)[splits], np.repeat(sizes, sizes)[splits]
-        branches = np.stack([side.fill_null(0).to_numpy()[splits] for side in (hi, lo)])
-        # No path can loop if nothing leads to a root and no node has two parents.
-        if not (
-            sizes.all()
-            and ((0 <= self.feature) & (self.feature < len(FEATURES))).all()
-            and np.isfinite(np.where(self.is_split, self.threshold, self.leaf)).all()
-            and ((0 < branches) & (branches < size)).all()
-            and np.bincount((branches + root).ravel()).max(initial=0) <= 1
-        ):
-            raise ValueError("Cannot load a model: one of its trees is malformed")
-        # Node n continues at next[2n] (hi) or next[2n + 1] (lo); a leaf leads to itself.
-        self.next = np.repeat(np.arange(len(self.leaf)), 2)
-        self.next[2 * splits], self.next[2 * splits + 1] = branches + root
-
-    @staticmethod
-    def _load_networks(networks: pa.StructArray):
-        names = networks.flatten()[0].to_numpy(zero_copy_only=False)
-        for name in sorted(set(names) - {None}):
-            if name not in ARCHITECTURES:
-                raise ValueError(f"Cannot load a model: unknown network {name!r}")
-            net, members = ARCHITECTURES[name], np.flatnonzero(names == name)
-            saved = networks.take(members)
-            means, scales = (matrix(saved.field(part), len(FEATURES), part)[:, None] for part in ("means", "scales"))
-            parameters = matrix(saved.field("parameters"), net.n_parameters(), "parameters")
-            yield net, members, net.layers(parameters), means, scales
-
-    def _descend(self, node: np.ndarray, row_start: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        while True:
-            goes_lo = inputs.take(row_start + self.feature.take(node)) <= self.threshold.take(node)
-            node = self.next.take(2 * node + goes_lo)
-            unfinished = self.is_split.take(node)
-            if 2 * np.count_nonzero(unfinished) <= len(node):
-                rest = np.flatnonzero(unfinished)
-                if len(rest):
-                    node[rest] = self._descend(node[rest], row_start[rest], inputs)
-                return node
+        self.intercept = _numbers(saved.field("intercept"))
+        self.weights = _matrix(saved.field("weights"), len(FEATURES), "weights")
+        _require(np.isfinite(self.intercept).all(), "a finite intercept")
+        parts = []
+        if "trees" in saved.type.names:
+            parts.append(_Trees.from_lists(saved.field("trees")))
+        if "packed_trees" in saved.type.names:
+            parts.append(_Trees.from_packed(saved.field("packed_trees")))
+        if "network" in saved.type.names:
+            names = pc.struct_field(saved, ["network", "architecture"]).drop_null().unique().to_pylist()
+            parts += [_Networks(saved.field("network"), name) for name in names]
+        self.nonlinear_parts = [part for part in parts if len(part.members)]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Each model's predictions for its own rows of a (model, row, feature) array."""
-        inputs, (_, n_rows, width) = np.ascontiguousarray(inputs), inputs.shape
         total = (inputs @ self.weights[:, :, None])[:, :, 0] + self.intercept[:, None]
-        if len(self.roots) and n_rows:
-            row_start = (self.owner[:, None] * n_rows + np.arange(n_rows)).ravel() * width
-            leaves = self.leaf.take(self._descend(np.repeat(self.roots, n_rows), row_start, inputs))
-            total[self.wooded] += np.add.reduceat(leaves.reshape(-1, n_rows), self.first_tree)
-        for net, members, layers, means, scales in self.networks:
-            total[members] += forward(net, layers, (inputs[members] - means) / scales)[0]
+        for part in self.nonlinear_parts:
+            total[part.members] += part.predict(inputs[part.members])
         return total
 
     def roll_forward(self, recent: np.ndarray, future: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -106,15 +155,20 @@ class Models:
         values[:LONGEST_LAG] = recent.T[:, :, None]
         inputs = np.empty((*noise.shape[1:], len(FEATURES)))
         for step, shock in enumerate(noise):
-            inputs[:, :, :3] = future[:, step, None]
-            inputs[:, :, 3], inputs[:, :, 4] = values[LONGEST_LAG + step - 1], values[step]
-            values[LONGEST_LAG + step] = self.predict(inputs) + shock
+            now = LONGEST_LAG + step
+            for feature, column in enumerate([*future[:, step].T[:, :, None], values[now - 1], values[step]]):
+                inputs[:, :, feature] = column
+            values[now] = self.predict(inputs) + shock
         return values[LONGEST_LAG:]
 
 
 def per_model(saved: pa.StructArray, n_rows: np.ndarray, compute: Callable[[Models, np.ndarray], pa.Array]) -> pa.Array:
     """Run ``compute(models, positions)`` on blocks of bounded size; return its results in input order."""
-    blocks = list(similar_blocks(n_rows, _BLOCK_BUDGET, weights=lengths(saved.field("trees")) + 1))
+    cost = np.ones(len(saved), np.int64)
+    for name, count_trees in (("trees", lengths), ("packed_trees", _n_packed_trees)):
+        if name in saved.type.names:
+            cost += count_trees(saved.field(name))
+    blocks = list(similar_blocks(n_rows, _BLOCK_BUDGET, cost))
     with np.errstate(over="ignore", invalid="ignore"):
         results = [compute(Models(saved.take(block)), block) for block in blocks]
     return pa.concat_arrays(results).take(np.argsort(np.concatenate(blocks)))

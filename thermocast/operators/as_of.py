@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.operators.history import IS_USABLE, MONTH_KEY, REVISION_ORDER, with_finite_values
-from thermocast.operators.skew import join_skewed, latest, sequence_within
+from thermocast.operators.ordering import sequence_within
+from thermocast.operators.skew import join_skewed, latest
 from thermocast.sources.workspace import materialize
 
 # A series with more moments than this is searched by time bucket rather than moment by moment.
@@ -20,13 +21,23 @@ BUSY_SERIES_MOMENTS = 32
 MAX_BUSY_SERIES = 100_000
 
 
-def _epoch_seconds(moment: str) -> str:
-    return f"double(CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)))"
+def _ordered_moments(probes: DataFrame, probe_id: str) -> DataFrame:
+    """Add each probe's ``position`` in its series, the ``previous`` moment and the level of a block that spans all."""
+    counts = probes.groupBy("series_id").agg(F.count("*").alias("n_moments"))
+    ordered = sequence_within(probes, "series_id", ["moment", probe_id], {"previous": ("moment", 1)})
+    top_level = F.expr("if(n_moments = 1, 0, length(bin(n_moments - 1)))")
+    return join_skewed(ordered, counts, ["series_id"]).withColumn("top_level", top_level)
+
+
+def _bucket(moment: str) -> str:
+    """SQL for the bucket of a time in its series' grid; 0 without a grid, or in one that spans no time."""
+    offset, span = (f"double(CAST({end} - grid_start AS DECIMAL(18, 6)))" for end in (moment, "grid_end"))
+    return f"if(n_buckets IS NULL, 0, coalesce(width_bucket({offset}, 0, {span}, n_buckets), 0))"
 
 
 def _first_moment_after(observations: DataFrame, moments: DataFrame) -> DataFrame:
     """Give each observation the ``position`` of the first moment at which it had been received."""
-    grids = (
+    grids = F.broadcast(
         moments.where(f"n_moments > {BUSY_SERIES_MOMENTS}")
         .groupBy("series_id")
         .agg(F.min("moment").alias("grid_start"), F.max("moment").alias("grid_end"), F.count("*").alias("n_buckets"))
@@ -34,15 +45,12 @@ def _first_moment_after(observations: DataFrame, moments: DataFrame) -> DataFram
         .limit(MAX_BUSY_SERIES)
     )
 
-    def bucket(moment: str) -> str:
-        times = ", ".join(map(_epoch_seconds, (moment, "grid_start", "grid_end")))
-        return f"if(n_buckets IS NULL OR {moment} IS NULL, 0, width_bucket({times}, n_buckets))"
-
     def bucketed(rows: DataFrame, buckets: str) -> DataFrame:
-        return rows.join(F.broadcast(grids), "series_id", "left").selectExpr(*rows.columns, f"{buckets} AS bucket")
+        return rows.join(grids, "series_id", "left").selectExpr(*rows.columns, f"{buckets} AS bucket")
 
-    arrivals = bucketed(observations, bucket("received_at"))
-    waits = bucketed(moments, f"explode(sequence({bucket('previous')}, {bucket('moment')}))")
+    arrivals = bucketed(observations, _bucket("received_at"))
+    waits = moments.where("previous IS DISTINCT FROM moment")
+    waits = bucketed(waits, f"explode(sequence({_bucket('previous')}, {_bucket('moment')}))")
     during_wait = "received_at <= moment AND (previous IS NULL OR received_at > previous)"
     return join_skewed(arrivals, waits, ["series_id", "bucket"]).where(during_wait)
 
@@ -73,12 +81,7 @@ def _block_totals(observations: DataFrame, moments: DataFrame) -> DataFrame:
 
 def history_as_of(observations: DataFrame, probes: DataFrame, probe_id: str, moment: str) -> DataFrame:
     """For each probe, the size, last month and means of its series' history as received by ``moment``."""
-    probes = probes.selectExpr(probe_id, "series_id", f"{moment} AS moment")
-    counts = probes.groupBy("series_id").agg(F.count("*").alias("n_moments"))
-    ordered = sequence_within(probes, "series_id", ["moment", probe_id], {"previous": ("moment", 1)})
-    top_level = F.expr("if(n_moments = 1, 0, length(bin(n_moments - 1)))")
-    moments = materialize(join_skewed(ordered, counts, ["series_id"]).withColumn("top_level", top_level))
-
+    moments = materialize(_ordered_moments(probes.selectExpr(probe_id, "series_id", f"{moment} AS moment"), probe_id))
     covering = moments.selectExpr("*", "explode(sequence(0, top_level)) AS level").selectExpr(
         probe_id, "series_id", "level", "shiftright(position, level) AS block"
     )

@@ -1,9 +1,11 @@
 """Parse delivered CSV files, each by its own header, into typed monthly rows.
 
 A file is one cell of the ``data_files`` table, so all its lines are already in one task.
-Only the newest texts are shuffled, once; parsing and pairing need no further shuffle.
+Only the newest texts are shuffled; parsing and pairing move no rows. Both kinds of file
+go through one parser, so a job that needs both reads the deliveries once.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,90 +13,115 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.dates import first_of_month
 from thermocast.functions.numbers import parse_decimal
-from thermocast.settings import CO2_PATH, CO2_VALUE_NAMES, MONTH_NAMES, TEMPERATURE_PATH
+from thermocast.operators.skew import spread_series
+from thermocast.settings import CO2_VALUE_NAMES, INPUT_PATHS, MONTH_NAMES, TEMPERATURE_PATH
 
 FRAME_COLUMNS = ["series_id", "row_no", "month_start", "obs_year", "obs_month", "anomaly", "co2"]
+DELIVERY_ORDER = ["received_at", "file_id"]
 
-_IS_WIDE = f"file_path = '{TEMPERATURE_PATH}'"
+_IS_TEMPERATURE = f"file_path = '{TEMPERATURE_PATH}'"
 
+# The first line that is not empty, unless it has a field named Year.
+_TITLE_LINE = r"\A(\n*+)(?!(?:[^\n]*,)?Year(?:,|\n|\z))[^\n]*"
+_COMMENT = r"#[^\n]*"
 
-def newest_files(deliveries: DataFrame, paths: Sequence[str] = (TEMPERATURE_PATH, CO2_PATH)) -> DataFrame:
-    """For every series and each of ``paths``, the newest delivery; ``file_id`` is null if there is none.
 
-    Works on a stream too, where it emits both files of each series that a batch touches.
-    """
-    newest = [
-        f"""max_by(struct(file_id, file_text), struct(received_at, file_id))
-            FILTER (WHERE file_path = '{path}') AS file_{index}"""
-        for index, path in enumerate(paths)
-    ]
-    as_rows = ", ".join(f"'{path}', file_{index}.file_id, file_{index}.file_text" for index, path in enumerate(paths))
+def _by_kind(temperature: str, co2: str) -> str:
+    """SQL that differs between temperature and CO2 files."""
+    return f"if({_IS_TEMPERATURE}, {temperature}, {co2})"
+
+
+def newest_files(deliveries: DataFrame, paths: Sequence[str] = INPUT_PATHS, content: str = "file_text") -> DataFrame:
+    """For every series and each of ``paths``, the newest delivery's ``file_id`` and ``content``; null if none."""
+    delivery = f"struct({', '.join(DELIVERY_ORDER)}, {content})"
+    newest = ", ".join(f"'{path}', max({delivery}) FILTER (WHERE file_path = '{path}')" for path in paths)
     return (
         deliveries.groupBy("series_id")
-        .agg(*map(F.expr, newest))
-        .selectExpr("series_id", f"stack({len(paths)}, {as_rows}) AS (file_path, file_id, file_text)")
+        .agg(F.expr(f"map({newest}) AS files"))
+        .selectExpr("series_id", "explode_outer(files) AS (file_path, newest)")
+        .selectExpr("series_id", "file_path", "newest.file_id", f"newest.{content}")
     )
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Split files into ``lines`` and find their header and columns (1-based; 0 if absent).
+    """Add each file's ``table_text``, the places of its columns (from 1; 0 if absent) and ``has_header``.
 
-    A temperature file may open with one title line and spells its header exactly. A CO2
-    file has ``#`` comments, also in mid-line, and a header in any case and padding.
+    A temperature file may open with a title and spells its header exactly. A CO2 file has
+    comments, also in mid-line, and a header in any case and padding. Titles and comments
+    are blanked rather than removed, so that lines keep their numbers.
     """
-    uncommented = rf"if({_IS_WIDE}, file_text, regexp_replace(file_text, r'#[^\n]*', ' '))"
-    filled = f"filter(transform(lines, (line, i) -> if(if({_IS_WIDE}, line, trim(line)) = '', -1, i)), i -> i >= 0)"
-    has_title = f"{_IS_WIDE} AND NOT array_contains(split(get(lines, get(opening, 0)), ','), 'Year')"
-    header = f"transform(split(get(lines, header_at), ','), name -> if({_IS_WIDE}, name, lower(trim(name))))"
-    months = ", ".join(f"array_position(header, '{name}')" for name in MONTH_NAMES)
-    value = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in CO2_VALUE_NAMES)
+    text = r"replace(file_text, '\r\n', '\n')"
+    table_text = _by_kind(
+        temperature=f"regexp_replace({text}, r'{_TITLE_LINE}', '$1')",
+        co2=f"regexp_replace({text}, r'{_COMMENT}', '')",
+    )
+    co2_header = r"regexp_extract(table_text, r'[^\n ][^\n]*', 0)"
+    lower_case = f"translate({co2_header}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    header = _by_kind(
+        temperature=r"split(regexp_extract(table_text, r'[^\n]+', 0), ',')",
+        co2=f"split(trim({lower_case}), ' *, *')",
+    )
+    month_places = ", ".join(f"array_position(header, '{name}')" for name in MONTH_NAMES)
+    co2_places = ", ".join(f"array_position(header, '{name}')" for name in CO2_VALUE_NAMES)
+    year_at = _by_kind(temperature="array_position(header, 'Year')", co2="array_position(header, 'year')")
+    month_at = _by_kind(temperature="NULL", co2="array_position(header, 'month')")
+    values_at = _by_kind(temperature=f"array({month_places})", co2=f"slice(array_remove(array({co2_places}), 0), 1, 1)")
     return (
-        files.withColumn("lines", F.expr(rf"split({uncommented}, r'\r?\n')"))
-        .withColumn("opening", F.expr(f"slice({filled}, 1, 2)"))
-        .withColumn("header_at", F.expr(f"get(opening, if({has_title}, 1, 0))"))
-        .withColumn("header", F.expr(header))
-        .selectExpr(
-            "*",
-            f"int(array_position(header, if({_IS_WIDE}, 'Year', 'year'))) AS year_at",
-            f"if({_IS_WIDE}, NULL, int(array_position(header, 'month'))) AS month_at",
-            f"CAST(if({_IS_WIDE}, array({months}), array(coalesce({value}, 0))) AS ARRAY<INT>) AS values_at",
-        )
-        .withColumn("has_header", F.expr("coalesce(least(year_at, month_at, array_min(values_at)) > 0, false)"))
+        files.selectExpr("*", f"{table_text} AS table_text")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", f"{year_at} AS year_at", f"{month_at} AS month_at", f"{values_at} AS values_at")
+        .selectExpr("*", "least(year_at, month_at, coalesce(array_min(values_at), 0)) > 0 AS has_header")
     )
 
 
-def parse_files(files: DataFrame, keep_unparsed: bool = False) -> DataFrame:
-    """One row per line and month of each file: ``line_no``, ``obs_year``, ``obs_month`` and ``value``.
+def _dated_lines(files: DataFrame) -> DataFrame:
+    """One row per line, with its ``fields`` and the month of its first value.
 
-    ``value`` is null where the cell is no number. All columns of ``files`` but the text are
-    kept, and ``has_header`` is added. With ``keep_unparsed``, files and lines that give no
-    month stay as rows of nulls, so that every file can be reported on.
+    ``obs_year`` is null on lines without a valid date, such as the header. A file that
+    cannot be parsed gives one such row.
     """
-    kept = [*(column for column in files.columns if column != "file_text"), "has_header"]
-    explode = "posexplode_outer" if keep_unparsed else "posexplode"
-    is_dated = rf"""if({_IS_WIDE}, year_text RLIKE r'\A *[1-9][0-9]{{3}} *\z',
-        year_text RLIKE r'\A *0*[1-9][0-9]{{3}} *\z' AND month_text RLIKE r'\A *0*([1-9]|1[0-2]) *\z')"""
-    layout = ["header_at", "year_at", "month_at", "values_at"]
+    is_dated = _by_kind(
+        temperature=r"year_text RLIKE r'\A *[1-9][0-9]{3} *\z'",
+        co2=r"year_text RLIKE r'\A *0*[1-9][0-9]{3} *\z' AND month_text RLIKE r'\A *0*(?:[1-9]|1[0-2]) *\z'",
+    )
+    kept = [column for column in files.columns if column != "file_text"]
     return (
-        _with_layout(files)
-        .selectExpr(*kept, *layout, f"{explode}(if(has_header, lines, NULL)) AS (line_at, line)")
-        .selectExpr("*", "split(line, ',') AS fields")
-        .selectExpr("*", "get(fields, year_at - 1) AS year_text", "get(fields, month_at - 1) AS month_text")
-        .selectExpr("*", f"{explode}(if(line_at > header_at AND {is_dated}, values_at, NULL)) AS (slot, value_at)")
-        .select(
+        _with_layout(spread_series(files, tasks_per_core=2))
+        .selectExpr("*", r"posexplode_outer(split(if(has_header, table_text, NULL), '\n')) AS (line_at, line)")
+        # Passing through a generator keeps the optimizer from splitting the line again in every later filter.
+        .selectExpr("*", "explode_outer(array(split(line, ','))) AS fields")
+        .selectExpr("*", "get(fields, int(year_at) - 1) AS year_text", "get(fields, int(month_at) - 1) AS month_text")
+        .selectExpr(
             *kept,
-            F.expr("line_at + 1 AS line_no"),
-            F.expr("if(slot IS NULL, NULL, try_cast(year_text AS INT)) AS obs_year"),
-            F.expr(f"slot + if({_IS_WIDE}, 1, try_cast(month_text AS INT)) AS obs_month"),
-            parse_decimal("get(fields, value_at - 1)").alias("value"),
+            "has_header",
+            "values_at",
+            "line_at + 1 AS line_no",
+            "fields",
+            f"if({is_dated}, try_cast(year_text AS INT), NULL) AS obs_year",
+            f"{_by_kind(temperature='1', co2='try_cast(month_text AS INT)')} AS first_month",
         )
     )
 
 
-def file_problems(files: DataFrame) -> DataFrame:
-    """The files that cannot be parsed, with ``problem``: ``missing``, or ``bad_header`` if a column is absent."""
-    problem = "if(has_header, NULL, array(if(file_id IS NULL, 'missing', 'bad_header')))"
-    return _with_layout(files).selectExpr("series_id", "file_path", "file_id", f"explode({problem}) AS problem")
+def _cells(lines: DataFrame) -> DataFrame:
+    """One row per month of each line, with ``obs_month`` and ``value``. A line without a date gives nulls."""
+    return (
+        lines.selectExpr("*", "posexplode_outer(if(obs_year IS NULL, NULL, values_at)) AS (slot, value_at)")
+        .withColumn("obs_month", F.expr("first_month + slot"))
+        .withColumn("value", parse_decimal("get(fields, int(value_at) - 1)"))
+    )
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The monthly rows of each file: ``line_no``, ``obs_year``, ``obs_month`` and ``value``, null if no number."""
+    return _cells(_dated_lines(files)).where("slot IS NOT NULL")
+
+
+def file_problems(deliveries: DataFrame, paths: Sequence[str] = INPUT_PATHS) -> DataFrame:
+    """Per series and path, the newest file's ``problem``: ``missing``, ``bad_header`` or null. No text is shuffled."""
+    problem = "CASE WHEN file_id IS NULL THEN 'missing' WHEN NOT has_header THEN 'bad_header' END AS problem"
+    newest = newest_files(_with_layout(deliveries), paths, content="has_header")
+    return newest.selectExpr("series_id", "file_path", "file_id", problem)
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
@@ -103,7 +130,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     verdict = """CASE WHEN file_id IS NULL THEN 'missing' WHEN NOT has_header THEN 'bad_header'
                       WHEN n_values = 0 THEN 'no_values' ELSE 'ok' END AS verdict"""
     return (
-        parse_files(files, keep_unparsed=True)
+        _cells(_dated_lines(files))
         .groupBy("series_id", "file_path", "file_id", "has_header")
         .agg(F.count("value").alias("n_values"), F.min(month).alias("first_month"), F.max(month).alias("last_month"))
         .selectExpr("series_id", "file_path", "file_id", verdict, "n_values", "first_month", "last_month")
@@ -114,46 +141,55 @@ def monthly_frame(files: DataFrame) -> DataFrame:
     """Join each series' temperature and CO2 file on the month, and number the rows in time order.
 
     Months without a number on either side drop out, and repeated months multiply, as in
-    any inner join. Both sides of a month are gathered where the series' two files already
-    are. The ids of the two files follow ``FRAME_COLUMNS``.
+    any inner join. A year's lines are gathered where the series' two files already are;
+    each of its CO2 lines matches one cell of each of its temperature lines. The ids of the
+    two files follow ``FRAME_COLUMNS``.
     """
-    reading = "collect_list(struct(line_no, value, file_id)) FILTER (WHERE value IS NOT NULL AND {})"
-    in_time_order = Window.partitionBy("series_id").orderBy("obs_year", "obs_month", "temperature", "co2")
+    line = "struct(file_id, line_no, first_month, fields, values_at)"
+    in_time_order = Window.partitionBy("series_id").orderBy("month_start", "wide.line_no", "long.line_no")
+    values = {
+        "anomaly": parse_decimal("get(wide.fields, int(get(wide.values_at, long.first_month - 1)) - 1)"),
+        "co2": parse_decimal("get(long.fields, int(long.values_at[0]) - 1)"),
+        "obs_month": F.col("long.first_month"),
+        "month_start": first_of_month("obs_year", "long.first_month"),
+    }
     return (
-        parse_files(files)
-        .groupBy("series_id", "obs_year", "obs_month")
-        .agg(F.expr(reading.format(_IS_WIDE)).alias("wide"), F.expr(reading.format(f"NOT {_IS_WIDE}")).alias("long"))
-        .selectExpr("*", "explode(wide) AS temperature")
-        .selectExpr("*", "explode(long) AS co2")
-        .withColumns({"row_no": F.row_number().over(in_time_order).cast("bigint") - 1, "month_start": first_of_month()})
-        .selectExpr(
-            *FRAME_COLUMNS[:-2],
-            "temperature.value AS anomaly",
-            "co2.value AS co2",
-            "temperature.file_id AS temperature_file_id",
-            "co2.file_id AS co2_file_id",
+        _dated_lines(files)
+        .where("obs_year IS NOT NULL")
+        .groupBy("series_id", "obs_year")
+        .agg(
+            F.expr(f"collect_list({line}) FILTER (WHERE {_IS_TEMPERATURE}) AS wide_lines"),
+            F.expr(f"collect_list({line}) FILTER (WHERE NOT {_IS_TEMPERATURE}) AS long_lines"),
         )
+        .selectExpr("*", "explode(wide_lines) AS wide")
+        .selectExpr("*", "explode(long_lines) AS long")
+        .withColumns(values)
+        .where("anomaly IS NOT NULL AND co2 IS NOT NULL")
+        .withColumn("row_no", F.row_number().over(in_time_order).cast("bigint") - 1)
+        .selectExpr(*FRAME_COLUMNS, "wide.file_id AS temperature_file_id", "long.file_id AS co2_file_id")
     )
 
 
 def release_changes(deliveries: DataFrame) -> DataFrame:
     """The months that each series' newest temperature file added, removed or revised."""
-    newest_first = Window.partitionBy("series_id").orderBy(F.desc("received_at"), F.desc("file_id"))
+    newest_first = Window.partitionBy("series_id").orderBy(*map(F.desc, DELIVERY_ORDER))
     # Spark applies a limit on the rank before the shuffle too, so a series sends two files per task at most.
     last_two = (
-        deliveries.where(_IS_WIDE)
+        deliveries.where(_IS_TEMPERATURE)
         .withColumn("age", F.row_number().over(newest_first))
         .where("age <= 2")
         .withColumn("n_releases", F.expr("count(*) OVER (PARTITION BY series_id)"))
         .where("n_releases = 2")
         .select("series_id", "file_path", "age", "file_text")
     )
-    last_value = "max_by(value, line_no) FILTER (WHERE value IS NOT NULL AND age = {})"
     change = "CASE WHEN old_anomaly IS NULL THEN 'added' WHEN new_anomaly IS NULL THEN 'removed' ELSE 'revised' END"
     return (
         parse_files(last_two)
         .groupBy("series_id", "obs_year", "obs_month")
-        .agg(F.expr(last_value.format(2)).alias("old_anomaly"), F.expr(last_value.format(1)).alias("new_anomaly"))
+        .agg(
+            F.expr("max_by(value, line_no) FILTER (WHERE value IS NOT NULL AND age = 2) AS old_anomaly"),
+            F.expr("max_by(value, line_no) FILTER (WHERE value IS NOT NULL AND age = 1) AS new_anomaly"),
+        )
         .where("old_anomaly IS DISTINCT FROM new_anomaly")
         .withColumn("change_kind", F.expr(change))
     )

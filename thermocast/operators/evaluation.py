@@ -27,7 +27,7 @@ def tested_models(predictions: DataFrame) -> DataFrame:
 
 
 def in_latest_session(tested: DataFrame) -> DataFrame:
-    """Keep each series' models of its greatest session."""
+    """Keep each series' models of its greatest session. Spark drops older sessions before the shuffle too."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("session_id"))
     return tested.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
@@ -39,8 +39,8 @@ def tested_months(tested: DataFrame) -> DataFrame:
 
 def model_scores(tested: DataFrame) -> DataFrame:
     """Per series, session and model: usable ``n_rows``, ``rmse``, ``mae``, ``r2`` and ``noise_scale``."""
-    n_rows = F.expr("count(actual - prediction) AS n_rows")
-    return tested_months(tested).groupBy(*MODEL_KEY).agg(n_rows, *error_metrics(), residual_spread().alias("noise_scale"))
+    figures = F.expr("count(actual - prediction) AS n_rows"), *error_metrics(), residual_spread().alias("noise_scale")
+    return tested_months(tested).groupBy(*MODEL_KEY).agg(*figures)
 
 
 def with_winner(scores: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def with_winner(scores: DataFrame) -> DataFrame:
 
 def winners(scores: DataFrame) -> DataFrame:
     """Per series and session, the winner's name, error and residual spread, and how many models competed."""
-    best = "first(struct(model_name, rmse, noise_scale)) FILTER (WHERE is_best) AS best"
+    best = "struct(model_name AS best_model_name, rmse AS best_rmse, noise_scale)"
     return (
         with_winner(scores)
         .groupBy(*SESSION_KEY)
-        .agg(F.expr(best), F.expr("int(count(*)) AS n_models"))
-        .selectExpr(*SESSION_KEY, "best.model_name AS best_model_name", "best.rmse AS best_rmse", "best.noise_scale", "n_models")
+        .agg(F.expr(f"first({best}) FILTER (WHERE is_best) AS best"), F.expr("int(count(*)) AS n_models"))
+        .selectExpr(*SESSION_KEY, "best.*", "n_models")
     )
 
 
@@ -77,8 +77,11 @@ def win_rates(scores: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def comparison_wide(tested: DataFrame) -> DataFrame:
     """Each test month's actual beside one prediction column per candidate, aligned by month."""
-    columns = [f"max(if(model_name = '{name}', prediction, NULL)) AS {name.lower().replace(' ', '_')}" for name in ALL_MODELS]
-    return tested_months(tested).groupBy("series_id", "month_start").agg(*map(F.expr, ["max(actual) AS actual", *columns]))
+    columns = [
+        F.expr(f"max(prediction) FILTER (WHERE model_name = '{name}') AS {name.lower().replace(' ', '_')}")
+        for name in ALL_MODELS
+    ]
+    return tested_months(tested).groupBy("series_id", "month_start").agg(F.max("actual").alias("actual"), *columns)
 
 
 def comparison_long(tested: DataFrame) -> DataFrame:

@@ -1,69 +1,83 @@
-"""Lags, the chronological split and standardisation. All are windows over one partitioning by series."""
+"""Lags, the chronological split and standardisation. All share one partitioning by series."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocast.functions.dates import calendar_parts, month_number
-from thermocast.operators.history import in_month_order
-from thermocast.settings import FEATURE_LABELS, FEATURES, LONGEST_LAG, TRAIN_SHARE
+from thermocast.functions.dates import month_number
+from thermocast.functions.numbers import is_finite
+from thermocast.operators.history import in_time_order, whole_series
+from thermocast.operators.ordering import sequence_all
+from thermocast.settings import FEATURE_LABELS, FEATURES, LAGS, LONGEST_LAG, TRAIN_SHARE
 
-SCALER_COLUMNS = [f"{statistic}_{label}" for statistic in ("mean", "scale") for label in FEATURE_LABELS]
-STANDARD_COLUMNS = [f"z_{label}" for label in FEATURE_LABELS]
+# The features followed by the value they predict.
+VARIABLES = (*FEATURES, "anomaly")
 
 
 def train_size(n_rows: str, train_share: float = TRAIN_SHARE) -> str:
     """SQL for how many of ``n_rows`` rows train: the share, rounded down."""
     if not 0 < train_share < 1:
         raise ValueError(f"The training share must lie between 0 and 1, got {train_share}")
-    return f"floor(({n_rows}) * {train_share!r}D)"
+    return f"floor(({n_rows}) * {float(train_share)!r}D)"
 
 
-def modelling_rows(history: DataFrame, order: str = "month_start", train_share: float = TRAIN_SHARE) -> DataFrame:
+def modelling_rows(history: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Each history row that has both lags, with its features and its side of the chronological split.
 
     Lags count rows, so across a missing month they reach further back. Adds ``row_no``
-    (from 0), the series' ``n_train`` and ``n_test``, and ``is_train``.
+    (from 0), the series' ``n_train`` and ``is_train``.
     """
-    window = in_month_order(order)
-    whole_series = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lagged = history.select(
-        "series_id",
-        "month_start",
-        "co2",
-        "anomaly",
-        F.lag("anomaly", 1).over(window).alias("lag_1"),
-        F.lag("anomaly", LONGEST_LAG).over(window).alias("lag_12"),
-        F.row_number().over(window).alias("place"),
-        F.count("*").over(whole_series).alias("n_history"),
-    )
-    n_rows, row_no = f"n_history - {LONGEST_LAG}", f"bigint(place - {LONGEST_LAG + 1})"
-    n_train = train_size(n_rows, train_share)
+    window = in_time_order(history)
+    lags = {name: F.lag("anomaly", back).over(window) for name, back in LAGS.items()}
+    places = {"place": F.row_number().over(window), "n_history": F.count("*").over(whole_series(window))}
+    row_no = f"bigint(place - {LONGEST_LAG + 1})"
+    n_train = train_size(f"n_history - {LONGEST_LAG}", train_share)
     return (
-        lagged.where(f"place > {LONGEST_LAG}")
-        .withColumns(calendar_parts())
+        history.withColumns(lags | places)
+        .where(f"place > {LONGEST_LAG}")
         .selectExpr(
             "series_id",
             "month_start",
             f"{row_no} AS row_no",
-            *FEATURES,
+            "year(month_start) AS obs_year",
+            "month(month_start) AS obs_month",
+            "co2",
+            *LAGS,
             "anomaly",
             f"{n_train} AS n_train",
-            f"{n_rows} - {n_train} AS n_test",
             f"{row_no} < {n_train} AS is_train",
         )
     )
 
 
+def pack_series(rows: DataFrame) -> DataFrame:
+    """One row per series that has training rows: ``n_train``, and its modelling ``rows`` as an array in time order."""
+    packed = F.expr(f"sort_array(collect_list(struct(row_no, month_start, {', '.join(VARIABLES)}))) AS rows")
+    return rows.where("n_train > 0").groupBy("series_id").agg(F.expr("first(n_train) AS n_train"), packed)
+
+
 def calendar_lags(history: DataFrame) -> DataFrame:
     """Lags by calendar month, for the rows that have both; flags rows whose row-based lags differ."""
-    window = in_month_order("month_no")
-    reached_by_rows = F.lag("month_no", LONGEST_LAG).over(window)
-    lags = {f"lag_{back}": F.first("anomaly").over(window.rangeBetween(-back, -back)) for back in (1, LONGEST_LAG)}
+    window = Window.partitionBy("series_id").orderBy("month_no")
+    lags = {name: F.first("anomaly").over(window.rangeBetween(-back, -back)) for name, back in LAGS.items()}
+    differs = f"reached_by_rows IS DISTINCT FROM month_no - {LONGEST_LAG} AS row_lag_differs"
     return (
         history.withColumn("month_no", month_number())
-        .withColumns({**lags, "row_lag_differs": ~reached_by_rows.eqNullSafe(F.col("month_no") - LONGEST_LAG)})
-        .where("lag_1 IS NOT NULL AND lag_12 IS NOT NULL")
-        .drop("month_no")
+        .withColumns({**lags, "reached_by_rows": F.lag("month_no", LONGEST_LAG).over(window)})
+        .dropna(subset=list(LAGS))
+        .selectExpr("series_id", "month_start", "anomaly", "co2", *LAGS, differs)
+    )
+
+
+def long_series_rows(events: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Lags and the chronological split along all events with a time and a finite value, spread over many tasks."""
+    usable = events.where("ts IS NOT NULL").where(is_finite("value"))
+    # Telling identical rows apart lets a large group of them be divided between tasks.
+    numbered = usable.select("ts", "event_id", "value", F.monotonically_increasing_id().alias("copy_no"))
+    placed, n_rows = sequence_all(numbered, numbered.columns, {name: ("value", back) for name, back in LAGS.items()})
+    row_no = f"position - {LONGEST_LAG}"
+    n_train = train_size(f"{n_rows}L - {LONGEST_LAG}", train_share)
+    return placed.where(f"{row_no} >= 0").selectExpr(
+        f"{row_no} AS row_no", "event_id", "ts", "value AS event_value", *LAGS, f"{row_no} < {n_train} AS is_train"
     )
 
 
@@ -87,24 +101,23 @@ def readiness(catalog: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def with_scaler(rows: DataFrame) -> DataFrame:
-    """Add ``SCALER_COLUMNS``: each feature's mean and population deviation over the series' training rows.
+def fit_scalers(rows: DataFrame) -> DataFrame:
+    """Per series, each feature's ``mean_*`` and population deviation (``scale_*``) over its training rows.
 
-    A feature that is constant in training gets scale 1. Series without training rows drop out.
+    A feature that is constant in training has exactly that value as its mean, and scale 1.
     """
-
-    def in_training(statistic: str, feature: str) -> str:
-        return f"{statistic}(if(is_train, {feature}, NULL)) OVER (PARTITION BY series_id)"
-
-    # Within one window, Spark's running variance of equal values is exactly zero.
-    means = [in_training("avg", feature) for feature in FEATURES]
-    deviations = [in_training("stddev_pop", feature) for feature in FEATURES]
-    measured = rows.where("n_train > 0").withColumns(dict(zip(SCALER_COLUMNS, map(F.expr, means + deviations))))
-    scales = SCALER_COLUMNS[len(FEATURES) :]
-    return measured.withColumns({scale: F.expr(f"if({scale} = 0, 1D, {scale})") for scale in scales})
-
-
-def standardized(rows: DataFrame) -> DataFrame:
-    """Add ``STANDARD_COLUMNS`` to rows that carry a scaler, freshly measured or joined from a saved one."""
-    scores = [f"({feature} - mean_{name}) / scale_{name} AS z_{name}" for feature, name in zip(FEATURES, FEATURE_LABELS)]
-    return rows.selectExpr("*", *scores)
+    statistics = []
+    for feature, label in zip(FEATURES, FEATURE_LABELS):
+        is_constant = f"min({feature}) = max({feature})"
+        statistics.append(F.expr(f"if({is_constant}, min({feature}), avg({feature})) AS mean_{label}"))
+        statistics.append(F.expr(f"if({is_constant}, 1D, stddev_pop({feature})) AS scale_{label}"))
+    return rows.where("is_train").groupBy("series_id").agg(*statistics)
+
+
+def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """The standard scores (``z_*``) of the modelling rows of every series that has a scaler."""
+    scores = [
+        f"try_divide({feature} - mean_{label}, scale_{label}) AS z_{label}"
+        for feature, label in zip(FEATURES, FEATURE_LABELS)
+    ]
+    return rows.join(scalers, "series_id").selectExpr("series_id", "month_start", "is_train", *scores)

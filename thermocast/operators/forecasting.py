@@ -12,84 +12,100 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.functions.noise import standard_normal
-from thermocast.functions.numbers import is_finite
-from thermocast.learners.blocks import leading, lengths, nested, padded, unpadded
-from thermocast.learners.prediction import Models, matrix, per_model
-from thermocast.operators.history import in_month_order
-from thermocast.operators.scoring import model_struct
-from thermocast.operators.skew import full_parallelism
-from thermocast.operators.trend import TREND_COLUMNS, check_horizon, fit_trend, trend_at, with_future_month
-from thermocast.settings import FORECAST_SEGMENT, HISTORY_SEGMENT, LONGEST_LAG, SEED, SMOKE_HORIZON
+from thermocast.functions.noise import normal_draws
+from thermocast.functions.udf import call_once
+from thermocast.learners.blocks import lengths, nested, padded_numbers, structs, unpadded
+from thermocast.learners.prediction import Models, per_model
+from thermocast.operators.scoring import join_models, model_struct
+from thermocast.operators.skew import spread_series
+from thermocast.operators.trend import CURVE_COLUMNS, check_horizon, fit_trend, trend_at, with_future_month
+from thermocast.settings import LAGS, LONGEST_LAG, SEED, SMOKE_HORIZON
 
-CAN_FORECAST = f"n_history >= {LONGEST_LAG}"
+_CAN_FORECAST = f"n_history >= {LONGEST_LAG}"
 
-_FUTURE_FIELDS = ["obs_year", "obs_month", "co2"]
-_PAST = "sort_array(collect_list(struct(month_start, anomaly))) AS past"
+# All that a task needs to run a model from an origin, with the CO2 of each year that the horizon touches.
+_START = f"""struct(recent, horizon, last_year, month(last_month) AS last_month,
+    transform(sequence(last_year, last_year + (horizon + 11) DIV 12), year -> {trend_at("year")}) AS yearly_co2)"""
 
 
-def origins(history: DataFrame, *extra: Column, order: str = "month_start") -> DataFrame:
+def origins(history: DataFrame, *extra: Column) -> DataFrame:
     """Per series, ``n_history``, the ``recent`` twelve anomalies, the CO2 trend and any ``extra`` aggregates."""
-    is_recent = F.lead(order, LONGEST_LAG).over(in_month_order(order)).isNull()
-    recent = F.expr(f"sort_array(collect_list(if(is_recent, struct({order}, anomaly), NULL))).anomaly AS recent")
-    flagged = history.withColumn("is_recent", is_recent)
-    return fit_trend(flagged, F.expr("count(*) AS n_history"), recent, *extra, order=order)
+    recent = ", ".join(f"max(anomaly) FILTER (WHERE age = {age})" for age in reversed(range(LONGEST_LAG)))
+    described = F.expr("count(*) AS n_history"), F.expr(f"array({recent}) AS recent")
+    return fit_trend(spread_series(history), *described, *extra)
 
 
-def _paths(saved: pa.Array, recent: pa.Array, future: pa.Array, noise: pa.Array) -> pa.Array:
-    def roll(models: Models, block: np.ndarray) -> pa.Array:
-        steps, shocks = padded(future.take(block), _FUTURE_FIELDS), noise.take(block)
-        added = np.zeros(steps.shape[:2])
-        added[leading(lengths(shocks), steps.shape[1])] = shocks.flatten().to_numpy()
-        paths = models.roll_forward(matrix(recent.take(block), LONGEST_LAG, "lags"), steps, added.T[:, :, None])
-        return unpadded(paths[:, :, 0].T, lengths(future)[block])
+def _roll_forward(models: Models, start: pa.StructArray, noise: np.ndarray) -> np.ndarray:
+    """Run models from their ``_START``; ``noise`` and the result are indexed by step, model and path."""
+    years_ahead, month_index = np.divmod(start.field("last_month").to_numpy()[:, None] + np.arange(len(noise)), 12)
+    yearly_co2 = padded_numbers(start.field("yearly_co2"), lengths(start.field("yearly_co2")).max())
+    years = start.field("last_year").to_numpy()[:, None] + years_ahead
+    future = np.dstack([years, month_index + 1, np.take_along_axis(yearly_co2, years_ahead, axis=1)])
+    return models.roll_forward(padded_numbers(start.field("recent"), LONGEST_LAG), future, noise)
 
-    return per_model(saved, np.ones(len(saved), int), roll)
 
+def _paths(saved: pa.Array, start: pa.Array, noise: pa.Array) -> pa.Array:
+    horizons = start.field("horizon").to_numpy()
 
-def recursive_path(model: Column, recent: Column | str, future: Column | str, noise: Column | None = None) -> Column:
-    """An array with a model's forecast for each (year, month, CO2) step of ``future``."""
-    noise = F.expr("CAST(array() AS ARRAY<DOUBLE>)") if noise is None else noise
-    # Marked so that the optimizer does not copy this costly call into the filters it infers.
-    return F.arrow_udf(_paths, "array<double>").asNondeterministic()(model, recent, future, noise)
+    def run(models: Models, block: np.ndarray) -> pa.Array:
+        shocks = padded_numbers(noise.take(block), horizons[block].max())
+        paths = _roll_forward(models, start.take(block), shocks.T[:, :, None])
+        return unpadded(paths[:, :, 0].T, horizons[block])
+
+    return per_model(saved, np.ones(len(saved), int), run)
 
 
 def _started(models: DataFrame, starts: DataFrame, horizon: int | Column) -> DataFrame:
-    """Models beside their origin, the ``horizon``, and the ``future`` steps as (year, month, projected CO2)."""
-    year = "int(last_year + months DIV 12)"
-    step = f"named_struct('obs_year', {year}, 'obs_month', months % 12 + 1, 'co2', {trend_at(year)})"
-    future = f"transform(sequence(month(last_month), month(last_month) + horizon - 1), months -> {step})"
-    return (
-        models.join(starts.where(CAN_FORECAST), "series_id")
-        .withColumn("horizon", horizon if isinstance(horizon, Column) else F.lit(check_horizon(horizon)))
-        .withColumn("future", F.expr(future))
-    )
+    """Models beside their series' origin and the ``horizon``. Series with too short a history drop out."""
+    horizon = horizon if isinstance(horizon, Column) else F.lit(check_horizon(horizon))
+    return join_models(spread_series(starts.where(_CAN_FORECAST)), models).withColumn("horizon", horizon)
 
 
 def with_path(models: DataFrame, starts: DataFrame, horizon: int | Column, noise_seed: int | None = None) -> DataFrame:
-    """Join models to their series' origin and add the forecast ``path``. Too short series drop out.
+    """Join models to their series' origin and add the forecast ``path``, an array with one value per step.
 
     ``horizon`` is a number of months, or a column with one for each model. With a
     ``noise_seed``, the array ``noise`` is added to the steps before they are fed back.
     """
-    started, noise = _started(models, starts, horizon), None
-    if noise_seed is not None:
-        steps, scale = F.expr("sequence(1, horizon)"), F.col("noise_scale")
-        draws = F.transform(steps, lambda step: standard_normal(noise_seed, "series_id", step) * scale + 0.0)
-        started, noise = started.withColumn("noise", draws), F.col("noise")
-    return started.withColumn("path", recursive_path(model_struct(models), "recent", "future", noise))
-
-
-def forecast(models: DataFrame, starts: DataFrame, horizon: int | Column, noise_seed: int | None = None) -> DataFrame:
-    """One row per model and future month: ``step_no``, the month, projected ``co2``, ``noise`` and ``forecast``."""
-    kept = [column for column in ("series_id", "model_name", "test_rmse") if column in models.columns]
-    noise = "0D" if noise_seed is None else "noise[step]"
-    steps = (
-        with_path(models, starts, horizon, noise_seed)
-        .selectExpr("*", "posexplode(path) AS (step, forecast)")
-        .selectExpr(*kept, *TREND_COLUMNS, "step + 1 AS step_no", f"{noise} AS noise", "forecast")
+    if noise_seed is None:
+        noise = F.expr("CAST(array() AS ARRAY<DOUBLE>)")
+    else:
+        noise = normal_draws(noise_seed, key="series_id", n_draws="horizon", scale="noise_scale")
+    started = _started(models, starts, horizon).withColumn("noise", noise)
+    return started.withColumn("path", call_once(_paths, "ARRAY<DOUBLE>", model_struct(models), F.expr(_START), "noise"))
+
+
+def path_steps(paths: DataFrame, *keep: str) -> DataFrame:
+    """One row per step of each path: ``step_no``, the month, projected ``co2``, ``noise`` and ``forecast``."""
+    steps = paths.selectExpr("*", "posexplode(path) AS (step, forecast)").selectExpr(
+        "series_id",
+        "model_name",
+        *keep,
+        "last_month",
+        *CURVE_COLUMNS,
+        "step + 1 AS step_no",
+        "coalesce(get(noise, step), 0D) AS noise",
+        "forecast",
     )
-    return with_future_month(steps).drop(*TREND_COLUMNS)
+    return with_future_month(steps).drop("last_month", *CURVE_COLUMNS)
+
+
+def forecast(models: DataFrame, starts: DataFrame, horizon: int, noise_seed: int | None = None) -> DataFrame:
+    """The :func:`path_steps` of every model whose series has an origin with enough history."""
+    return path_steps(with_path(models, starts, horizon, noise_seed))
+
+
+def next_month(models: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each model's forecast of the month after its series' history, with the inputs behind it."""
+    first_step = with_future_month(with_path(models, starts, horizon=1).withColumn("step_no", F.lit(1)))
+    lags = [f"element_at(recent, -{back}) AS {name}" for name, back in LAGS.items()]
+    return first_step.selectExpr("series_id", "month_start", "model_name", *lags, "co2", "path[0] AS forecast")
+
+
+def smoke_test(models: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``smoke_ok`` to each model that can start: whether a short forecast comes out finite."""
+    is_finite = F.expr("forall(path, value -> abs(value) < double('inf'))")
+    return with_path(models, starts, SMOKE_HORIZON).withColumn("smoke_ok", is_finite)
 
 
 def unforecastable(models: DataFrame, starts: DataFrame, model_name: str | None = None) -> DataFrame:
@@ -97,21 +113,15 @@ def unforecastable(models: DataFrame, starts: DataFrame, model_name: str | None
     wanted = F.col("model_name") == model_name if model_name else F.lit(True)
     offered = models.groupBy("series_id").agg(F.bool_or(wanted).alias("has_model"))
     reason = f"""CASE WHEN has_model IS NULL THEN 'no_state' WHEN NOT has_model THEN 'unknown_model'
-                      WHEN NOT {CAN_FORECAST} THEN 'short_history' END AS reason"""
+                      WHEN NOT {_CAN_FORECAST} THEN 'short_history' END AS reason"""
     series = offered.join(starts, "series_id", "full").fillna(0, ["n_history"])
     return series.selectExpr("series_id", "n_history", reason).where("reason IS NOT NULL")
 
 
-def smoke_test(models: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each model that can start, ``smoke_ok``: whether a short forecast comes out finite."""
-    steps = forecast(models, starts, SMOKE_HORIZON)
-    return steps.groupBy("series_id", "model_name").agg(F.bool_and(is_finite("forecast")).alias("smoke_ok"))
-
-
 def noise_bands(
-    models: DataFrame, starts: DataFrame, horizon: int, coverage: float = 0.9, n_paths: int = 512, seed: int = SEED
+    models: DataFrame, starts: DataFrame, horizon: int, coverage: float = 0.9, n_paths: int = 256, seed: int = SEED
 ) -> DataFrame:
-    """Per model and future month, the central band of simulated noisy forecasts.
+    """Per model and future month, the central band of ``n_paths`` noisy forecasts.
 
     At every step the paths take evenly spaced normal quantiles in a seeded random order
     (Latin hypercube sampling), which needs far fewer paths than independent draws.
@@ -119,66 +129,24 @@ def noise_bands(
     if not 0 < coverage < 1:
         raise ValueError(f"The coverage must lie between 0 and 1, got {coverage}")
     quantiles = [NormalDist().inv_cdf((path + 0.5) / n_paths) for path in range(n_paths)]
+    n_outside = int(n_paths * (1 - coverage) / 2)
 
-    def bands(saved: pa.Array, recent: pa.Array, future: pa.Array, scale: pa.Array) -> pa.Array:
+    def bands(saved: pa.Array, start: pa.Array, scale: pa.Array) -> pa.Array:
         shocks = np.random.default_rng(seed).permuted(np.tile(quantiles, (horizon, 1, 1)), axis=2)
 
-        def simulate(block_models: Models, block: np.ndarray) -> pa.Array:
-            lags, steps = matrix(recent.take(block), LONGEST_LAG, "lags"), padded(future.take(block), _FUTURE_FIELDS)
-            paths = block_models.roll_forward(lags, steps, shocks * scale.to_numpy()[block, None])
+        def run(block_models: Models, block: np.ndarray) -> pa.Array:
+            paths = _roll_forward(block_models, start.take(block), shocks * scale.to_numpy()[block, None])
             paths.sort(axis=2)
-            outside = int(n_paths * (1 - coverage) / 2)
-            edges = [paths[:, :, rank].T.ravel() for rank in (outside, n_paths - 1 - outside)]
-            return nested(pa.StructArray.from_arrays(edges, ["band_low", "band_high"]), np.full(len(block), horizon))
+            edges = structs(band_low=paths[:, :, n_outside].T.ravel(), band_high=paths[:, :, -1 - n_outside].T.ravel())
+            return nested(edges, np.full(len(block), horizon))
 
-        return per_model(saved, np.full(len(saved), n_paths), simulate)
+        return per_model(saved, np.full(len(saved), n_paths), run)
 
-    simulated = F.arrow_udf(bands, "array<struct<band_low: double, band_high: double>>").asNondeterministic()
+    band_type = "ARRAY<STRUCT<band_low: DOUBLE, band_high: DOUBLE>>"
+    month_start = "add_months(last_month, step + 1) AS month_start"
     return (
         _started(models, starts, horizon)
-        .repartition(full_parallelism(models), "series_id")
-        .withColumn("bands", simulated(model_struct(models), "recent", "future", "noise_scale"))
+        .withColumn("bands", call_once(bands, band_type, model_struct(models), F.expr(_START), "noise_scale"))
         .selectExpr("*", "posexplode(bands) AS (step, band)")
-        .selectExpr(
-            "series_id", "step + 1 AS step_no", "add_months(last_month, step + 1) AS month_start", "model_name", "band.*"
-        )
+        .selectExpr("series_id", "step + 1 AS step_no", month_start, "model_name", "band.*")
     )
-
-
-def history_then_forecast(models: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """Each series' observed months followed by its forecast, labelled by segment. Reads the history once."""
-    observed = f"transform(past, seen -> struct(seen.month_start, '{HISTORY_SEGMENT}', seen.anomaly))"
-    ahead = f"transform(path, (value, step) -> struct(add_months(last_month, step + 1), '{FORECAST_SEGMENT}', value))"
-    shape = "ARRAY<STRUCT<month_start: DATE, segment_name: STRING, anomaly_value: DOUBLE>>"
-    paths = with_path(models, origins(history, F.expr(_PAST)), horizon)
-    return paths.selectExpr("series_id", f"inline(concat(CAST({observed} AS {shape}), CAST({ahead} AS {shape})))")
-
-
-def yearly_by_region(months: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Counts, mean and range of labelled months per region, year and segment. Series are reduced to years first."""
-    series_years = months.groupBy("series_id", F.year("month_start").alias("obs_year"), "segment_name").agg(
-        *(F.expr(f"{statistic}(anomaly_value) AS {statistic}_value") for statistic in ("count", "sum", "min", "max"))
-    )
-    return (
-        series_years.join(catalog, "series_id", "left")
-        .groupBy("region_name", "obs_year", "segment_name")
-        .agg(
-            F.expr("count(*) AS n_series"),
-            F.expr("sum(count_value) AS n_months"),
-            F.expr("sum(sum_value) / sum(count_value) AS mean_anomaly"),
-            F.expr("min(min_value) AS min_anomaly"),
-            F.expr("max(max_value) AS max_anomaly"),
-        )
-    )
-
-
-def response_documents(models: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """Per series, its history and forecast as one nested ``response``, under the keys that clients read."""
-    step = """named_struct('Date', string(add_months(last_month, step + 1)), 'year', ahead.obs_year,
-        'month', ahead.obs_month, 'co2', ahead.co2,
-        'Temperature_Forecast', if(abs(path[step]) < double('inf'), path[step], NULL))"""
-    observed = "named_struct('Date', string(seen.month_start), 'Temperature_Anomaly', seen.anomaly)"
-    response = f"""named_struct('model_name', model_name, 'months_ahead', horizon,
-        'historical', transform(past, seen -> {observed}), 'forecast', transform(future, (ahead, step) -> {step}))"""
-    paths = with_path(models, origins(history, F.expr(_PAST)), horizon)
-    return paths.selectExpr("series_id", f"{response} AS response")

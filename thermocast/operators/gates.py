@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocast.functions.metrics import logged_rmse
-from thermocast.functions.numbers import finite
+from thermocast.functions.numbers import within_limit
 from thermocast.operators.registry import newest_versions
 from thermocast.operators.skew import latest
 from thermocast.operators.summaries import best_errors, current_summaries
 
 
-def within_limit(value: str, limit: float) -> Column:
-    """True where the value is finite and at most the limit; never null."""
-    return F.coalesce(finite(value) <= limit, F.lit(False))
+def _judged(evidence: DataFrame, gates: dict[str, Column]) -> DataFrame:
+    return evidence.withColumns(gates).withColumn("passed", F.expr(" AND ".join(gates)))
 
 
 def newest_errors(
@@ -48,4 +47,18 @@ def verdicts(errors: DataFrame, calls: DataFrame, rmse_limit: float, latency_lim
         "smoke_ok": F.expr("http_status <=> 200"),
         "latency_ok": within_limit("latency_ms", latency_limit_ms),
     }
-    return errors.join(probes, "series_id", "left").withColumns(gates).withColumn("passed", F.expr(" AND ".join(gates)))
+    return _judged(errors.join(probes, "series_id", "left"), gates)
+
+
+def session_verdicts(
+    versions: DataFrame, winners: DataFrame, rmse_limit: float, elapsed_seconds: float, time_limit_seconds: float | None
+) -> DataFrame:
+    """Judge a session's new ``versions`` by the error and smoke test of their ``winners``, and by the time it took."""
+    evidence = winners.selectExpr("series_id", "model_name AS best_model_name", "test_rmse AS rmse", "smoke_ok")
+    candidates = versions.selectExpr("series_id", "bigint(version_text) AS new_version").join(evidence, "series_id")
+    gates = {
+        "rmse_ok": within_limit("rmse", rmse_limit),
+        "smoke_ok": F.expr("smoke_ok IS TRUE"),
+        "time_ok": F.lit(time_limit_seconds is None or elapsed_seconds <= time_limit_seconds),
+    }
+    return _judged(candidates.withColumn("elapsed_seconds", F.lit(elapsed_seconds)), gates)

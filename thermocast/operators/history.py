@@ -1,20 +1,38 @@
-"""From the feed of observations and revisions to each series' history, and what describes it."""
+"""From the feed of observations and revisions to each series' history, and what describes it.
+
+A *history* has the columns ``series_id``, ``month_start``, ``anomaly`` and ``co2``. One that
+was built from files may repeat a month, and is then ordered by a further column, ``row_no``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermocast.functions.dates import calendar_parts, iso_date
+from thermocast.functions.dates import calendar_parts, iso_date, month_number
 from thermocast.functions.numbers import finite
 from thermocast.operators.skew import join_skewed, latest
 
-MONTH_KEY = ("series_id", "month_start")
-REVISION_ORDER = ("received_at", "obs_id")
+MONTH_KEY = ["series_id", "month_start"]
+REVISION_ORDER = ["received_at", "obs_id"]
 IS_USABLE = "anomaly IS NOT NULL AND co2 IS NOT NULL"
 
+_VERSION = f"struct({', '.join(REVISION_ORDER)})"
+_REVISION = f"struct({', '.join(REVISION_ORDER)}, anomaly, co2)"
+_CURRENT_COLUMNS = [*MONTH_KEY, "obs_id", "anomaly", "co2", "received_at"]
+
+
+def time_column(months: DataFrame) -> str:
+    """The column that orders a history."""
+    return "row_no" if "row_no" in months.columns else "month_start"
+
+
+def in_time_order(months: DataFrame) -> WindowSpec:
+    """A window over each series' rows in time order."""
+    return Window.partitionBy("series_id").orderBy(time_column(months))
 
-def in_month_order(order: str = "month_start") -> WindowSpec:
-    """A series' rows in time order."""
-    return Window.partitionBy("series_id").orderBy(order)
+
+def whole_series(window: WindowSpec) -> WindowSpec:
+    """The same window with all the series' rows in frame, so that Spark evaluates both in one pass."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_finite_values(observations: DataFrame) -> DataFrame:
@@ -24,17 +42,18 @@ def with_finite_values(observations: DataFrame) -> DataFrame:
 
 def current_months(observations: DataFrame) -> DataFrame:
     """The latest revision of every series and month, even if it withdraws the month's values."""
-    values = ["obs_id", "anomaly", "co2", "received_at"]
-    return latest(with_finite_values(observations), MONTH_KEY, REVISION_ORDER, values)
+    current = latest(with_finite_values(observations), MONTH_KEY, REVISION_ORDER, ["anomaly", "co2"])
+    return current.selectExpr(*_CURRENT_COLUMNS)
 
 
 def usable_months(current: DataFrame) -> DataFrame:
     """The current months that have both values. An older revision never stands in for the others."""
-    return current.where(IS_USABLE).select(*MONTH_KEY, "anomaly", "co2")
+    # Joins would add the test on the key to some branches only, and keep them from sharing one shuffle.
+    return current.where(f"series_id IS NOT NULL AND {IS_USABLE}").selectExpr(*MONTH_KEY, "anomaly", "co2")
 
 
 def history(observations: DataFrame) -> DataFrame:
-    """Each series' history: ``series_id``, ``month_start``, ``anomaly`` and ``co2``, one row per usable month."""
+    """Each series' history, with one row per usable month."""
     return usable_months(current_months(observations))
 
 
@@ -54,7 +73,7 @@ def summarize(months: DataFrame, *extra: Column) -> DataFrame:
 def first_months(months: DataFrame, n_rows: int) -> DataFrame:
     """The first ``n_rows`` months of each series' history, numbered from 0."""
     return (
-        months.withColumns({"place": F.row_number().over(in_month_order()), **calendar_parts()})
+        months.withColumns({"place": F.row_number().over(in_time_order(months)), **calendar_parts()})
         .where(F.col("place") <= n_rows)
         .selectExpr("series_id", "place - 1 AS row_no", "month_start", "obs_year", "obs_month", "anomaly", "co2")
     )
@@ -62,42 +81,60 @@ def first_months(months: DataFrame, n_rows: int) -> DataFrame:
 
 def gaps(current: DataFrame) -> DataFrame:
     """The runs of months missing inside each history, and how many of them were delivered but unusable."""
-    window = in_month_order()
+    window = in_time_order(current)
     return (
         current.withColumn("place", F.row_number().over(window))
         .where(IS_USABLE)
         .withColumns({"before": F.lag("month_start").over(window), "place_before": F.lag("place").over(window)})
+        .withColumn("n_months", month_number("month_start") - month_number("before") - 1)
+        .where("n_months > 0")
         .selectExpr(
             "series_id",
             "add_months(before, 1) AS gap_start",
             "add_months(month_start, -1) AS gap_end",
-            "(year(month_start) - year(before)) * 12 + month(month_start) - month(before) - 1 AS n_months",
+            "n_months",
             "place - place_before - 1 AS n_unusable",
         )
-        .where("n_months > 0")
     )
 
 
 def newer_than_stored(observations: DataFrame, stored: DataFrame) -> DataFrame:
     """The current months of ``observations`` that are new to ``stored`` or beat its row, with ``change_kind``."""
-    incoming, version = current_months(observations), f"struct({', '.join(REVISION_ORDER)})"
-    # Narrowed first, the stored table is not shuffled when Spark finds the batch small enough to broadcast.
-    known = stored.selectExpr(*MONTH_KEY, f"{version} AS known").join(incoming, list(MONTH_KEY), "left_semi")
     return (
-        incoming.join(known, list(MONTH_KEY), "left")
-        .where(f"known IS NULL OR {version} > known")
-        .withColumn("change_kind", F.expr("if(known IS NULL, 'inserted', 'updated')"))
-        .drop("known")
+        current_months(observations)
+        .join(stored.selectExpr(*MONTH_KEY, f"{_VERSION} AS known"), MONTH_KEY, "left")
+        .where(f"known IS NULL OR {_VERSION} > known")
+        .selectExpr(*_CURRENT_COLUMNS, "if(known IS NULL, 'inserted', 'updated') AS change_kind")
+    )
+
+
+def as_tracked_months(observations: DataFrame) -> DataFrame:
+    """Each observation as the current row of its month would be, had nothing else arrived."""
+    first_arrival = ["received_at AS first_received_at", "false AS is_revised"]
+    return with_finite_values(observations).selectExpr(*_CURRENT_COLUMNS, *first_arrival)
+
+
+def combine_tracked_months(tracked: DataFrame) -> DataFrame:
+    """Reduce tracked rows to one per series and month. Neither their order nor repeats change the result."""
+    return (
+        tracked.groupBy(*MONTH_KEY)
+        .agg(
+            F.expr(f"max({_REVISION}) AS latest"),
+            F.expr("min(first_received_at) AS first_received_at"),
+            F.expr("bool_or(is_revised) OR min(obs_id) != max(obs_id) AS is_revised"),
+        )
+        .selectExpr("*", "latest.*")
+        .selectExpr(*tracked.columns)
     )
 
 
 def changes_since(observations: DataFrame, moments: DataFrame, moment: str) -> DataFrame:
     """For the one ``moment`` of each series in ``moments``, the months added, removed and revised since."""
-    pick = f"max_by(if({IS_USABLE}, struct(anomaly, co2), NULL), struct({', '.join(REVISION_ORDER)}))"
+    values = f"max_by(if({IS_USABLE}, struct(anomaly, co2), NULL), {_VERSION})"
     counts = (
         join_skewed(with_finite_values(observations), moments, ["series_id"])
         .groupBy(*MONTH_KEY)
-        .agg(F.expr(f"{pick} FILTER (WHERE received_at <= {moment}) AS earlier"), F.expr(f"{pick} AS present"))
+        .agg(F.expr(f"{values} FILTER (WHERE received_at <= {moment}) AS earlier"), F.expr(f"{values} AS present"))
         .groupBy("series_id")
         .agg(
             F.expr("count_if(earlier IS NULL AND present IS NOT NULL) AS n_added"),
@@ -106,3 +143,10 @@ def changes_since(observations: DataFrame, moments: DataFrame, moment: str) -> D
         )
     )
     return moments.join(counts, "series_id", "left").fillna(0, ["n_added", "n_removed", "n_revised"])
+
+
+def model_staleness(models: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per series with models, how its history has changed since the last of them was saved."""
+    saved = models.groupBy("series_id").agg(F.max("saved_at").alias("saved_at"))
+    changes = changes_since(observations, saved, "saved_at")
+    return changes.withColumn("needs_retrain", F.expr("n_added + n_removed + n_revised > 0"))

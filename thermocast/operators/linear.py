@@ -1,69 +1,60 @@
-"""The linear candidate: per series, per backtest year, or pooled over all series.
+"""The linear candidate, fitted per series or per backtest year.
 
 Python only solves the small systems; features, predictions and errors stay Spark expressions.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocast.functions.metrics import TIE_DECIMALS, mae, rmse
+from thermocast.functions.udf import call_once
 from thermocast.learners import least_squares
-from thermocast.learners.blocks import ragged, unpadded
-from thermocast.operators.forecasting import recursive_path
-from thermocast.operators.scoring import model_struct
-from thermocast.settings import FEATURE_LABELS, FEATURES, LINEAR, LONGEST_LAG
-from thermocast.sources.schemas import TREES
+from thermocast.learners.blocks import bounded, lengths, nested, ragged, structs, unpadded
+from thermocast.operators.features import VARIABLES, pack_series
+from thermocast.settings import FEATURE_LABELS, FEATURES, LAGS, LINEAR, MONTH_NAMES
 
 NAMED_WEIGHTS = [f"weights[{index}] AS w_{label}" for index, label in enumerate(FEATURE_LABELS)]
-PREDICTION = "intercept + " + " + ".join(f"weights[{index}] * {feature}" for index, feature in enumerate(FEATURES))
 
-_VARIABLES = (*FEATURES, "anomaly")
-_PAIRS = [(left, right) for index, left in enumerate(_VARIABLES) for right in _VARIABLES[index:]]
-_AS_SAVED_MODEL = [f"'{LINEAR}' AS model_name", f"CAST(array() AS {TREES}) AS trees"]
+_FITS = "ARRAY<STRUCT<n_train: BIGINT, intercept: DOUBLE, weights: ARRAY<DOUBLE>>>"
 
 
-def _fit_rows(rows: pa.Array) -> pa.Array:
-    intercept, weights = least_squares.fit_rows(ragged(rows, _VARIABLES))
-    return pa.StructArray.from_arrays([intercept, unpadded(weights)], ["intercept", "weights"])
+def linear_prediction(prefix: str = "") -> str:
+    """SQL that applies ``intercept`` and ``weights`` to the features, whose names begin with ``prefix``."""
+    terms = [f"weights[{index}] * {prefix}{feature}" for index, feature in enumerate(FEATURES)]
+    return " + ".join(["intercept", *terms])
 
 
-def _solve(upper_triangle: pa.Array) -> pa.Array:
-    covariance = np.empty((len(upper_triangle), len(_VARIABLES), len(_VARIABLES)))
-    left, right = np.triu_indices(len(_VARIABLES))
-    covariance[:, left, right] = covariance[:, right, left] = upper_triangle.flatten().to_numpy().reshape(-1, len(left))
-    return unpadded(least_squares.slopes_from_covariance(covariance))
+def _fit_first_rows(rows: pa.Array, sizes: pa.Array) -> pa.Array:
+    all_series = map(bounded, ragged(rows, VARIABLES))
+    training_rows = (series[:size] for series, own_sizes in zip(all_series, sizes.to_pylist()) for size in own_sizes)
+    intercept, weights = least_squares.fit_rows(training_rows)
+    return nested(structs(n_train=sizes.flatten(), intercept=intercept, weights=unpadded(weights)), lengths(sizes))
 
 
-def _with_solution(moments: DataFrame) -> DataFrame:
-    """Turn ``means`` and ``covariance`` (in the order of ``_PAIRS``) into ``intercept`` and ``weights``."""
-    explained = " + ".join(f"weights[{index}] * means[{index}]" for index in range(len(FEATURES)))
-    return (
-        moments.withColumn("weights", F.arrow_udf(_solve, "array<double>").asNondeterministic()("covariance"))
-        .withColumn("intercept", F.expr(f"means[{len(FEATURES)}] - ({explained})"))
-        .drop("means", "covariance")
-    )
+def _fits(rows: DataFrame, train_sizes: str) -> DataFrame:
+    """For each series and each number in the array ``train_sizes``, a fit on that many of its first ``rows``."""
+    fits = call_once(_fit_first_rows, _FITS, "rows", F.expr(train_sizes))
+    return pack_series(rows).withColumn("fits", fits).selectExpr("series_id", "rows", "inline(fits)")
 
 
 def fit_per_series(rows: DataFrame) -> DataFrame:
     """One saved-model row per series with training rows, with ``n_train``, ``n_test`` and its ``test_rows``."""
-    packed = F.expr(f"sort_array(collect_list(struct(row_no, month_start, {', '.join(_VARIABLES)}))) AS rows")
-    fit = F.arrow_udf(_fit_rows, "intercept double, weights array<double>").asNondeterministic()
-    return (
-        rows.where("n_train > 0")
-        .groupBy("series_id", "n_train", "n_test")
-        .agg(packed)
-        .withColumn("fit", fit(F.expr("slice(rows, 1, int(n_train))")))
-        .withColumn("test_rows", F.expr("slice(rows, int(n_train) + 1, int(n_test))"))
-        .selectExpr("series_id", "n_train", "n_test", "fit.*", *_AS_SAVED_MODEL, "test_rows")
+    return _fits(rows, "array(n_train)").selectExpr(
+        "series_id",
+        f"'{LINEAR}' AS model_name",
+        "n_train",
+        "size(rows) - n_train AS n_test",
+        "intercept",
+        "weights",
+        "slice(rows, int(n_train) + 1, size(rows)) AS test_rows",
     )
 
 
 def predict_test_rows(fits: DataFrame) -> DataFrame:
     """The ``test_rows`` of linear fits with ``actual`` and the ``prediction`` from their actual lags."""
-    rows = fits.selectExpr("*", "inline(test_rows)").drop("test_rows")
-    return rows.selectExpr("*", "anomaly AS actual", f"{PREDICTION} AS prediction")
+    rows = fits.selectExpr("*", "inline(test_rows)")
+    return rows.selectExpr("*", "anomaly AS actual", f"{linear_prediction()} AS prediction")
 
 
 def baseline_skill(fits: DataFrame) -> DataFrame:
@@ -82,77 +73,38 @@ def baseline_skill(fits: DataFrame) -> DataFrame:
 
 
 def error_by_horizon(fits: DataFrame) -> DataFrame:
-    """Per test step, the mean absolute error from actual lags and from the fit's own earlier predictions."""
-    # The first test rows' lags are the values just before the test period. Places that no step reads are filler.
-    known = f"concat(test_rows.lag_12, array_repeat(0D, {LONGEST_LAG}))"
-    recent = F.expr(f"array_append(slice({known}, 1, {LONGEST_LAG - 1}), test_rows[0].lag_1)")
-    return (
-        fits.withColumn("recursive", recursive_path(model_struct(fits), recent, "test_rows"))
-        .selectExpr("intercept", "weights", "posexplode(arrays_zip(test_rows, recursive)) AS (step, pair)")
-        .selectExpr("intercept", "weights", "step + 1 AS step_no", "pair.test_rows.*", "pair.recursive")
-        .groupBy("step_no")
-        .agg(
-            F.count("*").alias("n_series"),
-            mae("anomaly", f"({PREDICTION})").alias("one_step_mae"),
-            mae("anomaly", "recursive").alias("recursive_mae"),
-        )
-    )
-
-
-def yearly_backtest(rows: DataFrame, min_train_rows: int) -> DataFrame:
-    """Score each series' every year with a fit on all its earlier years.
+    """Per test step, the mean absolute error from actual lags and from the fit's own earlier predictions.
 
-    Each year is reduced to its sums of products once; running totals then give all the
-    fits, instead of reading the earlier years again for each.
+    The model is linear, so a recursive error is the one-step error plus the weighted errors in its lags.
     """
-    # Measured from the series' first row, the sums stay small and a constant feature is exactly zero.
-    anchors = [f"double(first({name}) OVER (PARTITION BY series_id ORDER BY row_no)) AS {name}_0" for name in _VARIABLES]
-    terms = {f"sum_{name}": f"{name} - {name}_0" for name in _VARIABLES}
-    terms |= {f"sum_{a}_{b}": f"({a} - {a}_0) * ({b} - {b}_0)" for a, b in _PAIRS}
-    years = (
-        rows.selectExpr("*", *anchors)
-        .groupBy("series_id", F.col("obs_year").alias("test_year"))
+    one_step = f"transform(test_rows, month -> {linear_prediction('month.')} - month.anomaly)"
+    inherited = " + ".join(
+        f"weights[{FEATURES.index(lag)}] * coalesce(try_element_at(earlier, -{back}), 0)" for lag, back in LAGS.items()
+    )
+    next_error = f"(earlier, error) -> concat(earlier, array(error + {inherited}))"
+    return (
+        fits.selectExpr("weights", f"{one_step} AS one_step")
+        .selectExpr("one_step", f"aggregate(one_step, CAST(array() AS ARRAY<DOUBLE>), {next_error}) AS fed_back")
+        .selectExpr("posexplode(arrays_zip(one_step, fed_back)) AS (step, error)")
+        .groupBy(F.expr("step + 1 AS step_no"))
         .agg(
-            F.expr("count(*) AS n_test"),
-            F.expr(f"collect_list(struct({', '.join(_VARIABLES)})) AS test_rows"),
-            *(F.expr(f"first({name}_0) AS {name}_0") for name in _VARIABLES),
-            *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()),
+            F.expr("count(*) AS n_series"),
+            F.expr("avg(abs(error.one_step)) AS one_step_mae"),
+            F.expr("avg(abs(error.fed_back)) AS recursive_mae"),
         )
     )
-    earlier = "OVER (PARTITION BY series_id ORDER BY test_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    totals = {name: F.expr(f"sum({name}) {earlier}") for name in terms}
-    means = ", ".join(f"{name}_0 + sum_{name} / n_train" for name in _VARIABLES)
-    covariance = ", ".join(f"sum_{a}_{b} - sum_{a} * sum_{b} / n_train" for a, b in _PAIRS)
-    keys = ["series_id", "test_year", "n_train", "n_test"]
-    moments = (
-        years.withColumns({**totals, "n_train": F.expr(f"sum(n_test) {earlier}")})
-        .where(F.col("n_train") >= min_train_rows)
-        .selectExpr(*keys, "test_rows", f"array({means}) AS means", f"array({covariance}) AS covariance")
-    )
-    return predict_test_rows(_with_solution(moments)).groupBy(*keys).agg(rmse().alias("rmse"), mae().alias("mae"))
-
-
-def fit_pooled(rows: DataFrame) -> DataFrame:
-    """One saved-model row for the training rows of all series together; none if there are no such rows."""
-    moments = rows.where("is_train").agg(
-        F.expr("count(*) AS n_train"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in _VARIABLES)}) AS means"),
-        F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in _PAIRS)}) AS covariance"),
-    )
-    return _with_solution(moments.where("n_train > 0")).selectExpr("*", *_AS_SAVED_MODEL)
-
-
-def pooled_errors(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """The one-row pooled ``model`` with its errors over the test rows of all series."""
-    parts = ["n_train", "intercept", "weights"]
-    pooled = model.select(F.struct(*parts)).scalar()
 
-    def with_model(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("model", pooled).selectExpr("*", "model.*")
 
-    errors = (
-        with_model(rows.where("NOT is_train").select(*_VARIABLES))
-        .selectExpr("anomaly AS actual", f"{PREDICTION} AS prediction")
+def yearly_backtest(rows: DataFrame, min_train_rows: int) -> DataFrame:
+    """Score each series' every year with a fit on all its earlier years, if they hold enough rows."""
+    if min_train_rows < 1:
+        raise ValueError(f"A fit needs at least one training row, got {min_train_rows}")
+    starts_a_year = "rows[row_no].obs_year != rows[row_no - 1].obs_year"
+    fits = _fits(rows, f"filter(rows.row_no, row_no -> row_no >= {int(min_train_rows)} AND {starts_a_year})")
+    next_rows = f"slice(rows, int(n_train) + 1, {len(MONTH_NAMES)}) AS test_rows"
+    return (
+        predict_test_rows(fits.selectExpr("*", "rows[n_train].obs_year AS test_year", next_rows))
+        .where("obs_year = test_year")
+        .groupBy("series_id", "test_year", "n_train")
         .agg(F.count("*").alias("n_test"), rmse().alias("rmse"), mae().alias("mae"))
     )
-    return with_model(errors).where("n_train > 0").selectExpr("n_train", "n_test", "intercept", *NAMED_WEIGHTS, "rmse", "mae")

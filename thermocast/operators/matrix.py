@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from thermocast.functions.dates import first_of_month, is_valid_month, is_valid_year
 from thermocast.functions.numbers import is_finite, parse_decimal
 from thermocast.operators.deliveries import FRAME_COLUMNS
-from thermocast.operators.skew import join_skewed, sequence_within
-from thermocast.settings import MONTH_NAMES
+from thermocast.operators.ordering import sequence_within
+from thermocast.operators.skew import join_skewed
+from thermocast.settings import MISSING_MARKER, MONTH_NAMES
 from thermocast.sources.schemas import MONTH_COLUMNS
 
-MISSING_MARKER = "***"
+MATRIX_COLUMNS = ["row_id", "series_id", "obs_year", *MONTH_COLUMNS]
+CO2_COLUMNS = ["row_id", "site_id", "obs_year", "obs_month", "average"]
+
 _MONTHS = range(1, len(MONTH_NAMES) + 1)
+_SITE_YEAR = ["site_id", "obs_year"]
 
 
 def unpivot_matrix(matrix: DataFrame) -> DataFrame:
@@ -31,19 +35,18 @@ def _joinable_co2(co2: DataFrame) -> DataFrame:
 
 
 def matrix_frame(matrix: DataFrame, catalog: DataFrame, co2: DataFrame) -> DataFrame:
-    """Join every numeric cell with its site's CO2 rows of that month, and number each series in time order."""
-    # The site is attached while a year is still one row.
-    sited = matrix.where(is_valid_year()).join(catalog.select("series_id", "site_id"), "series_id")
-    parsed = F.array(*map(parse_decimal, MONTH_COLUMNS))
-    months = (
-        sited.select("series_id", "site_id", "row_id", "obs_year", F.posexplode(parsed).alias("slot", "anomaly"))
-        .where("anomaly IS NOT NULL")
-        .selectExpr("series_id", "site_id", "row_id", "obs_year", "slot + 1 AS obs_month", "anomaly")
-    )
-    readings = _joinable_co2(co2).withColumnsRenamed({"row_id": "co2_row_id", "average": "co2"})
-    pairs = months.join(readings, ["site_id", "obs_year", "obs_month"])
+    """Join every numeric cell with its site's CO2 rows of that month, and number each series in time order.
+
+    The joins run while a year is still one row. Each matching CO2 row then picks its month's cell.
+    """
+    readings = _joinable_co2(co2).selectExpr(*_SITE_YEAR, "obs_month", "row_id AS co2_row_id", "average AS co2")
+    sited = join_skewed(matrix, catalog.select("series_id", "site_id"), ["series_id"])
+    pairs = join_skewed(sited, readings.hint("merge"), _SITE_YEAR)
+    order = ["obs_year", "obs_month", "row_id", "co2_row_id"]
+    anomaly = parse_decimal(f"elt(obs_month, {', '.join(MONTH_COLUMNS)})")
+    months = pairs.select("series_id", *order, "co2", anomaly.alias("anomaly")).where("anomaly IS NOT NULL")
     return (
-        sequence_within(pairs, "series_id", ["obs_year", "obs_month", "row_id", "co2_row_id"])
+        sequence_within(months, "series_id", order, sized_by=pairs)
         .withColumns({"row_no": F.col("position"), "month_start": first_of_month()})
         .select(*FRAME_COLUMNS)
     )
@@ -80,36 +83,33 @@ def join_losses(matrix: DataFrame, catalog: DataFrame, co2: DataFrame) -> DataFr
 
     Each side is first reduced to twelve counts per year, so the join it describes is never run.
     """
-    cells = [F.when(is_valid_year(), parse_decimal(column)) for column in MONTH_COLUMNS]
-    series_years = matrix.groupBy("series_id", "obs_year").agg(F.array(*map(F.count, cells)).alias("n_cells"))
-
-    def per_month(template: str, separator: str) -> str:
-        return separator.join(template.format(month=month, slot=month - 1) for month in _MONTHS)
+    cell_counts = [F.count(F.when(is_valid_year(), parse_decimal(column))) for column in MONTH_COLUMNS]
+    series_years = matrix.groupBy("series_id", "obs_year").agg(F.array(*cell_counts).alias("cell_counts"))
 
+    reading_counts = ", ".join(f"count_if(obs_month = {month})" for month in _MONTHS)
     site_years = (
         _joinable_co2(co2)
-        .groupBy("site_id", "obs_year")
+        .groupBy(*_SITE_YEAR)
         .agg(
-            F.expr(f"array({per_month('count_if(obs_month = {month})', ', ')}) AS n_readings"),
-            F.expr("bit_or(if(average < 0, shiftleft(1, obs_month), 0)) AS placeholders"),
+            F.expr(f"array({reading_counts}) AS reading_counts"),
+            F.expr("bit_count(bit_or(shiftleft(1, obs_month - 1))) AS n_co2"),
+            F.expr("bit_or(if(average < 0, shiftleft(1, obs_month - 1), 0)) AS placeholder_bits"),
         )
     )
-    sites = site_years.groupBy("site_id").agg(F.expr("sum(size(array_remove(n_readings, 0L))) AS n_co2"))
-
-    def total(name: str, of_month: str):
-        return F.expr(f"coalesce(sum({per_month(f'bigint({of_month})', ' + ')}), 0) AS {name}")
+    sites = site_years.groupBy("site_id").agg(F.sum("n_co2").alias("n_co2"))
 
-    n_pairs = "n_cells[{slot}] * n_readings[{slot}]"
     sited = series_years.join(catalog.select("series_id", "site_id"), "series_id", "left")
     series = (
-        join_skewed(sited, site_years, ["site_id", "obs_year"], "left")
+        join_skewed(sited, site_years, _SITE_YEAR, "left")
+        .selectExpr("*", "posexplode_outer(cell_counts) AS (slot, n_cells)")
+        .selectExpr("*", "n_cells * coalesce(reading_counts[slot], 0) AS n_pairs")
         .groupBy("series_id", "site_id")
         .agg(
-            total("n_temp", "n_cells[{slot}] > 0"),
-            total("n_matched", f"{n_pairs} > 0"),
-            total("n_frame_rows", n_pairs),
-            total("n_multiplied", f"{n_pairs} > 1"),
-            total("n_placeholder", "n_cells[{slot}] > 0 AND getbit(placeholders, {month}) = 1"),
+            F.expr("count_if(n_cells > 0) AS n_temp"),
+            F.expr("count_if(n_pairs > 0) AS n_matched"),
+            F.expr("sum(n_pairs) AS n_frame_rows"),
+            F.expr("count_if(n_pairs > 1) AS n_multiplied"),
+            F.expr("count_if(n_pairs > 0 AND getbit(placeholder_bits, slot) = 1) AS n_placeholder"),
         )
     )
     return join_skewed(series, sites, ["site_id"], "left").selectExpr(

@@ -21,7 +21,7 @@ def _with_percentiles(
     """Group ``rows`` into the ``exact`` aggregates followed by a column ``pNN`` per percentile."""
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
     named = [f"percentiles[{index}] AS p{percent:02d}" for index, percent in enumerate(percents)]
-    return rows.groupBy(*keys).agg(*exact, sketch.alias("percentiles")).selectExpr("*", *named).drop("percentiles")
+    return rows.groupBy(*keys).agg(*exact, sketch.alias("percentiles")).selectExpr("* EXCEPT (percentiles)", *named)
 
 
 def anomaly_distribution(history: DataFrame) -> DataFrame:
@@ -48,6 +48,23 @@ def latency_distribution(calls: DataFrame, latency_limit_ms: float) -> DataFrame
     return _with_percentiles(distinct, keys, "latency_ms", (50, 95, 99), F.expr("count(*) AS n_calls"), slow_share)
 
 
+def request_metrics(calls: DataFrame, bucket_limits_ms: Sequence[int]) -> DataFrame:
+    """Per deployment, route and class of status: distinct calls, their total latency and a cumulative histogram."""
+    status_class = F.expr("coalesce(concat(http_status DIV 100, 'xx'), 'unanswered') AS status_class")
+    buckets = [F.expr(f"count_if(latency_ms <= {limit:d}) AS n_within_{limit:d}_ms") for limit in bucket_limits_ms]
+    return (
+        calls.select("call_id", "deployment", "route", "http_status", finite("latency_ms").alias("latency_ms"))
+        .distinct()
+        .groupBy("deployment", "route", status_class)
+        .agg(
+            F.expr("count(*) AS n_calls"),
+            F.expr("count(latency_ms) AS n_timed"),
+            F.expr("coalesce(sum(latency_ms), 0) AS total_latency_ms"),
+            *buckets,
+        )
+    )
+
+
 def hourly_alerts(calls: DataFrame, latency_limit_ms: float, alert_percent: int) -> DataFrame:
     """Per hour, deployment and route: failed and slow calls, and an alert where their share exceeds the percentage.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.dates import timestamp
 from thermocast.functions.metrics import logged_rmse
+from thermocast.operators.ordering import sequence_within, with_new_ids
 from thermocast.operators.runs import FINISHED_SESSION, STARTING_ORDER
-from thermocast.operators.skew import join_skewed, latest, sequence_within, with_new_ids
+from thermocast.operators.skew import join_skewed, latest
 
 _MODEL_KEY = ["series_id", "registry_name"]
 _IS_LIVE = "stage_name = 'Production'"
@@ -36,6 +37,20 @@ def newest_versions(versions: DataFrame, registry_name: str | None = None) -> Da
     )
 
 
+def with_run_status(newest: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give :func:`newest_versions` the status of the run behind them; null if that run is unknown."""
+    return join_skewed(newest, runs.select("run_id", "run_status"), ["run_id"], "left").select(
+        *_MODEL_KEY, "latest_version", "stage_name", "run_id", "run_status", "n_versions", "production_version"
+    )
+
+
+def live_versions(versions: DataFrame, runs: DataFrame, registry_name: str) -> DataFrame:
+    """Each series' highest Production version, with the session and the winning model of the run behind it."""
+    live = latest(numbered(versions, registry_name).where(_IS_LIVE), ["series_id"], ["version"], ["run_id"])
+    winners = runs.selectExpr("run_id", "run_tags['session_id'] AS session_id", "run_tags['best_model'] AS model_name")
+    return join_skewed(live, winners, ["run_id"], "left").select("series_id", "version", "session_id", "model_name")
+
+
 def new_versions(runs: DataFrame, versions: DataFrame, registry_name: str, created_at: datetime) -> DataFrame:
     """Registry rows, in stage ``None``, for the winner of each finished session that is not registered yet."""
     known = numbered(versions, registry_name)
@@ -59,11 +74,12 @@ def new_versions(runs: DataFrame, versions: DataFrame, registry_name: str, creat
     return with_new_ids(entries, "version_id", versions, ["run_id"])
 
 
-def stage_changes(versions: DataFrame, chosen: DataFrame, registry_name: str) -> DataFrame:
-    """The registry rows that change when each series' ``chosen_version`` becomes its only live version."""
+def stage_changes(versions: DataFrame, registry_name: str, chosen: DataFrame, version_column: str) -> DataFrame:
+    """The registry rows that change when the version ``chosen`` for a series becomes its only live one."""
+    targets = chosen.select("series_id", F.col(version_column).alias("chosen_version"))
     stage = f"CASE WHEN version = chosen_version THEN 'Production' WHEN {_IS_LIVE} THEN 'Archived' END"
     return (
-        join_skewed(numbered(versions, registry_name), chosen.select("series_id", "chosen_version"), ["series_id"])
+        join_skewed(numbered(versions, registry_name), targets, ["series_id"])
         .where(f"{stage} != stage_name")
         .withColumn("stage_name", F.expr(stage))
     )
@@ -76,10 +92,11 @@ def rollbacks(versions: DataFrame, registry_name: str, released_at: datetime | s
         .where("stage_name IN ('Production', 'Archived')")
         .withColumn("in_release", F.col("created_at") >= timestamp(released_at))
     )
-    live = latest(promoted.where(_IS_LIVE), ["series_id"], ["version"], ["version AS from_version", "in_release"])
+    live = latest(promoted.where(_IS_LIVE), ["series_id"], ["version"], ["in_release"])
+    withdrawn = live.where("in_release").selectExpr("series_id", "version AS from_version")
     restorable = "if(version < from_version AND NOT in_release, version, NULL)"
     return (
-        join_skewed(promoted, live.where("in_release").drop("in_release"), ["series_id"])
+        join_skewed(promoted, withdrawn, ["series_id"])
         .groupBy("series_id", "from_version")
         .agg(F.expr(f"max({restorable}) AS to_version"), F.expr(f"max_by(run_id, {restorable}) AS to_run_id"))
         .withColumn("rolled_back", F.expr("to_version IS NOT NULL"))
@@ -95,8 +112,7 @@ def audit(versions: DataFrame, runs: DataFrame, rmse_limit: float) -> DataFrame:
                          CASE WHEN has_run IS NULL THEN 'missing_run' WHEN rmse IS NULL THEN 'no_rmse'
                               WHEN rmse > {float(rmse_limit)!r}D THEN 'over_limit' END)"""
     return (
-        join_skewed(live, highest, _MODEL_KEY)
-        .join(errors, "run_id", "left")
+        join_skewed(join_skewed(live, highest, _MODEL_KEY), errors, ["run_id"], "left")
         .selectExpr("version_id", f"explode({findings}) AS finding", *_MODEL_KEY, "version_text", "rmse")
         .where("finding IS NOT NULL")
     )

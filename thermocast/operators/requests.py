@@ -7,9 +7,10 @@ run once, to the longest horizon asked of it, however many requests name it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.operators.forecasting import forecast
+from thermocast.operators.forecasting import with_path
 from thermocast.operators.scoring import BEST_FIRST
 from thermocast.operators.skew import join_skewed
+from thermocast.operators.trend import CURVE_COLUMNS
 from thermocast.settings import MAX_HORIZON
 
 ANSWER_SCHEMA = """
@@ -19,37 +20,49 @@ ANSWER_SCHEMA = """
 
 def resolve(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Apply the default horizon and model to distinct requests, and give those that cannot run a ``refusal``."""
-    best = models.groupBy("series_id").agg(F.min_by("model_name", F.struct(*BEST_FIRST)).alias("best_model"))
-    saved = models.selectExpr("series_id", "model_name AS model_used", "true AS is_saved")
-    defaulted = join_skewed(requests, best, ["series_id"], "left").selectExpr(
-        "*",
-        f"coalesce(months_ahead, {MAX_HORIZON}) AS months_used",
-        "coalesce(nullif(model_name, ''), best_model) AS model_used",
+    offered = models.groupBy("series_id").agg(
+        F.min_by("model_name", F.struct(*BEST_FIRST)).alias("best_model"),
+        F.collect_set("model_name").alias("model_names"),
     )
     refusal = f"""CASE WHEN months_used < 1 OR months_used > {MAX_HORIZON} THEN 'bad_horizon'
                        WHEN best_model IS NULL THEN 'no_state'
-                       WHEN is_saved IS NULL THEN 'unknown_model' END AS refusal"""
-    checked = join_skewed(defaulted, saved, ["series_id", "model_used"], "left")
-    return checked.selectExpr("request_id", "series_id", "requested_at", "months_used", "model_used", refusal)
+                       WHEN NOT array_contains(model_names, model_used) THEN 'unknown_model' END AS refusal"""
+    return (
+        join_skewed(requests, offered, ["series_id"], "left")
+        .withColumn("months_used", F.expr(f"coalesce(months_ahead, {MAX_HORIZON})"))
+        .withColumn("model_used", F.expr("coalesce(nullif(model_name, ''), best_model)"))
+        .selectExpr("request_id", "series_id", "requested_at", "months_used", "model_used", refusal)
+    )
 
 
-def requested_forecasts(resolved: DataFrame, models: DataFrame, starts: DataFrame) -> DataFrame:
-    """The monthly rows that answer the requests. A request's are its model's first ``months_used`` steps."""
-    wanted = (
+def requested_paths(resolved: DataFrame, models: DataFrame, starts: DataFrame) -> DataFrame:
+    """One forecast path per requested model, with the distinct ``horizons`` that were asked of it."""
+    asked = (
         resolved.where("refusal IS NULL")
-        .groupBy("series_id", F.col("model_used").alias("model_name"))
-        .agg(F.max("months_used").alias("horizon"))
+        .groupBy("series_id")
+        .agg(F.expr("collect_set(struct(model_used, months_used)) AS asked"))
+    )
+    wanted = (
+        models.hint("merge")
+        .join(asked, "series_id")
+        .withColumn("horizons", F.expr("filter(asked, request -> request.model_used = model_name).months_used"))
+        .where("size(horizons) > 0")
     )
-    so_far = "avg(forecast) OVER (PARTITION BY series_id, model_name ORDER BY step_no ROWS UNBOUNDED PRECEDING)"
-    steps = forecast(models.join(wanted, ["series_id", "model_name"]), starts, F.col("horizon"))
-    return steps.selectExpr("series_id", "model_name", "step_no", "month_start", "co2", "forecast", f"{so_far} AS mean_forecast")
+    paths = with_path(wanted, starts, F.array_max("horizons"))
+    return paths.select("series_id", "model_name", "horizons", "last_month", *CURVE_COLUMNS, "noise", "path")
 
 
-def answers(resolved: DataFrame, forecasts: DataFrame) -> DataFrame:
+def answers(resolved: DataFrame, paths: DataFrame) -> DataFrame:
     """One ``ANSWER_SCHEMA`` row per request: its outcome and, if that is ``ok``, its last step and mean."""
-    renamed = {"model_name": "model_used", "step_no": "months_used", "month_start": "last_month", "forecast": "last_forecast"}
-    keys = ["series_id", "model_used", "months_used"]
-    return join_skewed(resolved, forecasts.withColumnsRenamed(renamed), keys, "left").selectExpr(
+    endings = paths.selectExpr("*", "explode(horizons) AS months_used").selectExpr(
+        "series_id",
+        "model_name AS model_used",
+        "months_used",
+        "add_months(last_month, months_used) AS last_month",
+        "element_at(path, months_used) AS last_forecast",
+        "aggregate(slice(path, 1, months_used), 0D, (total, value) -> total + value) / months_used AS mean_forecast",
+    )
+    return join_skewed(resolved, endings, ["series_id", "model_used", "months_used"], "left").selectExpr(
         "request_id",
         "series_id",
         "requested_at",

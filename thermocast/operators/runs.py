@@ -7,24 +7,17 @@ from thermocast.functions.dates import seconds_between
 from thermocast.functions.metrics import logged_rmse, model_family
 from thermocast.functions.numbers import finite
 from thermocast.operators.evaluation import SESSION_KEY
-from thermocast.operators.skew import sequence_within, with_new_ids
+from thermocast.operators.ordering import sequence_within, with_new_ids
+from thermocast.operators.skew import join_skewed
 
 FINISHED_SESSION = "parent_run_id IS NULL AND run_status = 'FINISHED'"
-STARTING_ORDER = ("started_at", "run_id")
-
-
-def _sessions(runs: DataFrame) -> DataFrame:
-    return runs.where("parent_run_id IS NULL").selectExpr("series_id", "run_tags['session_id'] AS session_id")
-
-
-def logged(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """The scores whose series and session have a parent run."""
-    return scores.join(_sessions(runs), SESSION_KEY, "left_semi")
+STARTING_ORDER = ["started_at", "run_id"]
 
 
 def unlogged(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The scores whose series and session have no parent run yet."""
-    return scores.join(_sessions(runs), SESSION_KEY, "left_anti")
+    logged = runs.where("parent_run_id IS NULL").selectExpr("series_id", "run_tags['session_id'] AS session_id")
+    return scores.join(logged, SESSION_KEY, "left_anti")
 
 
 def run_records(scores: DataFrame, taken_ids: DataFrame, started_at: Column, ended_at: Column) -> DataFrame:
@@ -37,7 +30,7 @@ def run_records(scores: DataFrame, taken_ids: DataFrame, started_at: Column, end
     parent = f"max(if(is_parent, run_id, NULL)) OVER (PARTITION BY {', '.join(SESSION_KEY)})"
     metrics = "map('rmse', rmse, 'mae', mae, 'r2', r2)"
     return (
-        with_new_ids(runs, "run_id", taken_ids, SESSION_KEY)
+        with_new_ids(runs, "run_id", taken_ids, SESSION_KEY, "is_parent", "model_name")
         .withColumns({"started_at": started_at, "ended_at": ended_at, "family": model_family()})
         .selectExpr(
             "run_id",
@@ -72,13 +65,12 @@ def session_overview(runs: DataFrame) -> DataFrame:
     """Counts and times per session. A run without a session tag takes its parent's."""
     facts = ["parent_run_id", "series_id", "run_status", "started_at", "ended_at"]
     runs = runs.withColumn("session_id", F.expr("run_tags['session_id']"))
-    tagged, untagged = runs.where("session_id IS NOT NULL"), runs.where("session_id IS NULL")
+    tagged = runs.where("session_id IS NOT NULL")
     parents = tagged.selectExpr("run_id AS parent_run_id", "session_id")
+    inheriting = join_skewed(runs.where("session_id IS NULL").select(*facts), parents, ["parent_run_id"], "left")
     model_seconds = F.sum(F.when(F.expr("parent_run_id IS NOT NULL"), seconds_between("started_at", "ended_at")))
     return (
-        untagged.select(*facts)
-        .join(parents, "parent_run_id", "left")
-        .unionByName(tagged.select(*facts, "session_id"))
+        inheriting.unionByName(tagged.select(*facts, "session_id"))
         .groupBy("session_id")
         .agg(
             F.expr("count(DISTINCT series_id) AS n_series"),

@@ -7,16 +7,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermocast.functions.udf import call_once
 from thermocast.learners.blocks import lengths, padded, unpadded
 from thermocast.learners.prediction import Models, per_model
 from thermocast.settings import FEATURES
 
-BEST_FIRST = ("test_rmse", "model_id")
+BEST_FIRST = ["test_rmse", "model_id"]
+
+_MODEL_PARTS = ["intercept", "weights", "trees", "packed_trees", "network"]
 
 
 def model_struct(models: DataFrame) -> Column:
-    """The columns that define a model's prediction."""
-    return F.struct("intercept", "weights", "trees", *({"network"} & set(models.columns)))
+    """Those columns of ``models`` that define a model's prediction."""
+    return F.struct(*(part for part in _MODEL_PARTS if part in models.columns))
+
+
+def join_models(series: DataFrame, models: DataFrame) -> DataFrame:
+    """Join a table with one row per series to the series' models.
+
+    Trees compress so well that their files look small enough to broadcast long after they
+    have stopped fitting in memory, so this is always a shuffled join.
+    """
+    return series.join(models.hint("merge"), "series_id")
 
 
 def _place() -> Column:
@@ -51,7 +63,7 @@ def _loads(saved: pa.Array) -> pa.Array:
 
 def checked_models(models: DataFrame) -> DataFrame:
     """The same rows, but the job that reads them fails if any model cannot be loaded."""
-    return models.where(F.arrow_udf(_loads, "boolean")(model_struct(models)))
+    return models.where(call_once(_loads, "BOOLEAN", model_struct(models)))
 
 
 def _predict(saved: pa.Array, rows: pa.Array) -> pa.Array:
@@ -69,12 +81,23 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("model_name
     A series' months are packed into one row first, so each model is joined and loaded once.
     ``keep`` names the columns of ``models`` to repeat on every row.
     """
-    months = F.collect_list(F.struct("month_start", "anomaly", *FEATURES)).alias("months")
-    predictions = F.arrow_udf(_predict, "array<double>")(model_struct(models), "months")
+    months = F.expr(f"collect_list(struct(month_start, anomaly, {', '.join(FEATURES)})) AS months")
     return (
-        models.join(rows.groupBy("series_id").agg(months), "series_id")
-        .select("series_id", *keep, "months", predictions.alias("prediction"))
-        .selectExpr("series_id", *keep, "inline(arrays_zip(months, prediction))")
-        .selectExpr("series_id", *keep, "months.month_start", "months.anomaly AS actual", "prediction")
-        .withColumn("residual", F.expr("actual - prediction"))
+        join_models(rows.groupBy("series_id").agg(months), models)
+        .withColumn("predictions", call_once(_predict, "ARRAY<DOUBLE>", model_struct(models), "months"))
+        .selectExpr("*", "posexplode(predictions) AS (at, prediction)")
+        .selectExpr(
+            "series_id",
+            *keep,
+            "months[at].month_start AS month_start",
+            "months[at].anomaly AS actual",
+            "prediction",
+            "months[at].anomaly - prediction AS residual",
+        )
     )
+
+
+def residual_alerts(rows: DataFrame, models: DataFrame, n_sigmas: float) -> DataFrame:
+    """The modelling rows that lie more than ``n_sigmas`` noise scales from their model's prediction."""
+    excess = F.abs("residual") - F.col("noise_scale") * n_sigmas
+    return score(rows, models, keep=["noise_scale"]).where(excess > 1e-9).drop("noise_scale")

@@ -1,29 +1,17 @@
-"""Picking, joining and ordering rows by a key that may hold a large share of them."""
+"""Picking and joining rows by a key that may hold a large share of them, and keeping all cores busy."""
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.sources.workspace import materialize
-
-# The most rows of one key that a single task is asked to sort.
-MAX_ROWS_PER_TASK = 500_000
-
-# Rows per block when lags are computed along a sequence that spans many tasks.
-LAG_BLOCK_ROWS = 8192
-
-# Output column -> (source column, rows back).
-Lags = Mapping[str, tuple[str, int]]
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the ``values`` of the row that is greatest in ``order``.
+    """Per key, the ``order`` and ``values`` columns of the row that is greatest in ``order``.
 
     As an aggregate, it sends one row per key and input partition through the shuffle.
     """
-    pick = f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS _latest"
+    pick = f"max(struct({', '.join([*order, *values])})) AS _latest"
     return rows.groupBy(*keys).agg(F.expr(pick)).selectExpr(*keys, "_latest.*")
 
 
@@ -40,66 +28,22 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
-def sequence_all(rows: DataFrame, order: Sequence[str], lags: Lags | None = None) -> tuple[DataFrame, int]:
-    """Add ``position`` (from 0) and ``lags`` along one total order; also return the row count.
-
-    Rows are sorted into ranges and stored, so that the ranges cannot change when tasks are
-    retried. Only one count per range is collected, to turn places within a range into
-    positions. Rows that tie in ``order`` may spread over several ranges.
-    """
-    ranged = rows.withColumn("_copy", F.monotonically_increasing_id()).orderBy(*order, "_copy").drop("_copy")
-    # An increasing id holds the partition above its lowest 33 bits, and the row's place in them.
-    stored = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    sizes = dict(stored.groupBy(F.shiftright("_id", 33)).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    start = f"array({', '.join(f'{value}L' for value in starts)})[int(shiftright(_id, 33))]"
-    placed = stored.withColumn("position", F.expr(f"{start} + (_id & {2**33 - 1})")).drop("_id")
-    return (_lags_by_block(placed, lags) if lags else placed), starts[-1]
-
-
-def _lags_by_block(placed: DataFrame, lags: Lags) -> DataFrame:
-    """Lags within fixed blocks of positions, each preceded by a copy of the rows it reaches back to."""
-    reach = max(distance for _, distance in lags.values())
-    size = max(LAG_BLOCK_ROWS, reach)
-    copies = placed.selectExpr("*", f"explode(sequence(position DIV {size}, (position + {reach}) DIV {size})) AS _block")
-    window = Window.partitionBy("_block").orderBy("position")
-    lagged = copies.withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
-    return lagged.where(f"_block = position DIV {size}").drop("_block")
-
-
-def sequence_within(rows: DataFrame, key: str, order: Sequence[str], lags: Lags | None = None) -> DataFrame:
-    """Add ``position`` (from 0) and ``lags`` within each non-null key, however many rows a key has.
-
-    The largest key is counted first. If a task can take it, this is one window. Otherwise
-    all rows are put in one order, which splits large keys, and counted from their key's start.
-    """
-    lags = lags or {}
-    if rows.groupBy(key).count().where(f"count > {MAX_ROWS_PER_TASK}").isEmpty():
-        window = Window.partitionBy(key).orderBy(*order)
-        lagged = {name: F.lag(*lag).over(window) for name, lag in lags.items()}
-        return rows.withColumns({"position": F.row_number().over(window).cast("bigint") - 1, **lagged})
-
-    owners = {f"_{name}_key": (key, distance) for name, (_, distance) in lags.items()}
-    placed, _ = sequence_all(rows, [key, *order])
-    starts = placed.groupBy(key).agg(F.min("position").alias("_start"))
-    joined = join_skewed(_lags_by_block(placed, {**lags, **owners}) if lags else placed, starts, [key])
-    own_lags = [f"if(_{name}_key = {key}, {name}, NULL) AS {name}" for name in lags]
-    return joined.selectExpr(*rows.columns, "position - _start AS position", *own_lags)
+def full_parallelism(rows: DataFrame, tasks_per_core: int = 1) -> int:
+    """The session's number of shuffle partitions, raised if that would leave cores idle."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
-def with_new_ids(rows: DataFrame, name: str, taken: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add unique ids above all those in column ``name`` of ``taken``, leaving rows partitioned by ``spread_by``.
+def spread_series(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
+    """Partition by series for a step that costs far more than its size suggests.
 
-    Partitions take turns, so ids are nearly dense and need no coordination between tasks.
+    Left to itself, adaptive execution would merge such partitions into a few slow tasks.
     """
-    highest = taken.agg(F.max(name)).first()[0] or 0
-    n_parts = full_parallelism(rows)
-    turn = f"(monotonically_increasing_id() & {2**33 - 1}) * {n_parts} + spark_partition_id()"
-    spread = rows.repartition(n_parts, *spread_by).sortWithinPartitions(*spread_by)
-    return spread.withColumn(name, F.expr(f"{highest + 1}L + {turn}"))
+    return rows.repartition(full_parallelism(rows, tasks_per_core), "series_id")
 
 
-def full_parallelism(rows: DataFrame) -> int:
-    """A partition count that uses every core, for steps that cost far more than their size suggests."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def spread_scan(table: DataFrame) -> DataFrame:
+    """Deal out a freshly read table that has too few splits to occupy the cores. Larger tables are not shuffled."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(n_cores) if 2 * table.rdd.getNumPartitions() < n_cores else table

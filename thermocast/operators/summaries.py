@@ -1,8 +1,11 @@
 """Read and write the JSON summary that each training session leaves per series."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocast.functions.dates import timestamp
 from thermocast.functions.json import (
     json_array,
     json_integer,
@@ -17,19 +20,24 @@ from thermocast.functions.numbers import finite
 from thermocast.operators.evaluation import SESSION_KEY
 from thermocast.operators.skew import latest
 
-WRITING_ORDER = ("written_at", "summary_id")
+WRITING_ORDER = ["written_at", "summary_id"]
+
+_METRICS = ("rmse", "mae", "r2")
 
 
 def current_summaries(documents: DataFrame) -> DataFrame:
     """Each series' latest document, whether or not it can be read."""
-    return latest(documents, ["series_id"], WRITING_ORDER, ["summary_id", "summary_json"])
+    return latest(documents, ["series_id"], WRITING_ORDER, ["summary_json"])
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
     """Add the parsed ``document`` (null if unreadable), its ``metrics`` map and its ``best_model_name``."""
     # Passing through a generator keeps the optimizer from repeating the parse in later filters.
     parsed = documents.select("*", F.explode_outer(F.array(parse_document("summary_json"))).alias("document"))
-    fields = {"metrics": json_object("document", "$.metrics"), "best_model_name": json_string("document", "$.best_model_name")}
+    fields = {
+        "metrics": json_object("document", "$.metrics"),
+        "best_model_name": json_string("document", "$.best_model_name"),
+    }
     return parsed.withColumns(fields)
 
 
@@ -57,7 +65,7 @@ def leaderboard(summaries: DataFrame) -> DataFrame:
         .withColumn("available", json_array("document", "$.available_models"))
         .select("*", F.posexplode(keys_as_written("summary_json", "metrics")).alias("entry", "model_name"))
         .where("map_contains_key(metrics, model_name)")
-        .withColumns({name: json_number("metrics[model_name]", f"$.{name}") for name in ("rmse", "mae", "r2")})
+        .withColumns({name: json_number("metrics[model_name]", f"$.{name}") for name in _METRICS})
         .selectExpr("*", "model_name <=> best_model_name AS is_best", f"{is_listed} IS TRUE AS is_available")
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY series_id ORDER BY rmse NULLS LAST, entry)"))
         .select("series_id", "model_name", "place", "rmse", "mae", "r2", "is_best", "is_available")
@@ -91,12 +99,13 @@ def status(summaries: DataFrame, tested: DataFrame) -> DataFrame:
     )
 
 
-def summary_documents(scores: DataFrame, data_summaries: DataFrame) -> DataFrame:
+def summary_documents(scores: DataFrame, data_summaries: DataFrame, written_at: datetime) -> DataFrame:
     """Per series and session of ``scores`` (which mark ``is_best``), its summary as a nested ``document``."""
-    metrics = F.struct(*(finite(name).alias(name) for name in ("rmse", "mae", "r2")))
-    models = F.sort_array(F.collect_list(F.struct(candidate_rank().alias("rank"), "model_name", metrics.alias("metrics"))))
+    metrics = F.struct(*(finite(name).alias(name) for name in _METRICS))
+    model = F.struct(candidate_rank().alias("rank"), "model_name", metrics.alias("metrics"))
     sessions = scores.groupBy(*SESSION_KEY).agg(
-        models.alias("models"), F.expr("first(struct(model_name, noise_scale)) FILTER (WHERE is_best) AS best")
+        F.sort_array(F.collect_list(model)).alias("models"),
+        F.expr("first(struct(model_name, noise_scale)) FILTER (WHERE is_best) AS best"),
     )
     means = [finite(name).alias(name) for name in ("temperature_mean", "co2_mean")]
     document = F.struct(
@@ -106,6 +115,8 @@ def summary_documents(scores: DataFrame, data_summaries: DataFrame) -> DataFrame
         F.expr("models.model_name AS available_models"),
         finite("best.noise_scale").alias("noise_scale"),
     )
-    documents = sessions.join(data_summaries, "series_id", "left").select(*SESSION_KEY, document.alias("document"))
+    documents = sessions.join(data_summaries, "series_id", "left").select(
+        *SESSION_KEY, timestamp(written_at).alias("written_at"), document.alias("document")
+    )
     # Rebalancing gives a small session one file and splits a large one over many.
     return documents.withColumn("session", F.col("session_id")).hint("rebalance", "session")

@@ -8,10 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocast.functions.dates import calendar_parts
+from thermocast.operators.history import in_time_order, whole_series
 from thermocast.settings import MAX_HORIZON
 
 # The curve: its value and slope at the last observed year, and the coefficient of year squared.
-TREND_COLUMNS = ["last_month", "last_year", "co2_last", "slope_last", "curvature"]
+CURVE_COLUMNS = ["last_year", "co2_last", "slope_last", "curvature"]
+
+# `t` is the year measured from the series' mean year, and `y` is CO2 measured from the series' `anchor`.
+_MOMENTS = {
+    "anchor": "first(anchor)",
+    "t_first": "min(t)",
+    "t_last": "max(t)",
+    "tt": "avg(t * t)",
+    "ttt": "avg(t * t * t)",
+    "tttt": "avg(t * t * t * t)",
+    "y": "avg(y)",
+    "ty": "avg(t * y)",
+    "tty": "avg(t * t * y)",
+}
 
 
 def check_horizon(months_ahead: int) -> int:
@@ -22,65 +36,70 @@ def check_horizon(months_ahead: int) -> int:
 
 
 def trend_at(year: str) -> str:
-    """SQL for the curve in ``TREND_COLUMNS`` at a calendar year."""
+    """SQL for the curve in ``CURVE_COLUMNS`` at a calendar year."""
     return f"co2_last + ({year} - last_year) * (slope_last + ({year} - last_year) * curvature)"
 
 
-def fit_trend(history: DataFrame, *extra: Column, order: str = "month_start") -> DataFrame:
-    """Per series, ``TREND_COLUMNS`` and any ``extra`` aggregates of its history, in one pass.
-
-    One year gives a flat line at the mean. Two years do not fix a parabola; of those through
-    both yearly means, the one with the smallest slopes on year and year squared is taken.
-    """
-    series = f"OVER (PARTITION BY series_id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    # Measuring CO2 from one of its own values keeps a constant series exactly constant.
-    centred = history.selectExpr(
-        "*", f"year(month_start) - avg(year(month_start)) {series} AS t", f"max(co2) {series} AS anchor"
-    ).selectExpr("*", "co2 - anchor AS y")
-    sums = {
-        "anchor": "first(anchor)",
-        "t_first": "min(t)",
-        "t_last": "max(t)",
-        "tt": "avg(t * t)",
-        "ttt": "avg(t * t * t)",
-        "tttt": "avg(t * t * t * t)",
-        "y": "avg(y)",
-        "ty": "avg(t * y)",
-        "tty": "avg(t * t * y)",
-    }
-    moments = centred.groupBy("series_id").agg(
-        F.expr("max(month_start) AS last_month"),
-        F.expr("size(collect_set(year(month_start))) AS n_years"),
-        *extra,
-        *(F.expr(f"{total} AS {name}") for name, total in sums.items()),
-    )
-    # The basis is 1, t and t^2 - lean * t - tt.
+def _solve(moments: DataFrame) -> DataFrame:
+    """Replace ``_MOMENTS`` by the curve, found on the orthogonal basis 1, t and t^2 - lean * t - tt."""
     curvature = """CASE WHEN n_years > 2 THEN (tty - lean * ty - tt * y) / (tttt - lean * ttt - tt * tt)
-                        ELSE rise * year_sum / (1 + year_sum * year_sum) END"""
+                        ELSE rise * year_sum / (1 + year_sum * year_sum) END AS curvature"""
     return (
         moments.selectExpr(
             "*",
-            "year(last_month) AS last_year",
             "if(n_years > 1, ty / tt, 0) AS rise",
             "if(n_years > 1, ttt / tt, 0) AS lean",
-            "2 * year(last_month) - (t_last - t_first) AS year_sum",
+            "2 * last_year - (t_last - t_first) AS year_sum",
         )
-        .withColumn("curvature", F.expr(curvature))
+        .selectExpr("*", curvature)
         .selectExpr(
-            "*",
+            f"* EXCEPT (rise, lean, year_sum, {', '.join(_MOMENTS)})",
             "anchor + (y + rise * t_last + curvature * (t_last * t_last - lean * t_last - tt)) AS co2_last",
             "rise + curvature * (2 * t_last - lean) AS slope_last",
         )
-        .drop(*sums, "rise", "lean", "year_sum")
     )
 
 
+def fit_trend(history: DataFrame, *extra: Column) -> DataFrame:
+    """Per series, its ``last_month``, ``n_years``, ``CURVE_COLUMNS`` and any ``extra`` aggregates, in one pass.
+
+    One year gives a flat line at the mean. Two years do not fix a parabola; of those through
+    both yearly means, the one with the smallest slopes on year and year squared is taken.
+    The aggregates may use ``age``, which counts a series' rows backwards from 0.
+    """
+    window = in_time_order(history)
+    series = whole_series(window)
+    measured = {
+        "mean_year": F.avg("obs_year").over(series),
+        # Measuring CO2 from one of its own values keeps a constant series exactly constant.
+        "anchor": F.max("co2").over(series),
+        "year_before": F.lag("obs_year").over(window),
+        "age": F.count("*").over(series) - F.row_number().over(window),
+    }
+    moments = (
+        history.withColumn("obs_year", F.year("month_start"))
+        .withColumns(measured)
+        .selectExpr("*", "obs_year - mean_year AS t", "co2 - anchor AS y")
+        .groupBy("series_id")
+        .agg(
+            F.expr("max(month_start) AS last_month"),
+            F.expr("max(obs_year) AS last_year"),
+            F.expr("int(count_if(obs_year IS DISTINCT FROM year_before)) AS n_years"),
+            *(F.expr(f"{moment} AS {name}") for name, moment in _MOMENTS.items()),
+            *extra,
+        )
+    )
+    return _solve(moments)
+
+
 def describe_trend(history: DataFrame) -> DataFrame:
     """The trend of each series with ``fit_rmse``, its error over the history."""
-    readings = F.expr("collect_list(struct(year(month_start) AS obs_year, co2)) AS readings")
-    residuals = f"transform(readings, reading -> reading.co2 - ({trend_at('reading.obs_year')}))"
-    error = f"sqrt(aggregate({residuals}, 0D, (total, residual) -> total + residual * residual) / size(readings))"
-    return fit_trend(history, readings).selectExpr("series_id", "n_years", *TREND_COLUMNS[1:], f"{error} AS fit_rmse")
+    return (
+        fit_trend(history, F.expr("collect_list(struct(obs_year, co2)) AS readings"))
+        .selectExpr("*", "inline(readings)")
+        .groupBy("series_id", "n_years", *CURVE_COLUMNS)
+        .agg(F.expr(f"sqrt(avg(pow(co2 - ({trend_at('obs_year')}), 2))) AS fit_rmse"))
+    )
 
 
 def with_future_month(steps: DataFrame) -> DataFrame:

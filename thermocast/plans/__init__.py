@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of the input tables, and returns its result.
+"""Batch jobs. Each takes a session and a ``source``, usually the folder of the input tables, and returns its result.
 
 Jobs that write take an ``out_dir``; without one they write to a new folder under the
 session's ``spark.checkpoint.dir``. They return the rows as stored.

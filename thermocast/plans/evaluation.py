@@ -3,36 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocast.operators import evaluation
-from thermocast.sources.inputs import read_input
+from thermocast.plans.reading import read_tested_models
+from thermocast.sources.inputs import Source, read_input
 
 
-def read_tested_models(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
-    """Every tested model with its distinct months; optionally only those of each series' latest session."""
-    tested = evaluation.tested_models(read_input(spark, data_dir, "test_predictions"))
-    return evaluation.in_latest_session(tested) if latest_only else tested
-
-
-def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Compute RMSE, MAE and R² of every model in every series and session."""
-    return evaluation.model_scores(read_tested_models(spark, data_dir)).drop("noise_scale")
+    return evaluation.model_scores(read_tested_models(spark, source)).drop("noise_scale")
 
 
-def select_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_best_models(spark: SparkSession, source: Source) -> DataFrame:
     """Pick each session's model with the lowest test RMSE, and measure the spread of its residuals."""
-    return evaluation.winners(evaluation.model_scores(read_tested_models(spark, data_dir)))
+    return evaluation.winners(evaluation.model_scores(read_tested_models(spark, source)))
 
 
-def model_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_win_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Show by region how often each candidate won its series' latest session, and its mean error."""
-    scores = evaluation.model_scores(read_tested_models(spark, data_dir, latest_only=True))
-    return evaluation.win_rates(scores, read_input(spark, data_dir, "series_catalog"))
+    scores = evaluation.model_scores(read_tested_models(spark, source, latest_only=True))
+    return evaluation.win_rates(scores, read_input(spark, source, "series_catalog"))
 
 
-def prediction_comparison_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_comparison_wide(spark: SparkSession, source: Source) -> DataFrame:
     """Set each test month's actual beside one prediction column per candidate, for the latest session."""
-    return evaluation.comparison_wide(read_tested_models(spark, data_dir, latest_only=True))
+    return evaluation.comparison_wide(read_tested_models(spark, source, latest_only=True))
 
 
-def prediction_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_comparison_long(spark: SparkSession, source: Source) -> DataFrame:
     """List every test month for every model of the latest session, showing gaps as nulls."""
-    return evaluation.comparison_long(read_tested_models(spark, data_dir, latest_only=True))
+    return evaluation.comparison_long(read_tested_models(spark, source, latest_only=True))

@@ -10,8 +10,10 @@ tested AS (
 latest_sessions AS (SELECT series_id, max(session_id) AS session_id FROM tested GROUP BY series_id),
 latest_tested AS (SELECT * FROM tested JOIN latest_sessions USING (series_id, session_id)),
 scores AS (
-    SELECT series_id, session_id, model_name, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
-           CASE WHEN count(*) = 1 THEN NULL WHEN count(DISTINCT actual) > 1 THEN 1 - avg(error * error) / var_pop(actual)
+    SELECT series_id, session_id, model_name, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse,
+           avg(abs(error)) AS mae,
+           CASE WHEN count(*) = 1 THEN NULL
+                WHEN count(DISTINCT actual) > 1 THEN 1 - avg(error * error) / var_pop(actual)
                 WHEN sqrt(avg(error * error)) < 1e-9 THEN 1 ELSE 0 END AS r2,
            stddev_pop(error) AS noise_scale
     FROM (SELECT *, actual - prediction AS error FROM tested) WHERE error IS NOT NULL
@@ -42,7 +44,8 @@ _MODEL_COLUMNS = ", ".join(
 )
 
 COMPARISON_WIDE = f"""WITH {SCORES}
-SELECT series_id, month_start, max(actual) AS actual, {_MODEL_COLUMNS} FROM latest_tested GROUP BY series_id, month_start"""
+SELECT series_id, month_start, max(actual) AS actual, {_MODEL_COLUMNS}
+FROM latest_tested GROUP BY series_id, month_start"""
 
 COMPARISON_LONG = f"""WITH {SCORES}
 SELECT series_id, month_start, model_name, months.actual, prediction

@@ -2,68 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocast.functions.numbers import is_finite
 from thermocast.operators import features, trend
-from thermocast.operators.skew import sequence_all
-from thermocast.plans.observations import read_history
-from thermocast.settings import FEATURES, LONGEST_LAG, MAX_HORIZON, TRAIN_SHARE
-from thermocast.sources.inputs import read_input
+from thermocast.plans.reading import read_history
+from thermocast.settings import MAX_HORIZON, TRAIN_SHARE
+from thermocast.sources.inputs import Source, read_input
 from thermocast.sources.store import save
-from thermocast.sources.workspace import output_folder
+from thermocast.sources.workspace import materialize, output_folder
 
 
-def lag_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the modelling frame: each month with the anomalies one and twelve rows earlier."""
-    rows = features.modelling_rows(read_history(spark, data_dir))
-    frame = rows.select("series_id", "month_start", "row_no", *FEATURES, "anomaly")
+def lag_features(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Build the modelling frame: each month with the anomalies one and twelve rows earlier.
+
+    Writes ``modelling_frame``. A series' first twelve rows have no lags and drop out.
+    """
+    rows = features.modelling_rows(read_history(spark, source))
+    frame = rows.select("series_id", "month_start", "row_no", *features.VARIABLES)
     return save(frame, f"{output_folder(spark, out_dir)}/modelling_frame")
 
 
-def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_lag_features(spark: SparkSession, source: Source) -> DataFrame:
     """Build lags by calendar month instead of by row, and mark where the two differ."""
-    return features.calendar_lags(read_history(spark, data_dir))
+    return features.calendar_lags(read_history(spark, source))
 
 
-def chronological_split(spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE) -> DataFrame:
+def chronological_split(spark: SparkSession, source: Source, *, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Split each series' modelling rows in time order into training and test rows."""
-    rows = features.modelling_rows(read_history(spark, data_dir), train_share=train_share)
+    rows = features.modelling_rows(read_history(spark, source), train_share)
     return rows.selectExpr("series_id", "month_start", "row_no", "n_train AS split_index", "is_train", "anomaly")
 
 
-def training_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tell which catalogued series have enough history to train and to forecast, and list the others as rejects."""
-    out, catalog = output_folder(spark, out_dir), read_input(spark, data_dir, "series_catalog")
-    readiness = save(features.readiness(catalog, read_history(spark, data_dir)), f"{out}/readiness")
+def training_readiness(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Tell which catalogued series have enough history to train and to forecast.
+
+    Writes ``readiness``, and the series that are too short to ``readiness_rejects``.
+    """
+    out = output_folder(spark, out_dir)
+    catalog = read_input(spark, source, "series_catalog")
+    readiness = save(features.readiness(catalog, read_history(spark, source)), f"{out}/readiness")
     save(readiness.where("NOT can_train"), f"{out}/readiness_rejects")
     return readiness
 
 
-def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Standardise each series' features with statistics of its training rows, and save these as its scaler."""
-    out, rows = output_folder(spark, out_dir), features.modelling_rows(read_history(spark, data_dir))
-    columns = ["series_id", "month_start", "is_train", *features.STANDARD_COLUMNS]
-    scaled = features.standardized(features.with_scaler(rows))
-    stored = save(scaled.select(*columns, "row_no", *features.SCALER_COLUMNS), f"{out}/standardized")
-    save(stored.where("row_no = 0").select("series_id", *features.SCALER_COLUMNS), f"{out}/scalers")
-    return stored.select(*columns)
+def standardize_features(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Standardise each series' features with statistics of its training rows only.
+
+    Writes the means and deviations to ``scalers``, for scoring later rows in the same way.
+    """
+    rows = materialize(features.modelling_rows(read_history(spark, source)).drop("row_no", "n_train", "anomaly"))
+    scalers = save(features.fit_scalers(rows), f"{output_folder(spark, out_dir)}/scalers")
+    return features.standardize(rows, scalers)
 
 
-def long_series_lags_split(spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE) -> DataFrame:
+def long_series_lags_split(spark: SparkSession, source: Source, *, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Give lags and a chronological split to all events as one series, too long for any single task."""
-    events = read_input(spark, data_dir, "events").where("ts IS NOT NULL").where(is_finite("value"))
-    lags = {f"lag_{back}": ("value", back) for back in (1, LONGEST_LAG)}
-    placed, n_rows = sequence_all(events, ["ts", "event_id", "value"], lags)
-    row_no, n_train = f"position - {LONGEST_LAG}", features.train_size(f"{n_rows}L - {LONGEST_LAG}", train_share)
-    return placed.where(f"{row_no} >= 0").selectExpr(
-        f"{row_no} AS row_no", "event_id", "ts", "value AS event_value", *lags, f"{row_no} < {n_train} AS is_train"
-    )
+    return features.long_series_rows(read_input(spark, source, "events"), train_share)
 
 
-def co2_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def co2_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit each series' quadratic CO2 trend over whole years and describe the curve at its last year."""
-    return trend.describe_trend(read_history(spark, data_dir))
+    return trend.describe_trend(read_history(spark, source))
 
 
-def future_frame(spark: SparkSession, data_dir: str, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
+def future_frame(spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
     """Lay out each series' coming months with CO2 projected from its trend."""
-    return trend.future_months(trend.fit_trend(read_history(spark, data_dir)), months_ahead)
+    return trend.future_months(trend.fit_trend(read_history(spark, source)), months_ahead)

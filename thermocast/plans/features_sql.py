@@ -31,9 +31,12 @@ SELECT s.series_id, n_history, n * 4 // 5 AS n_train, n - n * 4 // 5 AS n_test,
 FROM sized s LEFT JOIN history h ON h.series_id = s.series_id AND h.place = 12 + n * 4 // 5"""
 
 _STATISTICS = ", ".join(
-    f"avg({name}) AS mean_{name}, if(min({name}) = max({name}), 1, stddev_pop({name})) AS scale_{name}" for name in FEATURES
+    f"avg({name}) AS mean_{name}, if(min({name}) = max({name}), 1, stddev_pop({name})) AS scale_{name}"
+    for name in FEATURES
+)
+_SCORES = ", ".join(
+    f"({name} - mean_{name}) / scale_{name} AS z_{label}" for name, label in zip(FEATURES, FEATURE_LABELS)
 )
-_SCORES = ", ".join(f"({name} - mean_{name}) / scale_{name} AS z_{label}" for name, label in zip(FEATURES, FEATURE_LABELS))
 
 STANDARD_SCORES = f"""WITH {_MODELLING_ROWS}
 SELECT series_id, month_start, row_no < split_index AS is_train, {_SCORES}

@@ -3,147 +3,205 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators import forecasting, requests, scoring
+from thermocast.operators import forecasting, outlooks, registry, requests, scoring
 from thermocast.operators.features import modelling_rows
+from thermocast.operators.skew import spread_series
 from thermocast.operators.trend import check_horizon
-from thermocast.plans.observations import read_history
-from thermocast.settings import MAX_HORIZON, RANDOM_FOREST, SEED, SHORT_HORIZON
-from thermocast.sources.inputs import read_input
-from thermocast.sources.model_store import JSON_OPTIONS
-from thermocast.sources.store import Table, save
-from thermocast.sources.workspace import materialize, output_folder
+from thermocast.plans.reading import read_history
+from thermocast.settings import MAX_HORIZON, RANDOM_FOREST, REGISTRY_NAME, SEED, SHORT_HORIZON
+from thermocast.sources.inputs import Source, read_input, supplied_table
+from thermocast.sources.store import save
+from thermocast.sources.workspace import materialize, output_folder, side_by_side
 
 
-def _chosen_models(spark: SparkSession, data_dir: str, model_name: str | None) -> DataFrame:
-    return scoring.choose_models(read_input(spark, data_dir, "saved_models"), model_name)
+def _chosen_models(spark: SparkSession, source: Source, model_name: str | None) -> DataFrame:
+    return scoring.choose_models(read_input(spark, source, "saved_models"), model_name)
 
 
-def _origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.origins(read_history(spark, data_dir))
+def _origins(spark: SparkSession, source: Source) -> DataFrame:
+    return forecasting.origins(read_history(spark, source))
 
 
-def _reported_origins(spark: SparkSession, data_dir: str, out: str, model_name: str | None) -> DataFrame:
-    """Every series' origin, after saving which series get no forecast and why."""
-    starts, models = materialize(_origins(spark, data_dir)), read_input(spark, data_dir, "saved_models")
-    save(forecasting.unforecastable(models, starts, model_name), f"{out}/forecast_rejects")
-    return starts
+def _save_with_rejects(forecasts: DataFrame, rejects: DataFrame, out: str) -> DataFrame:
+    stored, _ = side_by_side(
+        forecasts.sparkSession,
+        lambda: save(forecasts, f"{out}/forecasts"),
+        lambda: save(rejects, f"{out}/forecast_rejects"),
+    )
+    return stored
+
 
+def score_saved_models(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Score every saved model on its series' present test rows, one step ahead.
 
-def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every saved model on its series' present test rows, one step ahead."""
-    test_rows = modelling_rows(read_history(spark, data_dir)).where("NOT is_train")
-    scored = scoring.score(test_rows, read_input(spark, data_dir, "saved_models"))
+    Writes ``scored``.
+    """
+    test_rows = modelling_rows(spread_series(read_history(spark, source))).where("NOT is_train")
+    scored = scoring.score(test_rows, read_input(spark, source, "saved_models"))
     return save(scored, f"{output_folder(spark, out_dir)}/scored")
 
 
 def forecast_best_saved_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     months_ahead: int = MAX_HORIZON,
     model_name: str | None = None,
 ) -> DataFrame:
-    """Forecast every series with its best saved model, or the named one, and report the series left out."""
+    """Forecast every series with its best saved model, or the named one.
+
+    Writes ``forecasts``, and the series left out, with the reason, to ``forecast_rejects``.
+    A horizon out of range or a name that no series has is an error.
+    """
     check_horizon(months_ahead)
-    models, out = _chosen_models(spark, data_dir, model_name), output_folder(spark, out_dir)
-    steps = forecasting.forecast(models, _reported_origins(spark, data_dir, out, model_name), months_ahead)
-    return save(steps.select("series_id", "step_no", "month_start", "model_name", "co2", "forecast"), f"{out}/forecasts")
+    models = read_input(spark, source, "saved_models")
+    chosen = scoring.choose_models(models, model_name)
+    starts = materialize(_origins(spark, source))
+    steps = forecasting.forecast(chosen, starts, months_ahead)
+    return _save_with_rejects(
+        steps.select("series_id", "step_no", "month_start", "model_name", "co2", "forecast"),
+        forecasting.unforecastable(models, starts, model_name),
+        output_folder(spark, out_dir),
+    )
+
+
+def forecast_production_models(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    months_ahead: int = SHORT_HORIZON,
+    registry_name: str = REGISTRY_NAME,
+) -> DataFrame:
+    """Forecast every series with the model behind its Production version, so that gates and rollbacks take effect.
+
+    A model store keeps the very model that each version registered. Plain input tables hold
+    one model per name, and the one that the version's run names is used. Writes ``forecasts``,
+    and the live versions that cannot be served to ``forecast_rejects``.
+    """
+    check_horizon(months_ahead)
+    out = output_folder(spark, out_dir)
+    versions = read_input(spark, source, "model_versions")
+    live = registry.live_versions(versions, read_input(spark, source, "training_runs"), registry_name)
+    archive = supplied_table(source, "model_archive")
+    if archive is None:
+        models = read_input(spark, source, "saved_models").hint("merge").join(live, ["series_id", "model_name"])
+    else:
+        models = archive.hint("merge").join(live, ["series_id", "session_id", "model_name"])
+    steps = forecasting.path_steps(forecasting.with_path(models, _origins(spark, source), months_ahead), "version")
+    columns = ["series_id", "version", "model_name", "step_no", "month_start", "co2", "forecast"]
+    served = save(steps.select(*columns), f"{out}/forecasts")
+    save(live.join(served.where("step_no = 1"), "series_id", "left_anti"), f"{out}/forecast_rejects")
+    return served
 
 
 def forecast_tail(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     months_ahead: int = MAX_HORIZON,
     model_name: str = RANDOM_FOREST,
     n_months: int = 12,
 ) -> DataFrame:
-    """Show the last months of the named model's forecast, and report the series that lack that model."""
+    """Show the last months of the named model's forecast.
+
+    Writes ``forecasts``, and the series that lack the model or enough history to ``forecast_rejects``.
+    """
     check_horizon(months_ahead)
-    models = read_input(spark, data_dir, "saved_models").where(F.col("model_name") == model_name)
-    starts = _reported_origins(spark, data_dir, output_folder(spark, out_dir), model_name)
-    tail = forecasting.forecast(models, starts, months_ahead).where(F.col("step_no") > months_ahead - n_months)
-    return tail.select("series_id", "step_no", "month_start", "obs_year", "obs_month", "co2", "forecast")
+    models = read_input(spark, source, "saved_models")
+    starts = materialize(_origins(spark, source))
+    steps = forecasting.forecast(models.where(F.col("model_name") == model_name), starts, months_ahead)
+    tail = steps.where(F.col("step_no") > months_ahead - n_months)
+    return _save_with_rejects(
+        tail.select("series_id", "step_no", "month_start", "obs_year", "obs_month", "co2", "forecast"),
+        forecasting.unforecastable(models, starts, model_name),
+        output_folder(spark, out_dir),
+    )
 
 
-def forecast_all_saved_models(spark: SparkSession, data_dir: str, *, months_ahead: int = SHORT_HORIZON) -> DataFrame:
+def forecast_all_saved_models(spark: SparkSession, source: Source, *, months_ahead: int = SHORT_HORIZON) -> DataFrame:
     """Forecast with every saved model, and show how far a series' models lie apart at each step."""
-    steps = forecasting.forecast(read_input(spark, data_dir, "saved_models"), _origins(spark, data_dir), months_ahead)
-    at_step = "OVER (PARTITION BY series_id, step_no)"
-    spread = f"max(forecast) {at_step} - min(forecast) {at_step} AS model_spread"
-    return steps.selectExpr("series_id", "model_name", "step_no", "month_start", "forecast", spread)
+    steps = forecasting.forecast(read_input(spark, source, "saved_models"), _origins(spark, source), months_ahead)
+    return outlooks.with_model_spread(steps.select("series_id", "model_name", "step_no", "month_start", "forecast"))
 
 
 def noisy_forecast(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     months_ahead: int = MAX_HORIZON,
     model_name: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Forecast with seeded Gaussian noise, as wide as the model's test residuals, fed back through the lags."""
-    steps = forecasting.forecast(_chosen_models(spark, data_dir, model_name), _origins(spark, data_dir), months_ahead, seed)
+    steps = forecasting.forecast(_chosen_models(spark, source, model_name), _origins(spark, source), months_ahead, seed)
     return steps.select("series_id", "step_no", "month_start", "model_name", "co2", "noise", "forecast")
 
 
 def forecast_noise_bands(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     months_ahead: int = SHORT_HORIZON,
     model_name: str | None = None,
     coverage: float = 0.9,
 ) -> DataFrame:
     """Give each series the band that holds the given share of its noisy forecasts."""
-    models = _chosen_models(spark, data_dir, model_name)
-    return forecasting.noise_bands(models, _origins(spark, data_dir), months_ahead, coverage)
+    models = _chosen_models(spark, source, model_name)
+    return forecasting.noise_bands(models, _origins(spark, source), months_ahead, coverage)
 
 
 def history_with_forecast(
-    spark: SparkSession, data_dir: str, *, months_ahead: int = MAX_HORIZON, model_name: str | None = None
+    spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON, model_name: str | None = None
 ) -> DataFrame:
-    """The forecast chart's rows: each series' observed anomalies followed by its forecast."""
-    models = _chosen_models(spark, data_dir, model_name)
-    return forecasting.history_then_forecast(models, read_history(spark, data_dir), months_ahead)
+    """List the forecast chart's rows: each series' observed anomalies followed by its forecast."""
+    models = _chosen_models(spark, source, model_name)
+    return outlooks.history_then_forecast(models, read_history(spark, source), months_ahead)
 
 
-def regional_outlook(spark: SparkSession, data_dir: str, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
+def regional_outlook(spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
     """Roll observed and forecast anomalies up to yearly figures per region."""
-    months = history_with_forecast(spark, data_dir, months_ahead=months_ahead)
-    return forecasting.yearly_by_region(months, read_input(spark, data_dir, "series_catalog"))
+    months = history_with_forecast(spark, source, months_ahead=months_ahead)
+    return outlooks.yearly_by_region(months, read_input(spark, source, "series_catalog"))
 
 
 def forecast_response_json(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     months_ahead: int = SHORT_HORIZON,
     model_name: str | None = None,
 ) -> DataFrame:
-    """Export each series' history and forecast as the JSON document that a forecast call returns."""
-    models = _chosen_models(spark, data_dir, model_name)
-    documents = forecasting.response_documents(models, read_history(spark, data_dir), months_ahead)
-    path = f"{output_folder(spark, out_dir)}/responses"
-    stored = Table(spark, path, documents.schema, file_format="json", options=JSON_OPTIONS).overwrite(documents)
-    return stored.select(
-        "series_id",
-        "response.model_name",
-        F.expr("size(response.historical) AS n_historical"),
-        F.expr("element_at(response.forecast, 1).Date AS first_forecast_date"),
-        F.expr("element_at(response.forecast, -1).Date AS last_forecast_date"),
-        F.to_json("response", JSON_OPTIONS).alias("response_json"),
+    """Export each series' history and forecast as the JSON document that a forecast call returns.
+
+    Writes the table ``responses``, and the same documents as JSON lines to ``response_files``.
+    """
+    out = output_folder(spark, out_dir)
+    models = _chosen_models(spark, source, model_name)
+    responses = save(outlooks.response_documents(models, read_history(spark, source), months_ahead), f"{out}/responses")
+    line = F.format_string('{"series_id":%s,"response":%s}', "series_id", "response_json")
+    save(responses.select(line.alias("value")), f"{out}/response_files", file_format="text")
+    return responses
+
+
+def answer_forecast_requests(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Answer a queue of requests in one batch: refuse bad ones with a reason and forecast the rest.
+
+    Writes ``answers``, ``refused`` and the monthly rows, ``requested_forecasts``. A request's
+    rows are the first ``months_used`` steps of its series and model.
+    """
+    out = output_folder(spark, out_dir)
+    models = read_input(spark, source, "saved_models")
+    resolved = materialize(requests.resolve(read_input(spark, source, "forecast_requests").distinct(), models))
+    paths = materialize(requests.requested_paths(resolved, models, _origins(spark, source)))
+    months = forecasting.path_steps(paths).drop("noise", "obs_year", "obs_month")
+    answers, _ = side_by_side(
+        spark,
+        lambda: save(requests.answers(resolved, paths), f"{out}/answers"),
+        lambda: save(months, f"{out}/requested_forecasts"),
     )
-
-
-def answer_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer a queue of requests in one batch: refuse bad ones with a reason and forecast the rest."""
-    models, out = read_input(spark, data_dir, "saved_models"), output_folder(spark, out_dir)
-    resolved = materialize(requests.resolve(read_input(spark, data_dir, "forecast_requests").distinct(), models))
-    forecasts = save(requests.requested_forecasts(resolved, models, _origins(spark, data_dir)), f"{out}/requested_forecasts")
-    answers = save(requests.answers(resolved, forecasts), f"{out}/answers")
     save(answers.where("outcome != 'ok'").drop("last_month", "last_forecast", "mean_forecast"), f"{out}/refused")
     return answers.drop("series_id", "requested_at")

@@ -1,83 +1,112 @@
 """From raw deliveries and loaded tables to typed, joined monthly rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermocast.operators import deliveries, matrix
+from thermocast.operators.skew import spread_scan
 from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
-from thermocast.sources.inputs import read_checked_input, read_input, require_columns
+from thermocast.sources.inputs import Source, read_checked_input, read_input, require_columns
 from thermocast.sources.store import save
-from thermocast.sources.workspace import output_folder
+from thermocast.sources.workspace import output_folder, side_by_side
 
 
-def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, path: str, name: str, value: str) -> DataFrame:
-    delivered, out = read_input(spark, data_dir, "data_files"), output_folder(spark, out_dir)
-    files = deliveries.newest_files(delivered.where(delivered.file_path == path), [path])
-    save(deliveries.file_problems(files), f"{out}/{name}_rejects")
-    months = deliveries.parse_files(files).selectExpr("series_id", "line_no", "obs_year", "obs_month", f"value AS {value}")
-    return save(months, f"{out}/{name}_months")
+def _ingest(spark: SparkSession, source: Source, file_path: str, value_name: str, out_prefix: str) -> DataFrame:
+    """Save the monthly rows of each series' newest file at one path, and the files that cannot be parsed."""
+    delivered = read_input(spark, source, "data_files").where(F.col("file_path") == file_path)
+    rejects = deliveries.file_problems(delivered, [file_path]).where("problem IS NOT NULL")
+    months = deliveries.parse_files(deliveries.newest_files(delivered, [file_path])).selectExpr(
+        "series_id", "line_no", "obs_year", "obs_month", f"value AS {value_name}"
+    )
+    stored, _ = side_by_side(
+        spark, lambda: save(months, f"{out_prefix}_months"), lambda: save(rejects, f"{out_prefix}_rejects")
+    )
+    return stored
 
 
-def ingest_temperature_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read each series' newest year-by-month temperature CSV into monthly rows, and report unusable files."""
-    return _ingest(spark, data_dir, out_dir, TEMPERATURE_PATH, "temperature", "anomaly")
+def ingest_temperature_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Read each series' newest year-by-month temperature CSV into monthly rows.
+
+    Writes ``temperature_months``, and files without a usable header to ``temperature_rejects``.
+    """
+    return _ingest(spark, source, TEMPERATURE_PATH, "anomaly", f"{output_folder(spark, out_dir)}/temperature")
 
 
-def ingest_co2_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read each series' newest commented CO2 CSV into monthly rows, and report unusable files."""
-    return _ingest(spark, data_dir, out_dir, CO2_PATH, "co2", "co2")
+def ingest_co2_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Read each series' newest commented CO2 CSV into monthly rows.
+
+    Writes ``co2_months``, and files without a usable header to ``co2_rejects``.
+    """
+    return _ingest(spark, source, CO2_PATH, "co2", f"{output_folder(spark, out_dir)}/co2")
+
 
+def validate_input_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Check before training that each series has both files, with the required columns and some values.
 
-def validate_input_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check before training that each series has both files, with the required columns and some values."""
-    verdicts = deliveries.file_verdicts(deliveries.newest_files(read_input(spark, data_dir, "data_files")))
+    Writes ``file_verdicts``, with one row per series and expected path.
+    """
+    verdicts = deliveries.file_verdicts(deliveries.newest_files(read_input(spark, source, "data_files")))
     return save(verdicts, f"{output_folder(spark, out_dir)}/file_verdicts")
 
 
 def build_frame_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, allow_empty: bool = False
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, allow_empty: bool = False
 ) -> DataFrame:
-    """Join each series' two files into its monthly frame, and report series with a missing or unusable file.
+    """Join each series' two files into its monthly frame.
 
-    A frame without any row points at a broken delivery, and is an error unless ``allow_empty``.
+    Writes ``frame``, and missing or unusable files to ``file_problems``. A frame without
+    any row points at a broken delivery, and is an error unless ``allow_empty``.
     """
-    files, out = deliveries.newest_files(read_input(spark, data_dir, "data_files")), output_folder(spark, out_dir)
-    save(deliveries.file_problems(files), f"{out}/file_problems")
-    frame = save(deliveries.monthly_frame(files).drop("temperature_file_id", "co2_file_id"), f"{out}/frame")
+    out = output_folder(spark, out_dir)
+    delivered = read_input(spark, source, "data_files")
+    months = deliveries.monthly_frame(deliveries.newest_files(delivered)).drop("temperature_file_id", "co2_file_id")
+    problems = deliveries.file_problems(delivered).where("problem IS NOT NULL")
+    frame, _ = side_by_side(spark, lambda: save(months, f"{out}/frame"), lambda: save(problems, f"{out}/file_problems"))
     require_columns(frame, deliveries.FRAME_COLUMNS, "The monthly frame")
     if not allow_empty and frame.isEmpty():
         raise ValueError(f"No series has a month with both a temperature and a CO2 value; see {out}/file_problems")
     return frame
 
 
-def unpivot_temperature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_temperature_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the wide matrix into monthly rows, keeping the cells that hold no number and saying why."""
-    return matrix.unpivot_matrix(read_input(spark, data_dir, "temp_matrix"))
+    return matrix.unpivot_matrix(spread_scan(read_input(spark, source, "temp_matrix")))
+
 
+def build_frame_from_tables(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Join the wide matrix with the CO2 rows of each series' site into the monthly frame.
 
-def build_frame_from_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Join the wide matrix with the CO2 rows of each series' site into the monthly frame."""
+    Writes ``frame``. An input that lacks a required column is an error.
+    """
     frame = matrix.matrix_frame(
-        read_checked_input(spark, data_dir, "temp_matrix"),
-        read_input(spark, data_dir, "series_catalog"),
-        read_checked_input(spark, data_dir, "co2_monthly"),
+        read_checked_input(spark, source, "temp_matrix", matrix.MATRIX_COLUMNS),
+        read_input(spark, source, "series_catalog"),
+        read_checked_input(spark, source, "co2_monthly", matrix.CO2_COLUMNS),
     )
     return save(frame, f"{output_folder(spark, out_dir)}/frame")
 
 
-def clean_co2_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the loaded CO2 rows into a clean table and a quarantine, and return every row's verdict."""
-    co2, out = read_input(spark, data_dir, "co2_monthly"), output_folder(spark, out_dir)
+def clean_co2_monthly(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Set aside CO2 rows with bad dates, no value, a placeholder or a repeated month.
+
+    Writes ``co2_clean`` and ``co2_quarantine``, and returns every row's verdict.
+    """
+    out = output_folder(spark, out_dir)
+    co2 = read_input(spark, source, "co2_monthly")
     clean = save(matrix.clean_co2(co2), f"{out}/co2_clean")
     quarantined = save(matrix.quarantined_co2(co2, clean), f"{out}/co2_quarantine")
     return clean.unionByName(quarantined, allowMissingColumns=True).select(*clean.columns)
 
 
-def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per series, the months that the CO2 join silently drops or multiplies."""
-    tables = (read_input(spark, data_dir, name) for name in ("temp_matrix", "series_catalog", "co2_monthly"))
-    return matrix.join_losses(*tables)
+    return matrix.join_losses(
+        spread_scan(read_input(spark, source, "temp_matrix")),
+        read_input(spark, source, "series_catalog"),
+        read_input(spark, source, "co2_monthly"),
+    )
 
 
-def temperature_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_release_diff(spark: SparkSession, source: Source) -> DataFrame:
     """List the months that each series' newest temperature file added, removed or revised."""
-    return deliveries.release_changes(read_input(spark, data_dir, "data_files"))
+    return deliveries.release_changes(read_input(spark, source, "data_files"))

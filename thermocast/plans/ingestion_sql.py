@@ -64,7 +64,8 @@ SELECT series_id, line_no, obs_year, obs_month, number AS anomaly
 FROM parsed WHERE age = 1 AND file_path = 'data/temperature.csv'"""
 
 CO2_MONTHS = f"""WITH {PARSED_FILES}
-SELECT series_id, line_no, obs_year, obs_month, number AS co2 FROM parsed WHERE age = 1 AND file_path = 'data/co2.csv'"""
+SELECT series_id, line_no, obs_year, obs_month, number AS co2
+FROM parsed WHERE age = 1 AND file_path = 'data/co2.csv'"""
 
 FRAME_FROM_FILES = f"WITH {PARSED_FILES} SELECT * EXCLUDE (temperature_file_id, co2_file_id) FROM file_frame"
 
@@ -97,7 +98,8 @@ FULL JOIN (SELECT * FROM released WHERE age = 1) b USING (series_id, obs_year, o
 WHERE a.anomaly IS DISTINCT FROM b.anomaly"""
 
 _CELLS = " UNION ALL ".join(
-    f"SELECT row_id, {number} AS obs_month, series_id, obs_year, '{name}' AS month_name, m_{name} AS cell FROM temp_matrix"
+    f"SELECT row_id, {number} AS obs_month, series_id, obs_year, '{name}' AS month_name, m_{name} AS cell"
+    " FROM temp_matrix"
     for number, name in enumerate(MONTH_NAMES, 1)
 )
 
@@ -138,6 +140,7 @@ judged AS (
     SELECT *, coalesce(flaw, if(row_id = max(row_id) OVER (PARTITION BY site_id, obs_year, obs_month, flaw),
                                 'ok', 'superseded')) AS verdict
     FROM flawed)
-SELECT row_id, site_id, verdict, CASE WHEN verdict != 'bad_date' THEN make_date(obs_year, obs_month, 1) END AS month_start,
+SELECT row_id, site_id, verdict,
+       CASE WHEN verdict != 'bad_date' THEN make_date(obs_year, obs_month, 1) END AS month_start,
        CASE WHEN verdict = 'ok' THEN average END AS co2
 FROM judged"""

@@ -1,57 +1,62 @@
-"""Fit, score, backtest and forecast with the linear candidate."""
+"""Fit, score, backtest and forecast with each series' linear candidate."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocast.functions.metrics import error_metrics, residual_spread
 from thermocast.operators import forecasting, linear
 from thermocast.operators.features import modelling_rows
-from thermocast.plans.observations import read_history
-from thermocast.settings import FEATURES, SHORT_HORIZON
+from thermocast.operators.skew import spread_series
+from thermocast.plans.reading import read_history
+from thermocast.settings import SHORT_HORIZON
+from thermocast.sources.inputs import Source
 from thermocast.sources.store import save
-from thermocast.sources.workspace import materialize, output_folder
+from thermocast.sources.workspace import output_folder
 
 
-def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linear.fit_per_series(modelling_rows(read_history(spark, data_dir)))
+def _rows(spark: SparkSession, source: Source) -> DataFrame:
+    return modelling_rows(spread_series(read_history(spark, source)))
 
 
-def linear_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save each series' linear model, and return its intercept and five slopes."""
-    models = save(_fits(spark, data_dir).drop("test_rows"), f"{output_folder(spark, out_dir)}/linear_models")
+def _fits(spark: SparkSession, source: Source) -> DataFrame:
+    return linear.fit_per_series(_rows(spark, source))
+
+
+def linear_coefficients(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Fit each series' linear model, and return its intercept and five slopes.
+
+    Writes ``linear_models``, which the scoring and forecasting operators can load.
+    """
+    models = save(_fits(spark, source).drop("test_rows"), f"{output_folder(spark, out_dir)}/linear_models")
     return models.selectExpr("series_id", "n_train", "intercept", *linear.NAMED_WEIGHTS)
 
 
-def linear_test_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each series' linear test predictions, and return their errors and residual spread."""
+def linear_test_metrics(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Fit each series' linear model, and return its test errors and residual spread.
+
+    Writes the predictions behind them to ``linear_test_predictions``.
+    """
     keys = ["series_id", "n_train", "n_test"]
-    predictions = linear.predict_test_rows(_fits(spark, data_dir)).select(*keys, "month_start", "actual", "prediction")
+    predictions = linear.predict_test_rows(_fits(spark, source)).select(*keys, "month_start", "actual", "prediction")
     stored = save(predictions, f"{output_folder(spark, out_dir)}/linear_test_predictions")
     return stored.groupBy(*keys).agg(*error_metrics(), residual_spread().alias("noise_scale"))
 
 
-def naive_baseline_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_baseline_skill(spark: SparkSession, source: Source) -> DataFrame:
     """Show per series whether the linear model beats repeating the value one or twelve rows earlier."""
-    return linear.baseline_skill(_fits(spark, data_dir))
+    return linear.baseline_skill(_fits(spark, source))
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, min_train_rows: int = 24) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, source: Source, *, min_train_rows: int = 24) -> DataFrame:
     """Replay yearly retraining: score each year with a linear fit on all earlier years."""
-    return linear.yearly_backtest(modelling_rows(read_history(spark, data_dir)), min_train_rows)
-
-
-def pooled_linear_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save one linear model for all series together, and score it on all their test rows."""
-    rows = materialize(modelling_rows(read_history(spark, data_dir)).select("is_train", *FEATURES, "anomaly"))
-    return linear.pooled_errors(rows, save(linear.fit_pooled(rows), f"{output_folder(spark, out_dir)}/pooled_model"))
+    return linear.yearly_backtest(_rows(spark, source), min_train_rows)
 
 
-def linear_recursive_forecast(spark: SparkSession, data_dir: str, *, months_ahead: int = SHORT_HORIZON) -> DataFrame:
+def linear_recursive_forecast(spark: SparkSession, source: Source, *, months_ahead: int = SHORT_HORIZON) -> DataFrame:
     """Fit each series' linear model and forecast with it, feeding each value back as a lag."""
-    history = read_history(spark, data_dir)
-    steps = forecasting.forecast(linear.fit_per_series(modelling_rows(history)), forecasting.origins(history), months_ahead)
+    steps = forecasting.forecast(_fits(spark, source), forecasting.origins(read_history(spark, source)), months_ahead)
     return steps.select("series_id", "step_no", "month_start", "forecast")
 
 
-def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how the linear error grows once lags are the model's own output, against the one-step error."""
-    return linear.error_by_horizon(_fits(spark, data_dir))
+    return linear.error_by_horizon(_fits(spark, source))

@@ -1,27 +1,31 @@
-"""Approximate distributions over all series, for dashboards."""
+"""Distributions over all series and calls, for dashboards."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocast.operators import monitoring
 from thermocast.operators.evaluation import tested_months
-from thermocast.plans.evaluation import read_tested_models
-from thermocast.plans.observations import read_history
-from thermocast.settings import LATENCY_LIMIT_MS
-from thermocast.sources.inputs import read_input
+from thermocast.plans.reading import read_history, read_tested_models
+from thermocast.settings import LATENCY_BUCKETS_MS, LATENCY_LIMIT_MS
+from thermocast.sources.inputs import Source, read_input
 
 
-def approx_anomaly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_anomaly_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each year's distribution of monthly anomalies, and the number of series reporting."""
-    return monitoring.anomaly_distribution(read_history(spark, data_dir))
+    return monitoring.anomaly_distribution(read_history(spark, source))
 
 
-def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_residual_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the spread and skew of each model's test residuals, to judge the Gaussian forecast noise."""
-    return monitoring.residual_distribution(tested_months(read_tested_models(spark, data_dir)))
+    return monitoring.residual_distribution(tested_months(read_tested_models(spark, source)))
 
 
 def approx_latency_percentiles(
-    spark: SparkSession, data_dir: str, *, latency_limit_ms: float = LATENCY_LIMIT_MS
+    spark: SparkSession, source: Source, *, latency_limit_ms: float = LATENCY_LIMIT_MS
 ) -> DataFrame:
     """Estimate daily latency percentiles per deployment and route, beside the share of slow calls."""
-    return monitoring.latency_distribution(read_input(spark, data_dir, "service_calls"), latency_limit_ms)
+    return monitoring.latency_distribution(read_input(spark, source, "service_calls"), latency_limit_ms)
+
+
+def service_request_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    """Count calls per deployment, route and class of status, with a cumulative latency histogram."""
+    return monitoring.request_metrics(read_input(spark, source, "service_calls"), LATENCY_BUCKETS_MS)

@@ -6,56 +6,52 @@ from pyspark.sql import functions as F
 from thermocast.functions.dates import timestamp
 from thermocast.operators import history
 from thermocast.operators.as_of import history_as_of
-from thermocast.sources.inputs import read_input
+from thermocast.plans.reading import read_current_months, read_history
+from thermocast.sources.inputs import Source, read_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' usable months, each in its latest revision."""
-    return history.history(read_input(spark, data_dir, "observations"))
-
-
 def upsert_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, received_since: str = "2025-07-01"
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, received_since: str = "2025-07-01"
 ) -> DataFrame:
     """Merge the rows received since a given time into the stored table of current months.
 
-    The first run starts the table from the earlier rows. A merge writes only the months
-    it changes, in one step, so it can be repeated or rerun after a stop. ``change_kind``
+    The first run starts the table ``monthly`` from the earlier rows. A merge writes only the
+    months it changes, in one step, so it can be repeated or rerun after a stop. ``change_kind``
     is ``inserted`` or ``updated`` for merged rows and ``kept`` for the starting ones.
     """
-    feed, is_new = read_input(spark, data_dir, "observations"), F.col("received_at") >= timestamp(received_since)
+    feed = read_input(spark, source, "observations")
+    is_new = F.col("received_at") >= timestamp(received_since)
     start = history.current_months(feed.where(~is_new)).withColumn("change_kind", F.lit("kept"))
     table = Table(spark, f"{output_folder(spark, out_dir)}/monthly", start.schema, key=history.MONTH_KEY)
     table.create_if_absent(start)
-    table.upsert(history.newer_than_stored(feed.where(is_new), table.read()))
+    arrived = feed.where(is_new)
+    table.upsert(history.newer_than_stored(arrived, table.lookup(arrived.select(*history.MONTH_KEY))))
     return table.read()
 
 
-def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each series' history: its size, first and last month, and mean anomaly and CO2."""
-    return history.summarize(history.current_months(read_input(spark, data_dir, "observations")))
+    return history.summarize(read_current_months(spark, source))
 
 
-def history_preview(spark: SparkSession, data_dir: str, *, n_months: int = 12) -> DataFrame:
+def history_preview(spark: SparkSession, source: Source, *, n_months: int = 12) -> DataFrame:
     """Show the first usable months of every series."""
-    return history.first_months(read_history(spark, data_dir), n_months)
+    return history.first_months(read_history(spark, source), n_months)
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the runs of missing months, across which row-based lags reach further back than their names say."""
-    return history.gaps(history.current_months(read_input(spark, data_dir, "observations")))
+    return history.gaps(read_current_months(spark, source))
 
 
-def stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_models(spark: SparkSession, source: Source) -> DataFrame:
     """Find the series whose history has changed since their models were saved."""
-    saved = read_input(spark, data_dir, "saved_models").groupBy("series_id").agg(F.max("saved_at").alias("saved_at"))
-    changes = history.changes_since(read_input(spark, data_dir, "observations"), saved, "saved_at")
-    return changes.withColumn("needs_retrain", F.expr("n_added + n_removed + n_revised > 0"))
+    return history.model_staleness(read_input(spark, source, "saved_models"), read_input(spark, source, "observations"))
 
 
-def training_data_as_of_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_data_as_of_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Describe the history each registered version could have been trained on when it was created."""
-    feed, versions = (read_input(spark, data_dir, name) for name in ("observations", "model_versions"))
-    return history_as_of(feed, versions, "version_id", "created_at")
+    versions = read_input(spark, source, "model_versions")
+    return history_as_of(read_input(spark, source, "observations"), versions, "version_id", "created_at")

@@ -47,7 +47,8 @@ changes AS (
     SELECT series_id, CASE WHEN e.co2 IS NULL THEN 'added' WHEN h.co2 IS NULL THEN 'removed'
                            WHEN e.co2 != h.co2 OR e.anomaly != h.anomaly THEN 'revised' END AS change
     FROM earlier e FULL JOIN history h USING (series_id, month_start))
-SELECT series_id, saved_at, count(*) FILTER (change = 'added') AS n_added, count(*) FILTER (change = 'removed') AS n_removed,
+SELECT series_id, saved_at, count(*) FILTER (change = 'added') AS n_added,
+       count(*) FILTER (change = 'removed') AS n_removed,
        count(*) FILTER (change = 'revised') AS n_revised, count(change) > 0 AS needs_retrain
 FROM saved LEFT JOIN changes USING (series_id) GROUP BY series_id, saved_at"""
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.functions.dates import utc_now
-from thermocast.operators import deliveries, forecasting, gates, registry, scoring
-from thermocast.plans.sessions import SessionResult, TrainingSession
+from thermocast.operators import forecasting, gates, registry, scoring
+from thermocast.plans.sessions import TrainingSession
 from thermocast.settings import CLASSIC_MODELS, LATENCY_LIMIT_MS, REGISTRY_NAME, RMSE_LIMIT
-from thermocast.sources.inputs import read_input
+from thermocast.sources.inputs import Source, read_input
 from thermocast.sources.model_store import ModelStore
 from thermocast.sources.store import save
 
@@ -22,26 +22,38 @@ logger = logging.getLogger(__name__)
 
 
 class GatesFailed(RuntimeError):
-    """At least one series failed a quality gate. Its verdicts were written before this was raised."""
+    """At least one series failed a quality gate. The verdicts were written before this was raised."""
 
 
-def _store_with_registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelStore:
-    store, versions = ModelStore(spark, out_dir), read_input(spark, data_dir, "model_versions")
-    store.registry.create_if_absent(versions.selectExpr("*", "string(NULL) AS model_name"))
+def _store_with_registry(spark: SparkSession, source: Source, out_dir: str | None) -> ModelStore:
+    store = ModelStore(spark, out_dir)
+    if not store.registry.exists():
+        versions = read_input(spark, source, "model_versions")
+        store.registry.overwrite(versions.withColumn("model_name", F.expr("string(NULL)")))
     return store
 
 
-def _run_gates(store: ModelStore, data_dir: str, registry_name: str, rmse_limit: float, latency_limit_ms: float) -> DataFrame:
-    """Judge every catalogued series, and return the stored verdicts with the evidence behind them."""
-    names = ("series_catalog", "model_versions", "training_runs", "summary_docs", "service_calls")
-    *evidence, calls = (read_input(store.spark, data_dir, name) for name in names)
-    verdicts = gates.verdicts(gates.newest_errors(*evidence, registry_name), calls, rmse_limit, latency_limit_ms)
+def _run_gates(
+    store: ModelStore, source: Source, registry_name: str, rmse_limit: float, latency_limit_ms: float
+) -> DataFrame:
+    """Judge every catalogued series, and return the stored verdicts with the evidence behind them.
+
+    The store's registry and runs are newer than those of the source, and so take precedence.
+    """
+    spark = store.spark
+    versions = store.registry.read() if store.registry.exists() else read_input(spark, source, "model_versions")
+    runs = read_input(spark, source, "training_runs")
+    if store.runs.exists():
+        runs = runs.join(store.runs.read(), "run_id", "left_anti").unionByName(store.runs.read())
+    catalog = read_input(spark, source, "series_catalog")
+    errors = gates.newest_errors(catalog, versions, runs, read_input(spark, source, "summary_docs"), registry_name)
+    verdicts = gates.verdicts(errors, read_input(spark, source, "service_calls"), rmse_limit, latency_limit_ms)
     return save(verdicts, store.path("gate_verdicts"))
 
 
 def quality_gate_verdicts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     registry_name: str = REGISTRY_NAME,
@@ -51,10 +63,11 @@ def quality_gate_verdicts(
 ) -> DataFrame:
     """Judge each series' newest model by its error, its smoke test and its latency.
 
-    Failed series are counted in a warning or, with ``strict``, in a :class:`GatesFailed` error.
+    Writes ``gate_verdicts``. Failed series are counted in a warning or, with ``strict``, in a
+    ``GatesFailed`` error, which the command line turns into exit status 1.
     """
     store = ModelStore(spark, out_dir)
-    verdicts = _run_gates(store, data_dir, registry_name, rmse_limit, latency_limit_ms)
+    verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
     if n_failed := verdicts.where("NOT passed").count():
         message = f"{n_failed} series failed a quality gate; see {store.path('gate_verdicts')}"
         if strict:
@@ -65,7 +78,7 @@ def quality_gate_verdicts(
 
 def promote_model_versions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     registry_name: str = REGISTRY_NAME,
@@ -76,10 +89,11 @@ def promote_model_versions(
 
     Returns the whole registry, with every version's stage before and after.
     """
-    store = _store_with_registry(spark, data_dir, out_dir)
-    verdicts, before = _run_gates(store, data_dir, registry_name, rmse_limit, latency_limit_ms), store.registry.read()
-    chosen = verdicts.where("passed AND rmse_source = 'registry'").withColumnRenamed("latest_version", "chosen_version")
-    changed = store.registry.upsert(registry.stage_changes(before, chosen, registry_name))
+    store = _store_with_registry(spark, source, out_dir)
+    before = store.registry.read()
+    verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
+    passed = verdicts.where("passed AND rmse_source = 'registry'")
+    changed = store.registry.upsert(registry.stage_changes(before, registry_name, passed, "latest_version"))
     return before.join(changed.selectExpr("version_id", "stage_name AS changed_to"), "version_id", "left").selectExpr(
         "version_id",
         "series_id",
@@ -92,80 +106,68 @@ def promote_model_versions(
 
 def write_production_markers(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     registry_name: str = REGISTRY_NAME,
     rmse_limit: float = RMSE_LIMIT,
     latency_limit_ms: float = LATENCY_LIMIT_MS,
 ) -> DataFrame:
-    """Promote the series that passed the gates on their summary alone, by writing a JSON marker for each."""
+    """Promote the series that passed the gates on their summary alone, by writing a JSON marker for each.
+
+    A marker replaces its series' older one in ``markers``, and notes the UTC time of the run.
+    """
     store = ModelStore(spark, out_dir)
-    verdicts = _run_gates(store, data_dir, registry_name, rmse_limit, latency_limit_ms)
-    promoted = verdicts.where("passed AND rmse_source = 'summary'")
-    return store.markers.upsert(promoted.withColumn("promoted_at", F.lit(f"{utc_now().isoformat()}Z"))).drop("promoted_at")
+    verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
+    passed = verdicts.where("passed AND rmse_source = 'summary'")
+    markers = passed.withColumn("promoted_at", F.lit(f"{utc_now().isoformat()}Z"))
+    return store.markers.upsert(markers).drop("promoted_at")
 
 
 def register_best_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, registry_name: str = REGISTRY_NAME
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, registry_name: str = REGISTRY_NAME
 ) -> DataFrame:
     """Register the winner of every finished run that the registry lacks as its series' next version."""
-    table, runs = _store_with_registry(spark, data_dir, out_dir).registry, read_input(spark, data_dir, "training_runs")
+    table = _store_with_registry(spark, source, out_dir).registry
+    runs = read_input(spark, source, "training_runs")
     added = table.upsert(registry.new_versions(runs, table.read(), registry_name, utc_now()))
     return added.selectExpr("run_id", "series_id", "model_name AS best_model", "bigint(version_text) AS new_version")
 
 
 def rollback_production_versions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     released_at: str = "2026-01-10",
     registry_name: str = REGISTRY_NAME,
 ) -> DataFrame:
-    """Withdraw the live versions created since ``released_at``, restoring each series' earlier promoted one."""
-    table = _store_with_registry(spark, data_dir, out_dir).registry
+    """Withdraw the live versions created since ``released_at``, restoring each series' earlier promoted one.
+
+    A series without such an earlier version is reported and stays as it is.
+    """
+    table = _store_with_registry(spark, source, out_dir).registry
     before = table.read()
     affected = registry.rollbacks(before, registry_name, released_at)
-    restored = affected.where("rolled_back").withColumnRenamed("to_version", "chosen_version")
-    table.upsert(registry.stage_changes(before, restored, registry_name))
+    table.upsert(registry.stage_changes(before, registry_name, affected.where("rolled_back"), "to_version"))
     return affected
 
 
-def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_model_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Find the newest version of every registered model, with its stage and the state of its run."""
-    newest = registry.newest_versions(read_input(spark, data_dir, "model_versions"))
-    statuses = read_input(spark, data_dir, "training_runs").select("run_id", "run_status")
-    return newest.join(statuses, "run_id", "left").select(*newest.columns[:5], "run_status", *newest.columns[5:])
+    newest = registry.newest_versions(read_input(spark, source, "model_versions"))
+    return registry.with_run_status(newest, read_input(spark, source, "training_runs"))
 
 
-def registry_audit(spark: SparkSession, data_dir: str, *, rmse_limit: float = RMSE_LIMIT) -> DataFrame:
+def registry_audit(spark: SparkSession, source: Source, *, rmse_limit: float = RMSE_LIMIT) -> DataFrame:
     """Find Production versions that are duplicates, cannot be traced to an error, or exceed the limit."""
-    versions, runs = (read_input(spark, data_dir, name) for name in ("model_versions", "training_runs"))
-    return registry.audit(versions, runs, rmse_limit)
-
-
-def _judge_session(
-    session: TrainingSession, trained: SessionResult, rmse_limit: float, time_limit_seconds: float | None
-) -> DataFrame:
-    """Save the verdict of the error, smoke and time gates on each version that the session registered."""
-    winners, elapsed = scoring.best_models(trained.models), (utc_now() - session.started_at).total_seconds()
-    smoke = forecasting.smoke_test(winners, forecasting.origins(trained.frames, order="row_no"))
-    verdicts = (
-        trained.versions.selectExpr("series_id", "bigint(version_text) AS new_version")
-        .join(winners.selectExpr("series_id", "test_rmse AS rmse"), "series_id")
-        .join(smoke.withColumnRenamed("model_name", "best_model_name"), "series_id")
-        .withColumn("rmse_ok", gates.within_limit("rmse", rmse_limit))
-        .withColumn("elapsed_seconds", F.lit(elapsed))
-        .withColumn("time_ok", F.lit(time_limit_seconds is None or elapsed <= time_limit_seconds))
-        .withColumn("passed", F.expr("rmse_ok AND smoke_ok AND time_ok"))
-    )
-    return save(verdicts, session.store.path("session_verdicts"), session.id)
+    versions = read_input(spark, source, "model_versions")
+    return registry.audit(versions, read_input(spark, source, "training_runs"), rmse_limit)
 
 
 def nightly_train_and_promote(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     session_id: str | None = None,
@@ -174,17 +176,22 @@ def nightly_train_and_promote(
     rmse_limit: float = RMSE_LIMIT,
     time_limit_seconds: float | None = None,
 ) -> DataFrame:
-    """The scheduled job: retrain every series from its files, register the winners and promote those that pass.
+    """Run the scheduled job: retrain every series from its files, register the winners and promote those that pass.
 
-    Promotion is the last write, so any earlier failure leaves production as it was. Give a
-    stopped session's id to continue it.
+    The verdicts of the error, smoke and time gates go to ``session_verdicts``. Promotion is the
+    last write, so any earlier failure leaves production as it was. Give a stopped session's id
+    to continue it.
     """
-    store = _store_with_registry(spark, data_dir, out_dir)
+    store = _store_with_registry(spark, source, out_dir)
     session = TrainingSession(store, candidates, session_id)
-    trained = session.train_on_files(deliveries.newest_files(read_input(spark, data_dir, "data_files")), registry_name)
-    verdicts = _judge_session(session, trained, rmse_limit, time_limit_seconds)
-    chosen = verdicts.where("passed").withColumnRenamed("new_version", "chosen_version")
-    store.registry.upsert(registry.stage_changes(store.registry.read(), chosen, registry_name), f"{session.id}-promoted")
+    trained = session.train_on_files(read_input(spark, source, "data_files"), registry_name)
+
+    tried = forecasting.smoke_test(scoring.best_models(trained.models), forecasting.origins(trained.frames))
+    judged = gates.session_verdicts(trained.versions, tried, rmse_limit, session.elapsed_seconds(), time_limit_seconds)
+    verdicts = save(judged, store.path("session_verdicts"), session.id)
+
+    promotions = registry.stage_changes(store.registry.read(), registry_name, verdicts.where("passed"), "new_version")
+    store.registry.upsert(promotions, f"{session.id}-promoted")
     return (
         trained.intake.join(verdicts, "series_id", "left")
         .join(registry.newest_versions(store.registry.read(), registry_name), "series_id", "left")

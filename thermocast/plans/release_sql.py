@@ -33,7 +33,8 @@ SELECT series_id, summary_id, best_model_name, rmse FROM gates WHERE passed AND
 PROMOTED_REGISTRY = f"""WITH {_GATES}
 SELECT version_id, series_id, registry_name, version_text, stage_name AS old_stage,
        CASE WHEN (passed AND rmse_source = 'registry' AND registry_name = 'anomaly_model') IS NOT TRUE THEN stage_name
-            WHEN age = 1 THEN 'Production' WHEN stage_name = 'Production' THEN 'Archived' ELSE stage_name END AS new_stage
+            WHEN age = 1 THEN 'Production' WHEN stage_name = 'Production' THEN 'Archived'
+            ELSE stage_name END AS new_stage
 FROM versions LEFT JOIN gates USING (series_id)"""
 
 NEW_VERSIONS = f"""WITH {_VERSIONS}
@@ -60,13 +61,15 @@ totals AS (
     SELECT series_id, registry_name, count(*) AS n_versions,
            max(number) FILTER (stage_name = 'Production') AS production_version
     FROM versions GROUP BY series_id, registry_name)
-SELECT v.series_id, registry_name, number AS latest_version, stage_name, v.run_id, run_status, n_versions, production_version
+SELECT v.series_id, registry_name, number AS latest_version, stage_name, v.run_id, run_status,
+       n_versions, production_version
 FROM versions v JOIN totals USING (series_id, registry_name) LEFT JOIN training_runs r ON r.run_id = v.run_id
 WHERE age = 1"""
 
 AUDIT_FINDINGS = f"""WITH {_VERSIONS}, {RUNS},
 live AS (
-    SELECT v.*, r.run_id IS NULL AS is_lost, r.rmse, max(number) OVER (PARTITION BY v.series_id, registry_name) AS highest
+    SELECT v.*, r.run_id IS NULL AS is_lost, r.rmse,
+           max(number) OVER (PARTITION BY v.series_id, registry_name) AS highest
     FROM versions v LEFT JOIN runs r ON r.run_id = v.run_id WHERE stage_name = 'Production'),
 findings AS (
     SELECT *, 'superseded' AS finding FROM live WHERE number < highest

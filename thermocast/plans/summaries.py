@@ -3,38 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators import evaluation, summaries
-from thermocast.plans.evaluation import read_tested_models
-from thermocast.plans.observations import dataset_summary
-from thermocast.sources.inputs import read_input
-from thermocast.sources.model_store import JSON_OPTIONS, ModelStore
-
-
-def write_summary_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the summary JSON of each series' latest session, unless stored already, and return them as read back."""
-    table, key = ModelStore(spark, out_dir).summaries, evaluation.SESSION_KEY
-    scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, data_dir, latest_only=True)))
+from thermocast.functions.dates import utc_now
+from thermocast.functions.json import to_document
+from thermocast.operators import evaluation, history, summaries
+from thermocast.operators.skew import spread_scan
+from thermocast.plans.reading import read_history, read_tested_models
+from thermocast.sources.inputs import Source, read_input
+from thermocast.sources.model_store import ModelStore
+
+
+def write_summary_documents(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Write the summary JSON of each series' latest session, and return the documents as read back.
+
+    They go to the model store's ``summaries``, in a folder per session. Those stored already are kept.
+    """
+    key = evaluation.SESSION_KEY
+    table = ModelStore(spark, out_dir).summaries
+    scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, source, latest_only=True)))
     earlier = table.read()
-    added = table.append(summaries.summary_documents(scores.join(earlier, key, "left_anti"), dataset_summary(spark, data_dir)))
+    data_summaries = history.summarize(read_history(spark, source))
+    added = table.append(summaries.summary_documents(scores.join(earlier, key, "left_anti"), data_summaries, utc_now()))
     return added.unionByName(earlier.join(scores, key, "left_semi")).select(
         *key,
         "document.best_model_name",
         F.size("document.available_models").alias("n_models"),
-        F.to_json("document", JSON_OPTIONS).alias("summary_json"),
+        to_document("document").alias("summary_json"),
     )
 
 
-def parse_summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_summary_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the best model's RMSE from every stored summary, or say which level is missing."""
-    return summaries.best_errors(read_input(spark, data_dir, "summary_docs")).drop("written_at")
+    return summaries.best_errors(spread_scan(read_input(spark, source, "summary_docs"))).drop("written_at")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the models of each series' current summary by their test error."""
-    return summaries.leaderboard(summaries.current_summaries(read_input(spark, data_dir, "summary_docs")))
+    return summaries.leaderboard(summaries.current_summaries(read_input(spark, source, "summary_docs")))
 
 
-def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report each series' stored state: its data summary, best model, noise scale and test predictions."""
-    current = summaries.current_summaries(read_input(spark, data_dir, "summary_docs"))
-    return summaries.status(current, read_tested_models(spark, data_dir, latest_only=True))
+    current = summaries.current_summaries(read_input(spark, source, "summary_docs"))
+    return summaries.status(current, read_tested_models(spark, source, latest_only=True))

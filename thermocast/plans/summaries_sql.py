@@ -28,9 +28,11 @@ entries AS MATERIALIZED (
 judged AS (
     SELECT d.summary_id, series_id, age,
            CASE WHEN document IS NULL THEN 'unreadable' WHEN best_model_name IS NULL THEN 'no_best'
-                WHEN e.model_name IS NULL THEN 'best_not_in_metrics' WHEN rmse IS NULL THEN 'no_rmse' ELSE 'ok' END AS verdict,
+                WHEN e.model_name IS NULL THEN 'best_not_in_metrics'
+                WHEN rmse IS NULL THEN 'no_rmse' ELSE 'ok' END AS verdict,
            best_model_name, rmse AS best_rmse,
-           if(document IS NULL, NULL, (SELECT count(*) FROM entries n WHERE n.summary_id = d.summary_id))::INT AS n_models
+           if(document IS NULL, NULL,
+              (SELECT count(*) FROM entries n WHERE n.summary_id = d.summary_id))::INT AS n_models
     FROM documents d LEFT JOIN entries e ON e.summary_id = d.summary_id AND e.model_name = d.best_model_name)"""
 
 DOCUMENT_VERDICTS = f"WITH {DOCUMENTS} SELECT * EXCLUDE (age) FROM judged"
@@ -39,19 +41,23 @@ LEADERBOARD = f"""WITH {DOCUMENTS},
 listed AS (
     SELECT DISTINCT summary_id, {_string("name", "$")} AS model_name, true AS is_listed
     FROM (SELECT summary_id, unnest(json_extract(document, '$.available_models[*]')) AS name FROM documents))
-SELECT series_id, model_name, (row_number() OVER (PARTITION BY series_id ORDER BY rmse NULLS LAST, entry))::INT AS place,
-       rmse, mae, r2, coalesce(model_name = best_model_name, false) AS is_best, coalesce(is_listed, false) AS is_available
+SELECT series_id, model_name,
+       (row_number() OVER (PARTITION BY series_id ORDER BY rmse NULLS LAST, entry))::INT AS place,
+       rmse, mae, r2, coalesce(model_name = best_model_name, false) AS is_best,
+       coalesce(is_listed, false) AS is_available
 FROM documents JOIN entries USING (summary_id) LEFT JOIN listed USING (summary_id, model_name) WHERE age = 1"""
 
 STATUS = f"""WITH {DOCUMENTS}, {SCORES},
 lists AS (
-    SELECT series_id, model_name AS best_model_name, list(strftime(month_start, '%Y-%m-%d') ORDER BY month_start) AS dates,
+    SELECT series_id, model_name AS best_model_name,
+           list(strftime(month_start, '%Y-%m-%d') ORDER BY month_start) AS dates,
            list(actual ORDER BY month_start) AS actuals, list(prediction ORDER BY month_start) AS predictions
     FROM latest_tested GROUP BY series_id, model_name)
 SELECT series_id,
        if(json_type(document, '$.summary.rows') IN ('BIGINT', 'UBIGINT'),
           try_cast(json_extract_string(document, '$.summary.rows') AS BIGINT), NULL) AS n_rows,
-       {_string("document", "$.summary.start_date")} AS start_date, {_string("document", "$.summary.end_date")} AS end_date,
+       {_string("document", "$.summary.start_date")} AS start_date,
+       {_string("document", "$.summary.end_date")} AS end_date,
        best_model_name, {_number("document", "$.noise_scale")} AS noise_scale,
        if(json_type(document, '$.available_models') = 'ARRAY',
           json_array_length(document, '$.available_models'), NULL)::INT AS n_models,

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.dates import timestamp, utc_now
 from thermocast.operators import evaluation, runs
-from thermocast.plans.evaluation import read_tested_models
+from thermocast.plans.reading import read_tested_models
 from thermocast.settings import RMSE_LIMIT
-from thermocast.sources.inputs import read_input
+from thermocast.sources.inputs import Source, read_input
 from thermocast.sources.model_store import ModelStore
 
 
-def log_training_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_training_runs(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Add the sessions behind the stored test predictions to the run log, once each; return the logged metrics."""
-    store, now = ModelStore(spark, out_dir), timestamp(utc_now())
-    scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, data_dir))).selectExpr(
+    store = ModelStore(spark, out_dir)
+    now = timestamp(utc_now())
+    scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, source))).selectExpr(
         "*", "CAST(NULL AS MAP<STRING, STRING>) AS model_params", "map('n_test', string(n_rows)) AS data_params"
     )
     session_start = F.expr("CAST(try_to_timestamp(session_id, 'yyyyMMdd_HHmmss') AS TIMESTAMP_NTZ)")
@@ -23,18 +24,18 @@ def log_training_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return runs.logged_metrics(store.runs.read())
 
 
-def training_session_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_session_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Group the run log by session: series trained, model runs, failures and elapsed time."""
-    return runs.session_overview(read_input(spark, data_dir, "training_runs"))
+    return runs.session_overview(read_input(spark, source, "training_runs"))
 
 
-def run_parameter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_parameter_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the test errors reached with each value of each model setting."""
-    return runs.errors_by_parameter(read_input(spark, data_dir, "training_runs"))
+    return runs.errors_by_parameter(read_input(spark, source, "training_runs"))
 
 
 def metric_drift_report(
-    spark: SparkSession, data_dir: str, *, worsening_factor: float = 1.25, rmse_limit: float = RMSE_LIMIT
+    spark: SparkSession, source: Source, *, worsening_factor: float = 1.25, rmse_limit: float = RMSE_LIMIT
 ) -> DataFrame:
     """Follow each series' best error from session to session, flagging jumps and changes of winner."""
-    return runs.error_drift(read_input(spark, data_dir, "training_runs"), worsening_factor, rmse_limit)
+    return runs.error_drift(read_input(spark, source, "training_runs"), worsening_factor, rmse_limit)

@@ -18,7 +18,8 @@ SELECT series_id, session_id, true, 'training-' || session_id, 'best_' || metric
 FROM metrics WHERE place = 1"""
 
 SESSION_OVERVIEW = """
-SELECT coalesce(r.run_tags['session_id'], p.run_tags['session_id']) AS session_id, count(DISTINCT r.series_id) AS n_series,
+SELECT coalesce(r.run_tags['session_id'], p.run_tags['session_id']) AS session_id,
+       count(DISTINCT r.series_id) AS n_series,
        count(*) - count(r.parent_run_id) AS n_parent_runs, count(r.parent_run_id) AS n_model_runs,
        count(*) FILTER (r.run_status = 'FAILED') AS n_failed, count(*) - count(r.ended_at) AS n_unfinished,
        min(r.started_at) AS first_start, max(r.ended_at) AS last_end,

@@ -1,6 +1,7 @@
 """A Spark session with the settings these jobs run best under."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,10 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A training session runs many small plans; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Scheduled jobs run unattended, and serve no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 
-def get_session(app_name: str = "thermocast", settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(app_name: str = "thermocast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and its resources come from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -3,15 +3,24 @@
 # Where each series delivers its two input files, relative to its own folder.
 TEMPERATURE_PATH = "data/temperature.csv"
 CO2_PATH = "data/co2.csv"
+INPUT_PATHS = (TEMPERATURE_PATH, CO2_PATH)
 
 # Month columns of a temperature file, and the names a CO2 file may give its value, by precedence.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 CO2_VALUE_NAMES = ("monthly_average", "average", "co2")
 
+# What senders write in a temperature cell that has no value.
+MISSING_MARKER = "***"
+
 # Model inputs, in the order that saved weights and tree nodes refer to them.
 FEATURES = ("obs_year", "obs_month", "co2", "lag_1", "lag_12")
 FEATURE_LABELS = ("year", "month", "co2", "lag_1", "lag_12")
-LONGEST_LAG = 12
+
+# How many history rows each lag feature reaches back.
+LAGS = {"lag_1": 1, "lag_12": 12}
+LONGEST_LAG = max(LAGS.values())
+
+# The share of a series' modelling rows that train, and the seed of all random choices.
 TRAIN_SHARE = 0.8
 SEED = 42
 
@@ -40,3 +49,6 @@ FORECAST_SEGMENT = "Prévision"
 REGISTRY_NAME = "anomaly_model"
 RMSE_LIMIT = 0.5
 LATENCY_LIMIT_MS = 500.0
+
+# Upper limits of the service's latency histogram.
+LATENCY_BUCKETS_MS = (100, 500, 1000)

@@ -1,33 +1,32 @@
 """Read raw CSV deliveries straight from a folder tree."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
-from thermocast.sources.inputs import literal_glob
+from thermocast.sources.paths import join_path, literal_glob
+
+
+def _read_files(spark: SparkSession, root: str, actual_path: str, standard_path: str) -> DataFrame:
+    pattern = join_path(literal_glob(join_path(root)), "[0-9]*", literal_glob(actual_path))
+    series_folder = f"split_part(path, '/', -{actual_path.count('/') + 2})"
+    without_byte_order_mark = r"regexp_replace(make_valid_utf8(string(content)), r'\A\x{FEFF}', '')"
+    return spark.read.load(pattern, "binaryFile").select(
+        F.expr("xxhash64(path, modificationTime) AS file_id"),
+        F.expr(f"try_cast({series_folder} AS BIGINT) AS series_id"),
+        F.lit(standard_path).alias("file_path"),
+        F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS received_at"),
+        F.expr(f"{without_byte_order_mark} AS file_text"),
+    )
 
 
-def read_series_folders(spark: SparkSession, root: str, paths: Mapping[str, str] | None = None) -> DataFrame:
-    """The input files under ``<root>/<series_id>/`` in the shape of the ``data_files`` table.
+def read_series_folders(
+    spark: SparkSession, root: str, temperature_path: str = TEMPERATURE_PATH, co2_path: str = CO2_PATH
+) -> DataFrame:
+    """The two input files under every ``<root>/<series_id>/``, in the shape of the ``data_files`` table.
 
-    ``paths`` maps the two standard input paths to those the senders actually use. Only
-    these exact paths are read; a file of the same name elsewhere never stands in. A path
-    that no series has is an error.
+    Only the two given paths are read; a file of the same name elsewhere never stands in.
+    A path that no series has is an error.
     """
-    paths = {TEMPERATURE_PATH: TEMPERATURE_PATH, CO2_PATH: CO2_PATH, **(paths or {})}
-    deliveries = [
-        spark.read.format("binaryFile")
-        .load(f"{literal_glob(str(root).rstrip('/'))}/[0-9]*/{literal_glob(actual)}")
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.expr(f"try_cast(split_part(path, '/', -{actual.count('/') + 2}) AS BIGINT) AS series_id"),
-            F.lit(standard).alias("file_path"),
-            F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS received_at"),
-            F.expr(r"regexp_replace(make_valid_utf8(CAST(content AS STRING)), r'\A\x{FEFF}', '') AS file_text"),
-        )
-        for standard, actual in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, deliveries).where("series_id IS NOT NULL")
+    temperatures = _read_files(spark, root, temperature_path, TEMPERATURE_PATH)
+    return temperatures.unionByName(_read_files(spark, root, co2_path, CO2_PATH)).where("series_id IS NOT NULL")

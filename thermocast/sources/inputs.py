@@ -1,43 +1,74 @@
-"""Read the input tables, ``<data_dir>/<name>.parquet``, in batch or as streams."""
+"""Read the input tables, ``<folder>/<name>.parquet``, in batch or as streams."""
 
-import re
+import os
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermocast.sources.paths import join_path, literal_glob
 from thermocast.sources.schemas import INPUT_SCHEMAS
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Inputs:
+    """A folder of input tables, and DataFrames that take the place of some or all of them.
 
+    This is how a job reads from a catalog, from raw files or from a model store.
+    """
 
-def literal_glob(path: str) -> str:
-    """A glob pattern that matches exactly ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    folder: str | os.PathLike | None = None
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, file or folder, under its declared schema. A missing path is an error."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_table_path(data_dir, name))
+# What every job reads from: simply a folder, or an `Inputs`.
+Source = str | os.PathLike | Inputs
 
 
-def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_input`, but fails if the files lack a declared column instead of reading it as null."""
-    declared = read_input(spark, data_dir, name)
-    require_columns(spark.read.parquet(_table_path(data_dir, name)), declared.columns, name)
-    return declared
+def supplied_table(source: Source, name: str) -> DataFrame | None:
+    """The DataFrame that ``source`` supplies under that name, if any."""
+    return source.tables.get(name) if isinstance(source, Inputs) else None
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+def _folder(source: Source, name: str) -> str:
+    folder = source.folder if isinstance(source, Inputs) else source
+    if not folder:
+        raise ValueError(f"This job needs the table {name}; give the folder that holds {name}.parquet")
+    return os.fspath(folder)
+
+
+def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """An input table, one file or a folder of them, under its declared schema. A missing path is an error."""
+    supplied = supplied_table(source, name)
+    if supplied is not None:
+        return supplied
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(join_path(_folder(source, name), f"{name}.parquet"))
+
+
+def read_checked_input(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`read_input`, but fails if the table lacks one of ``columns`` instead of reading it as null."""
+    found = supplied_table(source, name)
+    if found is None:
+        found = spark.read.parquet(join_path(_folder(source, name), f"{name}.parquet"))
+    require_columns(found, columns, name)
+    return read_input(spark, source, name)
+
+
+def stream_input(spark: SparkSession, source: Source, name: str, files_per_batch: int) -> DataFrame:
+    """An input table as a stream of the files that land in it. A supplied table must be a stream already."""
+    supplied = supplied_table(source, name)
+    if supplied is not None:
+        if not supplied.isStreaming:
+            raise ValueError(f"This job follows {name} as a stream, but was given a static table")
+        return supplied
     # File streams take a folder or a pattern; as a pattern, the path also fits a one-file table.
-    pattern = _table_path(literal_glob(str(data_dir)), f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    pattern = join_path(literal_glob(_folder(source, name)), f"{{{name}}}.parquet")
     # By default Spark skips files that are dated a week before the newest it has seen.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
 
-def require_columns(rows: DataFrame, columns: list[str], name: str) -> None:
+def require_columns(rows: DataFrame, columns: Sequence[str], name: str) -> None:
     """Raise ``ValueError`` naming every one of ``columns`` that ``rows`` lacks."""
     present = set(rows.columns)
     missing = [column for column in columns if column not in present]

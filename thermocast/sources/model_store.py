@@ -3,41 +3,50 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermocast.sources.schemas import FITTED_MODEL, INPUT_SCHEMAS, SUMMARY_DOCUMENT
+from thermocast.functions.json import to_document
+from thermocast.sources.inputs import Inputs
+from thermocast.sources.paths import join_path
+from thermocast.sources.schemas import FITTED_MODEL, INPUT_SCHEMAS, SUMMARY_DOCUMENT, TREES
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
 
 # JSON files spell out missing values as null.
-JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "lineSep": "\n"}
+_JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # A row with a forest is large. Small row groups bound the memory of the tasks that read them back.
-_MODEL_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "8", "parquet.page.size.row.check.max": "8"}
+_MODEL_OPTIONS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "8",
+    "parquet.page.size.row.check.max": "8",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 class ModelStore:
     """The folder ``store_dir``, or a new one on shared storage. A series' newest session replaces its state."""
 
     def __init__(self, spark: SparkSession, store_dir: str | None = None):
-        self.spark, self.folder = spark, output_folder(spark, store_dir)
+        self.spark = spark
+        self.folder = output_folder(spark, store_dir)
 
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
-        return f"{self.folder}/{name}"
-
-    def _per_series(self, name: str, schema: str, **layout) -> Table:
-        return Table(self.spark, self.path(name), schema, key=["series_id"], **layout)
+        return join_path(self.folder, name)
 
     @cached_property
     def frames(self) -> Table:
         """The history each series' models were trained on, ordered by ``row_no``."""
-        return self._per_series("frames", "series_id BIGINT, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE")
+        schema = "series_id BIGINT, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE"
+        return Table(self.spark, self.path("frames"), schema, key=["series_id"])
 
     @cached_property
     def models(self) -> Table:
-        """Fitted models; a superset of the columns of the ``saved_models`` input."""
-        schema = f"model_id BIGINT, session_id STRING, saved_at TIMESTAMP_NTZ, {FITTED_MODEL}"
-        return self._per_series("models", schema, options=_MODEL_OPTIONS)
+        """Fitted and loaded models; a superset of the columns of the ``saved_models`` input."""
+        schema = f"model_id BIGINT, session_id STRING, saved_at TIMESTAMP_NTZ, {FITTED_MODEL}, trees {TREES}"
+        return Table(self.spark, self.path("models"), schema, key=["series_id"], options=_MODEL_OPTIONS)
 
     @cached_property
     def test_predictions(self) -> Table:
@@ -46,17 +55,17 @@ class ModelStore:
 
     @cached_property
     def scores(self) -> Table:
-        """Test metrics and settings of each series' models."""
+        """Test metrics of each series' models."""
         schema = """series_id BIGINT, session_id STRING, model_name STRING, is_best BOOLEAN, n_train BIGINT,
-            n_test BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, noise_scale DOUBLE,
-            model_params MAP<STRING, STRING>, data_params MAP<STRING, STRING>"""
-        return self._per_series("scores", schema)
+            n_test BIGINT, epochs_trained INT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, noise_scale DOUBLE"""
+        return Table(self.spark, self.path("scores"), schema, key=["series_id"])
 
     @cached_property
     def summaries(self) -> Table:
         """One JSON line per series and session, in a folder per session."""
-        schema = f"series_id BIGINT, session_id STRING, document {SUMMARY_DOCUMENT}, session STRING"
-        layout = {"file_format": "json", "partition_by": ["session"], "options": JSON_OPTIONS}
+        schema = f"""series_id BIGINT, session_id STRING, written_at TIMESTAMP_NTZ, document {SUMMARY_DOCUMENT},
+            session STRING"""
+        layout = {"file_format": "json", "partition_by": ["session"], "options": _JSON_OPTIONS}
         return Table(self.spark, self.path("summaries"), schema, **layout)
 
     @cached_property
@@ -74,8 +83,41 @@ class ModelStore:
     def markers(self) -> Table:
         """One JSON production marker per series that was promoted without the registry."""
         schema = "series_id BIGINT, summary_id BIGINT, best_model_name STRING, rmse DOUBLE, promoted_at STRING"
-        return self._per_series("markers", schema, file_format="json", options=JSON_OPTIONS)
+        layout = {"file_format": "json", "options": _JSON_OPTIONS}
+        return Table(self.spark, self.path("markers"), schema, key=["series_id"], **layout)
+
+    def save_models(self, models: DataFrame, label: str = "") -> DataFrame:
+        """Replace the models of every series in ``models``, and return them as stored. Absent columns become null."""
+        present = set(models.columns)
+        absent = {part.name: F.lit(None).cast(part.dataType) for part in self.models.schema if part.name not in present}
+        return self.models.upsert(models.withColumns(absent), label)
 
     def taken_run_ids(self) -> DataFrame:
         """Every ``run_id`` that the run log or the registry mentions."""
         return self.runs.read().select("run_id").unionByName(self.registry.read().select("run_id"))
+
+    def as_inputs(self, folder: str | None = None) -> Inputs:
+        """The store's present content as a source for other jobs; any further tables come from ``folder``.
+
+        Beside the input tables that training produces, it supplies the ``frames`` that serve
+        as histories, and the ``model_archive`` of all sessions that versions may refer to.
+        """
+        documents = self.summaries.read().select(
+            F.xxhash64("series_id", "session_id").alias("summary_id"),
+            "series_id",
+            "written_at",
+            to_document("document").alias("summary_json"),
+        )
+        tables = {
+            "frames": (self.frames, self.frames.read()),
+            "saved_models": (self.models, self.models.read()),
+            "model_archive": (self.models, self.models.read_all_changes()),
+            "test_predictions": (self.test_predictions, self.test_predictions.read()),
+            "summary_docs": (self.summaries, documents),
+            "training_runs": (self.runs, self.runs.read()),
+            "model_versions": (self.registry, self.registry.read().drop("model_name")),
+        }
+        present = {name: rows for name, (table, rows) in tables.items() if table.exists()}
+        if not present:
+            raise ValueError(f"{self.folder} holds no model store")
+        return Inputs(folder, present)

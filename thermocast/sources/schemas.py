@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Timestamps are UTC without a zone."""
+"""Declared schemas of the input tables and of saved models. Timestamps are UTC without a zone."""
 
 from thermocast.settings import MONTH_NAMES
 
@@ -8,13 +8,18 @@ MONTH_COLUMNS = tuple(f"m_{name.lower()}" for name in MONTH_NAMES)
 # other leads to position `lo` if that input is at most `threshold`, else to `hi`.
 TREES = "ARRAY<ARRAY<STRUCT<feature: INT, threshold: DOUBLE, lo: INT, hi: INT, leaf: DOUBLE>>>"
 
+# Trees as training saves them, in nine bytes per node: its feature as a signed byte (-1 for a leaf),
+# and its threshold or leaf value as a little-endian double. Nodes are listed level by level. All
+# roots come first, and the k-th pair after them holds the `lo` and `hi` child of the k-th split.
+PACKED_TREES = "STRUCT<features: BINARY, values: BINARY>"
+
 # A network's flat parameters, with the training statistics that standardise its inputs.
 NETWORK = "STRUCT<architecture: STRING, means: ARRAY<DOUBLE>, scales: ARRAY<DOUBLE>, parameters: ARRAY<FLOAT>>"
 
 # A freshly fitted model, with the months it was scored on.
 FITTED_MODEL = f"""
     series_id BIGINT, model_name STRING, is_best BOOLEAN, test_rmse DOUBLE, noise_scale DOUBLE,
-    intercept DOUBLE, weights ARRAY<DOUBLE>, trees {TREES}, network {NETWORK},
+    intercept DOUBLE, weights ARRAY<DOUBLE>, packed_trees {PACKED_TREES}, network {NETWORK},
     n_train BIGINT, n_test BIGINT, epochs_trained INT,
     scored ARRAY<STRUCT<month_start: DATE, is_train: BOOLEAN, actual: DOUBLE, prediction: DOUBLE>>"""
 

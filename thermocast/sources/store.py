@@ -7,20 +7,26 @@ writes the next change. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from thermocast.sources.inputs import literal_glob
+from thermocast.sources.paths import join_path, list_paths, literal_glob
 
-# A keyed table is written out in full again after this many changes, to keep reads simple.
+# A keyed table is written out in full again after this many changes, to keep reads cheap.
 MAX_CHANGES = 32
 
+# A lookup of at most this many values is pushed into the scan, which then skips the other row groups.
+MAX_PUSHED_VALUES = 200
+
+# Rows of a keyed table also say which write they belong to, and whether they only remove their key.
+_BOOKKEEPING = [StructField("_write", IntegerType()), StructField("_removed", BooleanType())]
+
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]*)")
 
 
@@ -34,18 +40,25 @@ class _Write(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
-def _match(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
-    wanted = keys.selectExpr(*(f"{column} AS _key_{column}" for column in columns))
-    return rows.join(wanted, F.expr(" AND ".join(f"{column} <=> _key_{column}" for column in columns)), how)
+def _list_writes(spark: SparkSession, path: str, finished: bool = True) -> list[_Write]:
+    marker = "/_SUCCESS" if finished else ""
+    found = list_paths(spark, f"{literal_glob(path)}/*{marker}")
+    names = [_FOLDER_NAME.fullmatch(each.removesuffix(marker).rpartition("/")[2]) for each in found]
+    return sorted(_Write(int(name[1]), name[2], name[3]) for name in names if name)
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null is a value like any other."""
+    condition = " AND ".join(f"{column} <=> _key_{column}" for column in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), F.expr(condition), how)
 
 
 @dataclass
 class Table:
     """A stored table. With a ``key``, written rows replace all earlier rows of the same key.
 
-    A write with a ``label`` happens at most once, which makes rerunning a job or
-    replaying a stream's batch safe.
+    Every write returns its rows as stored. A write with a ``label`` happens at most once,
+    which makes rerunning a job or replaying a stream's batch safe.
     """
 
     spark: SparkSession
@@ -57,94 +70,122 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        self.path = join_path(self.path)
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first; empty text for a write without one."""
-        return [write.label for write in self._writes()]
+        return [write.label for write in _list_writes(self.spark, self.path)]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return bool(self.labels())
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
         writes = self._current_writes()
         if not self.key or len(writes) < 2:
-            return self._present(self._load(writes))
-        key, changes = list(self.key), writes[1:]
-        changed = changed_keys = self._load(changes)
-        if len(changes) > 1:
-            numbered = [self._load([write]).withColumn("_write", F.lit(write.number)) for write in changes]
-            changed = reduce(DataFrame.unionByName, numbered)
-            changed_keys = changed.groupBy(*key).agg(F.max("_write").alias("_write"))
-            changed = _match(changed, changed_keys, [*key, "_write"], "left_semi").drop("_write")
-        return self._present(_match(self._load(writes[:1]), changed_keys, key, "left_anti").unionByName(changed))
+            return self._visible(self._load(writes))
+        changed = self._load(writes[1:])
+        unchanged = _match(self._load(writes[:1]), changed.select(*self.key), "left_anti")
+        if len(writes) > 2:
+            last_changes = changed.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+            changed = _match(changed, last_changes, "left_semi")
+        return self._visible(unchanged.unionByName(changed))
+
+    def read_all_changes(self) -> DataFrame:
+        """Every row that was ever appended or upserted, including those replaced since."""
+        changes = [write for write in _list_writes(self.spark, self.path) if write.kind == "change"]
+        return self._visible(self._load(changes))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with some row of ``keys`` in all its columns."""
+        rows = self.read()
+        if not self.exists():
+            return rows
+        leading = keys.columns[0]
+        values = [row[0] for row in keys.select(leading).distinct().take(MAX_PUSHED_VALUES + 1)]
+        if len(values) <= MAX_PUSHED_VALUES and None not in values:
+            rows = rows.where(F.col(leading).isin(values))
+        return _match(rows, keys.distinct(), "left_semi")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table."""
         return self._write(rows.select(*self.schema.names), "full", label)
 
-    def create_if_absent(self, rows: DataFrame) -> "Table":
+    def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` unless it already exists."""
         if not self.exists():
             self.overwrite(rows)
-        return self
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` to a table without a key, and return them as stored."""
+        """Add ``rows`` to a table without a key."""
         return self._write(rows.select(*self.schema.names), "change", label)
 
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> DataFrame:
-        """Replace the stored rows of every key in ``rows``, and return ``rows`` as stored.
+        """Replace the stored rows of every key in ``rows``.
 
         Keys that are in ``replacing`` but not in ``rows`` are removed in the same write.
         """
-        if len(self._current_writes()) > MAX_CHANGES:
-            self.overwrite(self.read())
+        n_writes = len(self._current_writes())
+        if n_writes > MAX_CHANGES:
+            self.overwrite(self.read().repartition(self.key[0]).sortWithinPartitions(*self.key))
         rows = rows.select(*self.schema.names)
-        if replacing is not None:
+        if replacing is not None and n_writes:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         return self._write(rows, "change", label)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
+        stored = self.lookup(rows.select(*self.key))
+        return self.upsert(combine(rows.select(*self.schema.names).unionByName(stored)), label)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        write = next((write for write in self._writes() if write.label == label), None) if label else None
-        if write is None:
-            started = self._writes(finished=False)
-            write = _Write(started[-1].number + 1 if started else 0, kind, label)
-            if not _FOLDER_NAME.fullmatch(write.folder):
-                raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-            options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **self.options}
-            writer = rows.write.format(self.file_format).options(**options)
-            writer.save(f"{self.path}/{write.folder}", partitionBy=list(self.partition_by) or None)
-        return self._present(self._load([write]))
-
-    def _writes(self, finished: bool = True) -> list[_Write]:
-        pattern = f"{literal_glob(self.path)}/*{'/_SUCCESS' if finished else ''}"
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        names = (status.getPath().toString().split("/")[-2 if finished else -1] for status in found)
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return sorted(_Write(int(match[1]), match[2], match[3]) for match in matches)
+        done = [write for write in _list_writes(self.spark, self.path) if write.label == label] if label else []
+        if done:
+            return self._visible(self._load(done))
+        started = _list_writes(self.spark, self.path, finished=False)
+        write = _Write(started[-1].number + 1 if started else 0, kind, label)
+        if not _FOLDER_NAME.fullmatch(write.folder):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        if self.key:
+            rows = rows.withColumn("_write", F.lit(write.number))
+        writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(join_path(self.path, write.folder), self.file_format, partitionBy=list(self.partition_by) or None)
+        return self._visible(self._load([write]))
 
     def _current_writes(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((place for place, write in enumerate(writes) if write.kind == "full"), default=0) :]
+        """The last full write and the changes since."""
+        writes = _list_writes(self.spark, self.path)
+        last_full = max((write.number for write in writes if write.kind == "full"), default=0)
+        return [write for write in writes if write.number >= last_full]
 
     def _load(self, writes: list[_Write]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_removed", BooleanType())]) if self.key else self.schema
+        schema = StructType([*self.schema, *_BOOKKEEPING]) if self.key else self.schema
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        paths = [f"{literal_glob(self.path)}/{write.folder}" for write in writes]
-        if self.partition_by and paths:
+        paths = [join_path(literal_glob(self.path), write.folder) for write in writes]
+        if not paths:
+            return reader.load([]).limit(0)
+        if self.partition_by:
+            # Spark discovers partition folders under one root at a time.
             return reduce(DataFrame.unionByName, map(reader.load, paths))
-        return reader.load(paths) if paths else reader.load([]).limit(0)
+        return reader.load(paths)
 
-    def _present(self, rows: DataFrame) -> DataFrame:
+    def _visible(self, rows: DataFrame) -> DataFrame:
         return (rows.where("_removed IS NULL") if self.key else rows).selectExpr(*self.schema.names)
 
 
-def save(rows: DataFrame, path: str, label: str = "") -> DataFrame:
+def save(rows: DataFrame, path: str, label: str = "", file_format: str = "parquet") -> DataFrame:
     """Store ``rows`` as the new content of the table at ``path``, and return them as stored."""
-    return Table(rows.sparkSession, path, rows.schema).overwrite(rows, label)
+    return Table(rows.sparkSession, path, rows.schema, file_format=file_format).overwrite(rows, label)
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet rows that :func:`save` last stored at ``path``."""
+    path = join_path(path)
+    writes = _list_writes(spark, path)
+    if not writes or writes[-1].kind != "full":
+        raise ValueError(f"{path} holds no saved result; tables that are kept by changes are read through Table")
+    return spark.read.parquet(join_path(literal_glob(path), writes[-1].folder))

@@ -1,32 +1,44 @@
-"""Folders on shared storage for results and intermediate tables."""
+"""Folders on shared storage for results and intermediate tables, and writing to them side by side."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from thermocast.sources.paths import join_path, literal_glob
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="thermocast-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="thermocast-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """``out_dir`` if given, else a new folder on shared storage."""
-    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/thermocast-{uuid.uuid4().hex}"
+    return join_path(out_dir) if out_dir else join_path(shared_folder(spark), f"thermocast-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, where it survives lost executors."""
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent writes as concurrent Spark jobs, and return their results. If one fails, so does the call."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in started]

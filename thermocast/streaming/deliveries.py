@@ -1,32 +1,37 @@
 """Follow file deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermocast.operators import deliveries
-from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
-from thermocast.sources.inputs import stream_input
+from thermocast.operators.skew import latest
+from thermocast.settings import INPUT_PATHS
+from thermocast.sources.inputs import Source, stream_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
-from thermocast.streaming.runner import Pace, maintain
+from thermocast.streaming.runner import Pace, follow_series
 
-_FRAME_SCHEMA = """series_id BIGINT, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE,
-    temperature_file_id BIGINT, co2_file_id BIGINT"""
+_FILE_KEY = ["series_id", "file_path"]
+
+
+def _newest(files: DataFrame) -> DataFrame:
+    return latest(files, _FILE_KEY, deliveries.DELIVERY_ORDER, ["file_text"])
+
+
+def _frame(files: DataFrame) -> DataFrame:
+    return deliveries.monthly_frame(files).drop("obs_year", "obs_month")
 
 
 def stream_frame_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every series' monthly frame up to date as temperature and CO2 files are delivered.
 
-    The state holds each series' two newest files, so a batch rebuilds the frames it touches
-    without reading any earlier delivery.
+    ``newest_files`` holds each series' two current files, from which a batch rebuilds the
+    series it touches in ``live_frame``.
     """
-    out, delivered = output_folder(spark, out_dir), stream_input(spark, data_dir, "data_files", pace.files_per_batch)
-    newest = deliveries.newest_files(delivered.where(delivered.file_path.isin(TEMPERATURE_PATH, CO2_PATH)))
-    frames = Table(spark, f"{out}/live_frame", _FRAME_SCHEMA, key=["series_id"])
-
-    def rebuild(files: DataFrame, label: str) -> None:
-        frames.upsert(deliveries.monthly_frame(files), label, replacing=files.where(files.file_path == CO2_PATH))
-
-    maintain(Table(spark, f"{out}/newest_files", newest.schema, key=["series_id"]), newest, pace, then=rebuild)
-    return frames.read()
+    out = output_folder(spark, out_dir)
+    delivered = stream_input(spark, source, "data_files", pace.files_per_batch)
+    files = Table(spark, f"{out}/newest_files", delivered.schema, key=_FILE_KEY)
+    inputs = delivered.where(F.col("file_path").isin(*INPUT_PATHS))
+    return follow_series(inputs, files, _newest, _frame, f"{out}/live_frame", pace)

@@ -1,8 +1,9 @@
 """Follow the feed of observations and revisions.
 
-Spark's state holds the latest revision per series and month, combined before the
-shuffle, so a series that is sent over and over is no burden to any one task. Results per
-series are then recomputed for the series a batch touches, by the batch jobs' operators.
+Each batch is merged into a table of the latest revision per series and month. Rows are
+combined before the shuffle, so a series that is sent over and over is no burden to any one
+task. Results per series are then recomputed for the series that the batch touched, by the
+same operators as in the batch jobs.
 """
 
 from collections.abc import Callable
@@ -12,97 +13,73 @@ from pyspark.sql import functions as F
 
 from thermocast.operators import forecasting, history, scoring
 from thermocast.operators.features import modelling_rows
-from thermocast.operators.trend import with_future_month
-from thermocast.sources.inputs import read_input, stream_input
+from thermocast.operators.skew import spread_series
+from thermocast.sources.inputs import Source, read_input, stream_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
-from thermocast.streaming.runner import Pace, maintain
-
-
-def _month_updates(spark: SparkSession, data_dir: str, folder: str, pace: Pace) -> tuple[Table, DataFrame]:
-    """The table of current months in ``folder``, and the stream of its changed rows."""
-    feed = history.with_finite_values(stream_input(spark, data_dir, "observations", pace.files_per_batch))
-    updates = (
-        feed.groupBy(*history.MONTH_KEY)
-        .agg(
-            F.max(F.struct(*history.REVISION_ORDER, "anomaly", "co2")).alias("latest"),
-            F.expr("min(received_at) AS first_received_at"),
-            F.expr("min(obs_id) != max(obs_id) AS is_revised"),
-        )
-        .select(
-            *history.MONTH_KEY,
-            *(f"latest.{column}" for column in ("obs_id", "anomaly", "co2", "received_at")),
-            "first_received_at",
-            "is_revised",
-        )
-    )
-    return Table(spark, f"{folder}/current_months", updates.schema, key=history.MONTH_KEY), updates
-
-
-def _follow_series(
-    spark: SparkSession, data_dir: str, folder: str, pace: Pace, derive: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Keep ``derive(current months)`` stored, replacing the rows of each series that a batch touches."""
-    current, updates = _month_updates(spark, data_dir, folder, pace)
-    results = Table(spark, f"{folder}/results", derive(current.read()).schema, key=["series_id"])
+from thermocast.streaming.runner import Pace, follow, follow_series
+
+
+def _tracked_months(spark: SparkSession, source: Source, folder: str, pace: Pace) -> tuple[DataFrame, Table]:
+    """The stream of arriving months, and the table in ``folder`` that they are merged into."""
+    arriving = history.as_tracked_months(stream_input(spark, source, "observations", pace.files_per_batch))
+    return arriving, Table(spark, f"{folder}/current_months", arriving.schema, key=history.MONTH_KEY)
 
-    def refresh(changed: DataFrame, label: str) -> None:
-        touched = changed.select("series_id").distinct()
-        results.upsert(derive(current.read().join(touched, "series_id", "left_semi")), label, replacing=touched)
 
-    maintain(current, updates, pace, then=refresh)
-    return results.read()
+def _keep_derived(
+    spark: SparkSession, source: Source, folder: str, pace: Pace, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep ``derive(current months)`` stored in ``folder``."""
+    arriving, current = _tracked_months(spark, source, folder, pace)
+    return follow_series(arriving, current, history.combine_tracked_months, derive, f"{folder}/results", pace)
 
 
 def stream_current_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain the table of current monthly values through revisions, redeliveries and late rows."""
-    current, updates = _month_updates(spark, data_dir, output_folder(spark, out_dir), pace)
-    maintain(current, updates, pace)
+    arriving, current = _tracked_months(spark, source, output_folder(spark, out_dir), pace)
+    follow(arriving, current, pace, lambda batch, label: current.merge(batch, history.combine_tracked_months, label))
     return current.read()
 
 
 def stream_dataset_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each series' data summary current while months arrive, are revised or are withdrawn."""
 
     def summary(current: DataFrame) -> DataFrame:
         return history.summarize(current, F.max("received_at").alias("last_received_at"))
 
-    return _follow_series(spark, data_dir, f"{output_folder(spark, out_dir)}/dataset_summary", pace, summary)
+    return _keep_derived(spark, source, f"{output_folder(spark, out_dir)}/dataset_summary", pace, summary)
 
 
 def stream_next_month_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Refresh each series' forecast of its coming month, by its best saved model, whenever its data changes."""
-    models = scoring.best_models(read_input(spark, data_dir, "saved_models"))
+    """Refresh each series' forecast of its coming month, by its best saved model, whenever its data changes.
+
+    A series whose history falls under twelve rows loses its forecast.
+    """
+    models = scoring.best_models(read_input(spark, source, "saved_models"))
 
     def next_month(current: DataFrame) -> DataFrame:
-        paths = forecasting.with_path(models, forecasting.origins(history.usable_months(current)), horizon=1)
-        return with_future_month(paths.withColumn("step_no", F.lit(1))).selectExpr(
-            "series_id",
-            "month_start",
-            "model_name",
-            "element_at(recent, -1) AS lag_1",
-            "element_at(recent, -12) AS lag_12",
-            "co2",
-            "path[0] AS forecast",
-        )
+        return forecasting.next_month(models, forecasting.origins(history.usable_months(current)))
 
-    return _follow_series(spark, data_dir, f"{output_folder(spark, out_dir)}/next_month", pace, next_month)
+    return _keep_derived(spark, source, f"{output_folder(spark, out_dir)}/next_month", pace, next_month)
 
 
 def stream_residual_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_sigmas: float = 3.0, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, n_sigmas: float = 3.0, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep an alert for each month further than ``n_sigmas`` noise scales from its best model's prediction."""
-    models = scoring.best_models(read_input(spark, data_dir, "saved_models"))
+    """Keep an alert for each month further than ``n_sigmas`` noise scales from its best model's prediction.
+
+    A late or revised month changes later rows' lags, so its series' alerts are corrected or withdrawn.
+    """
+    models = scoring.best_models(read_input(spark, source, "saved_models"))
 
     def alerts(current: DataFrame) -> DataFrame:
-        scored = scoring.score(modelling_rows(history.usable_months(current)), models, keep=["noise_scale"])
-        return scored.where(F.abs("residual") - F.col("noise_scale") * n_sigmas > 1e-9).drop("noise_scale")
+        rows = modelling_rows(spread_series(history.usable_months(current)))
+        return scoring.residual_alerts(rows, models, n_sigmas)
 
-    return _follow_series(spark, data_dir, f"{output_folder(spark, out_dir)}/residual_alerts", pace, alerts)
+    return _keep_derived(spark, source, f"{output_folder(spark, out_dir)}/residual_alerts", pace, alerts)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermocast.sources.store import Table
 
+Step = Callable[[DataFrame], DataFrame]
+
 # State grows with the number of keys, so it belongs on disk rather than on the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,25 +41,21 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def maintain(
-    table: Table, updates: DataFrame, pace: Pace, then: Callable[[DataFrame, str], None] | None = None
-) -> None:
-    """Write each batch of ``updates`` to ``table``, and call ``then(rows as stored, label)`` for what derives from it.
+def follow(stream: DataFrame, table: Table, pace: Pace, write: Callable[[DataFrame, str], object]) -> None:
+    """Call ``write(batch, label)`` for each batch of ``stream``. The checkpoint lies beside ``table``.
 
-    Writes carry the batch's label, so after a stop the replayed batch completes the
-    missing ones and repeats none.
+    ``write`` must store the batch in ``table`` first, and pass the label to every write it
+    makes. After a stop, the replayed batch then completes the missing writes and repeats none.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch_{batch_id}"
         if label in table.labels():
-            # The write will be skipped, but Spark commits a batch's state only when its rows are consumed.
+            # That write will be skipped, but Spark commits a batch's state only when its rows are consumed.
             batch.write.format("noop").mode("append").save()
-        stored = table.upsert(batch, label) if table.key else table.append(batch, label)
-        if then:
-            then(stored, label)
+        write(batch, label)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     with _state_defaults(table.spark):
         query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
@@ -65,3 +63,22 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow_series(
+    stream: DataFrame, state: Table, combine: Step, derive: Step, results_path: str, pace: Pace
+) -> DataFrame:
+    """Merge ``stream`` into ``state`` by ``combine``, keep ``derive(state)`` stored, and return it.
+
+    ``derive`` must treat series independently: a batch recomputes only those it touches.
+    """
+    results = Table(state.spark, results_path, derive(state.read()).schema, key=["series_id"])
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        changed = state.merge(batch, combine, label)
+        touched = changed.select("series_id").distinct()
+        is_whole_state = state.labels() == [label]
+        results.upsert(derive(changed if is_whole_state else state.lookup(touched)), label, replacing=touched)
+
+    follow(stream, state, pace, refresh)
+    return results.read()

@@ -2,47 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocast.operators import forecasting, history, monitoring, requests
+from thermocast.operators import forecasting, monitoring, requests
+from thermocast.plans.reading import read_history
 from thermocast.settings import LATENCY_LIMIT_MS
-from thermocast.sources.inputs import read_input, stream_input
+from thermocast.sources.inputs import Source, read_input, stream_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import materialize, output_folder
-from thermocast.streaming.runner import Pace, maintain
+from thermocast.streaming.runner import Pace, follow
 
 
 def stream_forecast_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Answer each forecast request once, however often it is delivered. A bad request is answered with its reason.
+    """Answer each forecast request once, however often it is delivered.
 
-    Histories are reduced to their origins when the job starts, so no batch reads the observations.
+    Answers are appended to ``live_answers``; a bad request is answered with its reason. Histories
+    are reduced to their origins when the job starts, so no batch reads the observations.
     """
-    out, models = output_folder(spark, out_dir), read_input(spark, data_dir, "saved_models")
-    starts = materialize(forecasting.origins(history.history(read_input(spark, data_dir, "observations"))))
-    arriving = stream_input(spark, data_dir, "forecast_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    out = output_folder(spark, out_dir)
+    models = read_input(spark, source, "saved_models")
+    starts = materialize(forecasting.origins(read_history(spark, source)))
+    arriving = stream_input(spark, source, "forecast_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    received = Table(spark, f"{out}/received_requests", arriving.schema)
     answered = Table(spark, f"{out}/live_answers", requests.ANSWER_SCHEMA)
 
     def answer(batch: DataFrame, label: str) -> None:
-        resolved = materialize(requests.resolve(batch, models))
-        answered.append(requests.answers(resolved, requests.requested_forecasts(resolved, models, starts)), label)
+        resolved = requests.resolve(received.append(batch, label), models)
+        answered.append(requests.answers(resolved, requests.requested_paths(resolved, models, starts)), label)
 
-    maintain(Table(spark, f"{out}/received_requests", arriving.schema), arriving, pace, then=answer)
+    follow(arriving, received, pace, answer)
     return answered.read().drop("mean_forecast")
 
 
 def stream_service_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     latency_limit_ms: float = LATENCY_LIMIT_MS,
     alert_percent: int = 5,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Watch calls hour by hour, and alert on errors and on slow forecasts. Late calls correct their hour."""
-    calls = stream_input(spark, data_dir, "service_calls", pace.files_per_batch)
+    """Watch calls hour by hour, and alert on errors and on slow forecasts.
+
+    The hours are kept in ``service_hours``, where late calls correct theirs.
+    """
+    calls = stream_input(spark, source, "service_calls", pace.files_per_batch)
     hours = monitoring.hourly_alerts(calls, latency_limit_ms, alert_percent)
     path = f"{output_folder(spark, out_dir)}/service_hours"
     table = Table(spark, path, hours.schema, key=["hour_start", "deployment", "route"])
-    maintain(table, hours, pace)
+    follow(hours, table, pace, table.upsert)
     return table.read()

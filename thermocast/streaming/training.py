@@ -3,45 +3,99 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.functions.metrics import mae, rmse
+from thermocast.functions.numbers import within_limit
 from thermocast.operators import evaluation, summaries
-from thermocast.operators.gates import within_limit
 from thermocast.settings import RMSE_LIMIT
-from thermocast.sources.inputs import stream_input
+from thermocast.sources.inputs import Source, stream_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
-from thermocast.streaming.runner import Pace, maintain
+from thermocast.streaming.runner import Pace, follow
+
+_TOTALS_KEY = ["session_id", "model_name"]
+_TOTALS_SCHEMA = """session_id STRING, model_name STRING, n_rows BIGINT, n_unusable BIGINT,
+    residuals DOUBLE, absolute_residuals DOUBLE, squared_residuals DOUBLE"""
 
 _MARKER_SCHEMA = """series_id BIGINT, n_passed BIGINT, n_failed BIGINT,
     live STRUCT<written_at: TIMESTAMP_NTZ, summary_id: BIGINT, best_model_name: STRING, best_rmse: DOUBLE>,
     newest STRUCT<written_at: TIMESTAMP_NTZ, summary_id: BIGINT, passed: BOOLEAN>"""
 
 
+def _unseen_months(tested: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``tested`` models with only those months that no row of ``seen`` holds."""
+    known = seen.groupBy(*evaluation.MODEL_KEY).agg(F.expr("flatten(collect_list(months)) AS known"))
+    unseen = F.expr("if(known IS NULL, months, array_except(months, known))")
+    return tested.join(known, evaluation.MODEL_KEY, "left").withColumn("months", unseen).where("size(months) > 0")
+
+
+def _as_totals(tested: DataFrame) -> DataFrame:
+    """The sums behind the error figures, per session and model."""
+    residuals = evaluation.tested_months(tested).selectExpr(*_TOTALS_KEY, "actual - prediction AS residual")
+    return residuals.groupBy(*_TOTALS_KEY).agg(
+        F.expr("count(residual) AS n_rows"),
+        F.expr("count_if(residual IS NULL) AS n_unusable"),
+        F.expr("sum(residual) AS residuals"),
+        F.expr("sum(abs(residual)) AS absolute_residuals"),
+        F.expr("sum(residual * residual) AS squared_residuals"),
+    )
+
+
+def _add_totals(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(column).alias(column) for column in totals.columns if column not in _TOTALS_KEY]
+    return totals.groupBy(*_TOTALS_KEY).agg(*sums)
+
+
 def stream_prediction_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep running errors per session and model while series report their test predictions."""
-    key, reported = ["session_id", "model_name"], stream_input(spark, data_dir, "test_predictions", pace.files_per_batch)
-    figures = (
-        evaluation.with_finite_values(reported)
-        .dropDuplicates([*evaluation.MODEL_KEY, "month_start"])
-        .groupBy(*key)
-        .agg(
-            F.expr("count(actual - prediction) AS n_rows"),
-            F.expr("count_if(actual - prediction IS NULL) AS n_unusable"),
-            rmse().alias("rmse"),
-            mae().alias("mae"),
-            F.expr("avg(actual - prediction) AS bias"),
-        )
+    """Keep running errors per session and model while series report their test predictions.
+
+    ``seen_predictions`` remembers the months counted so far, so that a batch adds only
+    the new ones to the sums in ``session_errors``.
+    """
+    out = output_folder(spark, out_dir)
+    reported = stream_input(spark, source, "test_predictions", pace.files_per_batch)
+    seen = Table(spark, f"{out}/seen_predictions", evaluation.tested_models(reported).schema)
+    totals = Table(spark, f"{out}/session_errors", _TOTALS_SCHEMA, key=_TOTALS_KEY)
+
+    def count_new_months(batch: DataFrame, label: str) -> None:
+        earlier = seen.lookup(batch.select("session_id", "series_id"))
+        new = seen.append(_unseen_months(evaluation.tested_models(batch), earlier), label)
+        totals.merge(_as_totals(new), _add_totals, label)
+
+    follow(reported, seen, pace, count_new_months)
+    return totals.read().selectExpr(
+        *_TOTALS_KEY,
+        "n_rows",
+        "n_unusable",
+        "sqrt(try_divide(squared_residuals, n_rows)) AS rmse",
+        "try_divide(absolute_residuals, n_rows) AS mae",
+        "try_divide(residuals, n_rows) AS bias",
+    )
+
+
+def _as_markers(documents: DataFrame) -> DataFrame:
+    """Each judged document as its series' marker would be, had nothing else arrived."""
+    return documents.selectExpr(
+        "series_id",
+        "bigint(passed) AS n_passed",
+        "bigint(NOT passed) AS n_failed",
+        "if(passed, struct(written_at, summary_id, best_model_name, best_rmse), NULL) AS live",
+        "struct(written_at, summary_id, passed) AS newest",
+    )
+
+
+def _combine_markers(markers: DataFrame) -> DataFrame:
+    return markers.groupBy("series_id").agg(
+        F.sum("n_passed").alias("n_passed"),
+        F.sum("n_failed").alias("n_failed"),
+        F.max("live").alias("live"),
+        F.max("newest").alias("newest"),
     )
-    table = Table(spark, f"{output_folder(spark, out_dir)}/session_errors", figures.schema, key=key)
-    maintain(table, figures, pace)
-    return table.read()
 
 
 def stream_summary_promotions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     rmse_limit: float = RMSE_LIMIT,
@@ -49,30 +103,23 @@ def stream_summary_promotions(
 ) -> DataFrame:
     """Apply the error gate to summaries as they are written, so each series' marker names its latest passing model.
 
-    Every document is recorded in ``judged_summaries``; those that fail carry a ``failure``.
+    Markers are kept in ``live_markers``. Every document is recorded in ``judged_summaries``;
+    those that fail carry a ``failure``.
     """
-    out, written = output_folder(spark, out_dir), stream_input(spark, data_dir, "summary_docs", pace.files_per_batch)
+    out = output_folder(spark, out_dir)
+    written = stream_input(spark, source, "summary_docs", pace.files_per_batch).dropDuplicates(["summary_id"])
     judged = (
         summaries.best_errors(written)
         .withColumn("passed", within_limit("best_rmse", rmse_limit))
         .withColumn("failure", F.expr("CASE WHEN verdict != 'ok' THEN verdict WHEN NOT passed THEN 'over_limit' END"))
-        .dropDuplicates(["summary_id"])
     )
+    documents = Table(spark, f"{out}/judged_summaries", judged.schema)
     markers = Table(spark, f"{out}/live_markers", _MARKER_SCHEMA, key=["series_id"])
 
-    def update_markers(documents: DataFrame, label: str) -> None:
-        arrived = documents.selectExpr(
-            "series_id",
-            "bigint(passed) AS n_passed",
-            "bigint(NOT passed) AS n_failed",
-            "if(passed, struct(written_at, summary_id, best_model_name, best_rmse), NULL) AS live",
-            "struct(written_at, summary_id, passed) AS newest",
-        )
-        combined = ["sum(n_passed) AS n_passed", "sum(n_failed) AS n_failed", "max(live) AS live", "max(newest) AS newest"]
-        touched = markers.read().join(documents, "series_id", "left_semi").unionByName(arrived)
-        markers.upsert(touched.groupBy("series_id").agg(*map(F.expr, combined)), label)
-
-    maintain(Table(spark, f"{out}/judged_summaries", judged.schema), judged, pace, then=update_markers)
+    def update_markers(batch: DataFrame, label: str) -> None:
+        markers.merge(_as_markers(documents.append(batch, label)), _combine_markers, label)
+
+    follow(judged, documents, pace, update_markers)
     return markers.read().selectExpr(
         "series_id",
         "live.summary_id",
