@@ -82,7 +82,8 @@ def data_files(draw):
         None,
     ]
     readings = "2000,1,1.5,2\n2000,01,2.5,3 # again\n 02001 , 2 , -99.99 \n2001,13,1\n2001,0,1\n2001,+3,1\n2001,4\n"
-    readings += "2001,5,junk,4\n#2001,6,1\n2001,7#,1\n   \n2001,8,1e2\r# kept return\n2001,1,3,3\n2001,1,4,4\n99999999999,1,1"
+    readings += "2001,5,junk,4\n#2001,6,1\n2001,7#,1\n   \n2001,8,1e2\r# kept return\n"
+    readings += "2001,1,3,3\n2001,1,4,4\n99999999999,1,1"
     co2s = [
         f"# comment\n  # indented\n\nyear,month,average\n{readings}",
         f" Year , MONTH ,Average, Monthly_Average # names\n{readings}".replace("\n", "\r\n"),

@@ -72,6 +72,14 @@ def test_training_from_folders_feeds_the_forecasts_and_reports(run, series_folde
     assert sorted(row["month_start"] for row in steps) == sorted(["2003-05-01", "2003-06-01", "2003-07-01"] * 2)
 
 
+def test_the_merged_monthly_table_stands_in_for_the_feed(run, odd_dir, tmp_path):
+    def lags(*source):
+        return sorted(sorted(row.items()) for row in run("calendar_lag_features", *source))
+
+    run("upsert_observations", "--data-dir", odd_dir, "--out-dir", tmp_path)
+    assert lags("--from-monthly", tmp_path) == lags("--data-dir", odd_dir)
+
+
 def test_a_stream_takes_its_pace_from_the_command_line(run, odd_dir, tmp_path):
     assert run("stream_current_observations", "--data-dir", odd_dir, "--out-dir", tmp_path, "--files-per-batch", 2)
     assert len(list(tmp_path.glob("current_months/*"))) == 2

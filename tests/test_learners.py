@@ -31,7 +31,8 @@ def series_block(*sizes, seed=0):
     """Random series, longest first, with many equal feature values."""
     random = np.random.default_rng(seed)
     inputs = random.normal(size=(len(sizes), max(sizes), 5)).round(1)
-    return inputs, np.sin(inputs[:, :, 3] * 2) + inputs[:, :, 0] + random.normal(0, 0.2, inputs.shape[:2]), np.array(sizes)
+    target = np.sin(inputs[:, :, 3] * 2) + inputs[:, :, 0] + random.normal(0, 0.2, inputs.shape[:2])
+    return inputs, target, np.array(sizes)
 
 
 def plain_tree(inputs, target, depth, ridge=0.0):

@@ -40,10 +40,18 @@ def test_upserts_and_removals_act_like_a_dictionary_across_full_rewrites(table,
         expected |= new
         written += new_rows
         assert_rows(table.read(), sum(expected.values(), []))
-    assert len(table.labels()) > 8
+    assert len(table.current_labels()) <= 4
     assert_rows(table.read_all_changes(), written)
 
 
+def test_replacing_every_row_again_and_again_does_not_make_reads_grow(table, rows, monkeypatch):
+    monkeypatch.setattr(store, "MIN_REWRITE_BYTES", 0)
+    for night in range(7):
+        table.upsert(rows(*((key, night) for key in range(2000))))
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert_rows(table.read().groupBy("n").count(), [(6, 2000)])
+
+
 def test_a_frame_that_was_read_does_not_see_later_writes(table, rows):
     table.overwrite(rows((1, 1)))
     before = table.read()
@@ -101,12 +109,14 @@ def test_saving_replaces_the_result_but_removes_no_file(spark, tmp_path, rows):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     [file] = workspace.materialize(rows((1, 1))).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -48,8 +48,9 @@ def current_months(observations: DataFrame) -> DataFrame:
 
 def usable_months(current: DataFrame) -> DataFrame:
     """The current months that have both values. An older revision never stands in for the others."""
+    columns = dict.fromkeys([*MONTH_KEY, "anomaly", "co2", time_column(current)])
     # Joins would add the test on the key to some branches only, and keep them from sharing one shuffle.
-    return current.where(f"series_id IS NOT NULL AND {IS_USABLE}").selectExpr(*MONTH_KEY, "anomaly", "co2")
+    return current.where(f"series_id IS NOT NULL AND {IS_USABLE}").selectExpr(*columns)
 
 
 def history(observations: DataFrame) -> DataFrame:

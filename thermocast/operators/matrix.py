@@ -10,6 +10,7 @@ from thermocast.operators.ordering import sequence_within
 from thermocast.operators.skew import join_skewed
 from thermocast.settings import MISSING_MARKER, MONTH_NAMES
 from thermocast.sources.schemas import MONTH_COLUMNS
+from thermocast.sources.workspace import materialize
 
 MATRIX_COLUMNS = ["row_id", "series_id", "obs_year", *MONTH_COLUMNS]
 CO2_COLUMNS = ["row_id", "site_id", "obs_year", "obs_month", "average"]
@@ -46,7 +47,7 @@ def matrix_frame(matrix: DataFrame, catalog: DataFrame, co2: DataFrame) -> DataF
     anomaly = parse_decimal(f"elt(obs_month, {', '.join(MONTH_COLUMNS)})")
     months = pairs.select("series_id", *order, "co2", anomaly.alias("anomaly")).where("anomaly IS NOT NULL")
     return (
-        sequence_within(months, "series_id", order, sized_by=pairs)
+        sequence_within(materialize(months), "series_id", order)
         .withColumns({"row_no": F.col("position"), "month_start": first_of_month()})
         .select(*FRAME_COLUMNS)
     )

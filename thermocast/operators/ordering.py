@@ -60,16 +60,13 @@ def _has_oversized_key(rows: DataFrame, key: str) -> bool:
     return largest is not None and largest > max(MIN_SPLIT_ROWS, total / full_parallelism(rows))
 
 
-def sequence_within(
-    rows: DataFrame, key: str, order: Sequence[str], lags: Lags | None = None, sized_by: DataFrame | None = None
-) -> DataFrame:
+def sequence_within(rows: DataFrame, key: str, order: Sequence[str], lags: Lags | None = None) -> DataFrame:
     """Add ``position`` (from 0) and ``lags`` within each non-null key, however many rows a key has.
 
-    Keys are counted first, in ``sized_by`` if that is a cheaper frame with about as many rows.
-    If a task can take the largest, this is one window. Otherwise all rows are put in one
-    order, which splits large keys over tasks, and counted from their key's start.
+    Keys are counted first. If a task can take the largest, this is one window. Otherwise all
+    rows are put in one order, which splits large keys over tasks, and counted from their key's start.
     """
-    if _has_oversized_key(rows if sized_by is None else sized_by, key):
+    if _has_oversized_key(rows, key):
         placed, _ = sequence_all(rows, [key, *order])
         key_starts = placed.groupBy(key).agg(F.min("position").alias("_start"))
         joined = join_skewed(_lags_by_block(placed, lags, key), key_starts, [key])

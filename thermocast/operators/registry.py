@@ -58,7 +58,7 @@ def new_versions(runs: DataFrame, versions: DataFrame, registry_name: str, creat
         runs.where(FINISHED_SESSION)
         .selectExpr("series_id", *STARTING_ORDER, "run_tags['best_model'] AS model_name")
         .where("model_name != ''")
-        .join(known, "run_id", "left_anti")
+        .join(known.select("run_id").distinct(), "run_id", "left_anti")
     )
     highest = known.groupBy("series_id").agg(F.max("version").alias("highest"))
     queued = join_skewed(sequence_within(winners, "series_id", STARTING_ORDER), highest, ["series_id"], "left")

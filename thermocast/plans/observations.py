@@ -11,6 +11,14 @@ from thermocast.sources.inputs import Source, read_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
 
+_MONTHLY_SCHEMA = """series_id BIGINT, month_start DATE, obs_id BIGINT, anomaly DOUBLE, co2 DOUBLE,
+    received_at TIMESTAMP_NTZ, change_kind STRING"""
+
+
+def monthly_table(spark: SparkSession, folder: str | None) -> Table:
+    """The table of current months that :func:`upsert_observations` keeps in ``folder``."""
+    return Table(spark, f"{output_folder(spark, folder)}/monthly", _MONTHLY_SCHEMA, key=history.MONTH_KEY)
+
 
 def upsert_observations(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, received_since: str = "2025-07-01"
@@ -23,9 +31,8 @@ def upsert_observations(
     """
     feed = read_input(spark, source, "observations")
     is_new = F.col("received_at") >= timestamp(received_since)
-    start = history.current_months(feed.where(~is_new)).withColumn("change_kind", F.lit("kept"))
-    table = Table(spark, f"{output_folder(spark, out_dir)}/monthly", start.schema, key=history.MONTH_KEY)
-    table.create_if_absent(start)
+    table = monthly_table(spark, out_dir)
+    table.create_if_absent(history.current_months(feed.where(~is_new)).withColumn("change_kind", F.lit("kept")))
     arrived = feed.where(is_new)
     table.upsert(history.newer_than_stored(arrived, table.lookup(arrived.select(*history.MONTH_KEY))))
     return table.read()

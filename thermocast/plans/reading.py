@@ -7,15 +7,14 @@ from thermocast.sources.inputs import Source, read_input, supplied_table
 
 
 def read_current_months(spark: SparkSession, source: Source) -> DataFrame:
-    """Every series' months, usable or not: the ``frames`` that the source supplies, else the latest observations."""
-    frames = supplied_table(source, "frames")
-    return history.current_months(read_input(spark, source, "observations")) if frames is None else frames
+    """Every series' months, usable or not: the ``months`` that the source supplies, else the latest observations."""
+    stored = supplied_table(source, "months")
+    return history.current_months(read_input(spark, source, "observations")) if stored is None else stored
 
 
 def read_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Every series' usable months: the ``frames`` that the source supplies, else the latest observations."""
-    frames = supplied_table(source, "frames")
-    return history.history(read_input(spark, source, "observations")) if frames is None else frames
+    """Every series' usable months."""
+    return history.usable_months(read_current_months(spark, source))
 
 
 def read_tested_models(spark: SparkSession, source: Source, latest_only: bool = False) -> DataFrame:

@@ -30,11 +30,11 @@ def supplied_table(source: Source, name: str) -> DataFrame | None:
     return source.tables.get(name) if isinstance(source, Inputs) else None
 
 
-def _folder(source: Source, name: str) -> str:
+def _table_path(source: Source, name: str) -> str:
     folder = source.folder if isinstance(source, Inputs) else source
     if not folder:
         raise ValueError(f"This job needs the table {name}; give the folder that holds {name}.parquet")
-    return os.fspath(folder)
+    return join_path(literal_glob(os.fspath(folder)), f"{name}.parquet")
 
 
 def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -42,14 +42,14 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     supplied = supplied_table(source, name)
     if supplied is not None:
         return supplied
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(join_path(_folder(source, name), f"{name}.parquet"))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_table_path(source, name))
 
 
 def read_checked_input(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
     """Like :func:`read_input`, but fails if the table lacks one of ``columns`` instead of reading it as null."""
     found = supplied_table(source, name)
     if found is None:
-        found = spark.read.parquet(join_path(_folder(source, name), f"{name}.parquet"))
+        found = spark.read.parquet(_table_path(source, name))
     require_columns(found, columns, name)
     return read_input(spark, source, name)
 
@@ -61,10 +61,10 @@ def stream_input(spark: SparkSession, source: Source, name: str, files_per_batch
         if not supplied.isStreaming:
             raise ValueError(f"This job follows {name} as a stream, but was given a static table")
         return supplied
-    # File streams take a folder or a pattern; as a pattern, the path also fits a one-file table.
-    pattern = join_path(literal_glob(_folder(source, name)), f"{{{name}}}.parquet")
     # By default Spark skips files that are dated a week before the newest it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # File streams take a folder or a pattern; as a pattern, the path also fits a one-file table.
+    pattern = _table_path(source, name).removesuffix(".parquet") + "{.parquet}"
     return reader.schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
 

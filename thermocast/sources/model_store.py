@@ -99,8 +99,8 @@ class ModelStore:
     def as_inputs(self, folder: str | None = None) -> Inputs:
         """The store's present content as a source for other jobs; any further tables come from ``folder``.
 
-        Beside the input tables that training produces, it supplies the ``frames`` that serve
-        as histories, and the ``model_archive`` of all sessions that versions may refer to.
+        Beside the input tables that training produces, it supplies its frames as the series'
+        ``months``, and the ``model_archive`` of all sessions that versions may refer to.
         """
         documents = self.summaries.read().select(
             F.xxhash64("series_id", "session_id").alias("summary_id"),
@@ -109,7 +109,7 @@ class ModelStore:
             to_document("document").alias("summary_json"),
         )
         tables = {
-            "frames": (self.frames, self.frames.read()),
+            "months": (self.frames, self.frames.read()),
             "saved_models": (self.models, self.models.read()),
             "model_archive": (self.models, self.models.read_all_changes()),
             "test_predictions": (self.test_predictions, self.test_predictions.read()),

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,20 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    # PySpark has no listing of its own, and its readers hide files such as _SUCCESS.
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [status.getPath().toString() for status in found]
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects. PySpark has no listing of its own, and its readers hide ``_SUCCESS``."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def list_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, the greatest first. Only those that are asked for leave the JVM."""
+    file_system, located = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(located) or []):
+        yield status.getPath().toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()

@@ -7,7 +7,7 @@ writes the next change. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from thermocast.sources.paths import join_path, list_paths, literal_glob
+from thermocast.sources.paths import folder_bytes, join_path, list_descending, literal_glob
 
-# A keyed table is written out in full again after this many changes, to keep reads cheap.
-MAX_CHANGES = 32
+# To keep reads cheap, a keyed table is written out in full again after this many changes,
+# or as soon as they outweigh both its last full write and this many bytes.
+MAX_CHANGES = 100
+MIN_REWRITE_BYTES = 64 << 20
 
 # A lookup of at most this many values is pushed into the scan, which then skips the other row groups.
 MAX_PUSHED_VALUES = 200
@@ -40,11 +42,13 @@ class _Write(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
-def _list_writes(spark: SparkSession, path: str, finished: bool = True) -> list[_Write]:
+def _newest_writes(spark: SparkSession, path: str, label: str = "", finished: bool = True) -> Iterator[_Write]:
+    """A table's writes, the newest first; with a ``label``, only those that carry it."""
     marker = "/_SUCCESS" if finished else ""
-    found = list_paths(spark, f"{literal_glob(path)}/*{marker}")
-    names = [_FOLDER_NAME.fullmatch(each.removesuffix(marker).rpartition("/")[2]) for each in found]
-    return sorted(_Write(int(name[1]), name[2], name[3]) for name in names if name)
+    for found in list_descending(spark, f"{literal_glob(path)}/*{literal_glob(label)}{marker}"):
+        name = _FOLDER_NAME.fullmatch(found.removesuffix(marker).rpartition("/")[2])
+        if name and label in ("", name[3]):
+            yield _Write(int(name[1]), name[2], name[3])
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -74,13 +78,17 @@ class Table:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first; empty text for a write without one."""
-        return [write.label for write in _list_writes(self.spark, self.path)]
-
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.labels())
+        return any(_newest_writes(self.spark, self.path))
+
+    def has_write(self, label: str) -> bool:
+        """Whether the write with this label has finished."""
+        return any(_newest_writes(self.spark, self.path, label))
+
+    def current_labels(self) -> list[str]:
+        """The labels of the writes that make up the present rows, oldest first."""
+        return [write.label for write in self._current_writes()]
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
@@ -96,7 +104,7 @@ class Table:
 
     def read_all_changes(self) -> DataFrame:
         """Every row that was ever appended or upserted, including those replaced since."""
-        changes = [write for write in _list_writes(self.spark, self.path) if write.kind == "change"]
+        changes = [write for write in _newest_writes(self.spark, self.path) if write.kind == "change"]
         return self._visible(self._load(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -128,11 +136,11 @@ class Table:
 
         Keys that are in ``replacing`` but not in ``rows`` are removed in the same write.
         """
-        n_writes = len(self._current_writes())
-        if n_writes > MAX_CHANGES:
-            self.overwrite(self.read().repartition(self.key[0]).sortWithinPartitions(*self.key))
+        writes = self._current_writes()
+        if self._needs_rewrite(writes):
+            self.overwrite(self.read().sortWithinPartitions(*self.key))
         rows = rows.select(*self.schema.names)
-        if replacing is not None and n_writes:
+        if replacing is not None and writes:
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         return self._write(rows, "change", label)
@@ -143,11 +151,10 @@ class Table:
         return self.upsert(combine(rows.select(*self.schema.names).unionByName(stored)), label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        done = [write for write in _list_writes(self.spark, self.path) if write.label == label] if label else []
-        if done:
+        if label and (done := list(_newest_writes(self.spark, self.path, label))):
             return self._visible(self._load(done))
-        started = _list_writes(self.spark, self.path, finished=False)
-        write = _Write(started[-1].number + 1 if started else 0, kind, label)
+        last_started = next(_newest_writes(self.spark, self.path, finished=False), None)
+        write = _Write(last_started.number + 1 if last_started else 0, kind, label)
         if not _FOLDER_NAME.fullmatch(write.folder):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.key:
@@ -156,11 +163,20 @@ class Table:
         writer.save(join_path(self.path, write.folder), self.file_format, partitionBy=list(self.partition_by) or None)
         return self._visible(self._load([write]))
 
+    def _needs_rewrite(self, writes: list[_Write]) -> bool:
+        if len(writes) < 2:
+            return False
+        base, *changes = (folder_bytes(self.spark, join_path(self.path, write.folder)) for write in writes)
+        return len(changes) >= MAX_CHANGES or sum(changes) > max(base, MIN_REWRITE_BYTES)
+
     def _current_writes(self) -> list[_Write]:
         """The last full write and the changes since."""
-        writes = _list_writes(self.spark, self.path)
-        last_full = max((write.number for write in writes if write.kind == "full"), default=0)
-        return [write for write in writes if write.number >= last_full]
+        writes = []
+        for write in _newest_writes(self.spark, self.path):
+            writes.append(write)
+            if write.kind == "full":
+                break
+        return writes[::-1]
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING]) if self.key else self.schema
@@ -185,7 +201,7 @@ def save(rows: DataFrame, path: str, label: str = "", file_format: str = "parque
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet rows that :func:`save` last stored at ``path``."""
     path = join_path(path)
-    writes = _list_writes(spark, path)
-    if not writes or writes[-1].kind != "full":
+    newest = next(_newest_writes(spark, path), None)
+    if newest is None or newest.kind != "full":
         raise ValueError(f"{path} holds no saved result; tables that are kept by changes are read through Table")
-    return spark.read.parquet(join_path(literal_glob(path), writes[-1].folder))
+    return spark.read.parquet(join_path(literal_glob(path), newest.folder))

@@ -50,7 +50,7 @@ def follow(stream: DataFrame, table: Table, pace: Pace, write: Callable[[DataFra
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch_{batch_id}"
-        if label in table.labels():
+        if table.has_write(label):
             # That write will be skipped, but Spark commits a batch's state only when its rows are consumed.
             batch.write.format("noop").mode("append").save()
         write(batch, label)
@@ -77,7 +77,7 @@ def follow_series(
     def refresh(batch: DataFrame, label: str) -> None:
         changed = state.merge(batch, combine, label)
         touched = changed.select("series_id").distinct()
-        is_whole_state = state.labels() == [label]
+        is_whole_state = state.current_labels() == [label]
         results.upsert(derive(changed if is_whole_state else state.lookup(touched)), label, replacing=touched)
 
     follow(stream, state, pace, refresh)
