@@ -50,7 +50,10 @@ def write_input(folder, name, rows):
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
     data = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
-    pq.write_table(data, table / f"part-{len(list(table.iterdir())):05d}.parquet")
+    file_name = f"part-{len(list(table.iterdir())):05d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(data, table / f".{file_name}")
+    (table / f".{file_name}").rename(table / file_name)
     return str(folder)
 
 

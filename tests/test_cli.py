@@ -93,5 +93,6 @@ def test_exit_statuses(odd_dir, tmp_path, capsys):
     assert main(["quality_gate_verdicts", *folders, "--strict"]) == 1
     assert main(["forecast_best_saved_model", *folders, "--months-ahead", "301"]) == 2
     assert main(["dataset_summary"]) == 2
+    assert main(["dataset_summary", "--data-dir", str(tmp_path)]) == 2
     assert main(["dataset_summary", "--from-store", str(tmp_path / "absent")]) == 2
     assert "holds no model store" in capsys.readouterr().err

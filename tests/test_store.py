@@ -71,6 +71,16 @@ def test_a_labelled_merge_happens_once(table, rows):
     assert_rows(table.read(), [(1, 13), (2, 5), (3, 7)])
 
 
+def test_each_id_is_appended_once_across_full_rewrites(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGES", 2)
+    log = Table(spark, tmp_path, SCHEMA)
+    for newest in range(5):
+        resent = rows(*[(key, key) for key in range(newest + 1)] * 2)
+        assert_rows(log.append(log.unseen(resent, "id")), [(newest, newest)])
+    assert len(log.current_labels()) == 3
+    assert_rows(log.read(), [(key, key) for key in range(5)])
+
+
 def test_a_write_that_fails_halfway_leaves_no_trace_and_can_be_repeated(spark, table, rows):
     table.overwrite(rows((1, 1)))
     half_good = spark.range(4, numPartitions=2).selectExpr("id", "if(id = 3, raise_error('made-up crash'), id) AS n")
@@ -81,13 +91,14 @@ def test_a_write_that_fails_halfway_leaves_no_trace_and_can_be_repeated(spark, t
     assert_rows(table.read(), [(1, 1), (2, 2)])
 
 
-def test_a_small_lookup_reaches_the_scan_and_a_large_one_finds_the_same(table, rows, monkeypatch):
+def test_a_lookup_pushes_its_values_or_their_range_into_the_scan(table, rows, monkeypatch):
     table.overwrite(rows((1, 1), (2, 2), (3, 3), (None, 4)))
     keys = rows((1, 0), (3, 0), (3, 0)).select("id")
     assert "In(id, [1,3])" in physical_plan(table.lookup(keys))
     assert_rows(table.lookup(keys), [(1, 1), (3, 3)])
     assert_rows(table.lookup(rows((None, 0)).select("id")), [(None, 4)])
     monkeypatch.setattr(store, "MAX_PUSHED_VALUES", 1)
+    assert "LessThanOrEqual(id,3)" in physical_plan(table.lookup(keys))
     assert_rows(table.lookup(keys), [(1, 1), (3, 3)])
 
 

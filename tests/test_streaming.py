@@ -1,6 +1,8 @@
 """Streams converge to the batch result, however their input arrives and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force as slow
 from tests.odd_tables import MOMENTS, co2_file, month, temperature_file
 from tests.support import assert_rows, failing_write, input_rows, run_sql, tuples, write_input
+from thermocast.sources.inputs import Inputs, read_input, stream_input
 from thermocast.streaming import deliveries, final_tables_sql, observations, service, training
 from thermocast.streaming.runner import Pace
 
@@ -74,6 +77,31 @@ def test_resuming_after_a_crash_with_late_and_replayed_rows(spark, odd_dir, tmp_
     assert_rows(job(spark, tmp_path, out), expected(odd_dir))
 
 
+def test_a_paced_job_follows_a_supplied_stream_until_it_is_stopped(spark, tmp_path):
+    write_input(tmp_path, "observations", [(1, 1, month(0), 0.5, 400.0, MOMENTS[0])])
+    source = Inputs(tables={"observations": stream_input(spark, tmp_path, "observations", files_per_batch=1)})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(observations.stream_current_observations, spark, source, pace=Pace(every="0.1 seconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_input(tmp_path, "observations", [(2, 1, month(0), 0.75, 400.0, MOMENTS[1])])
+            # The first wait may end with a trigger that listed the folder just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result().select("anomaly", "is_revised"), [(0.75, True)])
+
+
+def test_a_static_table_cannot_be_followed(spark, odd_dir):
+    source = Inputs(tables={"observations": read_input(spark, odd_dir, "observations")})
+    with pytest.raises(ValueError, match="static table"):
+        observations.stream_current_observations(spark, source)
+
+
 def test_an_unusable_newer_file_empties_the_frame_and_an_older_one_changes_nothing(spark, tmp_path):
     def months_after(*files):
         write_input(tmp_path, "data_files", files)

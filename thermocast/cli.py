@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from thermocast.jobs import JOBS, Job
@@ -116,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"thermocast {arguments.job}", dict(arguments.conf))
     try:
         result = job(spark, _source(spark, arguments), **_job_arguments(job, arguments))
-    except (GatesFailed, ValueError) as refusal:
+    except (GatesFailed, ValueError, AnalysisException) as refusal:
         print(f"{arguments.job}: {refusal}", file=sys.stderr)
         return EXIT_GATES_FAILED if isinstance(refusal, GatesFailed) else EXIT_REFUSED
     if arguments.export:

@@ -14,6 +14,9 @@ RANK_ACCURACY = 2000
 # Distinct counts use 2^14 HyperLogLog buckets, for a standard error under one percent.
 _HLL_BITS = 14
 
+HOUR_KEY = ["route", "deployment", "hour_start"]
+HOURLY_TOTALS = ["n_calls", "n_errors", "n_slow", "n_timed", "total_latency_ms"]
+
 
 def _with_percentiles(
     rows: DataFrame, keys: Sequence[Column | str], value: str, percents: Sequence[int], *exact: Column
@@ -65,24 +68,28 @@ def request_metrics(calls: DataFrame, bucket_limits_ms: Sequence[int]) -> DataFr
     )
 
 
-def hourly_alerts(calls: DataFrame, latency_limit_ms: float, alert_percent: int) -> DataFrame:
-    """Per hour, deployment and route: failed and slow calls, and an alert where their share exceeds the percentage.
-
-    Works on a table or a stream. A redelivered call counts once.
-    """
-    tolerated = F.col("n_calls") * alert_percent
-    alerts = {
-        "error_alert": F.expr("n_errors * 100") > tolerated,
-        "latency_alert": F.expr("route <=> '/forecast'") & (F.expr("n_slow * 100") > tolerated),
-    }
+def hourly_totals(calls: DataFrame, latency_limit_ms: float) -> DataFrame:
+    """Counts and sums of distinct calls per ``HOUR_KEY``. Those of calls that arrive later can be added to them."""
+    latency = finite("latency_ms")
     return (
-        calls.dropDuplicates(["call_id"])
-        .groupBy(start_of_hour("called_at").alias("hour_start"), "deployment", "route")
+        calls.withColumn("hour_start", start_of_hour("called_at"))
+        .groupBy(*HOUR_KEY)
         .agg(
             F.expr("count(*) AS n_calls"),
             F.expr("count_if(http_status IS NULL OR http_status >= 500) AS n_errors"),
-            F.count_if(finite("latency_ms") > latency_limit_ms).alias("n_slow"),
-            F.avg(finite("latency_ms")).alias("mean_latency_ms"),
+            F.count_if(latency > latency_limit_ms).alias("n_slow"),
+            F.count(latency).alias("n_timed"),
+            F.sum(latency).alias("total_latency_ms"),
         )
-        .withColumns(alerts)
     )
+
+
+def with_alerts(hours: DataFrame, alert_percent: int) -> DataFrame:
+    """Give hourly totals their mean latency, and alerts where failed or slow calls exceed the percentage."""
+    tolerated = F.col("n_calls") * alert_percent
+    figures = {
+        "mean_latency_ms": F.expr("try_divide(total_latency_ms, n_timed)"),
+        "error_alert": F.expr("n_errors * 100") > tolerated,
+        "latency_alert": F.expr("route <=> '/forecast'") & (F.expr("n_slow * 100") > tolerated),
+    }
+    return hours.withColumns(figures)

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocast.operators.skew import full_parallelism, join_skewed
+from thermocast.operators.skew import join_skewed
+from thermocast.session import full_parallelism
 from thermocast.sources.workspace import materialize
 
 # A key with no more rows than this is never worth splitting over several tasks.
@@ -57,7 +58,7 @@ def _lags_by_block(placed: DataFrame, lags: Lags | None, *keys: str) -> DataFram
 def _has_oversized_key(rows: DataFrame, key: str) -> bool:
     """Whether some key holds more rows than an even share for one task."""
     largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(MIN_SPLIT_ROWS, total / full_parallelism(rows))
+    return largest is not None and largest > max(MIN_SPLIT_ROWS, total / full_parallelism(rows.sparkSession))
 
 
 def sequence_within(rows: DataFrame, key: str, order: Sequence[str], lags: Lags | None = None) -> DataFrame:
@@ -83,7 +84,7 @@ def with_new_ids(rows: DataFrame, name: str, taken: DataFrame, keys: Sequence[st
     ``keys`` and ``order`` must identify a row, so that a retried task gives it the same id.
     """
     highest = taken.agg(F.max(name)).first()[0] or 0
-    n_parts = full_parallelism(rows)
+    n_parts = full_parallelism(rows.sparkSession)
     turn = f"(monotonically_increasing_id() & {_PLACE_MASK}) * {n_parts} + spark_partition_id()"
     arranged = rows.repartition(n_parts, *keys).sortWithinPartitions(*keys, *order)
     return arranged.withColumn(name, F.expr(f"{highest + 1}L + {turn}"))

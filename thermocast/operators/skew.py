@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocast.session import full_parallelism
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` and ``values`` columns of the row that is greatest in ``order``.
@@ -28,19 +30,13 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
-def full_parallelism(rows: DataFrame, tasks_per_core: int = 1) -> int:
-    """The session's number of shuffle partitions, raised if that would leave cores idle."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
-
-
 def spread_series(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     """Partition by series for a step that costs far more than its size suggests.
 
-    Left to itself, adaptive execution would merge such partitions into a few slow tasks.
+    Left to itself, adaptive execution would merge such partitions into a few slow tasks. Rows
+    that were just aggregated by series need two tasks per core, or Spark skips this as redundant.
     """
-    return rows.repartition(full_parallelism(rows, tasks_per_core), "series_id")
+    return rows.repartition(full_parallelism(rows.sparkSession, tasks_per_core), "series_id")
 
 
 def spread_scan(table: DataFrame) -> DataFrame:

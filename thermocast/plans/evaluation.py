@@ -8,23 +8,37 @@ from thermocast.sources.inputs import Source, read_input
 
 
 def prediction_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute RMSE, MAE and R² of every model in every series and session."""
+    """Compute RMSE, MAE and R² of every model in every series and session.
+
+    Only months with a finite actual and prediction count. R² is null for a single month; if the actuals
+    are constant, it is 1 for a perfect model and 0 for any other.
+    """
     return evaluation.model_scores(read_tested_models(spark, source)).drop("noise_scale")
 
 
 def select_best_models(spark: SparkSession, source: Source) -> DataFrame:
-    """Pick each session's model with the lowest test RMSE, and measure the spread of its residuals."""
+    """Pick each session's model with the lowest test RMSE, and measure the spread of its residuals.
+
+    Errors that agree to nine decimals tie, and the earlier candidate wins. The winner's ``noise_scale``
+    is the population standard deviation of its residuals.
+    """
     return evaluation.winners(evaluation.model_scores(read_tested_models(spark, source)))
 
 
 def model_win_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Show by region how often each candidate won its series' latest session, and its mean error."""
+    """Show by region how often each candidate won its series' latest session, and its mean error.
+
+    Series without a region, or missing from the catalog, share the null region.
+    """
     scores = evaluation.model_scores(read_tested_models(spark, source, latest_only=True))
     return evaluation.win_rates(scores, read_input(spark, source, "series_catalog"))
 
 
 def prediction_comparison_wide(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each test month's actual beside one prediction column per candidate, for the latest session."""
+    """Set each test month's actual beside one prediction column per candidate, for the latest session.
+
+    Predictions are aligned by month, so a model that lacks a month shows a null there.
+    """
     return evaluation.comparison_wide(read_tested_models(spark, source, latest_only=True))
 
 

@@ -21,12 +21,19 @@ def lag_features(spark: SparkSession, source: Source, out_dir: str | None = None
 
 
 def calendar_lag_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Build lags by calendar month instead of by row, and mark where the two differ."""
+    """Build lags by calendar month instead of by row, and mark where the two differ.
+
+    A month is kept only if the history has the month before it and the same month a year earlier.
+    """
     return features.calendar_lags(read_history(spark, source))
 
 
 def chronological_split(spark: SparkSession, source: Source, *, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Split each series' modelling rows in time order into training and test rows."""
+    """Split each series' modelling rows in time order into training and test rows.
+
+    ``split_index`` is the number of training rows: the share, rounded down. Every series keeps a test
+    row.
+    """
     rows = features.modelling_rows(read_history(spark, source), train_share)
     return rows.selectExpr("series_id", "month_start", "row_no", "n_train AS split_index", "is_train", "anomaly")
 
@@ -54,15 +61,26 @@ def standardize_features(spark: SparkSession, source: Source, out_dir: str | Non
 
 
 def long_series_lags_split(spark: SparkSession, source: Source, *, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Give lags and a chronological split to all events as one series, too long for any single task."""
+    """Give lags and a chronological split to all events as one series, too long for any single task.
+
+    Events are ordered by time, then id, then value. Those without a time or a finite value are left
+    out.
+    """
     return features.long_series_rows(read_input(spark, source, "events"), train_share)
 
 
 def co2_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit each series' quadratic CO2 trend over whole years and describe the curve at its last year."""
+    """Fit each series' quadratic CO2 trend over whole years and describe the curve at its last year.
+
+    ``slope_last`` is in ppm per year, and ``curvature`` is the coefficient of the year squared.
+    """
     return trend.describe_trend(read_history(spark, source))
 
 
 def future_frame(spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
-    """Lay out each series' coming months with CO2 projected from its trend."""
+    """Lay out each series' coming months with CO2 projected from its trend.
+
+    The trend knows no seasons, so all months of a year share one value. A horizon out of range is an
+    error.
+    """
     return trend.future_months(trend.fit_trend(read_history(spark, source)), months_ahead)

@@ -135,7 +135,10 @@ def noisy_forecast(
     model_name: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Forecast with seeded Gaussian noise, as wide as the model's test residuals, fed back through the lags."""
+    """Forecast with seeded Gaussian noise, as wide as the model's test residuals, fed back through the lags.
+
+    The noise depends only on the seed, the series and the step, so reruns agree.
+    """
     steps = forecasting.forecast(_chosen_models(spark, source, model_name), _origins(spark, source), months_ahead, seed)
     return steps.select("series_id", "step_no", "month_start", "model_name", "co2", "noise", "forecast")
 
@@ -148,7 +151,10 @@ def forecast_noise_bands(
     model_name: str | None = None,
     coverage: float = 0.9,
 ) -> DataFrame:
-    """Give each series the band that holds the given share of its noisy forecasts."""
+    """Give each series the band that holds the given share of its noisy forecasts.
+
+    The band is estimated from noisy paths, and so widens as noise spreads through the lags.
+    """
     models = _chosen_models(spark, source, model_name)
     return forecasting.noise_bands(models, _origins(spark, source), months_ahead, coverage)
 
@@ -156,13 +162,20 @@ def forecast_noise_bands(
 def history_with_forecast(
     spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON, model_name: str | None = None
 ) -> DataFrame:
-    """List the forecast chart's rows: each series' observed anomalies followed by its forecast."""
+    """List the forecast chart's rows: each series' observed anomalies followed by its forecast.
+
+    ``segment_name`` holds the chart's labels, ``Historique`` and ``Prévision``. Series that cannot be
+    forecast are left out.
+    """
     models = _chosen_models(spark, source, model_name)
     return outlooks.history_then_forecast(models, read_history(spark, source), months_ahead)
 
 
 def regional_outlook(spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
-    """Roll observed and forecast anomalies up to yearly figures per region."""
+    """Roll observed and forecast anomalies up to yearly figures per region.
+
+    Every month weighs the same. Series without a region share the null one.
+    """
     months = history_with_forecast(spark, source, months_ahead=months_ahead)
     return outlooks.yearly_by_region(months, read_input(spark, source, "series_catalog"))
 
@@ -190,8 +203,10 @@ def forecast_response_json(
 def answer_forecast_requests(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Answer a queue of requests in one batch: refuse bad ones with a reason and forecast the rest.
 
-    Writes ``answers``, ``refused`` and the monthly rows, ``requested_forecasts``. A request's
-    rows are the first ``months_used`` steps of its series and model.
+    A request without a horizon gets the longest, and one without a model the series' best. ``outcome``
+    is ``bad_horizon``, ``no_state``, ``unknown_model``, ``short_history`` or ``ok``. Writes
+    ``answers``, ``refused`` and the monthly rows, ``requested_forecasts``. A request's rows are the
+    first ``months_used`` steps of its series and model.
     """
     out = output_folder(spark, out_dir)
     models = read_input(spark, source, "saved_models")

@@ -27,7 +27,9 @@ def _ingest(spark: SparkSession, source: Source, file_path: str, value_name: str
 def ingest_temperature_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Read each series' newest year-by-month temperature CSV into monthly rows.
 
-    Writes ``temperature_months``, and files without a usable header to ``temperature_rejects``.
+    The header may follow one title line, and its columns may come in any order. A cell that is no plain
+    decimal, such as ``***``, gives a null ``anomaly``. An older delivery never stands in. Writes
+    ``temperature_months``, and files without a usable header to ``temperature_rejects``.
     """
     return _ingest(spark, source, TEMPERATURE_PATH, "anomaly", f"{output_folder(spark, out_dir)}/temperature")
 
@@ -35,7 +37,9 @@ def ingest_temperature_files(spark: SparkSession, source: Source, out_dir: str |
 def ingest_co2_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Read each series' newest commented CO2 CSV into monthly rows.
 
-    Writes ``co2_months``, and files without a usable header to ``co2_rejects``.
+    The value comes from the column ``monthly_average``, else ``average``, else ``co2``. Lines without a
+    valid year and month are skipped, while placeholders such as -99.99 are kept. Writes ``co2_months``,
+    and files without a usable header to ``co2_rejects``.
     """
     return _ingest(spark, source, CO2_PATH, "co2", f"{output_folder(spark, out_dir)}/co2")
 
@@ -43,7 +47,8 @@ def ingest_co2_files(spark: SparkSession, source: Source, out_dir: str | None =
 def validate_input_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Check before training that each series has both files, with the required columns and some values.
 
-    Writes ``file_verdicts``, with one row per series and expected path.
+    A file's ``verdict`` is ``missing``, ``bad_header``, ``no_values`` or ``ok``. Writes
+    ``file_verdicts``, with one row per series and expected path.
     """
     verdicts = deliveries.file_verdicts(deliveries.newest_files(read_input(spark, source, "data_files")))
     return save(verdicts, f"{output_folder(spark, out_dir)}/file_verdicts")
@@ -54,8 +59,9 @@ def build_frame_from_files(
 ) -> DataFrame:
     """Join each series' two files into its monthly frame.
 
-    Writes ``frame``, and missing or unusable files to ``file_problems``. A frame without
-    any row points at a broken delivery, and is an error unless ``allow_empty``.
+    Only months with a number in both files are kept, and a month that repeats gives a row per pairing.
+    Writes ``frame``, and missing or unusable files to ``file_problems``. A frame without any row points
+    at a broken delivery, and is an error unless ``allow_empty``.
     """
     out = output_folder(spark, out_dir)
     delivered = read_input(spark, source, "data_files")
@@ -69,7 +75,10 @@ def build_frame_from_files(
 
 
 def unpivot_temperature_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the wide matrix into monthly rows, keeping the cells that hold no number and saying why."""
+    """Turn the wide matrix into monthly rows, keeping the cells that hold no number and saying why.
+
+    ``cell_kind`` is ``number``, ``marker`` for ``***``, ``blank`` or ``junk``.
+    """
     return matrix.unpivot_matrix(spread_scan(read_input(spark, source, "temp_matrix")))
 
 
@@ -99,7 +108,12 @@ def clean_co2_monthly(spark: SparkSession, source: Source, out_dir: str | None =
 
 
 def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per series, the months that the CO2 join silently drops or multiplies."""
+    """Count, per series, the months that the CO2 join silently drops or multiplies.
+
+    ``n_frame_rows`` is the size that the series' frame will have. ``n_multiplied`` counts the months
+    that give more than one row, and ``n_placeholder`` those that would bring a negative CO2 value into
+    training.
+    """
     return matrix.join_losses(
         spread_scan(read_input(spark, source, "temp_matrix")),
         read_input(spark, source, "series_catalog"),
@@ -108,5 +122,8 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def temperature_release_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """List the months that each series' newest temperature file added, removed or revised."""
+    """List the months that each series' newest temperature file added, removed or revised.
+
+    The comparison is with the delivery before it, and by value, so reformatting a file changes nothing.
+    """
     return deliveries.release_changes(read_input(spark, source, "data_files"))

@@ -24,7 +24,8 @@ def _fits(spark: SparkSession, source: Source) -> DataFrame:
 def linear_coefficients(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Fit each series' linear model, and return its intercept and five slopes.
 
-    Writes ``linear_models``, which the scoring and forecasting operators can load.
+    Where several fits are equally good, as with a constant feature, the one with the smallest slopes is
+    taken. Writes ``linear_models``, which the scoring and forecasting operators can load.
     """
     models = save(_fits(spark, source).drop("test_rows"), f"{output_folder(spark, out_dir)}/linear_models")
     return models.selectExpr("series_id", "n_train", "intercept", *linear.NAMED_WEIGHTS)
@@ -42,12 +43,18 @@ def linear_test_metrics(spark: SparkSession, source: Source, out_dir: str | None
 
 
 def naive_baseline_skill(spark: SparkSession, source: Source) -> DataFrame:
-    """Show per series whether the linear model beats repeating the value one or twelve rows earlier."""
+    """Show per series whether the linear model beats repeating the value one or twelve rows earlier.
+
+    ``winner`` is ``linear``, ``lag_1`` or ``lag_12``, the earlier of these on a tie.
+    """
     return linear.baseline_skill(_fits(spark, source))
 
 
 def rolling_origin_backtest(spark: SparkSession, source: Source, *, min_train_rows: int = 24) -> DataFrame:
-    """Replay yearly retraining: score each year with a linear fit on all earlier years."""
+    """Replay yearly retraining: score each year with a linear fit on all earlier years.
+
+    A year is scored once at least ``min_train_rows`` modelling rows precede it.
+    """
     return linear.yearly_backtest(_rows(spark, source), min_train_rows)
 
 
@@ -58,5 +65,8 @@ def linear_recursive_forecast(spark: SparkSession, source: Source, *, months_ahe
 
 
 def forecast_error_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how the linear error grows once lags are the model's own output, against the one-step error."""
+    """Measure how the linear error grows once lags are the model's own output, against the one-step error.
+
+    Each row averages over the series whose test period reaches that step.
+    """
     return linear.error_by_horizon(_fits(spark, source))

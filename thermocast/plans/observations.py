@@ -39,7 +39,10 @@ def upsert_observations(
 
 
 def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise each series' history: its size, first and last month, and mean anomaly and CO2."""
+    """Summarise each series' history: its size, first and last month, and mean anomaly and CO2.
+
+    A series without any usable month stays in the result, with zero rows.
+    """
     return history.summarize(read_current_months(spark, source))
 
 
@@ -49,16 +52,26 @@ def history_preview(spark: SparkSession, source: Source, *, n_months: int = 12)
 
 
 def history_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List the runs of missing months, across which row-based lags reach further back than their names say."""
+    """List the runs of missing months, across which row-based lags reach further back than their names say.
+
+    ``n_unusable`` counts the months of a gap that were delivered, but whose latest revision lacks a
+    value.
+    """
     return history.gaps(read_current_months(spark, source))
 
 
 def stale_models(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the series whose history has changed since their models were saved."""
+    """Find the series whose history has changed since their models were saved.
+
+    Months count as added, removed or revised. Sending the same values again is no change.
+    """
     return history.model_staleness(read_input(spark, source, "saved_models"), read_input(spark, source, "observations"))
 
 
 def training_data_as_of_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the history each registered version could have been trained on when it was created."""
+    """Describe the history each registered version could have been trained on when it was created.
+
+    Only rows received by then count, so later revisions do not rewrite the past.
+    """
     versions = read_input(spark, source, "model_versions")
     return history_as_of(read_input(spark, source, "observations"), versions, "version_id", "created_at")

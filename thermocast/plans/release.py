@@ -63,8 +63,10 @@ def quality_gate_verdicts(
 ) -> DataFrame:
     """Judge each series' newest model by its error, its smoke test and its latency.
 
-    Writes ``gate_verdicts``. Failed series are counted in a warning or, with ``strict``, in a
-    ``GatesFailed`` error, which the command line turns into exit status 1.
+    The error is that of the newest version's run or, failing that, of the newest summary. The other two
+    gates look at the latest forecast call in staging. Missing evidence fails a gate. Writes
+    ``gate_verdicts``. Failed series are counted in a warning or, with ``strict``, in a ``GatesFailed``
+    error, which the command line turns into exit status 1.
     """
     store = ModelStore(spark, out_dir)
     verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
@@ -127,7 +129,10 @@ def write_production_markers(
 def register_best_models(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, registry_name: str = REGISTRY_NAME
 ) -> DataFrame:
-    """Register the winner of every finished run that the registry lacks as its series' next version."""
+    """Register the winner of every finished run that the registry lacks as its series' next version.
+
+    New versions start in stage ``None`` and are numbered in the order in which their runs began.
+    """
     table = _store_with_registry(spark, source, out_dir).registry
     runs = read_input(spark, source, "training_runs")
     added = table.upsert(registry.new_versions(runs, table.read(), registry_name, utc_now()))
@@ -154,13 +159,19 @@ def rollback_production_versions(
 
 
 def latest_model_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the newest version of every registered model, with its stage and the state of its run."""
+    """Find the newest version of every registered model, with its stage and the state of its run.
+
+    Versions compare as numbers, so 10 is newer than 9.
+    """
     newest = registry.newest_versions(read_input(spark, source, "model_versions"))
     return registry.with_run_status(newest, read_input(spark, source, "training_runs"))
 
 
 def registry_audit(spark: SparkSession, source: Source, *, rmse_limit: float = RMSE_LIMIT) -> DataFrame:
-    """Find Production versions that are duplicates, cannot be traced to an error, or exceed the limit."""
+    """Find Production versions that are duplicates, cannot be traced to an error, or exceed the limit.
+
+    ``finding`` is ``superseded``, ``missing_run``, ``no_rmse`` or ``over_limit``.
+    """
     versions = read_input(spark, source, "model_versions")
     return registry.audit(versions, read_input(spark, source, "training_runs"), rmse_limit)
 

@@ -32,16 +32,27 @@ def write_summary_documents(spark: SparkSession, source: Source, out_dir: str |
 
 
 def parse_summary_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Extract the best model's RMSE from every stored summary, or say which level is missing."""
+    """Extract the best model's RMSE from every stored summary, or say which level is missing.
+
+    ``verdict`` is ``unreadable``, ``no_best``, ``best_not_in_metrics``, ``no_rmse`` or ``ok``. A bare
+    NaN does not make a document unreadable, but neither it nor a quoted number counts as an RMSE.
+    """
     return summaries.best_errors(spread_scan(read_input(spark, source, "summary_docs"))).drop("written_at")
 
 
 def model_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the models of each series' current summary by their test error."""
+    """Rank the models of each series' current summary by their test error.
+
+    Models without a usable RMSE come last. A series whose newest summary is unreadable has no rows.
+    """
     return summaries.leaderboard(summaries.current_summaries(read_input(spark, source, "summary_docs")))
 
 
 def status_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each series' stored state: its data summary, best model, noise scale and test predictions."""
+    """Report each series' stored state: its data summary, best model, noise scale and test predictions.
+
+    The figures come from its newest summary. The three lists hold the best model's test months of the
+    latest session, in month order. Nothing is recomputed.
+    """
     current = summaries.current_summaries(read_input(spark, source, "summary_docs"))
     return summaries.status(current, read_tested_models(spark, source, latest_only=True))

@@ -12,7 +12,11 @@ from thermocast.sources.model_store import ModelStore
 
 
 def log_training_runs(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Add the sessions behind the stored test predictions to the run log, once each; return the logged metrics."""
+    """Add the sessions behind the stored test predictions to the run log, once each; return the logged metrics.
+
+    Each model gets a run, under a parent run that holds the winner's metrics as ``best_*``. They go to
+    the model store's ``runs``.
+    """
     store = ModelStore(spark, out_dir)
     now = timestamp(utc_now())
     scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, source))).selectExpr(
@@ -25,17 +29,27 @@ def log_training_runs(spark: SparkSession, source: Source, out_dir: str | None =
 
 
 def training_session_overview(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the run log by session: series trained, model runs, failures and elapsed time."""
+    """Group the run log by session: series trained, model runs, failures and elapsed time.
+
+    A run without a session tag belongs to its parent's session, or else to the null one.
+    """
     return runs.session_overview(read_input(spark, source, "training_runs"))
 
 
 def run_parameter_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the test errors reached with each value of each model setting."""
+    """Compare the test errors reached with each value of each model setting.
+
+    Only finished model runs with a finite RMSE count. Values are compared as the text that was logged.
+    """
     return runs.errors_by_parameter(read_input(spark, source, "training_runs"))
 
 
 def metric_drift_report(
     spark: SparkSession, source: Source, *, worsening_factor: float = 1.25, rmse_limit: float = RMSE_LIMIT
 ) -> DataFrame:
-    """Follow each series' best error from session to session, flagging jumps and changes of winner."""
+    """Follow each series' best error from session to session, flagging jumps and changes of winner.
+
+    ``worsened`` means that the error grew by more than ``worsening_factor``, and ``crossed_limit`` that
+    it went from within the limit to above it.
+    """
     return runs.error_drift(read_input(spark, source, "training_runs"), worsening_factor, rmse_limit)

@@ -1,9 +1,11 @@
-"""A Spark session with the settings these jobs run best under."""
+"""A Spark session with the settings these jobs run best under, and what jobs need to know about any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,3 +24,19 @@ RECOMMENDED_SETTINGS = {
 def get_session(app_name: str = "thermocast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and its resources come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def full_parallelism(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """The session's number of shuffle partitions, raised if that would leave cores idle.
+
+    Spark's own default is meant for a cluster, so a local session that sets none goes by its cores alone.
+    """
+    for_all_cores = tasks_per_core * spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return for_all_cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), for_all_cores)

@@ -12,24 +12,24 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from thermocast.sources.paths import folder_bytes, join_path, list_descending, literal_glob
 
-# To keep reads cheap, a keyed table is written out in full again after this many changes,
-# or as soon as they outweigh both its last full write and this many bytes.
+# To keep reads cheap, a table is written out in full again after this many changes. So is a
+# keyed table as soon as its changes outweigh both its last full write and this many bytes.
 MAX_CHANGES = 100
 MIN_REWRITE_BYTES = 64 << 20
 
-# A lookup of at most this many values is pushed into the scan, which then skips the other row groups.
+# A lookup pushes at most this many values into the scan; if there are more, it pushes their range.
 MAX_PUSHED_VALUES = 200
 
 # Rows of a keyed table also say which write they belong to, and whether they only remove their key.
 _BOOKKEEPING = [StructField("_write", IntegerType()), StructField("_removed", BooleanType())]
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]*)")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|change)(?:-([\w.-]+))?")
 
 
 class _Write(NamedTuple):
@@ -39,7 +39,7 @@ class _Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.label}"
+        return f"{self.number:08d}-{self.kind}" + (f"-{self.label}" if self.label else "")
 
 
 def _newest_writes(spark: SparkSession, path: str, label: str = "", finished: bool = True) -> Iterator[_Write]:
@@ -48,7 +48,7 @@ def _newest_writes(spark: SparkSession, path: str, label: str = "", finished: bo
     for found in list_descending(spark, f"{literal_glob(path)}/*{literal_glob(label)}{marker}"):
         name = _FOLDER_NAME.fullmatch(found.removesuffix(marker).rpartition("/")[2])
         if name and label in ("", name[3]):
-            yield _Write(int(name[1]), name[2], name[3])
+            yield _Write(int(name[1]), name[2], name[3] or "")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -57,6 +57,15 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), F.expr(condition), how)
 
 
+def _covering(keys: DataFrame, name: str) -> Column:
+    """A filter that a scan can skip row groups by, and that every value in one column of ``keys`` passes."""
+    column = F.col(name)
+    values = [row[0] for row in keys.select(name).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(values) <= MAX_PUSHED_VALUES:
+        return column.isNull() | column.isin(values)
+    return column.isNull() | column.between(*keys.agg(F.min(name), F.max(name)).first())
+
+
 @dataclass
 class Table:
     """A stored table. With a ``key``, written rows replace all earlier rows of the same key.
@@ -108,15 +117,14 @@ class Table:
         return self._visible(self._load(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``keys`` in all its columns."""
-        rows = self.read()
+        """The stored rows that agree with a row of ``keys``. Its first column, a number or text, narrows the scan."""
         if not self.exists():
-            return rows
-        leading = keys.columns[0]
-        values = [row[0] for row in keys.select(leading).distinct().take(MAX_PUSHED_VALUES + 1)]
-        if len(values) <= MAX_PUSHED_VALUES and None not in values:
-            rows = rows.where(F.col(leading).isin(values))
-        return _match(rows, keys.distinct(), "left_semi")
+            return self.read()
+        return _match(self.read().where(_covering(keys, keys.columns[0])), keys.distinct(), "left_semi")
+
+    def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """One copy of each row whose id is not stored yet. Rows with the same id must be identical."""
+        return rows.distinct().join(self.lookup(rows.select(id_column)), id_column, "left_anti")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -129,6 +137,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` to a table without a key."""
+        self._rewrite_if_fragmented()
         return self._write(rows.select(*self.schema.names), "change", label)
 
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> DataFrame:
@@ -136,11 +145,9 @@ class Table:
 
         Keys that are in ``replacing`` but not in ``rows`` are removed in the same write.
         """
-        writes = self._current_writes()
-        if self._needs_rewrite(writes):
-            self.overwrite(self.read().sortWithinPartitions(*self.key))
+        self._rewrite_if_fragmented()
         rows = rows.select(*self.schema.names)
-        if replacing is not None and writes:
+        if replacing is not None and self.exists():
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         return self._write(rows, "change", label)
@@ -148,7 +155,7 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
         stored = self.lookup(rows.select(*self.key))
-        return self.upsert(combine(rows.select(*self.schema.names).unionByName(stored)), label)
+        return self.upsert(combine(rows.unionByName(stored.select(*rows.columns))), label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if label and (done := list(_newest_writes(self.spark, self.path, label))):
@@ -163,11 +170,14 @@ class Table:
         writer.save(join_path(self.path, write.folder), self.file_format, partitionBy=list(self.partition_by) or None)
         return self._visible(self._load([write]))
 
-    def _needs_rewrite(self, writes: list[_Write]) -> bool:
-        if len(writes) < 2:
-            return False
-        base, *changes = (folder_bytes(self.spark, join_path(self.path, write.folder)) for write in writes)
-        return len(changes) >= MAX_CHANGES or sum(changes) > max(base, MIN_REWRITE_BYTES)
+    def _rewrite_if_fragmented(self) -> None:
+        writes = self._current_writes()
+        is_fragmented = len(writes) > MAX_CHANGES
+        if self.key and len(writes) > 1 and not is_fragmented:
+            base, *changes = (folder_bytes(self.spark, join_path(self.path, write.folder)) for write in writes)
+            is_fragmented = sum(changes) > max(base, MIN_REWRITE_BYTES)
+        if is_fragmented:
+            self.overwrite(self.read())
 
     def _current_writes(self) -> list[_Write]:
         """The last full write and the changes since."""

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as input files land.
 
-No row is too late and arrival order does not matter, so there are no watermarks. For the
-large feeds, the stored table is itself the state: each batch is merged into it by key.
-Feeds with an id per event keep those ids in Spark's state store, on disk.
+No row is too late and arrival order does not matter, so no watermark could ever clear
+Spark's state store. What a stream must remember therefore lives in its tables on shared
+storage: each batch is reduced by an aggregate, and then merged into them by key.
 
 Calling a job again with the same ``out_dir`` resumes it from its checkpoint. By default a
 job works off what has arrived and returns the table; a ``runner.Pace`` keeps it running.

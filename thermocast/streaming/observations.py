@@ -37,7 +37,11 @@ def _keep_derived(
 def stream_current_observations(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Maintain the table of current monthly values through revisions, redeliveries and late rows."""
+    """Maintain the table of current monthly values through revisions, redeliveries and late rows.
+
+    The table is ``current_months``. ``is_revised`` marks the months that were sent under more than one
+    id.
+    """
     arriving, current = _tracked_months(spark, source, output_folder(spark, out_dir), pace)
     follow(arriving, current, pace, lambda batch, label: current.merge(batch, history.combine_tracked_months, label))
     return current.read()

@@ -1,24 +1,14 @@
 """Run a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from thermocast.sources.store import Table
 
 Step = Callable[[DataFrame], DataFrame]
 
-# State grows with the number of keys, so it belongs on disk rather than on the executors' heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,37 +18,15 @@ class Pace:
     every: str | None = None
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state store settings that the session leaves open, for queries started meanwhile."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def follow(stream: DataFrame, table: Table, pace: Pace, write: Callable[[DataFrame, str], object]) -> None:
-    """Call ``write(batch, label)`` for each batch of ``stream``. The checkpoint lies beside ``table``.
+    """Call ``write(batch, label)`` for each batch of ``stream``, keeping the checkpoint beside ``table``.
 
-    ``write`` must store the batch in ``table`` first, and pass the label to every write it
-    makes. After a stop, the replayed batch then completes the missing writes and repeats none.
+    ``write`` must pass the label to every write it makes. After a stop, the replayed batch
+    then completes the missing writes and repeats none.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch_{batch_id}"
-        if table.has_write(label):
-            # That write will be skipped, but Spark commits a batch's state only when its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        write(batch, label)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(batch, f"batch_{batch_id}"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_defaults(table.spark):
-        query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
+    query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
     try:
         query.awaitTermination()
     finally:

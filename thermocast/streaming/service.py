@@ -1,6 +1,7 @@
 """Follow the service's traffic: forecast requests and the call log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermocast.operators import forecasting, monitoring, requests
 from thermocast.plans.reading import read_history
@@ -10,6 +11,10 @@ from thermocast.sources.store import Table
 from thermocast.sources.workspace import materialize, output_folder
 from thermocast.streaming.runner import Pace, follow
 
+_HOUR_SCHEMA = """hour_start TIMESTAMP_NTZ, deployment STRING, route STRING, n_calls BIGINT, n_errors BIGINT,
+    n_slow BIGINT, n_timed BIGINT, total_latency_ms DOUBLE, mean_latency_ms DOUBLE,
+    error_alert BOOLEAN, latency_alert BOOLEAN"""
+
 
 def stream_forecast_requests(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
@@ -22,12 +27,13 @@ def stream_forecast_requests(
     out = output_folder(spark, out_dir)
     models = read_input(spark, source, "saved_models")
     starts = materialize(forecasting.origins(read_history(spark, source)))
-    arriving = stream_input(spark, source, "forecast_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    arriving = stream_input(spark, source, "forecast_requests", pace.files_per_batch)
     received = Table(spark, f"{out}/received_requests", arriving.schema)
     answered = Table(spark, f"{out}/live_answers", requests.ANSWER_SCHEMA)
 
     def answer(batch: DataFrame, label: str) -> None:
-        resolved = requests.resolve(received.append(batch, label), models)
+        new = received.append(received.unseen(batch, "request_id"), label)
+        resolved = requests.resolve(new, models)
         answered.append(requests.answers(resolved, requests.requested_paths(resolved, models, starts)), label)
 
     follow(arriving, received, pace, answer)
@@ -45,11 +51,21 @@ def stream_service_alerts(
 ) -> DataFrame:
     """Watch calls hour by hour, and alert on errors and on slow forecasts.
 
-    The hours are kept in ``service_hours``, where late calls correct theirs.
+    ``seen_calls`` keeps a redelivered call from counting twice. The hours are kept in
+    ``service_hours``, where late calls correct theirs.
     """
-    calls = stream_input(spark, source, "service_calls", pace.files_per_batch)
-    hours = monitoring.hourly_alerts(calls, latency_limit_ms, alert_percent)
-    path = f"{output_folder(spark, out_dir)}/service_hours"
-    table = Table(spark, path, hours.schema, key=["hour_start", "deployment", "route"])
-    follow(hours, table, pace, table.upsert)
-    return table.read()
+    out = output_folder(spark, out_dir)
+    calls = stream_input(spark, source, "service_calls", pace.files_per_batch).drop("series_id")
+    seen = Table(spark, f"{out}/seen_calls", calls.schema)
+    hours = Table(spark, f"{out}/service_hours", _HOUR_SCHEMA, key=monitoring.HOUR_KEY)
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = [F.sum(column).alias(column) for column in monitoring.HOURLY_TOTALS]
+        return monitoring.with_alerts(totals.groupBy(*monitoring.HOUR_KEY).agg(*sums), alert_percent)
+
+    def count_new_calls(batch: DataFrame, label: str) -> None:
+        new = seen.append(seen.unseen(batch, "call_id"), label)
+        hours.merge(monitoring.hourly_totals(new, latency_limit_ms), add_up, label)
+
+    follow(calls, seen, pace, count_new_calls)
+    return hours.read().drop("n_timed", "total_latency_ms")

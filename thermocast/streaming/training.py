@@ -73,6 +73,14 @@ def stream_prediction_metrics(
     )
 
 
+def _judged(documents: DataFrame, rmse_limit: float) -> DataFrame:
+    return (
+        summaries.best_errors(documents)
+        .withColumn("passed", within_limit("best_rmse", rmse_limit))
+        .withColumn("failure", F.expr("CASE WHEN verdict != 'ok' THEN verdict WHEN NOT passed THEN 'over_limit' END"))
+    )
+
+
 def _as_markers(documents: DataFrame) -> DataFrame:
     """Each judged document as its series' marker would be, had nothing else arrived."""
     return documents.selectExpr(
@@ -107,19 +115,15 @@ def stream_summary_promotions(
     those that fail carry a ``failure``.
     """
     out = output_folder(spark, out_dir)
-    written = stream_input(spark, source, "summary_docs", pace.files_per_batch).dropDuplicates(["summary_id"])
-    judged = (
-        summaries.best_errors(written)
-        .withColumn("passed", within_limit("best_rmse", rmse_limit))
-        .withColumn("failure", F.expr("CASE WHEN verdict != 'ok' THEN verdict WHEN NOT passed THEN 'over_limit' END"))
-    )
-    documents = Table(spark, f"{out}/judged_summaries", judged.schema)
+    written = stream_input(spark, source, "summary_docs", pace.files_per_batch)
+    documents = Table(spark, f"{out}/judged_summaries", _judged(written, rmse_limit).schema)
     markers = Table(spark, f"{out}/live_markers", _MARKER_SCHEMA, key=["series_id"])
 
     def update_markers(batch: DataFrame, label: str) -> None:
-        markers.merge(_as_markers(documents.append(batch, label)), _combine_markers, label)
+        new = documents.append(_judged(documents.unseen(batch, "summary_id"), rmse_limit), label)
+        markers.merge(_as_markers(new), _combine_markers, label)
 
-    follow(judged, documents, pace, update_markers)
+    follow(written, documents, pace, update_markers)
     return markers.read().selectExpr(
         "series_id",
         "live.summary_id",
