@@ -72,12 +72,23 @@ def test_training_from_folders_feeds_the_forecasts_and_reports(run, series_folde
     assert sorted(row["month_start"] for row in steps) == sorted(["2003-05-01", "2003-06-01", "2003-07-01"] * 2)
 
 
-def test_the_merged_monthly_table_stands_in_for_the_feed(run, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job, table", [("upsert_observations", "monthly"), ("stream_current_observations", "current_months")]
+)
+def test_a_stored_monthly_table_stands_in_for_the_feed(run, odd_dir, tmp_path, job, table):
     def lags(*source):
         return sorted(sorted(row.items()) for row in run("calendar_lag_features", *source))
 
-    run("upsert_observations", "--data-dir", odd_dir, "--out-dir", tmp_path)
-    assert lags("--from-monthly", tmp_path) == lags("--data-dir", odd_dir)
+    run(job, "--data-dir", odd_dir, "--out-dir", tmp_path)
+    assert lags("--months-table", tmp_path / table) == lags("--data-dir", odd_dir)
+
+
+def test_a_frame_with_repeated_months_keeps_its_order_as_a_history(run, odd_dir, tmp_path):
+    frame = run("build_frame_from_tables", "--data-dir", odd_dir, "--out-dir", tmp_path)
+    anomalies = {(row["series_id"], row["row_no"]): row["anomaly"] for row in frame}
+    lagged = run("lag_features", "--months-table", tmp_path / "frame", "--out-dir", tmp_path)
+    assert len(lagged) == sum(row["row_no"] >= 12 for row in frame) > 0
+    assert all(row["lag_12"] == anomalies[row["series_id"], row["row_no"]] for row in lagged)
 
 
 def test_a_stream_takes_its_pace_from_the_command_line(run, odd_dir, tmp_path):

@@ -45,12 +45,12 @@ def test_files_without_a_usable_header_are_reported(spark, odd_dir, tmp_path, ki
     months = getattr(ingestion, f"ingest_{kind}_files")(spark, odd_dir, tmp_path)
     rejected = [row for row in file_verdicts(odd_dir, "bad_header") if kind in row[1]]
     assert_rows(read_saved(spark, tmp_path / f"{kind}_rejects"), rejected)
-    assert_rows(read_saved(spark, tmp_path / f"{kind}_months"), tuples(months))
+    assert_rows(read_saved(spark, tmp_path / kind), tuples(months))
 
 
 def test_missing_and_unusable_files_are_reported_beside_the_frame(spark, odd_dir, tmp_path):
     ingestion.build_frame_from_files(spark, odd_dir, tmp_path)
-    assert_rows(read_saved(spark, tmp_path / "file_problems"), file_verdicts(odd_dir, "missing", "bad_header"))
+    assert_rows(read_saved(spark, tmp_path / "frame_rejects"), file_verdicts(odd_dir, "missing", "bad_header"))
 
 
 def test_an_empty_frame_is_an_error_unless_allowed(spark, tmp_path):

@@ -8,7 +8,8 @@ from tests import brute_force as slow
 from tests.odd_tables import MOMENTS, co2_file, temperature_file
 from tests.support import assert_rows, close, failing_write, input_rows, json_lines, tuples, write_input
 from thermocast.functions.dates import utc_now
-from thermocast.plans import forecasts, release
+from thermocast.plans import forecasts, release, training
+from thermocast.sources.inputs import Inputs, read_input
 from thermocast.sources.model_store import ModelStore
 from thermocast.sources.store import read_saved
 
@@ -138,15 +139,23 @@ def test_a_night_over_its_time_limit_promotes_nothing(spark, odd_dir, store):
     assert verdicts and all(row.elapsed_seconds > 0.001 and not row.time_ok for row in verdicts)
 
 
+def test_a_stores_own_runs_do_not_hide_those_of_the_input(spark, odd_dir, store):
+    training.train_and_select_models(spark, odd_dir, store.folder, **QUICK)
+    added = {row.run_id for row in release.register_best_models(spark, odd_dir, store.folder).collect()}
+    finished = [run for run in input_rows(odd_dir, "training_runs") if run["run_status"] == "FINISHED"]
+    parents = [run for run in finished if run["parent_run_id"] is None]
+    assert added == {run["run_id"] for run in parents if dict(run["run_tags"] or []).get("best_model")}
+
+
 def test_production_keeps_serving_the_earlier_model_after_a_failed_gate(spark, tmp_path, store):
     def night(number, values):
         texts = {"data/temperature.csv": temperature_file(values), "data/co2.csv": co2_file(len(values))}
         files = [(2 * number + at, 1, path, MOMENTS[number], text) for at, (path, text) in enumerate(texts.items())]
         write_input(tmp_path, "data_files", files)
-        [row] = release.nightly_train_and_promote(spark, tmp_path, store.folder, **QUICK).collect()
+        files_only = Inputs(tables={"data_files": read_input(spark, tmp_path, "data_files")})
+        [row] = release.nightly_train_and_promote(spark, files_only, store.folder, **QUICK).collect()
         served = forecasts.forecast_production_models(spark, store.as_inputs(), months_ahead=1)
         return row.new_version, row.promoted, *served.select("version", "forecast").first()
 
-    write_input(tmp_path, "model_versions", [])
     assert night(0, [0.25] * 40) == (1, True, 1, 0.25)
     assert night(1, [at**3 % 17 for at in range(40)]) == (2, False, 1, 0.25)

@@ -2,13 +2,17 @@
 
 import random
 import re
+import subprocess
+import sys
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.odd_tables import month
 from tests.support import assert_matches_sql, physical_plan, write_input
 from tests.test_against_sql import EXPECTED
+from thermocast.learners import candidates
 from thermocast.operators import as_of, ordering
 from thermocast.operators.skew import join_skewed
 from thermocast.plans import evaluation, features, forecasts, ingestion, linear, observations, release, tracking
@@ -100,3 +104,8 @@ def test_a_model_name_is_pushed_into_the_scan_and_python_runs_once(spark, sample
     plan = physical_plan(forecasts.noisy_forecast(spark, sample_dir, model_name="Decision Tree"))
     assert "EqualTo(model_name,Decision Tree)" in plan
     assert re.findall(r"\) (\w*Python\w*)", plan) == ["ArrowEvalPython"]
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'thermocast' not in sys.modules"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(candidates.fit), cwd=tmp_path, check=True)

@@ -41,6 +41,7 @@ def test_upserts_and_removals_act_like_a_dictionary_across_full_rewrites(table,
         written += new_rows
         assert_rows(table.read(), sum(expected.values(), []))
     assert len(table.current_labels()) <= 4
+    assert_rows(read_saved(table.spark, table.path), sum(expected.values(), []))
     assert_rows(table.read_all_changes(), written)
 
 

@@ -11,13 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from thermocast.jobs import JOBS, Job
-from thermocast.plans.observations import monthly_table
 from thermocast.plans.release import GatesFailed
 from thermocast.session import get_session
 from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
 from thermocast.sources.folders import read_series_folders
 from thermocast.sources.inputs import Inputs
 from thermocast.sources.model_store import ModelStore
+from thermocast.sources.store import read_saved
 from thermocast.streaming.runner import Pace
 
 EXIT_GATES_FAILED = 1
@@ -55,7 +55,7 @@ def _common_options() -> argparse.ArgumentParser:
     reading = parser.add_argument_group("input")
     reading.add_argument("--data-dir", help="folder of the input tables, each as <name>.parquet")
     reading.add_argument("--from-store", metavar="STORE", help="take histories, models and records from a model store")
-    reading.add_argument("--from-monthly", metavar="FOLDER", help="take histories from where upsert_observations wrote")
+    reading.add_argument("--months-table", metavar="TABLE", help="take histories from a stored frame or monthly table")
     reading.add_argument("--series-folders", metavar="ROOT", help="take the CSV files from ROOT/<series_id>/")
     reading.add_argument("--temperature-path", default=TEMPERATURE_PATH, help="in a series' folder: %(default)s")
     reading.add_argument("--co2-path", default=CO2_PATH, help="in a series' folder: %(default)s")
@@ -87,11 +87,8 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     tables = {}
     if arguments.from_store:
         tables.update(ModelStore(spark, arguments.from_store).as_inputs().tables)
-    if arguments.from_monthly:
-        monthly = monthly_table(spark, arguments.from_monthly)
-        if not monthly.exists():
-            raise ValueError(f"{arguments.from_monthly} holds no table of current months")
-        tables["months"] = monthly.read()
+    if arguments.months_table:
+        tables["months"] = read_saved(spark, arguments.months_table)
     if arguments.series_folders:
         paths = arguments.temperature_path, arguments.co2_path
         tables["data_files"] = read_series_folders(spark, arguments.series_folders, *paths)

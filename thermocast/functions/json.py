@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermocast.functions.numbers import parse_decimal
+from thermocast.functions.numbers import finite
 
 # Everything since the last match, skipping whole strings, up to a bare NaN or Infinity.
 _UP_TO_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
@@ -23,24 +23,24 @@ def parse_document(text: str) -> Column:
     return F.expr(rf"if({text} RLIKE r'\A\s*\{{', try_variant_get(get({complete}, 0), '$[0]'), NULL)")
 
 
-def _of_type(variant: str, path: str, sql_type: str) -> Column:
-    value = f"try_variant_get({variant}, '{path}')"
-    return F.expr(f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)")
+def _if_of_type(variant: str, sql_type: str) -> str:
+    return f"if(schema_of_variant({variant}) = '{sql_type}', CAST({variant} AS {sql_type}), NULL)"
 
 
 def json_number(variant: str, path: str) -> Column:
     """The finite, unquoted number at ``path``, else null."""
-    return parse_decimal(f"to_json(try_variant_get({variant}, '{path}'))")
+    # As JSON text, a quoted number keeps its quotes and so fails the cast.
+    return finite(f"try_cast(to_json(try_variant_get({variant}, '{path}')) AS DOUBLE)")
 
 
 def json_integer(variant: str, path: str) -> Column:
     """The unquoted integer at ``path``, else null."""
-    return _of_type(variant, path, "BIGINT")
+    return F.expr(_if_of_type(f"try_variant_get({variant}, '{path}')", "BIGINT"))
 
 
 def json_string(variant: str, path: str) -> Column:
     """The string at ``path``; null for any other type."""
-    return _of_type(variant, path, "STRING")
+    return F.expr(_if_of_type(f"try_variant_get({variant}, '{path}')", "STRING"))
 
 
 def json_object(variant: str, path: str) -> Column:
@@ -48,9 +48,10 @@ def json_object(variant: str, path: str) -> Column:
     return F.try_variant_get(F.expr(variant), path, "map<string,variant>")
 
 
-def json_array(variant: str, path: str) -> Column:
-    """The array at ``path`` as an array of variants; null for any other type."""
-    return F.try_variant_get(F.expr(variant), path, "array<variant>")
+def json_strings(variant: str, path: str) -> Column:
+    """The array at ``path``, with null for each element that is no string; null for any other type."""
+    elements = f"try_variant_get({variant}, '{path}', 'array<variant>')"
+    return F.expr(f"transform({elements}, element -> {_if_of_type('element', 'STRING')})")
 
 
 def keys_as_written(text: str, field: str) -> Column:

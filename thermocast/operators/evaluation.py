@@ -85,7 +85,10 @@ def comparison_wide(tested: DataFrame) -> DataFrame:
 
 
 def comparison_long(tested: DataFrame) -> DataFrame:
-    """Every test month of a series for each of its models; a month that a model lacks has a null prediction."""
+    """Every test month of a series for each of its models; a month that a model lacks has a null prediction.
+
+    ``tested`` must hold one session per series, so that the lists of models are as short as the candidates.
+    """
     predictions = F.expr("map_from_entries(collect_list(struct(model_name, prediction))) AS predictions")
     return (
         tested.selectExpr("*", "collect_list(model_name) OVER (PARTITION BY series_id) AS model_names")

@@ -45,9 +45,9 @@ def matrix_frame(matrix: DataFrame, catalog: DataFrame, co2: DataFrame) -> DataF
     pairs = join_skewed(sited, readings.hint("merge"), _SITE_YEAR)
     order = ["obs_year", "obs_month", "row_id", "co2_row_id"]
     anomaly = parse_decimal(f"elt(obs_month, {', '.join(MONTH_COLUMNS)})")
-    months = pairs.select("series_id", *order, "co2", anomaly.alias("anomaly")).where("anomaly IS NOT NULL")
+    months = materialize(pairs.select("series_id", *order, "co2", anomaly.alias("anomaly")))
     return (
-        sequence_within(materialize(months), "series_id", order)
+        sequence_within(months.where("anomaly IS NOT NULL"), "series_id", order)
         .withColumns({"row_no": F.col("position"), "month_start": first_of_month()})
         .select(*FRAME_COLUMNS)
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.dates import timestamp
 from thermocast.functions.json import (
-    json_array,
     json_integer,
     json_number,
     json_object,
     json_string,
+    json_strings,
     keys_as_written,
     parse_document,
 )
@@ -59,14 +59,14 @@ def best_errors(documents: DataFrame) -> DataFrame:
 
 def leaderboard(summaries: DataFrame) -> DataFrame:
     """The models of one document per series, ranked by error; ties keep the document's order."""
-    is_listed = "exists(available, name -> schema_of_variant(name) = 'STRING' AND string(name) = model_name)"
+    is_available = "array_contains(available, model_name) IS TRUE AS is_available"
     return (
         _parsed(summaries)
-        .withColumn("available", json_array("document", "$.available_models"))
+        .withColumn("available", json_strings("document", "$.available_models"))
         .select("*", F.posexplode(keys_as_written("summary_json", "metrics")).alias("entry", "model_name"))
         .where("map_contains_key(metrics, model_name)")
         .withColumns({name: json_number("metrics[model_name]", f"$.{name}") for name in _METRICS})
-        .selectExpr("*", "model_name <=> best_model_name AS is_best", f"{is_listed} IS TRUE AS is_available")
+        .selectExpr("*", "model_name <=> best_model_name AS is_best", is_available)
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY series_id ORDER BY rmse NULLS LAST, entry)"))
         .select("series_id", "model_name", "place", "rmse", "mae", "r2", "is_best", "is_available")
     )
@@ -82,7 +82,7 @@ def status(summaries: DataFrame, tested: DataFrame) -> DataFrame:
         json_string("document", "$.summary.end_date").alias("end_date"),
         "best_model_name",
         json_number("document", "$.noise_scale").alias("noise_scale"),
-        F.array_size(json_array("document", "$.available_models")).alias("n_models"),
+        F.array_size(json_strings("document", "$.available_models")).alias("n_models"),
     )
     best_months = "sort_array(flatten(collect_list(if(model_name = best_model_name, months, NULL)))) AS months"
     return (

@@ -10,7 +10,7 @@ from thermocast.operators.trend import check_horizon
 from thermocast.plans.reading import read_history
 from thermocast.settings import MAX_HORIZON, RANDOM_FOREST, REGISTRY_NAME, SEED, SHORT_HORIZON
 from thermocast.sources.inputs import Source, read_input, supplied_table
-from thermocast.sources.store import save
+from thermocast.sources.store import save, save_with_rejects
 from thermocast.sources.workspace import materialize, output_folder, side_by_side
 
 
@@ -22,15 +22,6 @@ def _origins(spark: SparkSession, source: Source) -> DataFrame:
     return forecasting.origins(read_history(spark, source))
 
 
-def _save_with_rejects(forecasts: DataFrame, rejects: DataFrame, out: str) -> DataFrame:
-    stored, _ = side_by_side(
-        forecasts.sparkSession,
-        lambda: save(forecasts, f"{out}/forecasts"),
-        lambda: save(rejects, f"{out}/forecast_rejects"),
-    )
-    return stored
-
-
 def score_saved_models(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Score every saved model on its series' present test rows, one step ahead.
 
@@ -51,7 +42,7 @@ def forecast_best_saved_model(
 ) -> DataFrame:
     """Forecast every series with its best saved model, or the named one.
 
-    Writes ``forecasts``, and the series left out, with the reason, to ``forecast_rejects``.
+    Writes ``forecasts``, and the series left out, with the reason, to ``forecasts_rejects``.
     A horizon out of range or a name that no series has is an error.
     """
     check_horizon(months_ahead)
@@ -59,10 +50,10 @@ def forecast_best_saved_model(
     chosen = scoring.choose_models(models, model_name)
     starts = materialize(_origins(spark, source))
     steps = forecasting.forecast(chosen, starts, months_ahead)
-    return _save_with_rejects(
+    return save_with_rejects(
         steps.select("series_id", "step_no", "month_start", "model_name", "co2", "forecast"),
         forecasting.unforecastable(models, starts, model_name),
-        output_folder(spark, out_dir),
+        f"{output_folder(spark, out_dir)}/forecasts",
     )
 
 
@@ -77,8 +68,8 @@ def forecast_production_models(
     """Forecast every series with the model behind its Production version, so that gates and rollbacks take effect.
 
     A model store keeps the very model that each version registered. Plain input tables hold
-    one model per name, and the one that the version's run names is used. Writes ``forecasts``,
-    and the live versions that cannot be served to ``forecast_rejects``.
+    one model per name, and the one that the version's run names is used. Writes
+    ``production_forecasts``, and the live versions that cannot be served to ``unserved_versions``.
     """
     check_horizon(months_ahead)
     out = output_folder(spark, out_dir)
@@ -91,8 +82,8 @@ def forecast_production_models(
         models = archive.hint("merge").join(live, ["series_id", "session_id", "model_name"])
     steps = forecasting.path_steps(forecasting.with_path(models, _origins(spark, source), months_ahead), "version")
     columns = ["series_id", "version", "model_name", "step_no", "month_start", "co2", "forecast"]
-    served = save(steps.select(*columns), f"{out}/forecasts")
-    save(live.join(served.where("step_no = 1"), "series_id", "left_anti"), f"{out}/forecast_rejects")
+    served = save(steps.select(*columns), f"{out}/production_forecasts")
+    save(live.join(served.where("step_no = 1"), "series_id", "left_anti"), f"{out}/unserved_versions")
     return served
 
 
@@ -107,17 +98,17 @@ def forecast_tail(
 ) -> DataFrame:
     """Show the last months of the named model's forecast.
 
-    Writes ``forecasts``, and the series that lack the model or enough history to ``forecast_rejects``.
+    Writes ``forecast_tail``, and the series that lack the model or enough history to ``forecast_tail_rejects``.
     """
     check_horizon(months_ahead)
     models = read_input(spark, source, "saved_models")
     starts = materialize(_origins(spark, source))
     steps = forecasting.forecast(models.where(F.col("model_name") == model_name), starts, months_ahead)
     tail = steps.where(F.col("step_no") > months_ahead - n_months)
-    return _save_with_rejects(
+    return save_with_rejects(
         tail.select("series_id", "step_no", "month_start", "obs_year", "obs_month", "co2", "forecast"),
         forecasting.unforecastable(models, starts, model_name),
-        output_folder(spark, out_dir),
+        f"{output_folder(spark, out_dir)}/forecast_tail",
     )
 
 

@@ -7,21 +7,18 @@ from thermocast.operators import deliveries, matrix
 from thermocast.operators.skew import spread_scan
 from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
 from thermocast.sources.inputs import Source, read_checked_input, read_input, require_columns
-from thermocast.sources.store import save
-from thermocast.sources.workspace import output_folder, side_by_side
+from thermocast.sources.store import save, save_with_rejects
+from thermocast.sources.workspace import output_folder
 
 
-def _ingest(spark: SparkSession, source: Source, file_path: str, value_name: str, out_prefix: str) -> DataFrame:
+def _ingest(spark: SparkSession, source: Source, file_path: str, value_name: str, table: str) -> DataFrame:
     """Save the monthly rows of each series' newest file at one path, and the files that cannot be parsed."""
     delivered = read_input(spark, source, "data_files").where(F.col("file_path") == file_path)
     rejects = deliveries.file_problems(delivered, [file_path]).where("problem IS NOT NULL")
     months = deliveries.parse_files(deliveries.newest_files(delivered, [file_path])).selectExpr(
         "series_id", "line_no", "obs_year", "obs_month", f"value AS {value_name}"
     )
-    stored, _ = side_by_side(
-        spark, lambda: save(months, f"{out_prefix}_months"), lambda: save(rejects, f"{out_prefix}_rejects")
-    )
-    return stored
+    return save_with_rejects(months, rejects, table)
 
 
 def ingest_temperature_files(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -29,7 +26,7 @@ def ingest_temperature_files(spark: SparkSession, source: Source, out_dir: str |
 
     The header may follow one title line, and its columns may come in any order. A cell that is no plain
     decimal, such as ``***``, gives a null ``anomaly``. An older delivery never stands in. Writes
-    ``temperature_months``, and files without a usable header to ``temperature_rejects``.
+    ``temperature``, and files without a usable header to ``temperature_rejects``.
     """
     return _ingest(spark, source, TEMPERATURE_PATH, "anomaly", f"{output_folder(spark, out_dir)}/temperature")
 
@@ -38,7 +35,7 @@ def ingest_co2_files(spark: SparkSession, source: Source, out_dir: str | None =
     """Read each series' newest commented CO2 CSV into monthly rows.
 
     The value comes from the column ``monthly_average``, else ``average``, else ``co2``. Lines without a
-    valid year and month are skipped, while placeholders such as -99.99 are kept. Writes ``co2_months``,
+    valid year and month are skipped, while placeholders such as -99.99 are kept. Writes ``co2``,
     and files without a usable header to ``co2_rejects``.
     """
     return _ingest(spark, source, CO2_PATH, "co2", f"{output_folder(spark, out_dir)}/co2")
@@ -60,17 +57,17 @@ def build_frame_from_files(
     """Join each series' two files into its monthly frame.
 
     Only months with a number in both files are kept, and a month that repeats gives a row per pairing.
-    Writes ``frame``, and missing or unusable files to ``file_problems``. A frame without any row points
+    Writes ``frame``, and missing or unusable files to ``frame_rejects``. A frame without any row points
     at a broken delivery, and is an error unless ``allow_empty``.
     """
     out = output_folder(spark, out_dir)
     delivered = read_input(spark, source, "data_files")
     months = deliveries.monthly_frame(deliveries.newest_files(delivered)).drop("temperature_file_id", "co2_file_id")
     problems = deliveries.file_problems(delivered).where("problem IS NOT NULL")
-    frame, _ = side_by_side(spark, lambda: save(months, f"{out}/frame"), lambda: save(problems, f"{out}/file_problems"))
+    frame = save_with_rejects(months, problems, f"{out}/frame")
     require_columns(frame, deliveries.FRAME_COLUMNS, "The monthly frame")
     if not allow_empty and frame.isEmpty():
-        raise ValueError(f"No series has a month with both a temperature and a CO2 value; see {out}/file_problems")
+        raise ValueError(f"No series has a month with both a temperature and a CO2 value; see {out}/frame_rejects")
     return frame
 
 

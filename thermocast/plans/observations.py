@@ -15,11 +15,6 @@ _MONTHLY_SCHEMA = """series_id BIGINT, month_start DATE, obs_id BIGINT, anomaly
     received_at TIMESTAMP_NTZ, change_kind STRING"""
 
 
-def monthly_table(spark: SparkSession, folder: str | None) -> Table:
-    """The table of current months that :func:`upsert_observations` keeps in ``folder``."""
-    return Table(spark, f"{output_folder(spark, folder)}/monthly", _MONTHLY_SCHEMA, key=history.MONTH_KEY)
-
-
 def upsert_observations(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, received_since: str = "2025-07-01"
 ) -> DataFrame:
@@ -31,7 +26,7 @@ def upsert_observations(
     """
     feed = read_input(spark, source, "observations")
     is_new = F.col("received_at") >= timestamp(received_since)
-    table = monthly_table(spark, out_dir)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/monthly", _MONTHLY_SCHEMA, key=history.MONTH_KEY)
     table.create_if_absent(history.current_months(feed.where(~is_new)).withColumn("change_kind", F.lit("kept")))
     arrived = feed.where(is_new)
     table.upsert(history.newer_than_stored(arrived, table.lookup(arrived.select(*history.MONTH_KEY))))

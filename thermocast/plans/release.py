@@ -14,7 +14,7 @@ from thermocast.functions.dates import utc_now
 from thermocast.operators import forecasting, gates, registry, scoring
 from thermocast.plans.sessions import TrainingSession
 from thermocast.settings import CLASSIC_MODELS, LATENCY_LIMIT_MS, REGISTRY_NAME, RMSE_LIMIT
-from thermocast.sources.inputs import Source, read_input
+from thermocast.sources.inputs import Source, data_folder, read_input, supplied_table
 from thermocast.sources.model_store import ModelStore
 from thermocast.sources.store import save
 
@@ -26,8 +26,10 @@ class GatesFailed(RuntimeError):
 
 
 def _store_with_registry(spark: SparkSession, source: Source, out_dir: str | None) -> ModelStore:
+    """The store in ``out_dir``. If it has no registry yet, that starts from the versions that the source offers."""
     store = ModelStore(spark, out_dir)
-    if not store.registry.exists():
+    offers_versions = data_folder(source) or supplied_table(source, "model_versions") is not None
+    if offers_versions and not store.registry.exists():
         versions = read_input(spark, source, "model_versions")
         store.registry.overwrite(versions.withColumn("model_name", F.expr("string(NULL)")))
     return store

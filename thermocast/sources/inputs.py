@@ -30,8 +30,13 @@ def supplied_table(source: Source, name: str) -> DataFrame | None:
     return source.tables.get(name) if isinstance(source, Inputs) else None
 
 
+def data_folder(source: Source) -> str | os.PathLike | None:
+    """The folder from which ``source`` takes the tables that it does not supply, if it has one."""
+    return source.folder if isinstance(source, Inputs) else source
+
+
 def _table_path(source: Source, name: str) -> str:
-    folder = source.folder if isinstance(source, Inputs) else source
+    folder = data_folder(source)
     if not folder:
         raise ValueError(f"This job needs the table {name}; give the folder that holds {name}.parquet")
     return join_path(literal_glob(os.fspath(folder)), f"{name}.parquet")

@@ -12,6 +12,9 @@ from thermocast.sources.schemas import FITTED_MODEL, INPUT_SCHEMAS, SUMMARY_DOCU
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import output_folder
 
+# A store numbers its runs from here on, so that they cannot be mistaken for those of the input's run log.
+_LAST_FOREIGN_RUN_ID = 10**15
+
 # JSON files spell out missing values as null.
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -38,7 +41,7 @@ class ModelStore:
 
     @cached_property
     def frames(self) -> Table:
-        """The history each series' models were trained on, ordered by ``row_no``."""
+        """Each series' history when its models were trained or loaded, ordered by ``row_no``."""
         schema = "series_id BIGINT, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE"
         return Table(self.spark, self.path("frames"), schema, key=["series_id"])
 
@@ -93,8 +96,9 @@ class ModelStore:
         return self.models.upsert(models.withColumns(absent), label)
 
     def taken_run_ids(self) -> DataFrame:
-        """Every ``run_id`` that the run log or the registry mentions."""
-        return self.runs.read().select("run_id").unionByName(self.registry.read().select("run_id"))
+        """Every ``run_id`` that the run log or the registry mentions, and the last that is left to other logs."""
+        reserved = self.spark.sql(f"SELECT {_LAST_FOREIGN_RUN_ID}L AS run_id")
+        return reserved.union(self.runs.read().select("run_id")).union(self.registry.read().select("run_id"))
 
     def as_inputs(self, folder: str | None = None) -> Inputs:
         """The store's present content as a source for other jobs; any further tables come from ``folder``.

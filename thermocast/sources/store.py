@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from thermocast.sources.paths import folder_bytes, join_path, list_descending, literal_glob
+from thermocast.sources.workspace import side_by_side
 
 # To keep reads cheap, a table is written out in full again after this many changes. So is a
 # keyed table as soon as its changes outweigh both its last full write and this many bytes.
@@ -27,7 +28,8 @@ MIN_REWRITE_BYTES = 64 << 20
 MAX_PUSHED_VALUES = 200
 
 # Rows of a keyed table also say which write they belong to, and whether they only remove their key.
-_BOOKKEEPING = [StructField("_write", IntegerType()), StructField("_removed", BooleanType())]
+# The metadata of `_write` names the key, so that readers need to know only the path.
+_BOOKKEEPING = StructType([StructField("_write", IntegerType()), StructField("_removed", BooleanType())])
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)(?:-([\w.-]+))?")
 
@@ -165,7 +167,7 @@ class Table:
         if not _FOLDER_NAME.fullmatch(write.folder):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.key:
-            rows = rows.withColumn("_write", F.lit(write.number))
+            rows = rows.select("*", F.lit(write.number).alias("_write", metadata={"key": list(self.key)}))
         writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(join_path(self.path, write.folder), self.file_format, partitionBy=list(self.partition_by) or None)
         return self._visible(self._load([write]))
@@ -208,10 +210,19 @@ def save(rows: DataFrame, path: str, label: str = "", file_format: str = "parque
     return Table(rows.sparkSession, path, rows.schema, file_format=file_format).overwrite(rows, label)
 
 
+def save_with_rejects(rows: DataFrame, rejects: DataFrame, path: str) -> DataFrame:
+    """:func:`save` rows at ``path`` and, at the same time, what was left out of them at ``<path>_rejects``."""
+    stored, _ = side_by_side(rows.sparkSession, lambda: save(rows, path), lambda: save(rejects, f"{path}_rejects"))
+    return stored
+
+
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet rows that :func:`save` last stored at ``path``."""
+    """The present rows of the Parquet table that a job or a stream keeps at ``path``."""
     path = join_path(path)
     newest = next(_newest_writes(spark, path), None)
-    if newest is None or newest.kind != "full":
-        raise ValueError(f"{path} holds no saved result; tables that are kept by changes are read through Table")
-    return spark.read.parquet(join_path(literal_glob(path), newest.folder))
+    if newest is None:
+        raise ValueError(f"{path} holds no saved result")
+    stored = spark.read.parquet(join_path(literal_glob(path), newest.folder)).schema
+    key = stored["_write"].metadata["key"] if "_write" in stored.names else ()
+    schema = StructType([column for column in stored if column.name not in _BOOKKEEPING.names])
+    return Table(spark, path, schema, key).read()
