@@ -74,7 +74,9 @@ def test_boosting_without_sampling_equals_trees_fitted_one_after_another():
         assert walked(intercept, forest, rows[:size]) == pytest.approx(fitted)
 
 
-def test_each_forest_tree_reproduces_its_own_bootstrap_sample():
+@pytest.mark.parametrize("samples_at_once", [20_000, 3000])
+def test_each_forest_tree_reproduces_its_own_bootstrap_sample(monkeypatch, samples_at_once):
+    monkeypatch.setattr(trees, "_FOREST_SAMPLES", samples_at_once)
     inputs, target, sizes = series_block(100)
     [intercept], forests = trees.fit_forest(inputs, target, sizes, n_estimators=200, random_state=42)
     leaves = [[slow.leaf_reached(*tree, row) for row in inputs[0]] for tree in slow.unpack(**forests[0].as_py())]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.metrics import TIE_DECIMALS, candidate_rank, error_metrics, residual_spread
 from thermocast.functions.numbers import finite
+from thermocast.operators.skew import shuffled
 from thermocast.settings import ALL_MODELS
 
 SESSION_KEY = ["series_id", "session_id"]
@@ -85,16 +86,23 @@ def comparison_wide(tested: DataFrame) -> DataFrame:
 
 
 def comparison_long(tested: DataFrame) -> DataFrame:
-    """Every test month of a series for each of its models; a month that a model lacks has a null prediction.
-
-    ``tested`` must hold one session per series, so that the lists of models are as short as the candidates.
-    """
-    predictions = F.expr("map_from_entries(collect_list(struct(model_name, prediction))) AS predictions")
-    return (
-        tested.selectExpr("*", "collect_list(model_name) OVER (PARTITION BY series_id) AS model_names")
-        .selectExpr("series_id", "model_name", "model_names", "inline(months)")
+    """Every test month of a series for each of its models; a month that a model lacks has a null prediction."""
+    actuals = (
+        tested_months(tested)
         .groupBy("series_id", "month_start")
-        .agg(F.expr("max(actual) AS actual"), F.expr("first(model_names) AS model_names"), predictions)
-        .selectExpr("*", "explode(model_names) AS model_name")
-        .selectExpr("series_id", "month_start", "model_name", "actual", "predictions[model_name] AS prediction")
+        .agg(F.max("actual").alias("actual"))
+        .groupBy("series_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(month_start, actual))) AS actuals"))
+    )
+    own_then_lacking = "concat(months.month_start, array_except(map_keys(actuals), months.month_start))"
+    return (
+        tested.join(shuffled(actuals), "series_id")
+        .selectExpr("*", f"posexplode({own_then_lacking}) AS (at, month_start)")
+        .selectExpr(
+            "series_id",
+            "month_start",
+            "model_name",
+            "actuals[month_start] AS actual",
+            "get(months, at).prediction AS prediction",
+        )
     )

@@ -16,8 +16,8 @@ from thermocast.functions.noise import normal_draws
 from thermocast.functions.udf import call_once
 from thermocast.learners.blocks import lengths, nested, padded_numbers, structs, unpadded
 from thermocast.learners.prediction import Models, per_model
-from thermocast.operators.scoring import join_models, model_struct
-from thermocast.operators.skew import spread_series
+from thermocast.operators.scoring import model_struct
+from thermocast.operators.skew import shuffled, spread_series
 from thermocast.operators.trend import CURVE_COLUMNS, check_horizon, fit_trend, trend_at, with_future_month
 from thermocast.settings import LAGS, LONGEST_LAG, SEED, SMOKE_HORIZON
 
@@ -58,7 +58,7 @@ def _paths(saved: pa.Array, start: pa.Array, noise: pa.Array) -> pa.Array:
 def _started(models: DataFrame, starts: DataFrame, horizon: int | Column) -> DataFrame:
     """Models beside their series' origin and the ``horizon``. Series with too short a history drop out."""
     horizon = horizon if isinstance(horizon, Column) else F.lit(check_horizon(horizon))
-    return join_models(spread_series(starts.where(_CAN_FORECAST)), models).withColumn("horizon", horizon)
+    return spread_series(starts.where(_CAN_FORECAST)).join(shuffled(models), "series_id").withColumn("horizon", horizon)
 
 
 def with_path(models: DataFrame, starts: DataFrame, horizon: int | Column, noise_seed: int | None = None) -> DataFrame:

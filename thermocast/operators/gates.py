@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.metrics import logged_rmse
 from thermocast.functions.numbers import within_limit
-from thermocast.operators.registry import newest_versions
+from thermocast.operators.registry import newest_versions, with_run
 from thermocast.operators.skew import latest
 from thermocast.operators.summaries import best_errors, current_summaries
 
@@ -18,11 +18,7 @@ def newest_errors(
     catalog: DataFrame, versions: DataFrame, runs: DataFrame, documents: DataFrame, registry_name: str
 ) -> DataFrame:
     """Per catalogued series, its newest model's ``rmse``: from the registry's run, else from the current summary."""
-    registered = (
-        newest_versions(versions, registry_name)
-        .join(runs.select("run_id", logged_rmse().alias("run_rmse")), "run_id")
-        .select("series_id", "latest_version", "run_rmse")
-    )
+    registered = with_run(newest_versions(versions, registry_name), runs, logged_rmse().alias("run_rmse"))
     source = "CASE WHEN run_rmse IS NOT NULL THEN 'registry' WHEN best_rmse IS NOT NULL THEN 'summary' END"
     return (
         catalog.join(registered, "series_id", "left")

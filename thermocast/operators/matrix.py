@@ -7,7 +7,7 @@ from thermocast.functions.dates import first_of_month, is_valid_month, is_valid_
 from thermocast.functions.numbers import is_finite, parse_decimal
 from thermocast.operators.deliveries import FRAME_COLUMNS
 from thermocast.operators.ordering import sequence_within
-from thermocast.operators.skew import join_skewed
+from thermocast.operators.skew import join_skewed, shuffled
 from thermocast.settings import MISSING_MARKER, MONTH_NAMES
 from thermocast.sources.schemas import MONTH_COLUMNS
 from thermocast.sources.workspace import materialize
@@ -42,7 +42,7 @@ def matrix_frame(matrix: DataFrame, catalog: DataFrame, co2: DataFrame) -> DataF
     """
     readings = _joinable_co2(co2).selectExpr(*_SITE_YEAR, "obs_month", "row_id AS co2_row_id", "average AS co2")
     sited = join_skewed(matrix, catalog.select("series_id", "site_id"), ["series_id"])
-    pairs = join_skewed(sited, readings.hint("merge"), _SITE_YEAR)
+    pairs = join_skewed(sited, shuffled(readings), _SITE_YEAR)
     order = ["obs_year", "obs_month", "row_id", "co2_row_id"]
     anomaly = parse_decimal(f"elt(obs_month, {', '.join(MONTH_COLUMNS)})")
     months = materialize(pairs.select("series_id", *order, "co2", anomaly.alias("anomaly")))
@@ -75,7 +75,7 @@ def clean_co2(co2: DataFrame) -> DataFrame:
 
 def quarantined_co2(co2: DataFrame, clean: DataFrame) -> DataFrame:
     """The rows that are not in ``clean``, as loaded, with the reason as ``verdict``."""
-    rejected = _with_co2_flaw(co2.join(clean, "row_id", "left_anti"))
+    rejected = _with_co2_flaw(co2.join(shuffled(clean), "row_id", "left_anti"))
     return rejected.withColumn("verdict", F.expr("coalesce(flaw, 'superseded')")).drop("flaw")
 
 

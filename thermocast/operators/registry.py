@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocast.functions.dates import timestamp
 from thermocast.functions.metrics import logged_rmse
 from thermocast.operators.ordering import sequence_within, with_new_ids
 from thermocast.operators.runs import FINISHED_SESSION, STARTING_ORDER
-from thermocast.operators.skew import join_skewed, latest
+from thermocast.operators.skew import join_skewed, latest, shuffled
 
 _MODEL_KEY = ["series_id", "registry_name"]
 _IS_LIVE = "stage_name = 'Production'"
@@ -37,9 +37,14 @@ def newest_versions(versions: DataFrame, registry_name: str | None = None) -> Da
     )
 
 
+def with_run(versions: DataFrame, runs: DataFrame, *facts: Column | str) -> DataFrame:
+    """Add ``facts`` about the run behind each version; null where that run is unknown."""
+    return join_skewed(versions, shuffled(runs.select("run_id", *facts)), ["run_id"], "left")
+
+
 def with_run_status(newest: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give :func:`newest_versions` the status of the run behind them; null if that run is unknown."""
-    return join_skewed(newest, runs.select("run_id", "run_status"), ["run_id"], "left").select(
+    """Give :func:`newest_versions` the status of the run behind them."""
+    return with_run(newest, runs, "run_status").select(
         *_MODEL_KEY, "latest_version", "stage_name", "run_id", "run_status", "n_versions", "production_version"
     )
 
@@ -47,8 +52,14 @@ def with_run_status(newest: DataFrame, runs: DataFrame) -> DataFrame:
 def live_versions(versions: DataFrame, runs: DataFrame, registry_name: str) -> DataFrame:
     """Each series' highest Production version, with the session and the winning model of the run behind it."""
     live = latest(numbered(versions, registry_name).where(_IS_LIVE), ["series_id"], ["version"], ["run_id"])
-    winners = runs.selectExpr("run_id", "run_tags['session_id'] AS session_id", "run_tags['best_model'] AS model_name")
-    return join_skewed(live, winners, ["run_id"], "left").select("series_id", "version", "session_id", "model_name")
+    winner = F.expr("run_tags['session_id'] AS session_id"), F.expr("run_tags['best_model'] AS model_name")
+    return with_run(live, runs, *winner).select("series_id", "version", "session_id", "model_name")
+
+
+def models_of(live: DataFrame, models: DataFrame) -> DataFrame:
+    """The models that :func:`live_versions` name. Where models record their session, that must match too."""
+    keys = [key for key in ("series_id", "session_id", "model_name") if key in models.columns]
+    return shuffled(models).join(live, keys)
 
 
 def new_versions(runs: DataFrame, versions: DataFrame, registry_name: str, created_at: datetime) -> DataFrame:
@@ -107,12 +118,12 @@ def audit(versions: DataFrame, runs: DataFrame, rmse_limit: float) -> DataFrame:
     """One row per live version and finding: superseded, untraceable to a run or an error, or over the limit."""
     live = numbered(versions).where(_IS_LIVE)
     highest = live.groupBy(*_MODEL_KEY).agg(F.max("version").alias("highest"))
-    errors = runs.select("run_id", F.lit(True).alias("has_run"), logged_rmse().alias("rmse"))
+    run_facts = F.lit(True).alias("has_run"), logged_rmse().alias("rmse")
     findings = f"""array(if(version < highest, 'superseded', NULL),
                          CASE WHEN has_run IS NULL THEN 'missing_run' WHEN rmse IS NULL THEN 'no_rmse'
                               WHEN rmse > {float(rmse_limit)!r}D THEN 'over_limit' END)"""
     return (
-        join_skewed(join_skewed(live, highest, _MODEL_KEY), errors, ["run_id"], "left")
+        with_run(join_skewed(live, highest, _MODEL_KEY), runs, *run_facts)
         .selectExpr("version_id", f"explode({findings}) AS finding", *_MODEL_KEY, "version_text", "rmse")
         .where("finding IS NOT NULL")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermocast.operators.forecasting import with_path
 from thermocast.operators.scoring import BEST_FIRST
-from thermocast.operators.skew import join_skewed
+from thermocast.operators.skew import join_skewed, shuffled
 from thermocast.operators.trend import CURVE_COLUMNS
 from thermocast.settings import MAX_HORIZON
 
@@ -43,7 +43,7 @@ def requested_paths(resolved: DataFrame, models: DataFrame, starts: DataFrame) -
         .agg(F.expr("collect_set(struct(model_used, months_used)) AS asked"))
     )
     wanted = (
-        models.hint("merge")
+        shuffled(models)
         .join(asked, "series_id")
         .withColumn("horizons", F.expr("filter(asked, request -> request.model_used = model_name).months_used"))
         .where("size(horizons) > 0")

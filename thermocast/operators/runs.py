@@ -8,7 +8,7 @@ from thermocast.functions.metrics import logged_rmse, model_family
 from thermocast.functions.numbers import finite
 from thermocast.operators.evaluation import SESSION_KEY
 from thermocast.operators.ordering import sequence_within, with_new_ids
-from thermocast.operators.skew import join_skewed
+from thermocast.operators.skew import join_skewed, shuffled
 
 FINISHED_SESSION = "parent_run_id IS NULL AND run_status = 'FINISHED'"
 STARTING_ORDER = ["started_at", "run_id"]
@@ -66,7 +66,7 @@ def session_overview(runs: DataFrame) -> DataFrame:
     facts = ["parent_run_id", "series_id", "run_status", "started_at", "ended_at"]
     runs = runs.withColumn("session_id", F.expr("run_tags['session_id']"))
     tagged = runs.where("session_id IS NOT NULL")
-    parents = tagged.selectExpr("run_id AS parent_run_id", "session_id")
+    parents = shuffled(tagged.selectExpr("run_id AS parent_run_id", "session_id"))
     inheriting = join_skewed(runs.where("session_id IS NULL").select(*facts), parents, ["parent_run_id"], "left")
     model_seconds = F.sum(F.when(F.expr("parent_run_id IS NOT NULL"), seconds_between("started_at", "ended_at")))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermocast.functions.udf import call_once
 from thermocast.learners.blocks import lengths, padded, unpadded
 from thermocast.learners.prediction import Models, per_model
+from thermocast.operators.skew import shuffled
 from thermocast.settings import FEATURES
 
 BEST_FIRST = ["test_rmse", "model_id"]
@@ -22,15 +23,6 @@ def model_struct(models: DataFrame) -> Column:
     return F.struct(*(part for part in _MODEL_PARTS if part in models.columns))
 
 
-def join_models(series: DataFrame, models: DataFrame) -> DataFrame:
-    """Join a table with one row per series to the series' models.
-
-    Trees compress so well that their files look small enough to broadcast long after they
-    have stopped fitting in memory, so this is always a shuffled join.
-    """
-    return series.join(models.hint("merge"), "series_id")
-
-
 def _place() -> Column:
     return F.row_number().over(Window.partitionBy("series_id").orderBy(*BEST_FIRST))
 
@@ -83,7 +75,9 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("model_name
     """
     months = F.expr(f"collect_list(struct(month_start, anomaly, {', '.join(FEATURES)})) AS months")
     return (
-        join_models(rows.groupBy("series_id").agg(months), models)
+        rows.groupBy("series_id")
+        .agg(months)
+        .join(shuffled(models), "series_id")
         .withColumn("predictions", call_once(_predict, "ARRAY<DOUBLE>", model_struct(models), "months"))
         .selectExpr("*", "posexplode(predictions) AS (at, prediction)")
         .selectExpr(

@@ -30,6 +30,15 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_route")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that must never be broadcast.
+
+    Spark judges a table by its files. Trees, maps and runs of ids compress so well that they
+    look small enough to broadcast long after they have stopped fitting in memory.
+    """
+    return rows.hint("merge")
+
+
 def spread_series(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     """Partition by series for a step that costs far more than its size suggests.
 

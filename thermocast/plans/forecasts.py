@@ -76,10 +76,7 @@ def forecast_production_models(
     versions = read_input(spark, source, "model_versions")
     live = registry.live_versions(versions, read_input(spark, source, "training_runs"), registry_name)
     archive = supplied_table(source, "model_archive")
-    if archive is None:
-        models = read_input(spark, source, "saved_models").hint("merge").join(live, ["series_id", "model_name"])
-    else:
-        models = archive.hint("merge").join(live, ["series_id", "session_id", "model_name"])
+    models = registry.models_of(live, read_input(spark, source, "saved_models") if archive is None else archive)
     steps = forecasting.path_steps(forecasting.with_path(models, _origins(spark, source), months_ahead), "version")
     columns = ["series_id", "version", "model_name", "step_no", "month_start", "co2", "forecast"]
     served = save(steps.select(*columns), f"{out}/production_forecasts")

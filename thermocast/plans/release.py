@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.dates import utc_now
 from thermocast.operators import forecasting, gates, registry, scoring
+from thermocast.operators.skew import shuffled
 from thermocast.plans.sessions import TrainingSession
 from thermocast.settings import CLASSIC_MODELS, LATENCY_LIMIT_MS, REGISTRY_NAME, RMSE_LIMIT
 from thermocast.sources.inputs import Source, data_folder, read_input, supplied_table
@@ -46,7 +47,7 @@ def _run_gates(
     versions = store.registry.read() if store.registry.exists() else read_input(spark, source, "model_versions")
     runs = read_input(spark, source, "training_runs")
     if store.runs.exists():
-        runs = runs.join(store.runs.read(), "run_id", "left_anti").unionByName(store.runs.read())
+        runs = runs.join(shuffled(store.runs.read()), "run_id", "left_anti").unionByName(store.runs.read())
     catalog = read_input(spark, source, "series_catalog")
     errors = gates.newest_errors(catalog, versions, runs, read_input(spark, source, "summary_docs"), registry_name)
     verdicts = gates.verdicts(errors, read_input(spark, source, "service_calls"), rmse_limit, latency_limit_ms)

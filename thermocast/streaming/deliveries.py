@@ -34,4 +34,4 @@ def stream_frame_from_files(
     delivered = stream_input(spark, source, "data_files", pace.files_per_batch)
     files = Table(spark, f"{out}/newest_files", delivered.schema, key=_FILE_KEY)
     inputs = delivered.where(F.col("file_path").isin(*INPUT_PATHS))
-    return follow_series(inputs, files, _newest, _frame, f"{out}/live_frame", pace)
+    return follow_series(inputs, files, pace, combine=_newest, derive=_frame, results_path=f"{out}/live_frame")

@@ -27,11 +27,19 @@ def _tracked_months(spark: SparkSession, source: Source, folder: str, pace: Pace
 
 
 def _keep_derived(
-    spark: SparkSession, source: Source, folder: str, pace: Pace, derive: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, source: Source, folder: str, pace: Pace, derive: Callable[..., DataFrame], *static: DataFrame
 ) -> DataFrame:
-    """Keep ``derive(current months)`` stored in ``folder``."""
+    """Keep ``derive(current months, *static)`` stored in ``folder``."""
     arriving, current = _tracked_months(spark, source, folder, pace)
-    return follow_series(arriving, current, history.combine_tracked_months, derive, f"{folder}/results", pace)
+    return follow_series(
+        arriving,
+        current,
+        pace,
+        combine=history.combine_tracked_months,
+        derive=derive,
+        results_path=f"{folder}/results",
+        static=static,
+    )
 
 
 def stream_current_observations(
@@ -65,12 +73,12 @@ def stream_next_month_forecast(
 
     A series whose history falls under twelve rows loses its forecast.
     """
-    models = scoring.best_models(read_input(spark, source, "saved_models"))
 
-    def next_month(current: DataFrame) -> DataFrame:
-        return forecasting.next_month(models, forecasting.origins(history.usable_months(current)))
+    def next_month(current: DataFrame, models: DataFrame) -> DataFrame:
+        return forecasting.next_month(scoring.best_models(models), forecasting.origins(history.usable_months(current)))
 
-    return _keep_derived(spark, source, f"{output_folder(spark, out_dir)}/next_month", pace, next_month)
+    folder = f"{output_folder(spark, out_dir)}/next_month"
+    return _keep_derived(spark, source, folder, pace, next_month, read_input(spark, source, "saved_models"))
 
 
 def stream_residual_alerts(
@@ -80,10 +88,10 @@ def stream_residual_alerts(
 
     A late or revised month changes later rows' lags, so its series' alerts are corrected or withdrawn.
     """
-    models = scoring.best_models(read_input(spark, source, "saved_models"))
 
-    def alerts(current: DataFrame) -> DataFrame:
+    def alerts(current: DataFrame, models: DataFrame) -> DataFrame:
         rows = modelling_rows(spread_series(history.usable_months(current)))
-        return scoring.residual_alerts(rows, models, n_sigmas)
+        return scoring.residual_alerts(rows, scoring.best_models(models), n_sigmas)
 
-    return _keep_derived(spark, source, f"{output_folder(spark, out_dir)}/residual_alerts", pace, alerts)
+    folder = f"{output_folder(spark, out_dir)}/residual_alerts"
+    return _keep_derived(spark, source, folder, pace, alerts, read_input(spark, source, "saved_models"))

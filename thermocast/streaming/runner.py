@@ -1,14 +1,12 @@
 """Run a stream into stored tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from thermocast.sources.store import Table
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,20 +31,36 @@ def follow(stream: DataFrame, table: Table, pace: Pace, write: Callable[[DataFra
         query.stop()
 
 
+def only_series(table: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of the ``touched`` series. For a small batch, Spark finds them without shuffling the table."""
+    return table.join(touched, "series_id", "left_semi")
+
+
 def follow_series(
-    stream: DataFrame, state: Table, combine: Step, derive: Step, results_path: str, pace: Pace
+    stream: DataFrame,
+    state: Table,
+    pace: Pace,
+    *,
+    combine: Callable[[DataFrame], DataFrame],
+    derive: Callable[..., DataFrame],
+    results_path: str,
+    static: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Merge ``stream`` into ``state`` by ``combine``, keep ``derive(state)`` stored, and return it.
+    """Merge ``stream`` into ``state`` by ``combine``, keep ``derive(state, *static)`` stored, and return it.
 
     ``derive`` must treat series independently: a batch recomputes only those it touches.
     """
-    results = Table(state.spark, results_path, derive(state.read()).schema, key=["series_id"])
+    results = Table(state.spark, results_path, derive(state.read(), *static).schema, key=["series_id"])
 
     def refresh(batch: DataFrame, label: str) -> None:
         changed = state.merge(batch, combine, label)
         touched = changed.select("series_id").distinct()
-        is_whole_state = state.current_labels() == [label]
-        results.upsert(derive(changed if is_whole_state else state.lookup(touched)), label, replacing=touched)
+        if state.current_labels() == [label]:
+            # The first batch is the whole state.
+            derived = derive(changed, *static)
+        else:
+            derived = derive(state.lookup(touched), *(only_series(table, touched) for table in static))
+        results.upsert(derived, label, replacing=touched)
 
     follow(stream, state, pace, refresh)
     return results.read()

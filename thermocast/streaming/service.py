@@ -9,7 +9,7 @@ from thermocast.settings import LATENCY_LIMIT_MS
 from thermocast.sources.inputs import Source, read_input, stream_input
 from thermocast.sources.store import Table
 from thermocast.sources.workspace import materialize, output_folder
-from thermocast.streaming.runner import Pace, follow
+from thermocast.streaming.runner import Pace, follow, only_series
 
 _HOUR_SCHEMA = """hour_start TIMESTAMP_NTZ, deployment STRING, route STRING, n_calls BIGINT, n_errors BIGINT,
     n_slow BIGINT, n_timed BIGINT, total_latency_ms DOUBLE, mean_latency_ms DOUBLE,
@@ -33,8 +33,11 @@ def stream_forecast_requests(
 
     def answer(batch: DataFrame, label: str) -> None:
         new = received.append(received.unseen(batch, "request_id"), label)
-        resolved = requests.resolve(new, models)
-        answered.append(requests.answers(resolved, requests.requested_paths(resolved, models, starts)), label)
+        touched = new.select("series_id").distinct()
+        own_models = only_series(models, touched)
+        resolved = requests.resolve(new, own_models)
+        paths = requests.requested_paths(resolved, own_models, only_series(starts, touched))
+        answered.append(requests.answers(resolved, paths), label)
 
     follow(arriving, received, pace, answer)
     return answered.read().drop("mean_forecast")
