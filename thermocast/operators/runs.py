@@ -17,7 +17,7 @@ STARTING_ORDER = ["started_at", "run_id"]
 def unlogged(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The scores whose series and session have no parent run yet."""
     logged = runs.where("parent_run_id IS NULL").selectExpr("series_id", "run_tags['session_id'] AS session_id")
-    return scores.join(logged, SESSION_KEY, "left_anti")
+    return scores.join(shuffled(logged), SESSION_KEY, "left_anti")
 
 
 def run_records(scores: DataFrame, taken_ids: DataFrame, started_at: Column, ended_at: Column) -> DataFrame:
