@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermocast.llm.batches import per_text
 from thermocast.llm.columns import column, text_or_empty
 from thermocast.llm.sampling import bounded_sample
-from thermocast.llm.word_vectors import POOLED_WIDTH, learn_word_vectors, pool_documents
+from thermocast.llm.word_vectors import POOLED_PARTS, POOLED_WIDTH, learn_word_vectors, pool_documents
 from thermocast.settings import SEED
 
 MIN_SCORE = 0.3
@@ -151,8 +151,9 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _train(pooled: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Network:
     """Minimise the log loss by stochastic gradient descent with momentum and a falling rate."""
-    means, scales, width = pooled.mean(axis=0), pooled.std(axis=0) + 0.01, pooled.shape[1]
-    hidden_weights = random.normal(0, width**-0.5, (width, HIDDEN_UNITS))
+    # A whole pooled vector gets the variance of one single figure, or its many entries would drown those.
+    means, scales = pooled.mean(axis=0), (pooled.std(axis=0) + 0.01) * np.sqrt(np.repeat(POOLED_PARTS, POOLED_PARTS))
+    hidden_weights = random.normal(0, POOLED_WIDTH**-0.5, (POOLED_WIDTH, HIDDEN_UNITS))
     output_weights = random.normal(0, HIDDEN_UNITS**-0.5, HIDDEN_UNITS)
     hidden_biases, output_bias = np.zeros(HIDDEN_UNITS), np.zeros(1)
     parameters = [hidden_weights, hidden_biases, output_weights, output_bias]

@@ -25,8 +25,10 @@ DIMENSIONS = 64
 INDEX_SIGNS = (1, -1, 1, -1)
 WINDOW = 2
 
-# A pooled document: the mean and the spread of its words' vectors, the length of each, and its log word count.
-POOLED_WIDTH = 2 * DIMENSIONS + 3
+# A pooled document: the mean and the spread of its words' vectors, the length of each, how alike the vectors
+# are at each distance within the window, and its log word count.
+POOLED_PARTS = (DIMENSIONS, DIMENSIONS, 1, 1, *[1] * WINDOW, 1)
+POOLED_WIDTH = sum(POOLED_PARTS)
 
 # Partial sums cross the shuffle in this many slices of the table.
 _SLICES = 128
@@ -65,16 +67,22 @@ def pool_documents(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     words, offsets = split_words(texts)
     buckets = hash_buckets(words, BUCKETS)
     sums, squares = np.zeros((2, len(texts), DIMENSIONS))
+    likeness = np.zeros((len(texts), WINDOW))
     for row, (first, end) in enumerate(pairwise(offsets.tolist())):
         for start in range(first, end, _WORDS_AT_ONCE):
-            members = vectors.take(buckets[start : min(start + _WORDS_AT_ONCE, end)], axis=0)
+            with_next = vectors.take(buckets[start : min(start + _WORDS_AT_ONCE + WINDOW, end)], axis=0)
+            members = with_next[:_WORDS_AT_ONCE]
             sums[row] += np.einsum("ij->j", members)
             squares[row] += np.einsum("ij,ij->j", members, members)
+            for step in range(1, WINDOW + 1):
+                later = with_next[step : step + _WORDS_AT_ONCE]
+                likeness[row, step - 1] += np.einsum("ij,ij->j", members[: len(later)], later).sum()
+    likeness /= np.maximum(squares.sum(axis=1, keepdims=True), 1)
     counts = np.diff(offsets)[:, None]
     means = sums / np.maximum(counts, 1)
     spreads = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
     lengths = [np.linalg.norm(pooled, axis=1, keepdims=True) for pooled in (means, spreads)]
-    return np.hstack([means, spreads, *lengths, np.log1p(counts)])
+    return np.hstack([means, spreads, *lengths, likeness, np.log1p(counts)])
 
 
 def _index_places(seed: int) -> np.ndarray:
