@@ -29,6 +29,8 @@ KINDS: dict[str, tuple[Callable[[str, int, int, int], parsers.Match | None], Ite
     "ip": (parsers.ipv4, [f".{digit}" for digit in digits]),
     "card": (parsers.card, list(digits)),
     "phone": (parsers.phone, [f"+{digit}" for digit in digits]),
+    "card_in_run": (parsers.card_in_run, list(digits)),
+    "phone_in_run": (parsers.phone_in_run, [f"+{digit}" for digit in digits]),
     "local_phone": (parsers.local_phone, _spellings("tel:", "phone:", "telephone:", "mobile:", "fax:")),
     "ipv6": (parsers.ipv6, [f":{digit}" for digit in hexdigits]),
     "login": (parsers.url_login, ["://"]),

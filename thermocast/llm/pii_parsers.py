@@ -60,6 +60,12 @@ def _digits_in(span: str) -> list[int]:
     return [int(char) for char in span if char in DIGITS]
 
 
+def _is_card_number(span: str) -> bool:
+    number = _digits_in(span)
+    checksum = sum(number[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
+    return 13 <= len(number) <= 19 and checksum % 10 == 0
+
+
 def _is_inside_word(text: str, start: int) -> bool:
     return start > 0 and text[start - 1].isalnum()
 
@@ -83,9 +89,15 @@ def ipv4(text: str, start: int, end: int, floor: int) -> Match | None:
 def card(text: str, start: int, end: int, floor: int) -> Match:
     """From a digit: digits with single spaces or hyphens between them, valid if 13 to 19 pass Luhn's check."""
     last = _joined_runs(text, start, DIGITS, " -")[-1]
-    number = _digits_in(text[start:last])
-    checksum = sum(number[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
-    return Match(start, last, 13 <= len(number) <= 19 and checksum % 10 == 0)
+    return Match(start, last, _is_card_number(text[start:last]))
+
+
+def card_in_run(text: str, start: int, end: int, floor: int) -> Match:
+    """From a digit: an unbroken card number next to further numbers, all of which ``card`` takes for one."""
+    last = _right(text, start, DIGITS)
+    sides = text[max(start - 2, 0) : start][::-1], text[last : last + 2]
+    has_neighbour = any(len(side) == 2 and side[0] in " -" and side[1] in DIGITS for side in sides)
+    return Match(start, last, has_neighbour and _is_card_number(text[start:last]))
 
 
 def phone(text: str, start: int, end: int, floor: int) -> Match | None:
@@ -94,6 +106,15 @@ def phone(text: str, start: int, end: int, floor: int) -> Match | None:
     return Match(start, last, 9 <= len(_digits_in(text[start:last])) <= 15) if last >= end + 2 else None
 
 
+def phone_in_run(text: str, start: int, end: int, floor: int) -> Match | None:
+    """Where ``phone`` runs on into further numbers: the part up to the first space that follows 9 to 15 digits."""
+    run = phone(text, start, end, floor)
+    if run is None or run.is_valid:
+        return None
+    digit_ends = [position + 1 for position in range(start, run.end) if text[position] in DIGITS]
+    return next((Match(start, last) for last in digit_ends[8:15] if text[last] == " "), None)
+
+
 def local_phone(text: str, start: int, end: int, floor: int) -> Match | None:
     """After a cue such as ``tel:``: a number of 7 to 15 digits without a country code."""
     first = _right(text, end, AROUND_ASSIGNMENT)
