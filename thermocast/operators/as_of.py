@@ -14,45 +14,28 @@ from thermocast.operators.ordering import sequence_within
 from thermocast.operators.skew import join_skewed, latest
 from thermocast.sources.workspace import materialize
 
-# A series with more moments than this is searched by time bucket rather than moment by moment.
-BUSY_SERIES_MOMENTS = 32
-
-# Only this many of the busiest series get buckets, which bounds the broadcast. Results are exact either way.
-MAX_BUSY_SERIES = 100_000
-
 
 def _ordered_moments(probes: DataFrame, probe_id: str) -> DataFrame:
-    """Add each probe's ``position`` in its series, the ``previous`` moment and the level of a block that spans all."""
+    """Add each probe's ``position`` in its series, their number, and the level of a block that spans them all."""
     counts = probes.groupBy("series_id").agg(F.count("*").alias("n_moments"))
-    ordered = sequence_within(probes, "series_id", ["moment", probe_id], {"previous": ("moment", 1)})
+    ordered = sequence_within(probes, "series_id", ["moment", probe_id])
     top_level = F.expr("if(n_moments = 1, 0, length(bin(n_moments - 1)))")
     return join_skewed(ordered, counts, ["series_id"]).withColumn("top_level", top_level)
 
 
-def _bucket(moment: str) -> str:
-    """SQL for the bucket of a time in its series' grid; 0 without a grid, or in one that spans no time."""
-    offset, span = (f"double(CAST({end} - grid_start AS DECIMAL(18, 6)))" for end in (moment, "grid_end"))
-    return f"if(n_buckets IS NULL, 0, coalesce(width_bucket({offset}, 0, {span}, n_buckets), 0))"
-
-
 def _first_moment_after(observations: DataFrame, moments: DataFrame) -> DataFrame:
-    """Give each observation the ``position`` of the first moment at which it had been received."""
-    grids = F.broadcast(
-        moments.where(f"n_moments > {BUSY_SERIES_MOMENTS}")
-        .groupBy("series_id")
-        .agg(F.min("moment").alias("grid_start"), F.max("moment").alias("grid_end"), F.count("*").alias("n_buckets"))
-        .orderBy(F.desc("n_buckets"), "series_id")
-        .limit(MAX_BUSY_SERIES)
-    )
-
-    def bucketed(rows: DataFrame, buckets: str) -> DataFrame:
-        return rows.join(grids, "series_id", "left").selectExpr(*rows.columns, f"{buckets} AS bucket")
-
-    arrivals = bucketed(observations, _bucket("received_at"))
-    waits = moments.where("previous IS DISTINCT FROM moment")
-    waits = bucketed(waits, f"explode(sequence({_bucket('previous')}, {_bucket('moment')}))")
-    during_wait = "received_at <= moment AND (previous IS NULL OR received_at > previous)"
-    return join_skewed(arrivals, waits, ["series_id", "bucket"]).where(during_wait)
+    """Give each observation the ``position`` of the first moment at which it had been received.
+
+    That is the number of earlier moments: its place among observations and moments, less that among observations.
+    """
+    distinct = materialize(observations.select(*MONTH_KEY, *REVISION_ORDER, "anomaly", "co2").distinct())
+    arrivals = sequence_within(distinct, "series_id", REVISION_ORDER).withColumn("is_moment", F.lit(False))
+    pauses = moments.selectExpr("series_id", "moment AS received_at", "position", "true AS is_moment")
+    events = arrivals.unionByName(pauses, allowMissingColumns=True).withColumnRenamed("position", "own_place")
+    merged = sequence_within(events, "series_id", ["received_at", "is_moment", "own_place"])
+    placed = merged.where("NOT is_moment").withColumn("position", F.expr("position - own_place"))
+    spans = moments.where("position = 0").select("series_id", "n_moments", "top_level")
+    return join_skewed(placed, spans, ["series_id"]).where("position < n_moments")
 
 
 def _block_totals(observations: DataFrame, moments: DataFrame) -> DataFrame:
