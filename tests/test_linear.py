@@ -79,14 +79,15 @@ def test_pooled_candidates_are_ranked_by_held_out_error_and_saved(spark, sample_
     train, test = all_examples(sample_dir)
     mean = fmean(row.actual for row in train)
     error_of_mean = slow.errors([row.actual for row in test], [mean] * len(test))[0]
-    ranked = pooled.pooled_model_leaderboard(spark, sample_dir, tmp_path, n_trees=3).orderBy("place").collect()
+    ranked = pooled.pooled_model_leaderboard(spark, sample_dir, tmp_path).orderBy("place").collect()
     by_name = {row.model_name: row for row in ranked}
-    assert by_name.keys() == set(CLASSIC_MODELS)
+    assert by_name.keys() == set(CLASSIC_MODELS) - {"Random Forest"}
     assert [row.rmse for row in ranked] == sorted(row.rmse for row in ranked)
     assert all(row.n_test == len(test) and row.rmse < 0.7 * error_of_mean for row in ranked)
     assert by_name["Linear Regression"][3:] == pytest.approx(slow.model_errors(slow.linear_model(train), test)[:3])
     saved = PipelineModel.load(read_saved(spark, tmp_path / "pooled_leaderboard").first().model_path)
-    assert saved.stages[-1].getNumTrees == 3
+    tree, boosted = saved.stages[-2:]
+    assert (tree.depth, tree.getMaxBins(), boosted.getNumTrees, boosted.getMaxBins()) == (5, 1024, 200, 1024)
 
 
 def test_pooled_model(spark, data_dir, tmp_path):

@@ -36,6 +36,34 @@ CLASSIC_MODELS = (LINEAR, DECISION_TREE, RANDOM_FOREST, GRADIENT_BOOSTING)
 NEURAL_MODELS = (DENSE_NET, CONV_NET, GRAPH_NET)
 ALL_MODELS = CLASSIC_MODELS + NEURAL_MODELS
 
+# Hyperparameters of every candidate. A network takes one step per epoch, over the rows of all series.
+CANDIDATE_SETTINGS = {
+    LINEAR: {"fit_intercept": True},
+    DECISION_TREE: {"max_depth": 5, "random_state": SEED},
+    RANDOM_FOREST: {"n_estimators": 200, "random_state": SEED},
+    GRADIENT_BOOSTING: {
+        "n_estimators": 200,
+        "max_depth": 4,
+        "learning_rate": 0.05,
+        "subsample": 0.9,
+        "colsample": 0.9,
+        "leaf_l2": 1.0,
+        "random_state": SEED,
+    },
+    **dict.fromkeys(
+        NEURAL_MODELS,
+        {
+            "optimizer": "adam",
+            "loss": "mse",
+            "learning_rate": 0.02,
+            "epochs_max": 100,
+            "patience": 20,
+            "validation_split": 0.1,
+            "random_state": SEED,
+        },
+    ),
+}
+
 # Forecast horizons, in months.
 MAX_HORIZON = 300
 SHORT_HORIZON = 60
