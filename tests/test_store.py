@@ -1,8 +1,10 @@
 """Stored tables: whole writes, replacement by key, repeated writes, and the folders they go to."""
 
 import random
+from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -103,6 +105,26 @@ def test_a_lookup_pushes_its_values_or_their_range_into_the_scan(table, rows, mo
     assert_rows(table.lookup(keys), [(1, 1), (3, 3)])
 
 
+def test_a_merge_reads_only_the_files_of_its_series(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    months = spark.range(40_000).selectExpr("id % 400 AS id", "add_months(DATE '2000-01-01', id DIV 400) AS day", "1L AS n")
+    table = Table(spark, tmp_path, months.schema, ["id", "day"], clustered=True)
+    table.overwrite(months)
+
+    # Blanking the data pages of all other files, but not their footers, makes any read of them fail.
+    others = [file for file in tmp_path.glob("*/*.parquet") if 7 not in pq.read_table(file)["id"].to_pylist()]
+    for file in others:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert len(others) == 7
+
+    batch = months.where("id = 7 AND day = DATE '2003-05-01'")
+    assert "LessThanOrEqual(day,2003-05-01)" in physical_plan(table.lookup(batch.select("id", "day")))
+    merged = table.merge(batch, lambda both: both.groupBy("id", "day").agg(F.sum("n").alias("n")))
+    assert_rows(merged, [(7, date(2003, 5, 1), 2)])
+
+
 def test_a_label_cannot_lead_out_of_the_table(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.upsert(rows((1, 1)), "../elsewhere")

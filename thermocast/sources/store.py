@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,13 +60,15 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), F.expr(condition), how)
 
 
-def _covering(keys: DataFrame, name: str) -> Column:
-    """A filter that a scan can skip row groups by, and that every value in one column of ``keys`` passes."""
-    column = F.col(name)
-    values = [row[0] for row in keys.select(name).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+def _covering(keys: DataFrame) -> Column:
+    """A filter that a scan can skip files, row groups and pages by, and that every row of ``keys`` passes."""
+    first = keys.columns[0]
+    limits = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
+    tests = {name: F.col(name).between(*map(F.lit, ends)) for name, ends in zip(keys.columns, limits)}
+    values = [row[0] for row in keys.select(first).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
     if len(values) <= MAX_PUSHED_VALUES:
-        return column.isNull() | column.isin(values)
-    return column.isNull() | column.between(*keys.agg(F.min(name), F.max(name)).first())
+        tests[first] = F.col(first).isin(values)
+    return reduce(and_, (F.col(name).isNull() | test for name, test in tests.items()))
 
 
 @dataclass
@@ -74,6 +77,9 @@ class Table:
 
     Every write returns its rows as stored. A write with a ``label`` happens at most once,
     which makes rerunning a job or replaying a stream's batch safe.
+
+    A table that is merged into should be ``clustered``. Each file then holds one range of the first
+    key column, sorted by the others, so a lookup of a few series or months skips most of the table.
     """
 
     spark: SparkSession
@@ -83,6 +89,7 @@ class Table:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    clustered: bool = False
 
     def __post_init__(self) -> None:
         self.path = join_path(self.path)
@@ -113,16 +120,21 @@ class Table:
             changed = _match(changed, last_changes, "left_semi")
         return self._visible(unchanged.unionByName(changed))
 
+    def read_write(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored."""
+        return self._visible(self._load(list(_newest_writes(self.spark, self.path, label))))
+
     def read_all_changes(self) -> DataFrame:
         """Every row that was ever appended or upserted, including those replaced since."""
         changes = [write for write in _newest_writes(self.spark, self.path) if write.kind == "change"]
         return self._visible(self._load(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``. Its first column, a number or text, narrows the scan."""
+        """The stored rows that agree with a row of ``keys``, whose numbers, texts and dates narrow the scan."""
         if not self.exists():
             return self.read()
-        return _match(self.read().where(_covering(keys, keys.columns[0])), keys.distinct(), "left_semi")
+        narrowing = keys.select(*(name for name, kind in keys.dtypes if not kind.startswith("timestamp")))
+        return _match(self.read().where(_covering(narrowing)), keys.distinct(), "left_semi")
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """One copy of each row whose id is not stored yet. Rows with the same id must be identical."""
@@ -145,11 +157,14 @@ class Table:
     def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``.
 
-        Keys that are in ``replacing`` but not in ``rows`` are removed in the same write.
+        Other keys that are in ``replacing``, which may have only some key columns, are removed in the same write.
         """
         self._rewrite_if_fragmented()
         rows = rows.select(*self.schema.names)
         if replacing is not None and self.exists():
+            given = [name for name in self.key if name in replacing.columns]
+            if len(given) < len(self.key):
+                replacing = _match(self.read(), replacing.select(*given), "left_semi")
             removals = replacing.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         return self._write(rows, "change", label)
@@ -160,12 +175,14 @@ class Table:
         return self.upsert(combine(rows.unionByName(stored.select(*rows.columns))), label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if label and (done := list(_newest_writes(self.spark, self.path, label))):
-            return self._visible(self._load(done))
+        if label and self.has_write(label):
+            return self.read_write(label)
         last_started = next(_newest_writes(self.spark, self.path, finished=False), None)
         write = _Write(last_started.number + 1 if last_started else 0, kind, label)
         if not _FOLDER_NAME.fullmatch(write.folder):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        if self.clustered:
+            rows = rows.repartitionByRange(self.key[0]).sortWithinPartitions(*self.key[1:], self.key[0])
         if self.key:
             rows = rows.select("*", F.lit(write.number).alias("_write", metadata={"key": list(self.key)}))
         writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -23,7 +23,7 @@ from thermocast.streaming.runner import Pace, follow, follow_series
 def _tracked_months(spark: SparkSession, source: Source, folder: str, pace: Pace) -> tuple[DataFrame, Table]:
     """The stream of arriving months, and the table in ``folder`` that they are merged into."""
     arriving = history.as_tracked_months(stream_input(spark, source, "observations", pace.files_per_batch))
-    return arriving, Table(spark, f"{folder}/current_months", arriving.schema, key=history.MONTH_KEY)
+    return arriving, Table(spark, f"{folder}/current_months", arriving.schema, history.MONTH_KEY, clustered=True)
 
 
 def _keep_derived(

@@ -117,7 +117,7 @@ def stream_summary_promotions(
     out = output_folder(spark, out_dir)
     written = stream_input(spark, source, "summary_docs", pace.files_per_batch)
     documents = Table(spark, f"{out}/judged_summaries", _judged(written, rmse_limit).schema)
-    markers = Table(spark, f"{out}/live_markers", _MARKER_SCHEMA, key=["series_id"])
+    markers = Table(spark, f"{out}/live_markers", _MARKER_SCHEMA, key=["series_id"], clustered=True)
 
     def update_markers(batch: DataFrame, label: str) -> None:
         new = documents.append(_judged(documents.unseen(batch, "summary_id"), rmse_limit), label)
