@@ -10,6 +10,7 @@ from itertools import count
 from statistics import fmean, pstdev, pvariance
 from typing import NamedTuple
 
+from tests.plain_networks import predict_logged
 from tests.support import input_rows, run_sql, tuples
 from thermocast.plans.ingestion_sql import FRAME_FROM_FILES
 
@@ -166,6 +167,8 @@ def leaf_reached(nodes, root, inputs):
 
 
 def predict(model, inputs):
+    if model.get("layers"):
+        return predict_logged(model, inputs)
     leaves = [leaf_reached(nodes, root, inputs) for nodes, root in trees_of(model)]
     return model["intercept"] + _dot(model["weights"], inputs) + sum(leaves)
 

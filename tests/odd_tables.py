@@ -45,6 +45,14 @@ def co2_file(n_months, start_year=2000):
     return "\n".join(["year,month,average", *lines])
 
 
+def deliver(folder, night, values_by_series):
+    """Add both files of each series to the folder's deliveries. A later ``night`` replaces an earlier one."""
+    files = [(series, "data/temperature.csv", temperature_file(values)) for series, values in values_by_series.items()]
+    files += [(series, "data/co2.csv", co2_file(len(values))) for series, values in values_by_series.items()]
+    rows = [(100 * night + at, series, path, MOMENTS[night], text) for at, (series, path, text) in enumerate(files)]
+    write_input(folder, "data_files", rows)
+
+
 def wandering(draw, n_months, step=0.1):
     """Anomalies that depend on the month before."""
     values = [0.5]
@@ -178,6 +186,47 @@ def saved_models(draw):
     return rows
 
 
+def random_network(draw, name):
+    """Scaling statistics and layers. The graph layer's two kernels have no bias."""
+    shapes = {
+        "ANN": [(5, 64), (64, 32), (32, 1)],
+        "CNN": [(2, 32), (128, 32), (32, 1)],
+        "GCN": [(1, 16), (5, 5), (80, 16), (16, 1)],
+    }
+    layers = []
+    for at, (n_rows, n_columns) in enumerate(shapes[name]):
+        bias, *kernel = ([draw.gauss(0, 0.15) for _ in range(n_columns)] for _ in range(n_rows + 1))
+        layers.append({"kernel": kernel, "bias": [] if name == "GCN" and at < 2 else bias})
+    return [2005.0, 6.5, 390.0, 0.5, 0.5], [6.0, 3.5, 20.0, 0.4, draw.choice([0.0, 0.4])], layers
+
+
+def saved_networks(draw):
+    names = ["ANN", "CNN", "GCN"] * 6
+    rows = [(at, 11 + at // 3 * 3, name, *random_network(draw, name)) for at, name in enumerate(names)]
+    return [*rows, (99, 24, "ANN", None, *random_network(draw, "ANN")[1:])]
+
+
+def run_models(draw):
+    owners, rows = {run_id: series for _, series, _, _, run_id, *_ in table("model_versions")[::-1] if run_id}, []
+    for run_id, series in owners.items():
+        name, weights, trees, network = draw.choice([*MODEL_NAMES, "ANN", "CNN", "GCN"]), [0.0] * 5, [], ([], [], [])
+        if name == MODEL_NAMES[0]:
+            weights[3] = 0.5
+        elif name in MODEL_NAMES:
+            trees = [random_tree(draw, 3) for _ in range(3)]
+        else:
+            network = random_network(draw, name)
+        if draw.random() < 0.9:
+            rows.append((run_id, series, f"session {run_id % 7}", name, 0.2, 0.1, 0.0, weights, trees, *network))
+    return rows
+
+
+def production_markers(draw):
+    saved = {series: (name, error) for _, series, name, _, error, *_ in table("saved_models")}
+    strays = {5: ("decision tree", 0.2), 7: (None, None), 14: ("CNN", NAN), 99: ("Random Forest", 0.3)}
+    return [(series, *model, MOMENTS[0]) for series, model in (saved | strays).items() if series % 4]
+
+
 def predictions(draw):
     names, rows = [*MODEL_NAMES, "ANN", "CNN", "GCN", "ann", "Zeta", "Élan", ""], []
     for series in SERIES:
@@ -297,6 +346,9 @@ TABLES = {
     "co2_monthly": co2_monthly,
     "observations": observations,
     "saved_models": saved_models,
+    "saved_networks": saved_networks,
+    "run_models": run_models,
+    "production_markers": production_markers,
     "test_predictions": predictions,
     "training_runs": training_runs,
     "model_versions": model_versions,
@@ -307,10 +359,15 @@ TABLES = {
 }
 
 
-def write_all(folder, seed=0):
+def table(name):
+    """The rows of one table."""
+    return TABLES[name](random.Random(f"{name} 0"))
+
+
+def write_all(folder):
     """Write every table, shuffled and divided into three files."""
     for name, build in TABLES.items():
-        draw = random.Random(f"{name} {seed}")
+        draw = random.Random(f"{name} 0")
         rows = build(draw)
         draw.shuffle(rows)
         for part in range(3):

@@ -1,11 +1,11 @@
-"""The three networks written out layer by layer, and trained one series at a time in double precision.
+"""The three networks written out layer by layer, and trained on all rows in one process.
 
-Only the random draws (initial weights, shuffles and dropout) are shared with the library.
+Only the random draws (initial weights and dropout) are shared with the library.
 """
 
 import numpy as np
 
-from thermocast.learners.networks import ARCHITECTURES, initial_parameters
+from thermocast.learners.networks import ARCHITECTURES
 
 # Per network: the L2 penalties of its first two layers, and the dropout rates after them.
 PENALTIES = {"ANN": (0.01, 0.01), "CNN": (0.001, 0), "GCN": (0, 0)}
@@ -24,9 +24,9 @@ def first_layer(name, weights, x):
             "filter_bias": up.sum(axis=(0, 1)),
         }
     lifted = x[:, :, None] * filters
-    return np.einsum("ij,rif->rjf", weights["mixing"], lifted), lambda up: {
-        "filters": np.einsum("ij,ri,rjf->f", weights["mixing"], x, up),
-        "mixing": np.einsum("rif,rjf->ij", lifted, up),
+    return np.einsum("ji,rif->rjf", weights["mixing"], lifted), lambda up: {
+        "filters": np.einsum("ji,ri,rjf->f", weights["mixing"], x, up),
+        "mixing": np.einsum("rif,rjf->ji", lifted, up),
     }
 
 
@@ -49,41 +49,48 @@ def run(name, weights, x, y=0.0, keep=(1, 1)):
     return prediction, loss, slopes
 
 
-def train(name, x, y):
-    """The best weights that Adam finds in 100 epochs, stopping after 20 without gain on the last tenth of the rows."""
+def train(name, x, y, is_held, n_epochs):
+    """The weights, after any of ``n_epochs`` steps of Adam or none, with the least loss on the held-back rows."""
     net = ARCHITECTURES[name]
-    initial = net.layers(initial_parameters(net, 42)[None])
-    weights = {layer: matrices[0].astype(float) for layer, matrices in initial.items()}
-    mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    n_fit = max(1, len(x) * 9 // 10)
-    held = slice(min(n_fit, len(x) - 1), None)
-    best_loss, best_epoch, best, step = np.inf, 0, weights, 0
-    for epoch in range(1, 101):
-        shuffler, dropper = np.random.default_rng([42, epoch]).spawn(2)
-        order = np.argsort(shuffler.random(n_fit))
-        for rows in np.split(order, range(16, n_fit, 16)):
-            keep = [
-                (dropper.random((16, units)) >= rate)[: len(rows)] / (1 - rate) if rate else 1
-                for units, rate in zip(weights["hidden"].shape, DROPOUT[name])
-            ]
-            step += 1
-            size = 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for layer, slope in run(name, weights, x[rows], y[rows], keep)[2].items():
-                mean[layer] = 0.9 * mean[layer] + 0.1 * slope
-                square[layer] = 0.999 * square[layer] + 0.001 * slope**2
-                weights[layer] = weights[layer] - size * mean[layer] / (np.sqrt(square[layer]) + 1e-7)
-        loss = run(name, weights, x[held], y[held])[1]
-        if loss < best_loss:
-            best_loss, best_epoch, best = loss, epoch, dict(weights)
-        elif epoch - best_epoch == 20:
-            break
-    return best
-
-
-def predictions(name, training, test):
-    """The predictions for training and test examples, with inputs standardised on the former."""
-    x = np.array([row.inputs for row in training + test])
-    seen = x[: len(training)]
-    is_constant = np.ptp(seen, axis=0) == 0
-    x = (x - np.where(is_constant, seen[0], seen.mean(axis=0))) / np.where(is_constant, 1, seen.std(axis=0))
-    return run(name, train(name, x[: len(training)], np.array([row.actual for row in training])), x)[0]
+    seen = [net.layers(net.initial_parameters(42))]
+    mean, square = dict.fromkeys(seen[0], 0.0), dict.fromkeys(seen[0], 0.0)
+    for step in range(1, n_epochs + 1):
+        weights, dropper = dict(seen[-1]), np.random.default_rng([42, step - 1, 0])
+        keep = [
+            (dropper.random((np.sum(~is_held), units)) >= rate) / (1 - rate) if rate else 1
+            for units, rate in zip(weights["hidden"].shape, DROPOUT[name])
+        ]
+        size = 0.02 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for layer, slope in run(name, weights, x[~is_held], y[~is_held], keep)[2].items():
+            mean[layer] = 0.9 * mean[layer] + 0.1 * slope
+            square[layer] = 0.999 * square[layer] + 0.001 * slope**2
+            weights[layer] = weights[layer] - size * mean[layer] / (np.sqrt(square[layer]) + 1e-7)
+        seen.append(weights)
+    return min(seen, key=lambda weights: run(name, weights, x[is_held], y[is_held])[1])
+
+
+def predictions(name, splits, n_epochs):
+    """(series, month) -> prediction, by one network for all (series, training, test) ``splits``."""
+    training = [row for _, rows, _ in splits for row in rows]
+    is_held = np.array([at >= max(1, len(rows) * 9 // 10) for _, rows, _ in splits for at in range(len(rows))])
+    x, y = np.array([row.inputs for row in training]), np.array([row.actual for row in training])
+    weights = train(name, (x - x.mean(axis=0)) / x.std(axis=0), y, is_held, n_epochs)
+    asked = {(series, row.start): row.inputs for series, *sides in splits for side in sides for row in side}
+    return dict(zip(asked, run(name, weights, (list(asked.values()) - x.mean(axis=0)) / x.std(axis=0))[0]))
+
+
+def predict_logged(model, inputs):
+    """The prediction of a network that is given as logged ``layers``, with its scaling statistics."""
+    z = [(x - mean) / (spread or 1) for x, mean, spread in zip(inputs, model["input_means"], model["input_deviations"])]
+    first, second, *_ = layers = model["layers"]
+
+    def apply(layer, values):
+        return np.dot(values, layer["kernel"]) + layer["bias"]
+
+    if model["model_name"] == "ANN":
+        leading = apply(first, z)
+    elif model["model_name"] == "CNN":
+        leading = np.concatenate([apply(first, z[at : at + 2]) for at in range(4)])
+    else:
+        leading = np.outer(np.dot(second["kernel"], z), first["kernel"][0]).ravel()
+    return float(apply(layers[-1], np.maximum(apply(layers[-2], np.maximum(leading, 0)), 0))[0])

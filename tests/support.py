@@ -16,6 +16,9 @@ from thermocast.sources.store import Table
 BIGINT, INT, DOUBLE, TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
 DATE, TIME = pa.date32(), pa.timestamp("us")
 NODE = pa.struct({"feature": INT, "threshold": DOUBLE, "lo": INT, "hi": INT, "leaf": DOUBLE})
+NUMBERS = pa.list_(DOUBLE)
+LAYER = pa.struct({"kernel": pa.list_(NUMBERS), "bias": NUMBERS})
+NETWORK = dict(input_means=NUMBERS, input_deviations=NUMBERS, layers=pa.list_(LAYER))
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 COLUMNS = {
@@ -28,6 +31,12 @@ COLUMNS = {
     | dict(anomaly=DOUBLE, co2=DOUBLE, received_at=TIME),
     "saved_models": dict(model_id=BIGINT, series_id=BIGINT, model_name=TEXT, saved_at=TIME, test_rmse=DOUBLE)
     | dict(noise_scale=DOUBLE, intercept=DOUBLE, weights=pa.list_(DOUBLE), trees=pa.list_(pa.list_(NODE))),
+    "saved_networks": dict(network_id=BIGINT, series_id=BIGINT, model_name=TEXT) | NETWORK,
+    "run_models": dict(run_id=BIGINT, series_id=BIGINT, session_id=TEXT, model_name=TEXT, test_rmse=DOUBLE)
+    | dict(noise_scale=DOUBLE, intercept=DOUBLE, weights=NUMBERS, trees=pa.list_(pa.list_(NODE)))
+    | NETWORK,
+    "production_markers": dict(series_id=BIGINT, best_model_name=TEXT, rmse=DOUBLE, promoted_at=TIME),
+    "forecast_responses": dict(series_id=BIGINT, response_json=TEXT),
     "test_predictions": dict(series_id=BIGINT, session_id=TEXT, model_name=TEXT, month_start=DATE)
     | dict(actual=DOUBLE, prediction=DOUBLE),
     "training_runs": dict(run_id=BIGINT, parent_run_id=BIGINT, series_id=BIGINT, run_name=TEXT, run_status=TEXT)
@@ -123,10 +132,8 @@ def physical_plan(frame):
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in COLUMNS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

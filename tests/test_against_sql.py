@@ -32,7 +32,7 @@ EXPECTED = {
     ingestion.clean_co2_monthly: ingestion_sql.CO2_VERDICTS,
     ingestion.join_loss_audit: ingestion_sql.JOIN_LOSSES,
     ingestion.temperature_release_diff: ingestion_sql.RELEASE_CHANGES,
-    observations.upsert_observations: observations_sql.MERGED_MONTHS,
+    observations.rehearse_observation_merge: observations_sql.MERGED_MONTHS,
     observations.dataset_summary: observations_sql.DATASET_SUMMARY,
     observations.history_preview: observations_sql.FIRST_MONTHS,
     observations.history_gaps: observations_sql.GAPS,
@@ -60,7 +60,7 @@ EXPECTED = {
     release.promote_model_versions: release_sql.PROMOTED_REGISTRY,
     release.write_production_markers: release_sql.PRODUCTION_MARKERS,
     release.register_best_models: release_sql.NEW_VERSIONS,
-    release.rollback_production_versions: release_sql.ROLLBACKS,
+    release.rehearse_rollback: release_sql.ROLLBACKS,
     release.latest_model_versions: release_sql.LATEST_VERSIONS,
     release.registry_audit: release_sql.AUDIT_FINDINGS,
     monitoring.service_request_metrics: monitoring_sql.REQUEST_METRICS,

@@ -44,6 +44,13 @@ def test_every_job_has_a_command_with_help(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["rollback_production_versions", "upsert_observations"])
+def test_jobs_that_change_stored_tables_by_a_date_require_it(job, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args([job, "--out-dir", "store"])
+    assert "required" in capsys.readouterr().err
+
+
 def test_a_file_in_another_folder_never_stands_in(spark, series_folders):
     files = read_series_folders(spark, series_folders, temperature_path="data/land+sea.csv")
     verdicts = validate_input_files(spark, Inputs(tables={"data_files": files}))
@@ -73,13 +80,14 @@ def test_training_from_folders_feeds_the_forecasts_and_reports(run, series_folde
 
 
 @pytest.mark.parametrize(
-    "job, table", [("upsert_observations", "monthly"), ("stream_current_observations", "current_months")]
+    "job, table",
+    [("upsert_observations --received-since 2025-07-01", "monthly"), ("stream_current_observations", "current_months")],
 )
 def test_a_stored_monthly_table_stands_in_for_the_feed(run, odd_dir, tmp_path, job, table):
     def lags(*source):
         return sorted(sorted(row.items()) for row in run("calendar_lag_features", *source))
 
-    run(job, "--data-dir", odd_dir, "--out-dir", tmp_path)
+    run(*job.split(), "--data-dir", odd_dir, "--out-dir", tmp_path)
     assert lags("--months-table", tmp_path / table) == lags("--data-dir", odd_dir)
 
 

@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from tests import brute_force as slow
 from tests.support import DOUBLE, NODE, close
-from thermocast.learners import candidates, least_squares, networks, trees
+from thermocast.learners import least_squares, networks, trees
 from thermocast.learners.blocks import similar_blocks
 from thermocast.learners.prediction import Models
-from thermocast.settings import ALL_MODELS
+from thermocast.operators.training import fit_block
+from thermocast.settings import CLASSIC_MODELS
 
 SAVED = pa.struct(
     {
@@ -35,6 +36,12 @@ def series_block(*sizes, seed=0):
     return inputs, target, np.array(sizes)
 
 
+def in_a_row(inputs, target, sizes):
+    """A block's training rows, one series after another."""
+    is_train = np.arange(target.shape[1]) < sizes[:, None]
+    return inputs[is_train], target[is_train], sizes
+
+
 def plain_tree(inputs, target, depth, ridge=0.0):
     """Fitted values of a greedy tree, found by trying every split."""
 
@@ -58,7 +65,7 @@ def walked(intercept, forest, inputs):
 @pytest.mark.parametrize("seed", range(3))
 def test_a_tree_takes_the_best_split_at_every_node(seed):
     inputs, target, sizes = series_block(150, 40, 3, 2, 1, seed=seed)
-    intercepts, forests = trees.fit_tree(inputs, target, sizes, max_depth=5, random_state=42)
+    intercepts, forests = trees.fit_tree(*in_a_row(inputs, target, sizes), max_depth=5, random_state=42)
     for rows, goal, size, intercept, forest in zip(inputs, target, sizes, intercepts, forests.to_pylist()):
         assert walked(intercept, forest, rows[:size]) == pytest.approx(plain_tree(rows[:size], goal[:size], 5))
 
@@ -66,7 +73,7 @@ def test_a_tree_takes_the_best_split_at_every_node(seed):
 def test_boosting_without_sampling_equals_trees_fitted_one_after_another():
     inputs, target, sizes = series_block(60, 25, 1)
     options = dict(n_estimators=8, max_depth=4, learning_rate=0.3, subsample=1, colsample=1, leaf_l2=1.0)
-    intercepts, forests = trees.fit_boosted(inputs, target, sizes, **options, random_state=1)
+    intercepts, forests = trees.fit_boosted(*in_a_row(inputs, target, sizes), **options, random_state=1)
     for rows, goal, size, intercept, forest in zip(inputs, target, sizes, intercepts, forests.to_pylist()):
         fitted = np.full(size, goal[:size].mean())
         for _ in range(8):
@@ -78,7 +85,7 @@ def test_boosting_without_sampling_equals_trees_fitted_one_after_another():
 def test_each_forest_tree_reproduces_its_own_bootstrap_sample(monkeypatch, samples_at_once):
     monkeypatch.setattr(trees, "_FOREST_SAMPLES", samples_at_once)
     inputs, target, sizes = series_block(100)
-    [intercept], forests = trees.fit_forest(inputs, target, sizes, n_estimators=200, random_state=42)
+    [intercept], forests = trees.fit_forest(inputs[0], target[0], sizes, n_estimators=200, random_state=42)
     leaves = [[slow.leaf_reached(*tree, row) for row in inputs[0]] for tree in slow.unpack(**forests[0].as_py())]
     fitted = intercept + 200 * np.array(leaves)
     reproduced = np.isclose(fitted, target[0], rtol=0, atol=1e-9)
@@ -90,44 +97,47 @@ def test_each_forest_tree_reproduces_its_own_bootstrap_sample(monkeypatch, sampl
 def test_a_split_between_neighbouring_floats_separates_them():
     inputs = np.zeros((1, 2, 5))
     inputs[0, :, 2] = np.nextafter(1, 2), np.nextafter(np.nextafter(1, 2), 2)
-    [intercept], forests = trees.fit_tree(inputs, np.array([[0.0, 1.0]]), np.array([2]), max_depth=5, random_state=0)
+    [intercept], forests = trees.fit_tree(inputs[0], np.array([0.0, 1.0]), np.array([2]), max_depth=5, random_state=0)
     assert list(walked(intercept, forests.to_pylist()[0], inputs[0])) == [0, 1]
 
 
-@pytest.mark.parametrize("name", ALL_MODELS)
+@pytest.mark.parametrize("name", CLASSIC_MODELS)
 def test_a_fit_depends_only_on_its_own_training_rows(name):
-    inputs, target, sizes = series_block(70, 33, 1)
-    together = candidates.fit(name, inputs, target, sizes)
-    alone = candidates.fit(name, inputs[1:2, :33], target[1:2, :33], sizes[1:2])
+    series = [np.column_stack([rows, goal])[:size] for rows, goal, size in zip(*series_block(70, 33, 1))]
+    together, alone = fit_block(name, series), fit_block(name, series[1:2])
     assert {part: column[1].as_py() for part, column in together.items()} == {
         part: column[0].as_py() for part, column in alone.items()
     }
 
 
+def test_a_fill_value_does_not_disturb_the_fit_of_ordinary_rows():
+    [inputs], [target], sizes = series_block(60)
+    inputs[0, 3] = target[0] = 9.96921e36
+    [intercept], forests = trees.fit_tree(inputs, target, sizes, max_depth=5, random_state=42)
+    assert walked(intercept, forests[0].as_py(), inputs[1:]) == pytest.approx(plain_tree(inputs[1:], target[1:], 4))
+
+    target = np.append(0.5, target[1:].round(2))
+    intercept, slopes = slow.least_squares(inputs.tolist(), target.tolist())
+    [found_intercept], [found] = least_squares.fit_rows([np.column_stack([inputs, target])])
+    assert [found_intercept, *found] == pytest.approx(list(map(float, [intercept, *slopes])), rel=1e-9, abs=0)
+
+
 @pytest.mark.parametrize("name, n_parameters", [("ANN", 2497), ("CNN", 4257), ("GCN", 1354)])
 def test_network_gradients_match_numeric_derivatives(name, n_parameters):
     net, random = networks.ARCHITECTURES[name], np.random.default_rng(0)
-    inputs, target, _ = series_block(16, 16)
+    [inputs], [target], _ = series_block(16)
     keep = [(random.random((16, units)) > 0.2) * 1.25 for units in net.shapes()["hidden"]]
-    parameters = random.normal(0, 0.3, (2, n_parameters))
-    batch = inputs + 0.01, target, random.random((2, 16)), keep
+    parameters = random.normal(0, 0.3, n_parameters)
+    slopes = net.slopes(net.layers(parameters), inputs + 0.01, target, keep)
+
+    def error(trial):
+        return np.square(net.activations(net.layers(trial), inputs + 0.01, keep)[-1] - target).sum()
+
     assert net.n_parameters() == n_parameters
     for layer in net.shapes():
         nudge = np.zeros_like(parameters)
         net.layers(nudge)[layer][:] = random.normal(0, 1e-7, net.shapes()[layer])
-        change = networks.loss(net, parameters + nudge, *batch) - networks.loss(net, parameters - nudge, *batch)
-        predicted_change = (networks.gradient(net, parameters, *batch) * nudge).sum(axis=1)
-        assert predicted_change == pytest.approx(change / 2, rel=1e-4)
-
-
-def test_training_stops_twenty_epochs_after_the_best_one_and_keeps_its_weights():
-    inputs, target, sizes = series_block(50)
-    target[:, 45:] *= -1
-    net, options = networks.ARCHITECTURES["ANN"], candidates.SETTINGS["ANN"]
-    kept, [n_epochs] = networks.fit_network(net, inputs, target, sizes, **options)
-    assert 20 < n_epochs < 100
-    at_best_epoch, _ = networks.fit_network(net, inputs, target, sizes, **options | {"epochs_max": n_epochs - 20})
-    assert (kept == at_best_epoch).all()
+        assert slopes @ nudge == pytest.approx((error(parameters + nudge) - error(parameters - nudge)) / 2, rel=1e-4)
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)

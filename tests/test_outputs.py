@@ -72,9 +72,9 @@ def test_a_missing_column_or_table_is_an_error(spark, odd_dir, tmp_path):
 
 def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path):
     with failing_write("monthly", after_writing=True), pytest.raises(OSError, match="made-up"):
-        observations.upsert_observations(spark, odd_dir, tmp_path)
+        observations.upsert_observations(spark, odd_dir, tmp_path, received_since="2025-07-01")
     for _ in range(2):
-        merged = observations.upsert_observations(spark, odd_dir, tmp_path)
+        merged = observations.upsert_observations(spark, odd_dir, tmp_path, received_since="2025-07-01")
         assert_matches_sql(merged, observations_sql.MERGED_MONTHS, odd_dir)
 
 

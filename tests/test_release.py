@@ -79,9 +79,12 @@ def test_promotion_judges_the_versions_that_were_registered_in_the_store(spark,
 
 
 def test_a_rollback_leaves_the_restored_version_as_the_only_live_one(spark, odd_dir, store):
-    restored = release.rollback_production_versions(spark, odd_dir, store.folder).where("rolled_back").collect()
-    again = release.rollback_production_versions(spark, odd_dir, store.folder)
-    assert restored and again.where("rolled_back").isEmpty()
+    def roll_back():
+        affected = release.rollback_production_versions(spark, odd_dir, store.folder, released_at="2026-01-10")
+        return affected.where("rolled_back").collect()
+
+    restored = roll_back()
+    assert restored and not roll_back()
     assert stages(store) == after_going_live(given_stages(odd_dir), {row.series_id: row.to_version for row in restored})
 
 
@@ -159,3 +162,42 @@ def test_production_keeps_serving_the_earlier_model_after_a_failed_gate(spark, t
 
     assert night(0, [0.25] * 40) == (1, True, 1, 0.25)
     assert night(1, [at**3 % 17 for at in range(40)]) == (2, False, 1, 0.25)
+
+
+@pytest.mark.parametrize("job", [release.promote_model_versions, release.write_production_markers])
+def test_a_failed_gate_fails_a_strict_promotion(spark, odd_dir, job):
+    with pytest.raises(release.GatesFailed):
+        job(spark, odd_dir, strict=True)
+
+
+def test_gating_saved_models_probes_the_best_and_replaces_only_passing_markers(spark, data_dir):
+    markers = {row["series_id"]: (row["best_model_name"], row["rmse"]) for row in input_rows(data_dir, "production_markers")}
+    probes = {series: slow.forecast(model, past, 5)[-1].forecast for series, past, model in slow.forecastable(data_dir)}
+    expected = []
+    for series in markers.keys() | slow.saved_models(data_dir).keys():
+        best = next(iter(slow.saved_models(data_dir).get(series, {}).values()), {})
+        model, gates = (best.get("model_name"), best.get("test_rmse")), (best.get("test_rmse", 1) <= 0.5, series in probes)
+        name, error = model if all(gates) else markers.get(series, (None, None))
+        expected.append((series, *model, *gates, probes.get(series), all(gates), name, error if error == error else -1))
+    result = release.gate_model_store(spark, data_dir)
+    assert_rows(result.replace(float("nan"), -1.0, "production_rmse"), expected)
+
+
+def test_candidates_meet_production_on_the_same_test_months(spark, data_dir):
+    models = {row["run_id"]: row for row in input_rows(data_dir, "run_models")}
+    newest, live, expected = {}, {}, []
+    for row in sorted(input_rows(data_dir, "model_versions"), key=lambda row: int(row["version_text"])):
+        if row["registry_name"] == "anomaly_model":
+            newest[row["series_id"]] = int(row["version_text"]), models.get(row["run_id"])
+            if row["stage_name"] == "Production":
+                live[row["series_id"]] = newest[row["series_id"]]
+    for series in (series for series in live if live[series] is not newest[series]):
+        (versions, pair), test = zip(live[series], newest[series]), slow.split(slow.histories(data_dir).get(series, ()))[1]
+        old, new = (slow.model_errors(model, test)[0] if model and test else None for model in pair)
+        if all(pair) and test:
+            verdict = "better" if new < old - 1e-9 else "worse" if new > old + 1e-9 else "same"
+        else:
+            verdict = "no_test_rows" if all(pair) else "untraceable"
+        expected.append((series, *versions, len(test), old, new, verdict))
+    assert {row[-1] for row in expected} >= {"better", "worse", "untraceable"}
+    assert_rows(release.compare_candidate_with_production(spark, data_dir), expected)

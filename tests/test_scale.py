@@ -8,14 +8,15 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from tests.odd_tables import month
+from tests.odd_tables import HEADER, MOMENTS, month
 from tests.support import assert_matches_sql, physical_plan, write_input
 from tests.test_against_sql import EXPECTED
-from thermocast.learners import candidates
-from thermocast.operators import as_of, ordering
+from thermocast.operators import deliveries, ordering, training
 from thermocast.operators.skew import join_skewed
 from thermocast.plans import evaluation, features, forecasts, ingestion, linear, observations, release, tracking
+from thermocast.sources.inputs import read_input
 
 
 @pytest.mark.parametrize(
@@ -44,9 +45,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_and_even_keys_are_not(spark, co
     assert hot.where("position = id DIV 3").count() == 30_000
 
 
-@pytest.mark.parametrize("max_busy_series", [1, 100])
-def test_many_versions_of_a_much_revised_series(spark, tmp_path, monkeypatch, max_busy_series):
-    monkeypatch.setattr(as_of, "MAX_BUSY_SERIES", max_busy_series)
+@pytest.mark.parametrize("min_split_rows", [10, 10_000])
+def test_many_versions_of_a_much_revised_series(spark, tmp_path, monkeypatch, min_split_rows):
+    monkeypatch.setattr(ordering, "MIN_SPLIT_ROWS", min_split_rows)
     draw = random.Random(0)
 
     def moment():
@@ -62,6 +63,20 @@ def test_many_versions_of_a_much_revised_series(spark, tmp_path, monkeypatch, ma
     assert_matches_sql(job(spark, tmp_path), EXPECTED[job], tmp_path)
 
 
+def test_a_year_that_both_files_repeat_is_multiplied_out_by_many_tasks(spark, tmp_path):
+    temperatures = [HEADER, *("2000" + f",{copy}" * 12 for copy in range(400))]
+    readings = ["year,month,average", *(f"2000,{at + 1},{copy}" for copy in range(400) for at in range(12))]
+    files = enumerate({"data/temperature.csv": temperatures, "data/co2.csv": readings}.items())
+    write_input(tmp_path, "data_files", [(at, 1, path, MOMENTS[0], "\n".join(lines)) for at, (path, lines) in files])
+    months = deliveries.paired_months(deliveries.newest_files(read_input(spark, tmp_path, "data_files")))
+    assert physical_plan(months).count(") Exchange") == 1 and "In(file_path" in physical_plan(months)
+
+    in_place = F.expr("count_if(row_no = (obs_month - 1) * 160000 + anomaly * 400 + co2) AS n_in_place")
+    tasks = deliveries.monthly_frame(months).groupBy(F.spark_partition_id()).agg(F.count("*"), in_place).collect()
+    assert sum(task[1] for task in tasks) == sum(task.n_in_place for task in tasks) == 12 * 400 * 400
+    assert max(task.n_in_place for task in tasks) < 12 * 400 * 400 / 4
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure):
     configure(
         {
@@ -108,4 +123,5 @@ def test_a_model_name_is_pushed_into_the_scan_and_python_runs_once(spark, sample
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'thermocast' not in sys.modules"
-    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(candidates.fit), cwd=tmp_path, check=True)
+    task_code = cloudpickle.dumps(training.fit_block)
+    subprocess.run([sys.executable, "-c", program], input=task_code, cwd=tmp_path, check=True)

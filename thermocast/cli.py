@@ -38,6 +38,8 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_job_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = f"--{option.name.replace('_', '-')}"
     default = {"default": option.default, "help": "default: %(default)s"}
+    if option.default is option.empty:
+        default = {"required": True}
     if option.annotation is Pace:
         parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
@@ -56,6 +58,7 @@ def _common_options() -> argparse.ArgumentParser:
     reading.add_argument("--data-dir", help="folder of the input tables, each as <name>.parquet")
     reading.add_argument("--from-store", metavar="STORE", help="take histories, models and records from a model store")
     reading.add_argument("--months-table", metavar="TABLE", help="take histories from a stored frame or monthly table")
+    reading.add_argument("--responses-table", metavar="TABLE", help="take response documents from a stored table")
     reading.add_argument("--series-folders", metavar="ROOT", help="take the CSV files from ROOT/<series_id>/")
     reading.add_argument("--temperature-path", default=TEMPERATURE_PATH, help="in a series' folder: %(default)s")
     reading.add_argument("--co2-path", default=CO2_PATH, help="in a series' folder: %(default)s")
@@ -89,6 +92,8 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
         tables.update(ModelStore(spark, arguments.from_store).as_inputs().tables)
     if arguments.months_table:
         tables["months"] = read_saved(spark, arguments.months_table)
+    if arguments.responses_table:
+        tables["forecast_responses"] = read_saved(spark, arguments.responses_table)
     if arguments.series_folders:
         paths = arguments.temperature_path, arguments.co2_path
         tables["data_files"] = read_series_folders(spark, arguments.series_folders, *paths)

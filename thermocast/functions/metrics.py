@@ -36,6 +36,21 @@ def residual_spread(actual: str = "actual", prediction: str = "prediction") -> C
     return F.least(F.expr(f"stddev_pop({actual} - {prediction})"), rmse(actual, prediction))
 
 
+def root_mean_square(values: str | Column) -> Column:
+    """Of an array of residuals, what :func:`rmse` is of rows."""
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value) / F.size(values))
+
+
+def spread_of(values: str) -> Column:
+    """Of an array of residuals, what :func:`residual_spread` is of rows."""
+
+    def around_mean(total: Column) -> Column:
+        return root_mean_square(F.transform(values, lambda value: value - total / F.size(values)))
+
+    spread = F.aggregate(values, F.lit(0.0), lambda total, value: total + value, around_mean)
+    return F.least(spread, root_mean_square(values))
+
+
 def error_metrics() -> list[Column]:
     """The aggregates ``rmse``, ``mae`` and ``r2`` of ``prediction`` against ``actual``."""
     return [rmse().alias("rmse"), mae().alias("mae"), r_squared().alias("r2")]

@@ -1,6 +1,6 @@
-"""Array arithmetic that tasks apply to the series Spark has grouped for them.
+"""Array arithmetic that tasks apply to the rows Spark has grouped for them.
 
-Every series has its own small models, and ``pyspark.ml`` fits one model per job.
-Spark therefore builds, splits and distributes the rows, and these helpers do the
-arithmetic for a block of series at a time.
+Every series has its own linear model and trees, and ``pyspark.ml`` fits one model per job. Spark
+therefore builds, splits, scales and distributes the rows, and measures and ranks the models. These
+helpers only solve, grow and apply them.
 """

@@ -5,13 +5,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-# Sums of squares of larger numbers overflow.
-_LARGEST_VALUE = 1e150
+# Values below two to this power can be added and multiplied without overflow.
+_SAFE_EXPONENT = 400
 
 
-def bounded(values: np.ndarray) -> np.ndarray:
-    """The values, held within the range that can be squared, so that one absurd series cannot fail a whole job."""
-    return np.clip(values, -_LARGEST_VALUE, _LARGEST_VALUE)
+def headroom(largest: np.ndarray) -> np.ndarray:
+    """A power of two that brings a magnitude into the safe range, exactly; 1 for all but absurd values."""
+    return np.ldexp(1.0, np.maximum(np.frexp(largest)[1] - _SAFE_EXPONENT, 0))
 
 
 def lengths(lists: pa.Array) -> np.ndarray:

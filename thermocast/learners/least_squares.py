@@ -4,11 +4,15 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from thermocast.learners.blocks import headroom
 from thermocast.settings import FEATURES
 
 # Directions weaker than this, relative to the strongest, are rounding noise rather than data.
 RANK_TOLERANCE = 1e-11
 
+# No year, month, CO2 reading or anomaly lies further than this from its mean.
+_ORDINARY_SPREAD = 1e4
+
 
 def fit_rows(series: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Intercepts and slopes of several series, each given as rows whose last column is the target.
@@ -18,17 +22,29 @@ def fit_rows(series: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """
     intercepts, all_slopes = [], []
     for rows in series:
+        scale = headroom(np.abs(rows).max())
+        rows = rows / scale
         # Measuring from the first row makes a constant column exactly zero.
         centred = rows - rows[0]
         drift = centred.sum(axis=0) / len(rows)
         centred -= drift
-        slopes = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=RANK_TOLERANCE)[0]
+        slopes = _slopes(centred[:, :-1], centred[:, -1])
         mean = rows[0] + drift
-        intercepts.append(mean[-1] - mean[:-1] @ slopes)
+        intercepts.append((mean[-1] - mean[:-1] @ slopes) * scale)
         all_slopes.append(slopes)
     return np.array(intercepts), np.reshape(all_slopes, (-1, len(FEATURES)))
 
 
+def _slopes(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
+    slopes, _, rank, _ = np.linalg.lstsq(inputs, target, rcond=RANK_TOLERANCE)
+    if rank == len(slopes):
+        return slopes
+    # Beside a column that holds a fill value, ordinary ones would pass for rounding noise.
+    excess = np.maximum(np.abs(inputs).max(axis=0) / _ORDINARY_SPREAD, 1)
+    evened, _, evened_rank, _ = np.linalg.lstsq(inputs / excess, target, rcond=RANK_TOLERANCE)
+    return evened / excess if evened_rank > rank else slopes
+
+
 def slopes_from_covariance(covariance: np.ndarray) -> np.ndarray:
     """Slopes from a stack of covariance matrices whose last row and column are the target's.
 

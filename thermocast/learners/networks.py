@@ -1,8 +1,8 @@
-"""Small neural regressors, one per series, trained side by side as stacked matrices.
+"""The three small neural regressors: their output for some rows, and the slopes of its squared error.
 
-The three candidates are one shape: optional learned mixing of the inputs, ReLU
-filters sliding along them, a dense ReLU layer and a linear output. Filters as wide
-as the input make a dense layer; mixing followed by filters of width one, a graph layer.
+They are one shape: optional learned mixing of the inputs, ReLU filters sliding along them, a dense
+ReLU layer and a linear output. Filters as wide as the input make a dense layer; mixing followed by
+filters of width one, a graph layer.
 """
 
 from math import prod, sqrt
@@ -10,16 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from thermocast.learners.blocks import leading
 from thermocast.settings import CONV_NET, DENSE_NET, FEATURES, GRAPH_NET
 
-# Adam's usual step size, decay rates and stabiliser (Kingma and Ba, 2015).
-_STEP = 0.001
-_MEAN_DECAY = 0.9
-_SQUARE_DECAY = 0.999
-_EPSILON = 1e-7
-
-_NO_DROPOUT = (None, None)
+Layers = dict[str, np.ndarray]
 
 
 class Architecture(NamedTuple):
@@ -38,8 +31,8 @@ class Architecture(NamedTuple):
         """The weight matrices, in the order in which a flat parameter vector holds them."""
         n_inputs = len(FEATURES)
         return {
-            **({"mixing": (n_inputs, n_inputs)} if self.mixes_inputs else {"filter_bias": (1, self.n_filters)}),
             "filters": (self.filter_width, self.n_filters),
+            **({"mixing": (n_inputs, n_inputs)} if self.mixes_inputs else {"filter_bias": (1, self.n_filters)}),
             "hidden": ((n_inputs - self.filter_width + 1) * self.n_filters, self.n_hidden),
             "hidden_bias": (1, self.n_hidden),
             "output": (self.n_hidden, 1),
@@ -50,13 +43,50 @@ class Architecture(NamedTuple):
         """The length of a flat parameter vector."""
         return sum(map(prod, self.shapes().values()))
 
-    def layers(self, parameters: np.ndarray) -> dict[str, np.ndarray]:
-        """Views of a (series, parameter) array as stacked weight matrices."""
-        views, start = {}, 0
-        for name, shape in self.shapes().items():
-            views[name] = parameters[:, start : start + prod(shape)].reshape(len(parameters), *shape)
-            start += prod(shape)
-        return views
+    def layers(self, parameters: np.ndarray) -> Layers:
+        """Views of one parameter vector, or of a stack of them, as weight matrices."""
+        shapes = self.shapes()
+        parts = np.split(parameters, np.cumsum([prod(shape) for shape in shapes.values()]), axis=-1)
+        return {name: part.reshape(*part.shape[:-1], *shapes[name]) for name, part in zip(shapes, parts)}
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        """Glorot-uniform weights, zero biases and an all-ones mixing matrix."""
+        random, parameters = np.random.default_rng(seed), np.zeros(self.n_parameters())
+        for name, weights in self.layers(parameters).items():
+            if name in ("filters", "hidden", "output"):
+                n_taps = self.filter_width if name == "filters" and self.filter_width < len(FEATURES) else 1
+                weights[:] = random.uniform(-1, 1, weights.shape) * sqrt(6 / (len(weights) + n_taps * weights.shape[1]))
+            elif name == "mixing":
+                weights[:] = 1
+        return parameters
+
+    def penalties(self) -> np.ndarray:
+        """The L2 factor of each parameter."""
+        factors = np.zeros(self.n_parameters())
+        self.layers(factors)["filters"][:], self.layers(factors)["hidden"][:] = self.filter_l2, self.hidden_l2
+        return factors
+
+    def activations(self, layers: Layers, inputs: np.ndarray, keep=(1, 1)) -> tuple[np.ndarray, ...]:
+        """What the filters, the dense layer and the output receive, and the prediction. ``keep`` is for dropout."""
+        mixed = inputs @ layers["mixing"].mT if self.mixes_inputs else inputs
+        taps = np.arange(len(FEATURES) - self.filter_width + 1)[:, None] + np.arange(self.filter_width)
+        patches = mixed[..., taps].reshape(*inputs.shape[:-2], -1, self.filter_width)
+        filtered = np.maximum(patches @ layers["filters"] + layers.get("filter_bias", 0), 0)
+        filtered = filtered.reshape(*inputs.shape[:-1], -1) * keep[0]
+        hidden = np.maximum(filtered @ layers["hidden"] + layers["hidden_bias"], 0) * keep[1]
+        return patches, filtered, hidden, (hidden @ layers["output"] + layers["output_bias"])[..., 0]
+
+    def slopes(self, layers: Layers, inputs: np.ndarray, target: np.ndarray, keep=(1, 1)) -> np.ndarray:
+        """The derivative of the rows' summed squared error by each parameter of one network."""
+        patches, filtered, hidden, prediction = self.activations(layers, inputs, keep)
+        at_output = 2 * (prediction - target)[:, None]
+        at_hidden = at_output * layers["output"].T * (hidden > 0) * keep[1]
+        at_filters = (at_hidden @ layers["hidden"].T * (filtered > 0) * keep[0]).reshape(-1, self.n_filters)
+        passes = (patches, at_filters), (filtered, at_hidden), (hidden, at_output)
+        parts = [part for below, above in passes for part in (below.T @ above, above.sum(axis=0))]
+        if self.mixes_inputs:
+            parts[1] = (at_filters @ layers["filters"].T).reshape(inputs.shape).T @ inputs
+        return np.concatenate(parts, axis=None)
 
 
 ARCHITECTURES = {
@@ -64,184 +94,3 @@ ARCHITECTURES = {
     CONV_NET: Architecture(2, 32, 32, filter_l2=0.001, hidden_dropout=0.1),
     GRAPH_NET: Architecture(1, 16, 16, mixes_inputs=True),
 }
-
-
-class Activations(NamedTuple):
-    """What each layer received, and the factors (``*_gate``) by which ReLU and dropout scaled its result."""
-
-    patches: np.ndarray
-    filter_gate: np.ndarray
-    filtered: np.ndarray
-    hidden_gate: np.ndarray
-    hidden: np.ndarray
-    output: np.ndarray
-
-
-def _rectify(values: np.ndarray, keep: np.ndarray | None) -> np.ndarray:
-    """Apply ReLU and the dropout factors ``keep`` in place; return the combined factors."""
-    gate = (values > 0).astype(values.dtype)
-    if keep is not None:
-        gate *= keep
-    values *= gate
-    return gate
-
-
-def forward(net: Architecture, layers: dict[str, np.ndarray], inputs: np.ndarray, keep=_NO_DROPOUT) -> Activations:
-    """Run (series, row, feature) inputs through each series' network."""
-    mixed = inputs @ layers["mixing"] if net.mixes_inputs else inputs
-    taps = np.arange(len(FEATURES) - net.filter_width + 1)[:, None] + np.arange(net.filter_width)
-    patches = mixed.take(taps.ravel(), axis=2).reshape(len(inputs), -1, net.filter_width)
-    filtered = patches * layers["filters"] if net.filter_width == 1 else patches @ layers["filters"]
-    if "filter_bias" in layers:
-        filtered += layers["filter_bias"]
-    filtered = filtered.reshape(*inputs.shape[:2], -1)
-    filter_gate = _rectify(filtered, keep[0])
-    hidden = filtered @ layers["hidden"]
-    hidden += layers["hidden_bias"]
-    hidden_gate = _rectify(hidden, keep[1])
-    output = (hidden @ layers["output"] + layers["output_bias"])[:, :, 0]
-    return Activations(patches, filter_gate, filtered, hidden_gate, hidden, output)
-
-
-def loss(net: Architecture, parameters, inputs, target, share, keep=_NO_DROPOUT) -> np.ndarray:
-    """Per series, the squared error weighted by each row's ``share``, plus the L2 penalties."""
-    layers = net.layers(parameters)
-    total = ((forward(net, layers, inputs, keep).output - target) ** 2 * share).sum(axis=1, dtype=float)
-    for name, l2 in (("filters", net.filter_l2), ("hidden", net.hidden_l2)):
-        if l2:
-            total += l2 * (layers[name] ** 2).sum(axis=(1, 2))
-    return total
-
-
-def gradient(net: Architecture, parameters, inputs, target, share, keep=_NO_DROPOUT) -> np.ndarray:
-    """The derivative of :func:`loss` by the parameters."""
-    layers = net.layers(parameters)
-    seen = forward(net, layers, inputs, keep)
-    at_output = (2 * (seen.output - target) * share)[:, :, None]
-    at_hidden = at_output * layers["output"].mT
-    at_hidden *= seen.hidden_gate
-    at_filters = at_hidden @ layers["hidden"].mT
-    at_filters *= seen.filter_gate
-    at_filters = at_filters.reshape(len(inputs), -1, net.n_filters)
-
-    flat = np.empty_like(parameters)
-    slopes = net.layers(flat)
-    for name, bias, below, above, l2 in (
-        ("output", "output_bias", seen.hidden, at_output, 0),
-        ("hidden", "hidden_bias", seen.filtered, at_hidden, net.hidden_l2),
-        ("filters", "filter_bias", seen.patches, at_filters, net.filter_l2),
-    ):
-        np.matmul(below.mT, above, out=slopes[name])
-        if l2:
-            slopes[name] += 2 * l2 * layers[name]
-        if bias in slopes:
-            np.matmul(np.ones((1, above.shape[1]), above.dtype), above, out=slopes[bias])
-    if net.mixes_inputs:
-        slopes["mixing"][:] = inputs.mT @ (at_filters @ layers["filters"].mT).reshape(inputs.shape)
-    return flat
-
-
-def initial_parameters(net: Architecture, seed: int) -> np.ndarray:
-    """Glorot-uniform weights, zero biases and an all-ones mixing matrix."""
-    random = np.random.default_rng(seed)
-    parts = []
-    for name, (n_in, n_out) in net.shapes().items():
-        if name in ("filters", "hidden", "output"):
-            slides = name == "filters" and net.filter_width < len(FEATURES)
-            limit = sqrt(6 / (n_in + n_out * (net.filter_width if slides else 1)))
-            parts.append(random.uniform(-limit, limit, n_in * n_out))
-        else:
-            parts.append(np.full(n_in * n_out, 1.0 if name == "mixing" else 0.0))
-    return np.concatenate(parts).astype(np.float32)
-
-
-class _Adam(NamedTuple):
-    """Parameters and optimiser state, one row per series. The moments are kept as decayed sums."""
-
-    parameters: np.ndarray
-    slope_sum: np.ndarray
-    square_sum: np.ndarray
-    n_steps: np.ndarray
-
-    def of(self, series: slice | np.ndarray) -> "_Adam":
-        """The state of some series; a view if they are given as a slice."""
-        return _Adam(*(part[series] for part in self))
-
-    def step(self, slope: np.ndarray) -> None:
-        """Move the parameters against ``slope``, which is used up as scratch space."""
-        parameters, slope_sum, square_sum, n_steps = self
-        n_steps += 1
-        slope_sum *= _MEAN_DECAY
-        slope_sum += slope
-        square_sum *= _SQUARE_DECAY
-        square_sum += np.square(slope, out=slope)
-        norm = sqrt(1 - _SQUARE_DECAY)
-        size = _STEP * (1 - _MEAN_DECAY) / norm * np.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
-        change = np.sqrt(square_sum, out=slope)
-        change += _EPSILON / norm
-        np.divide(slope_sum, change, out=change)
-        change *= size.astype(np.float32)
-        parameters -= change
-
-
-def _rows(block: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The given rows of each series."""
-    first_row = np.arange(len(block))[:, None] * block.shape[1]
-    return block.reshape(-1, *block.shape[2:]).take(first_row + positions, axis=0)
-
-
-def _run_epoch(net: Architecture, adam: _Adam, inputs, target, n_fit, batch_size, seed) -> None:
-    """One shuffled pass over each series' first ``n_fit`` rows. Series still busy are always the first ones."""
-    n_batches = -(-n_fit[0] // batch_size)
-    shuffler, dropper = np.random.default_rng(seed).spawn(2)
-    used = leading(n_fit, n_batches * batch_size)
-    order = np.argsort(shuffler.random(n_fit[0]))
-    shuffled = np.zeros(used.shape, np.intp)
-    shuffled[used] = np.tile(order, (len(n_fit), 1))[order < n_fit[:, None]]
-    inputs, target = _rows(inputs, shuffled), _rows(target, shuffled)
-    dropouts = list(zip(net.shapes()["hidden"], (net.filter_dropout, net.hidden_dropout)))
-
-    for start in range(0, n_fit[0], batch_size):
-        busy = slice(np.count_nonzero(n_fit > start))
-        batch = busy, slice(start, start + batch_size)
-        keep = [
-            (dropper.random((batch_size, units)) >= rate) / np.float32(1 - rate) if rate else None
-            for units, rate in dropouts
-        ]
-        share = used[batch] / used[batch].sum(axis=1, keepdims=True, dtype=np.float32)
-        adam.of(busy).step(gradient(net, adam.parameters[busy], inputs[batch], target[batch], share, keep))
-
-
-def fit_network(net, inputs, target, n_train, *, epochs_max, batch_size, patience, validation_split, random_state):
-    """Train on standardised inputs, longest series first; return the best parameters and the epochs run.
-
-    The last training rows of each series are held back to stop early. A series with a
-    single row has none to spare, and is watched on that row.
-    """
-    inputs, target = inputs.astype(np.float32), target.astype(np.float32)
-    n_fit = np.maximum(1, (n_train * (1 - validation_split)).astype(int))
-    n_held = np.maximum(1, n_train - n_fit)
-    held = np.maximum(0, n_train[:, None] - 1 - np.arange(n_held.max()))
-    held_inputs, held_target = _rows(inputs, held), _rows(target, held)
-    held_share = leading(n_held, held.shape[1]) / n_held[:, None]
-
-    best = np.tile(initial_parameters(net, random_state), (len(inputs), 1))
-    best_loss = np.full(len(inputs), np.inf)
-    best_epoch = np.zeros(len(inputs), int)
-    epochs_run = np.zeros(len(inputs), int)
-    live = np.arange(len(inputs))
-    adam = _Adam(best.copy(), np.zeros_like(best), np.zeros_like(best), np.zeros((len(best), 1)))
-    for epoch in range(1, epochs_max + 1):
-        _run_epoch(net, adam, inputs[live], target[live], n_fit[live], batch_size, [random_state, epoch])
-        epochs_run[live] = epoch
-        watched = loss(net, adam.parameters, held_inputs[live], held_target[live], held_share[live])
-        gained = watched < best_loss[live]
-        best[live[gained]] = adam.parameters[gained]
-        best_loss[live[gained]] = watched[gained]
-        best_epoch[live[gained]] = epoch
-        goes_on = epoch - best_epoch[live] < patience
-        if not goes_on.any():
-            break
-        if not goes_on.all():
-            live, adam = live[goes_on], adam.of(goes_on)
-    return best, epochs_run

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from thermocast.learners.blocks import lengths, similar_blocks, starts
-from thermocast.learners.networks import ARCHITECTURES, forward
+from thermocast.learners.networks import ARCHITECTURES
 from thermocast.learners.trees import LEAF
 from thermocast.settings import FEATURES, LONGEST_LAG
 
@@ -115,7 +115,7 @@ class _Networks:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Per member and row, the output for inputs standardised with the training statistics."""
-        return forward(self.net, self.layers, (inputs - self.means) / self.scales).output
+        return self.net.activations(self.layers, (inputs - self.means) / self.scales)[-1]
 
 
 class Models:
@@ -127,7 +127,8 @@ class Models:
     def __init__(self, saved: pa.StructArray):
         self.intercept = _numbers(saved.field("intercept"))
         self.weights = _matrix(saved.field("weights"), len(FEATURES), "weights")
-        _require(np.isfinite(self.intercept).all(), "a finite intercept")
+        # The fit of an absurd series may overflow here. It loads, and its infinite error fails every gate.
+        _require(not np.isnan(self.intercept).any(), "an intercept")
         parts = []
         if "trees" in saved.type.names:
             parts.append(_Trees.from_lists(saved.field("trees")))

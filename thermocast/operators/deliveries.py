@@ -1,8 +1,8 @@
 """Parse delivered CSV files, each by its own header, into typed monthly rows.
 
 A file is one cell of the ``data_files`` table, so all its lines are already in one task.
-Only the newest texts are shuffled; parsing and pairing move no rows. Both kinds of file
-go through one parser, so a job that needs both reads the deliveries once.
+Only the newest texts are shuffled, once; parsing and pairing move no rows. Both kinds of file
+go through one parser, so a job that needs both reads the texts once.
 """
 
 import string
@@ -11,15 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocast.functions.dates import first_of_month
+from thermocast.functions.dates import calendar_parts, first_of_month
 from thermocast.functions.numbers import parse_decimal
-from thermocast.operators.skew import spread_series
+from thermocast.session import full_parallelism
 from thermocast.settings import CO2_VALUE_NAMES, INPUT_PATHS, MONTH_NAMES, TEMPERATURE_PATH
 
 FRAME_COLUMNS = ["series_id", "row_no", "month_start", "obs_year", "obs_month", "anomaly", "co2"]
 DELIVERY_ORDER = ["received_at", "file_id"]
 
+# A month that both files repeat is multiplied out in tiles of at most this many lines of each.
+TILE_LINES = 128
+
 _IS_TEMPERATURE = f"file_path = '{TEMPERATURE_PATH}'"
+_PROBLEM = "CASE WHEN file_id IS NULL THEN 'missing' WHEN NOT has_header THEN 'bad_header' END AS problem"
 
 # The first line that is not empty, unless it has a field named Year.
 _TITLE_LINE = r"\A(\n*+)(?!(?:[^\n]*,)?Year(?:,|\n|\z))[^\n]*"
@@ -35,8 +39,11 @@ def newest_files(deliveries: DataFrame, paths: Sequence[str] = INPUT_PATHS, cont
     """For every series and each of ``paths``, the newest delivery's ``file_id`` and ``content``; null if none."""
     delivery = f"struct({', '.join(DELIVERY_ORDER)}, {content})"
     newest = ", ".join(f"'{path}', max({delivery}) FILTER (WHERE file_path = '{path}')" for path in paths)
+    # Files at other paths only tell that their series is a sender, so nothing but the id is read of them.
+    wanted = deliveries.where(F.col("file_path").isin(*paths))
     return (
-        deliveries.groupBy("series_id")
+        wanted.unionByName(deliveries.select("series_id"), allowMissingColumns=True)
+        .groupBy("series_id")
         .agg(F.expr(f"map({newest}) AS files"))
         .selectExpr("series_id", "explode_outer(files) AS (file_path, newest)")
         .selectExpr("series_id", "file_path", "newest.file_id", f"newest.{content}")
@@ -86,7 +93,7 @@ def _dated_lines(files: DataFrame) -> DataFrame:
     )
     kept = [column for column in files.columns if column != "file_text"]
     return (
-        _with_layout(spread_series(files, tasks_per_core=2))
+        _with_layout(files)
         .selectExpr("*", r"posexplode_outer(split(if(has_header, table_text, NULL), '\n')) AS (line_at, line)")
         # Passing through a generator keeps the optimizer from splitting the line again in every later filter.
         .selectExpr("*", "explode_outer(array(split(line, ','))) AS fields")
@@ -119,9 +126,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def file_problems(deliveries: DataFrame, paths: Sequence[str] = INPUT_PATHS) -> DataFrame:
     """Per series and path, the newest file's ``problem``: ``missing``, ``bad_header`` or null. No text is shuffled."""
-    problem = "CASE WHEN file_id IS NULL THEN 'missing' WHEN NOT has_header THEN 'bad_header' END AS problem"
     newest = newest_files(_with_layout(deliveries), paths, content="has_header")
-    return newest.selectExpr("series_id", "file_path", "file_id", problem)
+    return newest.selectExpr("series_id", "file_path", "file_id", _PROBLEM)
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
@@ -137,36 +143,54 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def monthly_frame(files: DataFrame) -> DataFrame:
-    """Join each series' temperature and CO2 file on the month, and number the rows in time order.
+def paired_months(files: DataFrame) -> DataFrame:
+    """Per series and month, the numbers that its two files give: ``temperatures`` and ``readings``, in line order.
 
-    Months without a number on either side drop out, and repeated months multiply, as in
-    any inner join. A year's lines are gathered where the series' two files already are;
-    each of its CO2 lines matches one cell of each of its temperature lines. The ids of the
-    two files follow ``FRAME_COLUMNS``.
+    ``first_row`` counts the pairings of the series' earlier months. One more row per series has no month, and
+    tells the state of its ``files``; see :func:`problems_among`.
     """
-    line = "struct(file_id, line_no, first_month, fields, values_at)"
-    in_time_order = Window.partitionBy("series_id").orderBy("month_start", "wide.line_no", "long.line_no")
-    values = {
-        "anomaly": parse_decimal("get(wide.fields, int(get(wide.values_at, long.first_month - 1)) - 1)"),
-        "co2": parse_decimal("get(long.fields, int(long.values_at[0]) - 1)"),
-        "obs_month": F.col("long.first_month"),
-        "month_start": first_of_month("obs_year", "long.first_month"),
-    }
+    is_dated = "month_start IS NOT NULL"
+    cells = "sort_array(collect_list(struct(line_no, value, file_id)) FILTER (WHERE {}))"
+    pairings = F.size("temperatures").cast("bigint") * F.size("readings")
+    in_time_order = Window.partitionBy("series_id").orderBy("month_start")
     return (
-        _dated_lines(files)
-        .where("obs_year IS NOT NULL")
-        .groupBy("series_id", "obs_year")
+        _cells(_dated_lines(files))
+        .withColumn("month_start", F.when(F.col("value").isNotNull(), first_of_month()))
+        .groupBy("series_id", "month_start")
         .agg(
-            F.expr(f"collect_list({line}) FILTER (WHERE {_IS_TEMPERATURE}) AS wide_lines"),
-            F.expr(f"collect_list({line}) FILTER (WHERE NOT {_IS_TEMPERATURE}) AS long_lines"),
+            F.expr(cells.format(f"{is_dated} AND {_IS_TEMPERATURE}")).alias("temperatures"),
+            F.expr(cells.format(f"{is_dated} AND NOT {_IS_TEMPERATURE}")).alias("readings"),
+            F.expr(f"collect_set(struct(file_path, file_id, has_header)) FILTER (WHERE NOT {is_dated}) AS files"),
         )
-        .selectExpr("*", "explode(wide_lines) AS wide")
-        .selectExpr("*", "explode(long_lines) AS long")
-        .withColumns(values)
-        .where("anomaly IS NOT NULL AND co2 IS NOT NULL")
-        .withColumn("row_no", F.row_number().over(in_time_order).cast("bigint") - 1)
-        .selectExpr(*FRAME_COLUMNS, "wide.file_id AS temperature_file_id", "long.file_id AS co2_file_id")
+        .withColumn("first_row", F.sum(pairings).over(in_time_order) - pairings)
+    )
+
+
+def problems_among(months: DataFrame) -> DataFrame:
+    """The :func:`file_problems` of the files behind :func:`paired_months`, without reading a text again."""
+    return months.selectExpr("series_id", "inline(files)").selectExpr("series_id", "file_path", "file_id", _PROBLEM)
+
+
+def monthly_frame(months: DataFrame) -> DataFrame:
+    """The rows of :func:`paired_months`, numbered in time order. The two files' ids follow ``FRAME_COLUMNS``.
+
+    Months without a number on either side drop out, and repeated months multiply, as in any inner join.
+    A row's number follows from its place in its month, so a series of any size is dealt over the tasks in tiles.
+    """
+    tiles = months.where("size(temperatures) > 0 AND size(readings) > 0").withColumn("width", F.size("readings"))
+    for side in ("temperatures", "readings"):
+        tiles = tiles.withColumn(f"{side}_from", F.expr(f"explode(sequence(0, size({side}) - 1, {TILE_LINES}))"))
+        tiles = tiles.withColumn(side, F.slice(side, F.col(f"{side}_from") + 1, TILE_LINES))
+    corner = F.expr("first_row + bigint(temperatures_from) * width + readings_from")
+    stretch = F.expr(f"first_row DIV {TILE_LINES**2}")
+    return (
+        tiles.withColumn("first_row", corner)
+        .repartition(full_parallelism(months.sparkSession), "series_id", stretch, "readings_from")
+        .selectExpr("*", "posexplode(temperatures) AS (down, temperature)")
+        .selectExpr("*", "posexplode(readings) AS (across, reading)")
+        .selectExpr("*", "first_row + bigint(down) * width + across AS row_no")
+        .withColumns({"anomaly": F.col("temperature.value"), "co2": F.col("reading.value"), **calendar_parts()})
+        .selectExpr(*FRAME_COLUMNS, "temperature.file_id AS temperature_file_id", "reading.file_id AS co2_file_id")
     )
 
 

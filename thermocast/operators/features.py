@@ -12,6 +12,12 @@ from thermocast.settings import FEATURE_LABELS, FEATURES, LAGS, LONGEST_LAG, TRA
 # The features followed by the value they predict.
 VARIABLES = (*FEATURES, "anomaly")
 
+# The features of a row that stands beside the columns of `fit_scalers`, standardised.
+STANDARD_SCORES = [
+    f"try_divide({feature} - mean_{label}, scale_{label}) AS z_{label}"
+    for feature, label in zip(FEATURES, FEATURE_LABELS)
+]
+
 
 def train_size(n_rows: str, train_share: float = TRAIN_SHARE) -> str:
     """SQL for how many of ``n_rows`` rows train: the share, rounded down."""
@@ -116,8 +122,4 @@ def fit_scalers(rows: DataFrame) -> DataFrame:
 
 def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:
     """The standard scores (``z_*``) of the modelling rows of every series that has a scaler."""
-    scores = [
-        f"try_divide({feature} - mean_{label}, scale_{label}) AS z_{label}"
-        for feature, label in zip(FEATURES, FEATURE_LABELS)
-    ]
-    return rows.join(scalers, "series_id").selectExpr("series_id", "month_start", "is_train", *scores)
+    return rows.join(scalers, "series_id").selectExpr("series_id", "month_start", "is_train", *STANDARD_SCORES)

@@ -35,6 +35,13 @@ def origins(history: DataFrame, *extra: Column) -> DataFrame:
     return fit_trend(spread_series(history), *described, *extra)
 
 
+def with_archived_origins(starts: DataFrame, models: DataFrame, month_archive: DataFrame) -> DataFrame:
+    """Where a model's series has lost its history, the origin of the session that trained the model stands in."""
+    usable = starts.where(_CAN_FORECAST)
+    stranded = models.select("series_id", "session_id").join(usable, "series_id", "left_anti")
+    return usable.unionByName(origins(month_archive.join(stranded, stranded.columns, "left_semi")))
+
+
 def _roll_forward(models: Models, start: pa.StructArray, noise: np.ndarray) -> np.ndarray:
     """Run models from their ``_START``; ``noise`` and the result are indexed by step, model and path."""
     years_ahead, month_index = np.divmod(start.field("last_month").to_numpy()[:, None] + np.arange(len(noise)), 12)

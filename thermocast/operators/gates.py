@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.functions.metrics import logged_rmse
+from thermocast.functions.metrics import logged_rmse, rmse
 from thermocast.functions.numbers import within_limit
 from thermocast.operators.registry import newest_versions, with_run
-from thermocast.operators.skew import latest
+from thermocast.operators.scoring import score
+from thermocast.operators.skew import join_skewed, latest, shuffled
 from thermocast.operators.summaries import best_errors, current_summaries
 
 
@@ -46,15 +47,36 @@ def verdicts(errors: DataFrame, calls: DataFrame, rmse_limit: float, latency_lim
     return _judged(errors.join(probes, "series_id", "left"), gates)
 
 
-def session_verdicts(
-    versions: DataFrame, winners: DataFrame, rmse_limit: float, elapsed_seconds: float, time_limit_seconds: float | None
+def probed_verdicts(
+    evidence: DataFrame, rmse_limit: float, elapsed_seconds: float, time_limit_seconds: float | None
 ) -> DataFrame:
-    """Judge a session's new ``versions`` by the error and smoke test of their ``winners``, and by the time it took."""
-    evidence = winners.selectExpr("series_id", "model_name AS best_model_name", "test_rmse AS rmse", "smoke_ok")
-    candidates = versions.selectExpr("series_id", "bigint(version_text) AS new_version").join(evidence, "series_id")
+    """Judge models by their ``rmse``, by the ``smoke_ok`` of a real forecast, and by the time that the job took."""
     gates = {
         "rmse_ok": within_limit("rmse", rmse_limit),
         "smoke_ok": F.expr("smoke_ok IS TRUE"),
         "time_ok": F.lit(time_limit_seconds is None or elapsed_seconds <= time_limit_seconds),
     }
-    return _judged(candidates.withColumn("elapsed_seconds", F.lit(elapsed_seconds)), gates)
+    return _judged(evidence.withColumn("elapsed_seconds", F.lit(elapsed_seconds)), gates)
+
+
+def head_to_head(contenders: DataFrame, run_models: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """Score each series' live and candidate version on the same rows, and say which does better."""
+    models = shuffled(run_models.drop("series_id").withColumn("is_traced", F.lit(True)))
+    sides = join_skewed(contenders, models, ["run_id"], "left")
+    errors = score(test_rows, sides.where("is_traced"), ["side"]).groupBy("series_id", "side").agg(rmse().alias("rmse"))
+    figures = [
+        F.expr(f"max({figure}) FILTER (WHERE side = '{side}') AS {side}_{figure}")
+        for figure in ("version", "rmse")
+        for side in ("live", "candidate")
+    ]
+    verdict = """CASE WHEN n_traced < 2 THEN 'untraceable' WHEN n_test = 0 THEN 'no_test_rows'
+                      WHEN candidate_rmse < live_rmse - 1e-9 THEN 'better'
+                      WHEN candidate_rmse > live_rmse + 1e-9 THEN 'worse' ELSE 'same' END AS verdict"""
+    return (
+        sides.join(errors, ["series_id", "side"], "left")
+        .groupBy("series_id")
+        .agg(F.count("is_traced").alias("n_traced"), *figures)
+        .join(test_rows.groupBy("series_id").agg(F.count("*").alias("n_test")), "series_id", "left")
+        .fillna(0, ["n_test"])
+        .selectExpr("series_id", "live_version", "candidate_version", "n_test", "live_rmse", "candidate_rmse", verdict)
+    )

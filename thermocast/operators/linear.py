@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermocast.functions.metrics import TIE_DECIMALS, mae, rmse
 from thermocast.functions.udf import call_once
 from thermocast.learners import least_squares
-from thermocast.learners.blocks import bounded, lengths, nested, ragged, structs, unpadded
+from thermocast.learners.blocks import lengths, nested, ragged, structs, unpadded
 from thermocast.operators.features import VARIABLES, pack_series
 from thermocast.settings import FEATURE_LABELS, FEATURES, LAGS, LINEAR, MONTH_NAMES
 
@@ -26,7 +26,7 @@ def linear_prediction(prefix: str = "") -> str:
 
 
 def _fit_first_rows(rows: pa.Array, sizes: pa.Array) -> pa.Array:
-    all_series = map(bounded, ragged(rows, VARIABLES))
+    all_series = ragged(rows, VARIABLES)
     training_rows = (series[:size] for series, own_sizes in zip(all_series, sizes.to_pylist()) for size in own_sizes)
     intercept, weights = least_squares.fit_rows(training_rows)
     return nested(structs(n_train=sizes.flatten(), intercept=intercept, weights=unpadded(weights)), lengths(sizes))

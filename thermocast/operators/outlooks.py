@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocast.functions.json import to_document
-from thermocast.operators.forecasting import origins, with_path
+from thermocast.operators.forecasting import origins
 from thermocast.operators.history import time_column
 from thermocast.operators.trend import trend_at
 from thermocast.settings import FORECAST_SEGMENT, HISTORY_SEGMENT
 
 
-def _with_past_and_path(models: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """One row per model with its series' ``past`` months and its forecast ``path``. Reads the history once."""
+def origins_with_past(history: DataFrame) -> DataFrame:
+    """Each series' origin with all its ``past`` months, so that views of both need read the history only once."""
     past = f"sort_array(collect_list(struct({time_column(history)} AS place, month_start, anomaly))) AS past"
-    return with_path(models, origins(history, F.expr(past)), horizon)
+    return origins(history, F.expr(past))
 
 
-def history_then_forecast(models: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """Each series' observed months followed by its forecast, labelled by segment."""
+def history_then_forecast(paths: DataFrame) -> DataFrame:
+    """For paths from :func:`origins_with_past`, the observed months followed by the forecast, labelled by segment."""
     return (
-        _with_past_and_path(models, history, horizon)
-        .selectExpr("*", "posexplode(concat(past.anomaly, path)) AS (at, anomaly_value)")
+        paths.selectExpr("*", "posexplode(concat(past.anomaly, path)) AS (at, anomaly_value)")
         .selectExpr("*", "at + 1 - size(past) AS step_no")
         .selectExpr(
             "series_id",
@@ -59,8 +58,8 @@ def with_model_spread(steps: DataFrame) -> DataFrame:
     return steps.selectExpr("*", f"max(forecast) {at_step} - min(forecast) {at_step} AS model_spread")
 
 
-def response_documents(models: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """Per series, its history and forecast as JSON text under the keys that clients read, and what it spans."""
+def response_documents(paths: DataFrame) -> DataFrame:
+    """For paths from :func:`origins_with_past`, the JSON text under the keys that clients read, and what it spans."""
     observed = "named_struct('Date', string(seen.month_start), 'Temperature_Anomaly', seen.anomaly)"
     projected = f"""named_struct(
         'Date', string(day), 'year', year(day), 'month', month(day), 'co2', {trend_at("year(day)")},
@@ -70,15 +69,12 @@ def response_documents(models: DataFrame, history: DataFrame, horizon: int) -> D
         'months_ahead', horizon,
         'historical', transform(past, seen -> {observed}),
         'forecast', zip_with(days, path, (day, value) -> {projected}))"""
-    return (
-        _with_past_and_path(models, history, horizon)
-        .selectExpr("*", "transform(sequence(1, horizon), step_no -> add_months(last_month, step_no)) AS days")
-        .select(
-            "series_id",
-            "model_name",
-            F.expr("size(past) AS n_historical"),
-            F.expr("string(element_at(days, 1)) AS first_forecast_date"),
-            F.expr("string(element_at(days, -1)) AS last_forecast_date"),
-            to_document(response).alias("response_json"),
-        )
+    days = "transform(sequence(1, horizon), step_no -> add_months(last_month, step_no)) AS days"
+    return paths.selectExpr("*", days).select(
+        "series_id",
+        "model_name",
+        F.expr("size(past) AS n_historical"),
+        F.expr("string(element_at(days, 1)) AS first_forecast_date"),
+        F.expr("string(element_at(days, -1)) AS last_forecast_date"),
+        to_document(response).alias("response_json"),
     )

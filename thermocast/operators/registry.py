@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.functions.dates import timestamp
@@ -49,17 +49,37 @@ def with_run_status(newest: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def live_versions(versions: DataFrame, runs: DataFrame, registry_name: str) -> DataFrame:
-    """Each series' highest Production version, with the session and the winning model of the run behind it."""
+def live_promotions(versions: DataFrame, markers: DataFrame, registry_name: str) -> DataFrame:
+    """Each series' highest Production ``version`` with its ``run_id``, or else its marker's model and ``rmse``."""
     live = latest(numbered(versions, registry_name).where(_IS_LIVE), ["series_id"], ["version"], ["run_id"])
-    winner = F.expr("run_tags['session_id'] AS session_id"), F.expr("run_tags['best_model'] AS model_name")
-    return with_run(live, runs, *winner).select("series_id", "version", "session_id", "model_name")
+    marked = markers.select("series_id", "best_model_name", "rmse").join(live, "series_id", "left_anti")
+    return live.unionByName(marked, allowMissingColumns=True)
 
 
-def models_of(live: DataFrame, models: DataFrame) -> DataFrame:
-    """The models that :func:`live_versions` name. Where models record their session, that must match too."""
-    keys = [key for key in ("series_id", "session_id", "model_name") if key in models.columns]
-    return shuffled(models).join(live, keys)
+def models_of(live: DataFrame, run_models: DataFrame, other_models: DataFrame) -> DataFrame:
+    """The very models behind :func:`live_promotions`, with their ``version``. No namesake stands in.
+
+    A version's is that of its run. A marker names no run, so its is the newest of that name and test error.
+    """
+    by_run = shuffled(run_models).join(live.select("series_id", "run_id", "version"), ["series_id", "run_id"])
+    marked = live.selectExpr("series_id", "best_model_name AS model_name", "rmse AS test_rmse")
+    known = run_models.unionByName(other_models, allowMissingColumns=True)
+    age = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("session_id"), F.desc("run_id")))
+    by_marker = shuffled(known).join(marked, marked.columns).withColumn("age", age).where("age = 1").drop("age")
+    return by_run.unionByName(by_marker, allowMissingColumns=True)
+
+
+def contenders(versions: DataFrame, registry_name: str) -> DataFrame:
+    """For series whose newest version is not the live one, a row for either ``side``, with its version and run."""
+    entry = "max(struct(version, run_id))"
+    return (
+        numbered(versions, registry_name)
+        .groupBy("series_id")
+        .agg(F.expr(f"{entry} FILTER (WHERE {_IS_LIVE}) AS live"), F.expr(f"{entry} AS candidate"))
+        .where("live.version != candidate.version")
+        .selectExpr("series_id", "stack(2, 'live', live, 'candidate', candidate) AS (side, entry)")
+        .select("series_id", "side", "entry.*")
+    )
 
 
 def new_versions(runs: DataFrame, versions: DataFrame, registry_name: str, created_at: datetime) -> DataFrame:

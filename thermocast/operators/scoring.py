@@ -11,16 +11,21 @@ from thermocast.functions.udf import call_once
 from thermocast.learners.blocks import lengths, padded, unpadded
 from thermocast.learners.prediction import Models, per_model
 from thermocast.operators.skew import shuffled
-from thermocast.settings import FEATURES
+from thermocast.settings import ALL_MODELS, FEATURES
 
 BEST_FIRST = ["test_rmse", "model_id"]
 
-_MODEL_PARTS = ["intercept", "weights", "trees", "packed_trees", "network"]
+MODEL_PARTS = ["intercept", "weights", "trees", "packed_trees", "network"]
 
 
 def model_struct(models: DataFrame) -> Column:
     """Those columns of ``models`` that define a model's prediction."""
-    return F.struct(*(part for part in _MODEL_PARTS if part in models.columns))
+    return F.struct(*(part for part in MODEL_PARTS if part in models.columns))
+
+
+def no_linear_part() -> dict[str, Column]:
+    """The ``intercept`` and ``weights`` of a model that is a network alone, for ``withColumns``."""
+    return {"intercept": F.lit(0.0), "weights": F.lit([0.0] * len(FEATURES))}
 
 
 def _place() -> Column:
@@ -34,19 +39,39 @@ def with_best_flag(models: DataFrame) -> DataFrame:
 
 def best_models(models: DataFrame) -> DataFrame:
     """Each series' best model. Spark drops beaten models before the shuffle, so their trees never move."""
-    if "is_best" in models.columns:
-        return models.where("is_best")
     return models.withColumn("place", _place()).where("place = 1").drop("place")
 
 
+def check_model_name(models: DataFrame, model_name: str | None, always_known: Sequence[str] = ALL_MODELS) -> None:
+    """Refuse a name that none of ``models`` has, unless it is ``always_known``."""
+    if model_name and model_name not in always_known and models.where(F.col("model_name") == model_name).isEmpty():
+        raise ValueError(f"No series has a model named {model_name!r}")
+
+
 def choose_models(models: DataFrame, model_name: str | None) -> DataFrame:
     """Each series' model of that name, or its best if no name is given. A name no series has is an error."""
+    check_model_name(models, model_name, always_known=())
+    return models.where(F.col("model_name") == model_name) if model_name else best_models(models)
+
+
+def with_winners_noise(models: DataFrame, model_name: str | None) -> DataFrame:
+    """Each series' model of that name, or its best, with the best's ``best_model_name`` and ``noise_scale``."""
+    best = best_models(models).withColumn("best_model_name", F.col("model_name"))
     if not model_name:
-        return best_models(models)
-    chosen = models.where(F.col("model_name") == model_name)
-    if chosen.isEmpty():
-        raise ValueError(f"No series has a model named {model_name!r}")
-    return chosen
+        return best
+    named = shuffled(models.where(F.col("model_name") == model_name).drop("noise_scale"))
+    return named.join(best.select("series_id", "best_model_name", "noise_scale"), "series_id")
+
+
+def with_network(models: DataFrame) -> DataFrame:
+    """Turn logged ``layers``, ``input_means`` and ``input_deviations`` into a ``network``; null without layers."""
+    network = """named_struct(
+        'architecture', model_name,
+        'means', input_means,
+        'scales', transform(input_deviations, deviation -> if(deviation = 0, 1D, deviation)),
+        'parameters', flatten(transform(layers, layer -> concat(flatten(layer.kernel), layer.bias))))"""
+    converted = models.withColumn("network", F.expr(f"if(size(layers) > 0, {network}, NULL)"))
+    return converted.drop("input_means", "input_deviations", "layers")
 
 
 def _loads(saved: pa.Array) -> pa.Array:
@@ -67,6 +92,11 @@ def _predict(saved: pa.Array, rows: pa.Array) -> pa.Array:
     return per_model(saved, n_rows, predict)
 
 
+def with_predictions(models: DataFrame) -> DataFrame:
+    """Add each model's ``predictions`` of the modelling rows in its array ``months``."""
+    return models.withColumn("predictions", call_once(_predict, "ARRAY<DOUBLE>", model_struct(models), "months"))
+
+
 def score(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("model_name",)) -> DataFrame:
     """Predict modelling rows with every given model of their series: ``actual``, ``prediction``, ``residual``.
 
@@ -75,10 +105,7 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("model_name
     """
     months = F.expr(f"collect_list(struct(month_start, anomaly, {', '.join(FEATURES)})) AS months")
     return (
-        rows.groupBy("series_id")
-        .agg(months)
-        .join(shuffled(models), "series_id")
-        .withColumn("predictions", call_once(_predict, "ARRAY<DOUBLE>", model_struct(models), "months"))
+        with_predictions(rows.groupBy("series_id").agg(months).join(shuffled(models), "series_id"))
         .selectExpr("*", "posexplode(predictions) AS (at, prediction)")
         .selectExpr(
             "series_id",

@@ -118,5 +118,5 @@ def summary_documents(scores: DataFrame, data_summaries: DataFrame, written_at:
     documents = sessions.join(data_summaries, "series_id", "left").select(
         *SESSION_KEY, timestamp(written_at).alias("written_at"), document.alias("document")
     )
-    # Rebalancing gives a small session one file and splits a large one over many.
-    return documents.withColumn("session", F.col("session_id")).hint("rebalance", "session")
+    # Ranges give a small session one file and spread a large one over many tasks.
+    return documents.withColumn("session", F.col("session_id")).repartitionByRange("session", "series_id")

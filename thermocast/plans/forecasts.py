@@ -3,19 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators import forecasting, outlooks, registry, requests, scoring
+from thermocast.operators import forecasting, outlooks, registry, requests, responses, scoring
 from thermocast.operators.features import modelling_rows
 from thermocast.operators.skew import spread_series
 from thermocast.operators.trend import check_horizon
-from thermocast.plans.reading import read_history
+from thermocast.plans.reading import read_history, read_run_models
 from thermocast.settings import MAX_HORIZON, RANDOM_FOREST, REGISTRY_NAME, SEED, SHORT_HORIZON
-from thermocast.sources.inputs import Source, read_input, supplied_table
+from thermocast.sources.inputs import Source, read_input, read_optional_input, supplied_table
 from thermocast.sources.store import save, save_with_rejects
 from thermocast.sources.workspace import materialize, output_folder, side_by_side
 
 
 def _chosen_models(spark: SparkSession, source: Source, model_name: str | None) -> DataFrame:
-    return scoring.choose_models(read_input(spark, source, "saved_models"), model_name)
+    """Each series' named or best model, with the noise scale of the best."""
+    models = read_input(spark, source, "saved_models")
+    scoring.check_model_name(models, model_name, always_known=())
+    return scoring.with_winners_noise(models, model_name)
+
+
+def _paths_with_past(
+    spark: SparkSession, source: Source, months_ahead: int, model_name: str | None, noise_seed: int | None
+) -> DataFrame:
+    starts = outlooks.origins_with_past(read_history(spark, source))
+    return forecasting.with_path(_chosen_models(spark, source, model_name), starts, months_ahead, noise_seed)
+
+
+def save_responses(documents: DataFrame, folder: str) -> DataFrame:
+    """Store response documents as the table ``responses``, and as JSON lines in ``response_files``."""
+    stored = save(documents, f"{folder}/responses")
+    line = F.format_string('{"series_id":%s,"response":%s}', "series_id", "response_json")
+    save(stored.select(line.alias("value")), f"{folder}/response_files", file_format="text")
+    return stored
 
 
 def _origins(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,25 +83,49 @@ def forecast_production_models(
     months_ahead: int = SHORT_HORIZON,
     registry_name: str = REGISTRY_NAME,
 ) -> DataFrame:
-    """Forecast every series with the model behind its Production version, so that gates and rollbacks take effect.
+    """Forecast every series with the model that was promoted for it, so that gates and rollbacks take effect.
 
-    A model store keeps the very model that each version registered. Plain input tables hold
-    one model per name, and the one that the version's run names is used. Writes
-    ``production_forecasts``, and the live versions that cannot be served to ``unserved_versions``.
+    That is the model of its Production version's run or, without such a version, the one that its marker
+    names; ``version`` is then null. Writes ``production_forecasts``, and to ``unserved_versions`` the promotions
+    that cannot be served, with the ``reason``: ``untraceable`` or ``short_history``.
     """
     check_horizon(months_ahead)
     out = output_folder(spark, out_dir)
-    versions = read_input(spark, source, "model_versions")
-    live = registry.live_versions(versions, read_input(spark, source, "training_runs"), registry_name)
-    archive = supplied_table(source, "model_archive")
-    models = registry.models_of(live, read_input(spark, source, "saved_models") if archive is None else archive)
-    steps = forecasting.path_steps(forecasting.with_path(models, _origins(spark, source), months_ahead), "version")
+    records = (read_optional_input(spark, source, name) for name in ("model_versions", "production_markers"))
+    live = registry.live_promotions(*records, registry_name)
+    others = "saved_models" if supplied_table(source, "model_archive") is None else "model_archive"
+    models = materialize(registry.models_of(live, read_run_models(spark, source), read_input(spark, source, others)))
+    starts = _origins(spark, source)
+    if (month_archive := supplied_table(source, "month_archive")) is not None:
+        starts = forecasting.with_archived_origins(starts, models, month_archive)
+
+    steps = forecasting.path_steps(forecasting.with_path(models, starts, months_ahead), "version")
     columns = ["series_id", "version", "model_name", "step_no", "month_start", "co2", "forecast"]
     served = save(steps.select(*columns), f"{out}/production_forecasts")
-    save(live.join(served.where("step_no = 1"), "series_id", "left_anti"), f"{out}/unserved_versions")
+    unserved = live.join(served.where("step_no = 1"), "series_id", "left_anti")
+    reasons = unserved.join(models.selectExpr("series_id", "'short_history' AS reason"), "series_id", "left")
+    save(reasons.fillna({"reason": "untraceable"}), f"{out}/unserved_versions")
     return served
 
 
+def forecast_saved_networks(
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, months_ahead: int = SHORT_HORIZON
+) -> DataFrame:
+    """Forecast with every network that earlier training left, scaling each step by the statistics saved with it.
+
+    Writes ``network_forecasts``, and the networks that have lost those statistics to ``network_forecasts_rejects``.
+    """
+    networks = read_input(spark, source, "saved_networks")
+    can_scale = F.expr("input_means IS NOT NULL AND input_deviations IS NOT NULL")
+    models = scoring.with_network(networks.where(can_scale)).withColumns(scoring.no_linear_part())
+    steps = forecasting.forecast(models, _origins(spark, source), months_ahead)
+    return save_with_rejects(
+        steps.select("series_id", "model_name", "step_no", "month_start", "co2", "forecast"),
+        networks.where(~can_scale).select("network_id", "series_id", "model_name"),
+        f"{output_folder(spark, out_dir)}/network_forecasts",
+    )
+
+
 def forecast_tail(
     spark: SparkSession,
     source: Source,
@@ -99,6 +141,7 @@ def forecast_tail(
     """
     check_horizon(months_ahead)
     models = read_input(spark, source, "saved_models")
+    scoring.check_model_name(models, model_name)
     starts = materialize(_origins(spark, source))
     steps = forecasting.forecast(models.where(F.col("model_name") == model_name), starts, months_ahead)
     tail = steps.where(F.col("step_no") > months_ahead - n_months)
@@ -123,7 +166,7 @@ def noisy_forecast(
     model_name: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Forecast with seeded Gaussian noise, as wide as the model's test residuals, fed back through the lags.
+    """Forecast with seeded Gaussian noise, as wide as the winner's test residuals, fed back through the lags.
 
     The noise depends only on the seed, the series and the step, so reruns agree.
     """
@@ -148,15 +191,19 @@ def forecast_noise_bands(
 
 
 def history_with_forecast(
-    spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON, model_name: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    months_ahead: int = MAX_HORIZON,
+    model_name: str | None = None,
+    noise_seed: int | None = None,
 ) -> DataFrame:
     """List the forecast chart's rows: each series' observed anomalies followed by its forecast.
 
     ``segment_name`` holds the chart's labels, ``Historique`` and ``Prévision``. Series that cannot be
-    forecast are left out.
+    forecast are left out. A ``noise_seed`` adds the noise of ``noisy_forecast``.
     """
-    models = _chosen_models(spark, source, model_name)
-    return outlooks.history_then_forecast(models, read_history(spark, source), months_ahead)
+    return outlooks.history_then_forecast(_paths_with_past(spark, source, months_ahead, model_name, noise_seed))
 
 
 def regional_outlook(spark: SparkSession, source: Source, *, months_ahead: int = MAX_HORIZON) -> DataFrame:
@@ -175,17 +222,26 @@ def forecast_response_json(
     *,
     months_ahead: int = SHORT_HORIZON,
     model_name: str | None = None,
+    noise_seed: int | None = None,
 ) -> DataFrame:
     """Export each series' history and forecast as the JSON document that a forecast call returns.
 
-    Writes the table ``responses``, and the same documents as JSON lines to ``response_files``.
+    Writes the table ``responses``, and the same documents as JSON lines to ``response_files``. A
+    ``noise_seed`` adds the noise of ``noisy_forecast``.
     """
-    out = output_folder(spark, out_dir)
-    models = _chosen_models(spark, source, model_name)
-    responses = save(outlooks.response_documents(models, read_history(spark, source), months_ahead), f"{out}/responses")
-    line = F.format_string('{"series_id":%s,"response":%s}', "series_id", "response_json")
-    save(responses.select(line.alias("value")), f"{out}/response_files", file_format="text")
-    return responses
+    paths = _paths_with_past(spark, source, months_ahead, model_name, noise_seed)
+    return save_responses(outlooks.response_documents(paths), output_folder(spark, out_dir))
+
+
+def read_forecast_responses(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Read stored response documents back into dated rows, labelled ``Historique`` or ``Prévision``.
+
+    It needs the table ``forecast_responses`` and nothing else. Writes ``response_rows``, and the documents
+    that are unreadable or hold an invalid date, and so give no rows, to ``response_rows_rejects``.
+    """
+    parsed = materialize(responses.parse_responses(read_input(spark, source, "forecast_responses")))
+    rejects = parsed.where("problem IS NOT NULL").drop("response")
+    return save_with_rejects(responses.response_rows(parsed), rejects, f"{output_folder(spark, out_dir)}/response_rows")
 
 
 def answer_forecast_requests(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from thermocast.operators.skew import spread_scan
 from thermocast.settings import CO2_PATH, TEMPERATURE_PATH
 from thermocast.sources.inputs import Source, read_checked_input, read_input, require_columns
 from thermocast.sources.store import save, save_with_rejects
-from thermocast.sources.workspace import output_folder
+from thermocast.sources.workspace import materialize, output_folder
 
 
 def _ingest(spark: SparkSession, source: Source, file_path: str, value_name: str, table: str) -> DataFrame:
@@ -61,10 +61,10 @@ def build_frame_from_files(
     at a broken delivery, and is an error unless ``allow_empty``.
     """
     out = output_folder(spark, out_dir)
-    delivered = read_input(spark, source, "data_files")
-    months = deliveries.monthly_frame(deliveries.newest_files(delivered)).drop("temperature_file_id", "co2_file_id")
-    problems = deliveries.file_problems(delivered).where("problem IS NOT NULL")
-    frame = save_with_rejects(months, problems, f"{out}/frame")
+    months = materialize(deliveries.paired_months(deliveries.newest_files(read_input(spark, source, "data_files"))))
+    problems = deliveries.problems_among(months).where("problem IS NOT NULL")
+    rows = deliveries.monthly_frame(months).select(deliveries.FRAME_COLUMNS)
+    frame = save_with_rejects(rows, problems, f"{out}/frame")
     require_columns(frame, deliveries.FRAME_COLUMNS, "The monthly frame")
     if not allow_empty and frame.isEmpty():
         raise ValueError(f"No series has a month with both a temperature and a CO2 value; see {out}/frame_rejects")

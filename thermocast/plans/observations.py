@@ -16,7 +16,7 @@ _MONTHLY_SCHEMA = """series_id BIGINT, month_start DATE, obs_id BIGINT, anomaly
 
 
 def upsert_observations(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, received_since: str = "2025-07-01"
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, received_since: str
 ) -> DataFrame:
     """Merge the rows received since a given time into the stored table of current months.
 
@@ -26,13 +26,18 @@ def upsert_observations(
     """
     feed = read_input(spark, source, "observations")
     is_new = F.col("received_at") >= timestamp(received_since)
-    table = Table(spark, f"{output_folder(spark, out_dir)}/monthly", _MONTHLY_SCHEMA, key=history.MONTH_KEY)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/monthly", _MONTHLY_SCHEMA, history.MONTH_KEY, clustered=True)
     table.create_if_absent(history.current_months(feed.where(~is_new)).withColumn("change_kind", F.lit("kept")))
     arrived = feed.where(is_new)
     table.upsert(history.newer_than_stored(arrived, table.lookup(arrived.select(*history.MONTH_KEY))))
     return table.read()
 
 
+def rehearse_observation_merge(spark: SparkSession, source: Source, *, received_since: str = "2025-07-01") -> DataFrame:
+    """Show what ``upsert_observations`` would make of the feed, on a scratch table that nothing else reads."""
+    return upsert_observations(spark, source, received_since=received_since)
+
+
 def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each series' history: its size, first and last month, and mean anomaly and CO2.
 

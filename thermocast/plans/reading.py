@@ -1,9 +1,9 @@
-"""The cleaned forms of the two large feeds, from which most jobs start."""
+"""The cleaned forms of the large inputs, from which most jobs start."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocast.operators import evaluation, history
-from thermocast.sources.inputs import Source, read_input, supplied_table
+from thermocast.operators import evaluation, history, scoring
+from thermocast.sources.inputs import Source, read_input, read_optional_input, supplied_table
 
 
 def read_current_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -17,6 +17,12 @@ def read_history(spark: SparkSession, source: Source) -> DataFrame:
     return history.usable_months(read_current_months(spark, source))
 
 
+def read_run_models(spark: SparkSession, source: Source) -> DataFrame:
+    """The winning model of each run, by ``run_id``, ready to predict."""
+    models = read_optional_input(spark, source, "run_models")
+    return scoring.with_network(models) if "layers" in models.columns else models
+
+
 def read_tested_models(spark: SparkSession, source: Source, latest_only: bool = False) -> DataFrame:
     """Every tested model with its distinct months; optionally only those of each series' latest session."""
     tested = evaluation.tested_models(read_input(spark, source, "test_predictions"))

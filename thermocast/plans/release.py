@@ -5,25 +5,43 @@ the first of them starts from the ``model_versions`` input. Each change is a sin
 """
 
 import logging
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.functions.dates import utc_now
+from thermocast.functions.dates import timestamp, utc_now
 from thermocast.operators import forecasting, gates, registry, scoring
+from thermocast.operators.features import modelling_rows
 from thermocast.operators.skew import shuffled
-from thermocast.plans.sessions import TrainingSession
+from thermocast.plans.reading import read_history, read_run_models
+from thermocast.plans.sessions import resumable_session
 from thermocast.settings import CLASSIC_MODELS, LATENCY_LIMIT_MS, REGISTRY_NAME, RMSE_LIMIT
-from thermocast.sources.inputs import Source, data_folder, read_input, supplied_table
+from thermocast.sources.inputs import Source, data_folder, read_input, read_optional_input, supplied_table
 from thermocast.sources.model_store import ModelStore
 from thermocast.sources.store import save
+from thermocast.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
 class GatesFailed(RuntimeError):
-    """At least one series failed a quality gate. The verdicts were written before this was raised."""
+    """At least one series failed a quality gate. Verdicts, and the promotions of the others, are written first."""
+
+
+def _report_failures(verdicts: DataFrame, path: str, strict: bool) -> None:
+    """Count the series that failed a gate in a warning or, if ``strict``, in a ``GatesFailed`` error."""
+    if n_failed := verdicts.where("NOT passed").count():
+        message = f"{n_failed} series failed a quality gate; see {path}"
+        if strict:
+            raise GatesFailed(message)
+        logger.warning(message)
+
+
+def _as_markers(promoted: DataFrame, moment: Column) -> DataFrame:
+    """Add the UTC time of promotion as the ISO text that marker files hold."""
+    return promoted.withColumn("promoted_at", F.regexp_replace(moment.cast("string"), " (.*)", "T$1Z"))
 
 
 def _store_with_registry(spark: SparkSession, source: Source, out_dir: str | None) -> ModelStore:
@@ -73,11 +91,7 @@ def quality_gate_verdicts(
     """
     store = ModelStore(spark, out_dir)
     verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
-    if n_failed := verdicts.where("NOT passed").count():
-        message = f"{n_failed} series failed a quality gate; see {store.path('gate_verdicts')}"
-        if strict:
-            raise GatesFailed(message)
-        logger.warning(message)
+    _report_failures(verdicts, store.path("gate_verdicts"), strict)
     return verdicts.select("series_id", "rmse_source", "rmse", "rmse_ok", "smoke_ok", "latency_ok", "passed")
 
 
@@ -89,16 +103,19 @@ def promote_model_versions(
     registry_name: str = REGISTRY_NAME,
     rmse_limit: float = RMSE_LIMIT,
     latency_limit_ms: float = LATENCY_LIMIT_MS,
+    strict: bool = False,
 ) -> DataFrame:
     """Move each newest version that passes the gates to Production and archive those it replaces.
 
-    Returns the whole registry, with every version's stage before and after.
+    Returns the whole registry, with every version's stage before and after. With ``strict``, the job then
+    fails if any series failed a gate.
     """
     store = _store_with_registry(spark, source, out_dir)
     before = store.registry.read()
     verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
     passed = verdicts.where("passed AND rmse_source = 'registry'")
     changed = store.registry.upsert(registry.stage_changes(before, registry_name, passed, "latest_version"))
+    _report_failures(verdicts, store.path("gate_verdicts"), strict)
     return before.join(changed.selectExpr("version_id", "stage_name AS changed_to"), "version_id", "left").selectExpr(
         "version_id",
         "series_id",
@@ -117,16 +134,71 @@ def write_production_markers(
     registry_name: str = REGISTRY_NAME,
     rmse_limit: float = RMSE_LIMIT,
     latency_limit_ms: float = LATENCY_LIMIT_MS,
+    strict: bool = False,
 ) -> DataFrame:
     """Promote the series that passed the gates on their summary alone, by writing a JSON marker for each.
 
-    A marker replaces its series' older one in ``markers``, and notes the UTC time of the run.
+    A marker replaces its series' older one in ``markers``, and notes the UTC time of the run. With
+    ``strict``, the job then fails if any series failed a gate.
     """
     store = ModelStore(spark, out_dir)
     verdicts = _run_gates(store, source, registry_name, rmse_limit, latency_limit_ms)
     passed = verdicts.where("passed AND rmse_source = 'summary'")
-    markers = passed.withColumn("promoted_at", F.lit(f"{utc_now().isoformat()}Z"))
-    return store.markers.upsert(markers).drop("promoted_at")
+    markers = store.markers.upsert(_as_markers(passed, timestamp(utc_now())))
+    _report_failures(verdicts, store.path("gate_verdicts"), strict)
+    return markers.drop("promoted_at")
+
+
+def gate_model_store(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    rmse_limit: float = RMSE_LIMIT,
+    time_limit_seconds: float | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Release from saved models alone: check each best model's error, probe it, and mark what passes as live.
+
+    The probe is a real five-month forecast, which must be finite. Writes ``store_verdicts`` and ``markers``,
+    which start from the source's; a series that fails keeps its marker. With ``strict``, the job then fails too.
+    """
+    store, no_summary = ModelStore(spark, out_dir), {"summary_id": F.lit(None).cast("bigint")}
+    given = read_optional_input(spark, source, "production_markers")
+    store.markers.create_if_absent(_as_markers(given.withColumns(no_summary), F.col("promoted_at")))
+
+    began, best = time.monotonic(), scoring.best_models(read_input(spark, source, "saved_models"))
+    tried = forecasting.smoke_test(best, forecasting.origins(read_history(spark, source)))
+    last_step = "if(smoke_ok, element_at(path, -1), NULL) AS probe_forecast"
+    probes = materialize(tried.selectExpr("series_id", "smoke_ok", last_step))
+    evidence = (
+        best.selectExpr("series_id", "model_name", "test_rmse AS rmse")
+        .join(store.markers.read().select("series_id"), "series_id", "full")
+        .join(probes, "series_id", "left")
+    )
+    judged = gates.probed_verdicts(evidence, rmse_limit, time.monotonic() - began, time_limit_seconds)
+    verdicts = save(judged, store.path("store_verdicts"))
+
+    passed = verdicts.where("passed").withColumns(no_summary | {"best_model_name": F.col("model_name")})
+    store.markers.upsert(_as_markers(passed, timestamp(utc_now())))
+    _report_failures(verdicts, store.path("store_verdicts"), strict)
+    live = "series_id", "best_model_name AS production_model", "rmse AS production_rmse"
+    shown = verdicts.select("series_id", "model_name", "rmse", "rmse_ok", "smoke_ok", "probe_forecast", "passed")
+    return shown.join(store.markers.read().selectExpr(*live), "series_id", "left")
+
+
+def compare_candidate_with_production(
+    spark: SparkSession, source: Source, *, registry_name: str = REGISTRY_NAME
+) -> DataFrame:
+    """Test each series' newest version against its live one on the same present test months, without refitting.
+
+    ``verdict`` is ``untraceable`` if either run left no model, ``no_test_rows``, or else says whether the
+    candidate is ``better``, ``worse`` or the ``same``. Logged errors play no part.
+    """
+    contenders = materialize(registry.contenders(read_input(spark, source, "model_versions"), registry_name))
+    months = read_history(spark, source).join(contenders, "series_id", "left_semi")
+    test_rows = materialize(modelling_rows(months).where("NOT is_train"))
+    return gates.head_to_head(contenders, read_run_models(spark, source), test_rows)
 
 
 def register_best_models(
@@ -147,7 +219,7 @@ def rollback_production_versions(
     source: Source,
     out_dir: str | None = None,
     *,
-    released_at: str = "2026-01-10",
+    released_at: str,
     registry_name: str = REGISTRY_NAME,
 ) -> DataFrame:
     """Withdraw the live versions created since ``released_at``, restoring each series' earlier promoted one.
@@ -161,6 +233,11 @@ def rollback_production_versions(
     return affected
 
 
+def rehearse_rollback(spark: SparkSession, source: Source, *, released_at: str = "2026-01-10") -> DataFrame:
+    """Show what ``rollback_production_versions`` would do, on a scratch copy of the registry."""
+    return rollback_production_versions(spark, source, released_at=released_at)
+
+
 def latest_model_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Find the newest version of every registered model, with its stage and the state of its run.
 
@@ -189,23 +266,28 @@ def nightly_train_and_promote(
     registry_name: str = REGISTRY_NAME,
     rmse_limit: float = RMSE_LIMIT,
     time_limit_seconds: float | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the scheduled job: retrain every series from its files, register the winners and promote those that pass.
 
-    The verdicts of the error, smoke and time gates go to ``session_verdicts``. Promotion is the
-    last write, so any earlier failure leaves production as it was. Give a stopped session's id
-    to continue it.
+    The verdicts of the error, smoke and time gates go to ``session_verdicts``. Promotion comes last,
+    so any earlier failure leaves production as it was, and the same command continues the session.
+    With ``strict``, the job fails after promoting if any series failed a gate.
     """
     store = _store_with_registry(spark, source, out_dir)
-    session = TrainingSession(store, candidates, session_id)
-    trained = session.train_on_files(read_input(spark, source, "data_files"), registry_name)
-
-    tried = forecasting.smoke_test(scoring.best_models(trained.models), forecasting.origins(trained.frames))
-    judged = gates.session_verdicts(trained.versions, tried, rmse_limit, session.elapsed_seconds(), time_limit_seconds)
-    verdicts = save(judged, store.path("session_verdicts"), session.id)
-
-    promotions = registry.stage_changes(store.registry.read(), registry_name, verdicts.where("passed"), "new_version")
-    store.registry.upsert(promotions, f"{session.id}-promoted")
+    with resumable_session(store, "nightly_train_and_promote", candidates, session_id) as session:
+        trained = session.train_on_files(read_input(spark, source, "data_files"), registry_name)
+
+        tried = forecasting.smoke_test(scoring.best_models(trained.models), forecasting.origins(trained.frames))
+        winners = tried.selectExpr("series_id", "model_name AS best_model_name", "test_rmse AS rmse", "smoke_ok")
+        versions = trained.versions.selectExpr("series_id", "bigint(version_text) AS new_version")
+        evidence = versions.join(winners, "series_id")
+        judged = gates.probed_verdicts(evidence, rmse_limit, session.elapsed_seconds(), time_limit_seconds)
+        verdicts = save(judged, store.path("session_verdicts"), session.id)
+
+        changes = registry.stage_changes(store.registry.read(), registry_name, verdicts.where("passed"), "new_version")
+        store.registry.upsert(changes, f"{session.id}-promoted")
+    _report_failures(verdicts, store.path("session_verdicts"), strict)
     return (
         trained.intake.join(verdicts, "series_id", "left")
         .join(registry.newest_versions(store.registry.read(), registry_name), "series_id", "left")

@@ -15,15 +15,17 @@ from thermocast.sources.model_store import ModelStore
 def write_summary_documents(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the summary JSON of each series' latest session, and return the documents as read back.
 
-    They go to the model store's ``summaries``, in a folder per session. Those stored already are kept.
+    They go to the model store's ``summaries``, in a folder per session. One that is stored already is
+    replaced if it has changed.
     """
     key = evaluation.SESSION_KEY
     table = ModelStore(spark, out_dir).summaries
     scores = evaluation.with_winner(evaluation.model_scores(read_tested_models(spark, source, latest_only=True)))
-    earlier = table.read()
-    data_summaries = history.summarize(read_history(spark, source))
-    added = table.append(summaries.summary_documents(scores.join(earlier, key, "left_anti"), data_summaries, utc_now()))
-    return added.unionByName(earlier.join(scores, key, "left_semi")).select(
+    documents = summaries.summary_documents(scores, history.summarize(read_history(spark, source)), utc_now())
+    fresh, earlier = (rows.withColumn("text", to_document("document")) for rows in (documents, table.read()))
+    changed = table.upsert(fresh.join(earlier, [*key, "text"], "left_anti"))
+    unchanged = earlier.join(scores, key, "left_semi").join(changed, key, "left_anti")
+    return changed.unionByName(unchanged.drop("text")).select(
         *key,
         "document.best_model_name",
         F.size("document.available_models").alias("n_models"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocast.sources.paths import join_path, literal_glob
+from thermocast.sources.paths import join_path, list_descending, literal_glob
 from thermocast.sources.schemas import INPUT_SCHEMAS
 
 
@@ -50,6 +50,14 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_table_path(source, name))
 
 
+def read_optional_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Like :func:`read_input`, for records that need not exist yet: a missing table has no rows."""
+    if supplied_table(source, name) is None:
+        if not data_folder(source) or not any(list_descending(spark, _table_path(source, name))):
+            return spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
+    return read_input(spark, source, name)
+
+
 def read_checked_input(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
     """Like :func:`read_input`, but fails if the table lacks one of ``columns`` instead of reading it as null."""
     found = supplied_table(source, name)

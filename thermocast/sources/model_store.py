@@ -15,6 +15,9 @@ from thermocast.sources.workspace import output_folder
 # A store numbers its runs from here on, so that they cannot be mistaken for those of the input's run log.
 _LAST_FOREIGN_RUN_ID = 10**15
 
+# A series has one model of each name. Which is the best is worked out when they are read.
+_MODEL_KEY = ["series_id", "model_name"]
+
 # JSON files spell out missing values as null.
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -42,14 +45,14 @@ class ModelStore:
     @cached_property
     def frames(self) -> Table:
         """Each series' history when its models were trained or loaded, ordered by ``row_no``."""
-        schema = "series_id BIGINT, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE"
+        schema = "series_id BIGINT, session_id STRING, row_no BIGINT, month_start DATE, anomaly DOUBLE, co2 DOUBLE"
         return Table(self.spark, self.path("frames"), schema, key=["series_id"])
 
     @cached_property
     def models(self) -> Table:
         """Fitted and loaded models; a superset of the columns of the ``saved_models`` input."""
         schema = f"model_id BIGINT, session_id STRING, saved_at TIMESTAMP_NTZ, {FITTED_MODEL}, trees {TREES}"
-        return Table(self.spark, self.path("models"), schema, key=["series_id"], options=_MODEL_OPTIONS)
+        return Table(self.spark, self.path("models"), schema, key=_MODEL_KEY, options=_MODEL_OPTIONS)
 
     @cached_property
     def test_predictions(self) -> Table:
@@ -59,9 +62,9 @@ class ModelStore:
     @cached_property
     def scores(self) -> Table:
         """Test metrics of each series' models."""
-        schema = """series_id BIGINT, session_id STRING, model_name STRING, is_best BOOLEAN, n_train BIGINT,
+        schema = """series_id BIGINT, session_id STRING, model_name STRING, model_id BIGINT, n_train BIGINT,
             n_test BIGINT, epochs_trained INT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, noise_scale DOUBLE"""
-        return Table(self.spark, self.path("scores"), schema, key=["series_id"])
+        return Table(self.spark, self.path("scores"), schema, key=_MODEL_KEY)
 
     @cached_property
     def summaries(self) -> Table:
@@ -69,7 +72,7 @@ class ModelStore:
         schema = f"""series_id BIGINT, session_id STRING, written_at TIMESTAMP_NTZ, document {SUMMARY_DOCUMENT},
             session STRING"""
         layout = {"file_format": "json", "partition_by": ["session"], "options": _JSON_OPTIONS}
-        return Table(self.spark, self.path("summaries"), schema, **layout)
+        return Table(self.spark, self.path("summaries"), schema, key=["series_id", "session_id"], **layout)
 
     @cached_property
     def runs(self) -> Table:
@@ -89,11 +92,16 @@ class ModelStore:
         layout = {"file_format": "json", "options": _JSON_OPTIONS}
         return Table(self.spark, self.path("markers"), schema, key=["series_id"], **layout)
 
-    def save_models(self, models: DataFrame, label: str = "") -> DataFrame:
-        """Replace the models of every series in ``models``, and return them as stored. Absent columns become null."""
+    @cached_property
+    def last_session(self) -> Table:
+        """One row on the training session that began last, by which a stopped job finds it again."""
+        return Table(self.spark, self.path("last_session"), "session_id STRING, purpose STRING, is_finished BOOLEAN")
+
+    def save_models(self, models: DataFrame, label: str = "", replacing: DataFrame | None = None) -> DataFrame:
+        """Upsert ``models``, and return them as stored. Absent columns become null."""
         present = set(models.columns)
         absent = {part.name: F.lit(None).cast(part.dataType) for part in self.models.schema if part.name not in present}
-        return self.models.upsert(models.withColumns(absent), label)
+        return self.models.upsert(models.withColumns(absent), label, replacing)
 
     def taken_run_ids(self) -> DataFrame:
         """Every ``run_id`` that the run log or the registry mentions, and the last that is left to other logs."""
@@ -104,8 +112,12 @@ class ModelStore:
         """The store's present content as a source for other jobs; any further tables come from ``folder``.
 
         Beside the input tables that training produces, it supplies its frames as the series'
-        ``months``, and the ``model_archive`` of all sessions that versions may refer to.
+        ``months``, and the ``model_archive`` and ``month_archive`` of all sessions.
         """
+        archive = self.models.read_all_changes()
+        winner = "run_tags['session_id'] AS session_id", "run_tags['best_model'] AS model_name"
+        winners = self.runs.read().where("parent_run_id IS NULL").selectExpr("run_id", "series_id", *winner)
+        markers = self.markers.read().withColumn("promoted_at", F.col("promoted_at").cast("timestamp_ntz"))
         documents = self.summaries.read().select(
             F.xxhash64("series_id", "session_id").alias("summary_id"),
             "series_id",
@@ -115,7 +127,10 @@ class ModelStore:
         tables = {
             "months": (self.frames, self.frames.read()),
             "saved_models": (self.models, self.models.read()),
-            "model_archive": (self.models, self.models.read_all_changes()),
+            "month_archive": (self.frames, self.frames.read_all_changes()),
+            "model_archive": (self.models, archive),
+            "run_models": (self.models, archive.hint("merge").join(winners, [*_MODEL_KEY, "session_id"])),
+            "production_markers": (self.markers, markers.drop("summary_id")),
             "test_predictions": (self.test_predictions, self.test_predictions.read()),
             "summary_docs": (self.summaries, documents),
             "training_runs": (self.runs, self.runs.read()),

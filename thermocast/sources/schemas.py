@@ -14,11 +14,15 @@ TREES = "ARRAY<ARRAY<STRUCT<feature: INT, threshold: DOUBLE, lo: INT, hi: INT, l
 PACKED_TREES = "STRUCT<features: BINARY, values: BINARY>"
 
 # A network's flat parameters, with the training statistics that standardise its inputs.
-NETWORK = "STRUCT<architecture: STRING, means: ARRAY<DOUBLE>, scales: ARRAY<DOUBLE>, parameters: ARRAY<FLOAT>>"
+NETWORK = "STRUCT<architecture: STRING, means: ARRAY<DOUBLE>, scales: ARRAY<DOUBLE>, parameters: ARRAY<DOUBLE>>"
+
+# A network as other systems log it: layer by layer, each kernel a list of rows.
+_LOGGED_NETWORK = """input_means ARRAY<DOUBLE>, input_deviations ARRAY<DOUBLE>,
+    layers ARRAY<STRUCT<kernel: ARRAY<ARRAY<DOUBLE>>, bias: ARRAY<DOUBLE>>>"""
 
 # A freshly fitted model, with the months it was scored on.
 FITTED_MODEL = f"""
-    series_id BIGINT, model_name STRING, is_best BOOLEAN, test_rmse DOUBLE, noise_scale DOUBLE,
+    series_id BIGINT, model_name STRING, test_rmse DOUBLE, noise_scale DOUBLE,
     intercept DOUBLE, weights ARRAY<DOUBLE>, packed_trees {PACKED_TREES}, network {NETWORK},
     n_train BIGINT, n_test BIGINT, epochs_trained INT,
     scored ARRAY<STRUCT<month_start: DATE, is_train: BOOLEAN, actual: DOUBLE, prediction: DOUBLE>>"""
@@ -39,6 +43,12 @@ INPUT_SCHEMAS = {
     "saved_models": f"""
         model_id BIGINT, series_id BIGINT, model_name STRING, saved_at TIMESTAMP_NTZ, test_rmse DOUBLE,
         noise_scale DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>, trees {TREES}""",
+    "saved_networks": f"network_id BIGINT, series_id BIGINT, model_name STRING, {_LOGGED_NETWORK}",
+    "run_models": f"""
+        run_id BIGINT, series_id BIGINT, session_id STRING, model_name STRING, test_rmse DOUBLE, noise_scale DOUBLE,
+        intercept DOUBLE, weights ARRAY<DOUBLE>, trees {TREES}, {_LOGGED_NETWORK}""",
+    "production_markers": "series_id BIGINT, best_model_name STRING, rmse DOUBLE, promoted_at TIMESTAMP_NTZ",
+    "forecast_responses": "series_id BIGINT, response_json STRING",
     "test_predictions": """
         series_id BIGINT, session_id STRING, model_name STRING, month_start DATE, actual DOUBLE, prediction DOUBLE""",
     "training_runs": """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.operators import deliveries
-from thermocast.operators.skew import latest
+from thermocast.operators.skew import latest, spread_series
 from thermocast.settings import INPUT_PATHS
 from thermocast.sources.inputs import Source, stream_input
 from thermocast.sources.store import Table
@@ -19,7 +19,7 @@ def _newest(files: DataFrame) -> DataFrame:
 
 
 def _frame(files: DataFrame) -> DataFrame:
-    return deliveries.monthly_frame(files).drop("obs_year", "obs_month")
+    return deliveries.monthly_frame(deliveries.paired_months(spread_series(files))).drop("obs_year", "obs_month")
 
 
 def stream_frame_from_files(
@@ -32,6 +32,6 @@ def stream_frame_from_files(
     """
     out = output_folder(spark, out_dir)
     delivered = stream_input(spark, source, "data_files", pace.files_per_batch)
-    files = Table(spark, f"{out}/newest_files", delivered.schema, key=_FILE_KEY)
+    files = Table(spark, f"{out}/newest_files", delivered.schema, key=_FILE_KEY, clustered=True)
     inputs = delivered.where(F.col("file_path").isin(*INPUT_PATHS))
     return follow_series(inputs, files, pace, combine=_newest, derive=_frame, results_path=f"{out}/live_frame")
