@@ -215,7 +215,7 @@ def run_models(draw):
         elif name in MODEL_NAMES:
             trees = [random_tree(draw, 3) for _ in range(3)]
         else:
-            network = random_network(draw, name)
+            weights, network = [], random_network(draw, name)
         if draw.random() < 0.9:
             rows.append((run_id, series, f"session {run_id % 7}", name, 0.2, 0.1, 0.0, weights, trees, *network))
     return rows

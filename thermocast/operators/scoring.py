@@ -64,14 +64,17 @@ def with_winners_noise(models: DataFrame, model_name: str | None) -> DataFrame:
 
 
 def with_network(models: DataFrame) -> DataFrame:
-    """Turn logged ``layers``, ``input_means`` and ``input_deviations`` into a ``network``; null without layers."""
+    """Make a ``network``, without a linear part, of each model that has logged ``layers`` and scaling statistics."""
     network = """named_struct(
         'architecture', model_name,
         'means', input_means,
         'scales', transform(input_deviations, deviation -> if(deviation = 0, 1D, deviation)),
         'parameters', flatten(transform(layers, layer -> concat(flatten(layer.kernel), layer.bias))))"""
-    converted = models.withColumn("network", F.expr(f"if(size(layers) > 0, {network}, NULL)"))
-    return converted.drop("input_means", "input_deviations", "layers")
+    parts = {
+        name: F.when(F.size("layers") > 0, part).otherwise(F.col(name) if name in models.columns else None)
+        for name, part in {"network": F.expr(network), **no_linear_part()}.items()
+    }
+    return models.withColumns(parts).drop("input_means", "input_deviations", "layers")
 
 
 def _loads(saved: pa.Array) -> pa.Array:

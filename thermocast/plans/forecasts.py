@@ -117,8 +117,7 @@ def forecast_saved_networks(
     """
     networks = read_input(spark, source, "saved_networks")
     can_scale = F.expr("input_means IS NOT NULL AND input_deviations IS NOT NULL")
-    models = scoring.with_network(networks.where(can_scale)).withColumns(scoring.no_linear_part())
-    steps = forecasting.forecast(models, _origins(spark, source), months_ahead)
+    steps = forecasting.forecast(scoring.with_network(networks.where(can_scale)), _origins(spark, source), months_ahead)
     return save_with_rejects(
         steps.select("series_id", "model_name", "step_no", "month_start", "co2", "forecast"),
         networks.where(~can_scale).select("network_id", "series_id", "model_name"),
