@@ -171,12 +171,14 @@ def test_a_failed_gate_fails_a_strict_promotion(spark, odd_dir, job):
 
 
 def test_gating_saved_models_probes_the_best_and_replaces_only_passing_markers(spark, data_dir):
-    markers = {row["series_id"]: (row["best_model_name"], row["rmse"]) for row in input_rows(data_dir, "production_markers")}
+    given = input_rows(data_dir, "production_markers")
+    markers = {row["series_id"]: (row["best_model_name"], row["rmse"]) for row in given}
     probes = {series: slow.forecast(model, past, 5)[-1].forecast for series, past, model in slow.forecastable(data_dir)}
     expected = []
     for series in markers.keys() | slow.saved_models(data_dir).keys():
         best = next(iter(slow.saved_models(data_dir).get(series, {}).values()), {})
-        model, gates = (best.get("model_name"), best.get("test_rmse")), (best.get("test_rmse", 1) <= 0.5, series in probes)
+        model = best.get("model_name"), best.get("test_rmse")
+        gates = best.get("test_rmse", 1) <= 0.5, series in probes
         name, error = model if all(gates) else markers.get(series, (None, None))
         expected.append((series, *model, *gates, probes.get(series), all(gates), name, error if error == error else -1))
     result = release.gate_model_store(spark, data_dir)
@@ -192,7 +194,8 @@ def test_candidates_meet_production_on_the_same_test_months(spark, data_dir):
             if row["stage_name"] == "Production":
                 live[row["series_id"]] = newest[row["series_id"]]
     for series in (series for series in live if live[series] is not newest[series]):
-        (versions, pair), test = zip(live[series], newest[series]), slow.split(slow.histories(data_dir).get(series, ()))[1]
+        versions, pair = zip(live[series], newest[series])
+        _, test = slow.split(slow.histories(data_dir).get(series, ()))
         old, new = (slow.model_errors(model, test)[0] if model and test else None for model in pair)
         if all(pair) and test:
             verdict = "better" if new < old - 1e-9 else "worse" if new > old + 1e-9 else "same"

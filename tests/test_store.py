@@ -107,7 +107,8 @@ def test_a_lookup_pushes_its_values_or_their_range_into_the_scan(table, rows, mo
 
 def test_a_merge_reads_only_the_files_of_its_series(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    months = spark.range(40_000).selectExpr("id % 400 AS id", "add_months(DATE '2000-01-01', id DIV 400) AS day", "1L AS n")
+    day = "add_months(DATE '2000-01-01', id DIV 400) AS day"
+    months = spark.range(40_000).selectExpr("id % 400 AS id", day, "1L AS n")
     table = Table(spark, tmp_path, months.schema, ["id", "day"], clustered=True)
     table.overwrite(months)
 
