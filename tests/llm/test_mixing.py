@@ -64,10 +64,12 @@ def test_a_scarce_class_gives_all_it_has_or_is_repeated(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "web", None, None, 10)] * 2 + [(None, None, "en", 0, 20), (3, "rare", "en", 0, None), (4, "web", "en", 0, -5)]
+    rows = [(1, "web", None, None, 10)] * 2
+    rows += [(None, None, "en", 0, 20), (3, "rare", "en", 0, None), (4, "web", "en", 0, -5)]
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA), "rate", "copies")
     mixed = calibrate_mixture(docs, {"source": {"web": 3, None: 1}}, token_share=0.5).collect()
-    assert Counter((row.doc_id, row.rate) for row in mixed) == {(1, 0.75): 2, (None, 0.25): 1, (3, 0.25): 1, (4, 0.75): 1}
+    rates = Counter((row.doc_id, row.rate) for row in mixed)
+    assert rates == {(1, 0.75): 2, (None, 0.25): 1, (3, 0.25): 1, (4, 0.75): 1}
     assert_clashes_kept(mixed)
     only_web = drawn_rows(calibrate_mixture(docs, {"source": {"web": 1}}, token_share=1))
     assert sorted(row.doc_id for row in only_web.collect()) == [1, 1, 4]

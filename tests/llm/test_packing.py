@@ -87,6 +87,7 @@ def test_no_rows(spark):
 def test_the_job_comes_close_to_the_fewest_sequences_possible(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     placed = packed_documents(spark, sample_dir).collect()
-    assert sorted(row[:5] for row in placed) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 2048))
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 2048)]
+    assert sorted(row[:5] for row in placed) == sorted(expected)
     fills = sequence_fills(placed, 2048)
     assert len(fills) <= sum(fills.values()) / 2048 + 2

@@ -22,7 +22,8 @@ def buckets(text):
 
 def labelled_corpus(spark):
     """Odd rows, and prose of which every fourth text is deliberately turned into shouting for the test."""
-    texts = {key: prose(key, 80).upper().replace(" ", "!! ") if key % 4 == 0 else prose(key, 80) for key in range(100, 300)}
+    texts = {key: prose(key, 80) for key in range(100, 300)}
+    texts |= {key: text.upper().replace(" ", "!! ") for key, text in texts.items() if key % 4 == 0}
     labels = [(key, int(key % 4 > 0)) for key in texts] + [(101, 1), (102, None), (103, 7), (None, 0), (999, 0), (0, 1)]
     return documents(spark, [*odd_documents(), *texts.items()]), spark.createDataFrame(labels, LABELS)
 
@@ -38,6 +39,8 @@ def test_pooling_covers_every_word_of_a_long_text():
     empty, pooled = pool_documents(pa.array(["", text]), vectors)
     members = vectors[buckets(text)].astype(float)
     assert pooled[: 2 * DIMENSIONS] == pytest.approx(np.r_[members.mean(axis=0), members.std(axis=0)], abs=1e-4)
+    likeness = [(members[:-step] * members[step:]).sum() / np.square(members).sum() for step in (1, 2)]
+    assert pooled[-3:] == pytest.approx([*likeness, np.log1p(len(members))], abs=1e-5)
     assert not empty.any()
 
 

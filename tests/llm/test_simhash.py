@@ -94,7 +94,8 @@ def test_a_tree_prunes_most_leaves_and_parts_equidistant_points():
 def test_components_of_chains_and_hubs_over_several_passes(spark):
     links = [(n, n + 1) for n in range(150)] + [(-1, -n) for n in range(2, 100)] + [(500, 501), (501, 500), (600, 600)]
     roots = dict(tuples(connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"), last_links=25)))
-    assert {node: {other for other in roots if roots[other] == roots[node]} for node in roots} == plain_components(links)
+    components = {node: {other for other in roots if roots[other] == roots[node]} for node in roots}
+    assert components == plain_components(links)
 
 
 def test_no_rows(spark):

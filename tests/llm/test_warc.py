@@ -23,8 +23,8 @@ def resource(block):
 
 
 def read_in_ranges(content, split_bytes):
-    archive = Archive(pa.BufferReader(content))
-    return [record for start in range(0, len(content), split_bytes) for record in archive.records(start, start + split_bytes)]
+    archive, starts = Archive(pa.BufferReader(content)), range(0, len(content), split_bytes)
+    return [record for start in starts for record in archive.records(start, start + split_bytes)]
 
 
 @pytest.mark.parametrize("split_bytes", [1, 2, 7, 100, 10**6])
