@@ -39,15 +39,14 @@ def document_shards(spark: SparkSession, folder: str, n_shards: int = 8) -> Data
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, Vocabulary(docs.sparkSession, tokenizer))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+    """Each document's pieces of at most 2048 tokens, with the CRC-32 of their ids."""
+    return token_pieces(docs, Vocabulary(docs.sparkSession, tokenizer)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
-    """The packing of all documents into sequences of at most 2048 tokens."""
-    return packing_manifest(spread_scan(read_table(spark, folder, "documents")), tokenizer)
+    """Where each piece of each document goes in sequences of 2048 tokens, with a checksum in place of its ids."""
+    return pack_pieces(checksummed_pieces(spread_scan(read_table(spark, folder, "documents")), tokenizer).drop("ids"))
 
 
 def flattened_mixture(docs: DataFrame, kept: list[str], tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
