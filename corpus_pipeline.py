@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to the token ids of packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return ``DOCUMENT_COLUMNS``: other columns are dropped, whatever they are named. Texts are
@@ -8,8 +8,9 @@ taken whole, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.llm.jobs import flattened_mixture, packing_manifest, read_table
+from thermocast.llm.jobs import checksummed_pieces, flattened_mixture, read_table
 from thermocast.llm.mixing import drawn_rows
+from thermocast.llm.packing import pack_pieces
 from thermocast.llm.pii import mask_personal_data
 from thermocast.llm.quality import fit_quality_model
 from thermocast.llm.simhash import drop_near_duplicates
@@ -52,8 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated or not, in a sequence of at most 2048 tokens. A null text is empty."""
-    return packing_manifest(docs)
+    """Place every piece of every row, repeated or not, in a sequence of at most 2048 tokens. A null text is empty.
+
+    The pieces keep their token ids, which ``packing.assemble_sequences`` joins into whole sequences.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
