@@ -4,7 +4,7 @@ A shorter forecast is the beginning of a longer one. Each requested model is the
 run once, to the longest horizon asked of it, however many requests name it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.operators.forecasting import with_path
@@ -35,8 +35,14 @@ def resolve(requests: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def requested_paths(resolved: DataFrame, models: DataFrame, starts: DataFrame) -> DataFrame:
-    """One forecast path per requested model, with the distinct ``horizons`` that were asked of it."""
+def requested_paths(
+    resolved: DataFrame, models: DataFrame, starts: DataFrame, noise_seed: int | None = None
+) -> DataFrame:
+    """One forecast path per requested model, with the distinct ``horizons`` that were asked of it.
+
+    A ``noise_seed`` adds noise as wide as the residuals of the series' best model.
+    """
+    winners_noise = F.min_by("noise_scale", F.struct(*BEST_FIRST)).over(Window.partitionBy("series_id"))
     asked = (
         resolved.where("refusal IS NULL")
         .groupBy("series_id")
@@ -45,10 +51,11 @@ def requested_paths(resolved: DataFrame, models: DataFrame, starts: DataFrame) -
     wanted = (
         shuffled(models)
         .join(asked, "series_id")
+        .withColumn("noise_scale", winners_noise)
         .withColumn("horizons", F.expr("filter(asked, request -> request.model_used = model_name).months_used"))
         .where("size(horizons) > 0")
     )
-    paths = with_path(wanted, starts, F.array_max("horizons"))
+    paths = with_path(wanted, starts, F.array_max("horizons"), noise_seed)
     return paths.select("series_id", "model_name", "horizons", "last_month", *CURVE_COLUMNS, "noise", "path")
 
 

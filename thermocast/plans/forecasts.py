@@ -243,18 +243,20 @@ def read_forecast_responses(spark: SparkSession, source: Source, out_dir: str |
     return save_with_rejects(responses.response_rows(parsed), rejects, f"{output_folder(spark, out_dir)}/response_rows")
 
 
-def answer_forecast_requests(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def answer_forecast_requests(
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, noise_seed: int | None = None
+) -> DataFrame:
     """Answer a queue of requests in one batch: refuse bad ones with a reason and forecast the rest.
 
     A request without a horizon gets the longest, and one without a model the series' best. ``outcome``
     is ``bad_horizon``, ``no_state``, ``unknown_model``, ``short_history`` or ``ok``. Writes
     ``answers``, ``refused`` and the monthly rows, ``requested_forecasts``. A request's rows are the
-    first ``months_used`` steps of its series and model.
+    first ``months_used`` steps of its series and model. A ``noise_seed`` adds the noise of ``noisy_forecast``.
     """
     out = output_folder(spark, out_dir)
     models = read_input(spark, source, "saved_models")
     resolved = materialize(requests.resolve(read_input(spark, source, "forecast_requests").distinct(), models))
-    paths = materialize(requests.requested_paths(resolved, models, _origins(spark, source)))
+    paths = materialize(requests.requested_paths(resolved, models, _origins(spark, source), noise_seed))
     months = forecasting.path_steps(paths).drop("noise", "obs_year", "obs_month")
     answers, _ = side_by_side(
         spark,

@@ -17,12 +17,18 @@ _HOUR_SCHEMA = """hour_start TIMESTAMP_NTZ, deployment STRING, route STRING, n_c
 
 
 def stream_forecast_requests(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    noise_seed: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each forecast request once, however often it is delivered.
 
     Answers are appended to ``live_answers``; a bad request is answered with its reason. Histories
-    are reduced to their origins when the job starts, so no batch reads the observations.
+    are reduced to their origins when the job starts, so no batch reads the observations. A
+    ``noise_seed`` adds the noise of ``noisy_forecast``.
     """
     out = output_folder(spark, out_dir)
     models = read_input(spark, source, "saved_models")
@@ -36,7 +42,7 @@ def stream_forecast_requests(
         touched = new.select("series_id").distinct()
         own_models = only_series(models, touched)
         resolved = requests.resolve(new, own_models)
-        paths = requests.requested_paths(resolved, own_models, only_series(starts, touched))
+        paths = requests.requested_paths(resolved, own_models, only_series(starts, touched), noise_seed)
         answered.append(requests.answers(resolved, paths), label)
 
     follow(arriving, received, pace, answer)
