@@ -30,6 +30,12 @@ def list_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly that path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in a folder."""
     file_system, located = _locate(spark, folder)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from thermocast.sources.paths import folder_bytes, join_path, list_descending, literal_glob
+from thermocast.sources.paths import exists, folder_bytes, join_path, list_descending, literal_glob
 from thermocast.sources.workspace import side_by_side
 
 # To keep reads cheap, a table is written out in full again after this many changes. So is a
@@ -46,11 +46,13 @@ class _Write(NamedTuple):
 
 
 def _newest_writes(spark: SparkSession, path: str, label: str = "", finished: bool = True) -> Iterator[_Write]:
-    """A table's writes, the newest first; with a ``label``, only those that carry it."""
-    marker = "/_SUCCESS" if finished else ""
-    for found in list_descending(spark, f"{literal_glob(path)}/*{literal_glob(label)}{marker}"):
-        name = _FOLDER_NAME.fullmatch(found.removesuffix(marker).rpartition("/")[2])
-        if name and label in ("", name[3]):
+    """A table's writes, the newest first; with a ``label``, only those that carry it.
+
+    This takes one listing of the table's folder. Only the writes that are asked for are looked into.
+    """
+    for folder in list_descending(spark, f"{literal_glob(path)}/*{literal_glob(label)}"):
+        name = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])
+        if name and label in ("", name[3]) and (not finished or exists(spark, join_path(folder, "_SUCCESS"))):
             yield _Write(int(name[1]), name[2], name[3] or "")
 
 
