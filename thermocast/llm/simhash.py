@@ -108,10 +108,12 @@ def drop_near_duplicates(
     Null ids come last, and rows that share an id go by a hash of their texts.
     """
     doc_id, text = column(id_col), text_or_empty(text_col)
-    member = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
+    # With a plain key, the texts' one shuffle serves both dropping repeated rows and the join.
+    key = F.concat_ws(":", doc_id, F.xxhash64(text))
+    member = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), key.alias("key"))
     prints = docs.select(member.alias("member"), simhash(text, shingle_words).alias("fingerprint"))
-    leaders = _linked_classes(prints, max_distance, forest).groupBy("root").agg(F.min("first").alias("member"))
-    return unboxed(boxed(docs, member=member).dropDuplicates(["member"]).join(leaders, "member", "semi"))
+    leaders = _linked_classes(prints, max_distance, forest).groupBy("root").agg(F.min("first")["key"].alias("key"))
+    return unboxed(boxed(docs, key=key).dropDuplicates(["key"]).join(leaders, "key", "semi"))
 
 
 def _linked_classes(prints: DataFrame, max_distance: int, forest: Forest) -> DataFrame:
