@@ -30,7 +30,10 @@ def text_runs(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     run_of_text = (np.cumsum(sizes) - sizes) // RUN_BYTES
     cuts = np.flatnonzero(np.diff(run_of_text)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Arrow would keep a run's freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
