@@ -11,7 +11,7 @@ one tree per third, searched with the smaller radius, and what it finds is check
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ SHINGLE_SEED = 42
 MAX_DISTANCE = 4
 
 LEAF_POINTS = 16
+_HASHES_AT_ONCE = 2**14
 
 # The sample that the tops of the trees are grown on: so many fingerprints per shard, within a fixed bound.
 SAMPLE_PER_SHARD = 256
@@ -61,9 +62,12 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     def fingerprint(content: bytes) -> np.ndarray:
         words = content.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.uint32)
+        for start in range(0, len(hashes), _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
 
     def fingerprints(texts: pa.Array) -> pa.Array:
