@@ -59,10 +59,12 @@ def count_tokens(
     spark = docs.sparkSession
     cache = CountCache(spark, output_folder(spark, cache_dir), vocabulary)
     text = text_or_empty(text_col)
+    # The digest is never null. Unless Spark knows that, it computes the digest once more just to test it.
+    digest = F.coalesce(F.unhex(F.sha2(vocabulary.normalized(text), 256)), F.lit(b""))
     digested = docs.select(
         column(id_col).alias("doc_id"),
         F.octet_length(text).cast("bigint").alias("n_bytes"),
-        F.unhex(F.sha2(vocabulary.normalized(text), 256)).alias("content_digest"),
+        digest.alias("content_digest"),
         text.alias("text"),
     )
     keys = materialize(digested.drop("text"))
