@@ -146,29 +146,29 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 def paired_months(files: DataFrame) -> DataFrame:
     """Per series and month, the numbers that its two files give: ``temperatures`` and ``readings``, in line order.
 
-    ``first_row`` counts the pairings of the series' earlier months. One more row per series has no month, and
-    tells the state of its ``files``; see :func:`problems_among`.
+    ``first_row`` counts the pairings of the series' earlier months. One more row per expected file has no
+    month, and tells the state of that ``file``; see :func:`problems_among`.
     """
-    is_dated = "month_start IS NOT NULL"
-    cells = "sort_array(collect_list(struct(line_no, value, file_id)) FILTER (WHERE {}))"
+    cells = f"sort_array(collect_list(struct(line_no, value, file_id, {_IS_TEMPERATURE} AS is_temperature))) AS cells"
+    file_state = "if(value IS NULL, struct(file_path, file_id, has_header), NULL) AS file"
     pairings = F.size("temperatures").cast("bigint") * F.size("readings")
     in_time_order = Window.partitionBy("series_id").orderBy("month_start")
     return (
         _cells(_dated_lines(files))
         .withColumn("month_start", F.when(F.col("value").isNotNull(), first_of_month()))
-        .groupBy("series_id", "month_start")
-        .agg(
-            F.expr(cells.format(f"{is_dated} AND {_IS_TEMPERATURE}")).alias("temperatures"),
-            F.expr(cells.format(f"{is_dated} AND NOT {_IS_TEMPERATURE}")).alias("readings"),
-            F.expr(f"collect_set(struct(file_path, file_id, has_header)) FILTER (WHERE NOT {is_dated}) AS files"),
-        )
+        .groupBy("series_id", "month_start", F.expr(file_state))
+        .agg(F.expr(cells))
+        .withColumn("temperatures", F.filter("cells", lambda cell: cell.is_temperature))
+        .withColumn("readings", F.filter("cells", lambda cell: ~cell.is_temperature))
+        .drop("cells")
         .withColumn("first_row", F.sum(pairings).over(in_time_order) - pairings)
     )
 
 
 def problems_among(months: DataFrame) -> DataFrame:
     """The :func:`file_problems` of the files behind :func:`paired_months`, without reading a text again."""
-    return months.selectExpr("series_id", "inline(files)").selectExpr("series_id", "file_path", "file_id", _PROBLEM)
+    files = months.where("month_start IS NULL").select("series_id", "file.*")
+    return files.selectExpr("series_id", "file_path", "file_id", _PROBLEM)
 
 
 def monthly_frame(months: DataFrame) -> DataFrame:

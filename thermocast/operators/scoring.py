@@ -86,7 +86,8 @@ def checked_models(models: DataFrame) -> DataFrame:
     return models.where(call_once(_loads, "BOOLEAN", model_struct(models)))
 
 
-def _predict(saved: pa.Array, rows: pa.Array) -> pa.Array:
+def predict_months(saved: pa.Array, rows: pa.Array) -> pa.Array:
+    """Inside a task, each saved model's predictions of its list of modelling rows."""
     n_rows = lengths(rows)
 
     def predict(models: Models, block: np.ndarray) -> pa.Array:
@@ -97,7 +98,7 @@ def _predict(saved: pa.Array, rows: pa.Array) -> pa.Array:
 
 def with_predictions(models: DataFrame) -> DataFrame:
     """Add each model's ``predictions`` of the modelling rows in its array ``months``."""
-    return models.withColumn("predictions", call_once(_predict, "ARRAY<DOUBLE>", model_struct(models), "months"))
+    return models.withColumn("predictions", call_once(predict_months, "ARRAY<DOUBLE>", model_struct(models), "months"))
 
 
 def score(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ("model_name",)) -> DataFrame:
