@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A training session runs many small plans; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so generated code need not look for any while it is compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Scheduled jobs run unattended, and serve no web page unless asked to.
     "spark.ui.enabled": "false",
 }
