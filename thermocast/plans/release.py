@@ -263,6 +263,7 @@ def nightly_train_and_promote(
     *,
     session_id: str | None = None,
     candidates: Sequence[str] = CLASSIC_MODELS,
+    share_trees: bool = False,
     registry_name: str = REGISTRY_NAME,
     rmse_limit: float = RMSE_LIMIT,
     time_limit_seconds: float | None = None,
@@ -275,7 +276,7 @@ def nightly_train_and_promote(
     With ``strict``, the job fails after promoting if any series failed a gate.
     """
     store = _store_with_registry(spark, source, out_dir)
-    with resumable_session(store, "nightly_train_and_promote", candidates, session_id) as session:
+    with resumable_session(store, "nightly_train_and_promote", candidates, session_id, share_trees) as session:
         trained = session.train_on_files(read_input(spark, source, "data_files"), registry_name)
 
         tried = forecasting.smoke_test(scoring.best_models(trained.models), forecasting.origins(trained.frames))

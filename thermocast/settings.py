@@ -64,6 +64,9 @@ CANDIDATE_SETTINGS = {
     ),
 }
 
+# No anomaly or CO2 reading is this large. One fill value would spoil a shared model for every series.
+PLAUSIBLE_LIMIT = 1e6
+
 # Forecast horizons, in months.
 MAX_HORIZON = 300
 SHORT_HORIZON = 60

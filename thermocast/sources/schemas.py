@@ -24,7 +24,7 @@ _LOGGED_NETWORK = """input_means ARRAY<DOUBLE>, input_deviations ARRAY<DOUBLE>,
 FITTED_MODEL = f"""
     series_id BIGINT, model_name STRING, test_rmse DOUBLE, noise_scale DOUBLE,
     intercept DOUBLE, weights ARRAY<DOUBLE>, packed_trees {PACKED_TREES}, network {NETWORK},
-    n_train BIGINT, n_test BIGINT, epochs_trained INT,
+    n_train BIGINT, n_test BIGINT, epochs_trained INT, has_shared_trees BOOLEAN,
     scored ARRAY<STRUCT<month_start: DATE, is_train: BOOLEAN, actual: DOUBLE, prediction: DOUBLE>>"""
 
 SUMMARY_DOCUMENT = """STRUCT<
