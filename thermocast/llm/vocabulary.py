@@ -3,7 +3,7 @@
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from importlib.metadata import version
 from pathlib import Path
 
@@ -76,54 +76,79 @@ class Vocabulary:
         # A Python worker keeps a broadcast value from task to task, and with it the encoder.
         shipped = self._shipped.value
         if "encoder" not in shipped:
-            encoder = _load_encoder(self.library, shipped["model"])
-            shipped["encoder"] = _WordMemory(encoder) if self.is_word_local else encoder
+            model = shipped["model"]
+            shipped["encoder"] = _WordMemory(model) if self.is_word_local else _text_encoder(self.library, model)
         return shipped["encoder"](texts)
 
 
 def _is_word_local(config: dict) -> bool:
-    """Whether a text's ids are sure to be those of its words, as ``split_words`` cuts them, in a row."""
+    """Whether a text's ids are sure to be those of its words, as ``split_words`` cuts them, in a row.
+
+    A word of ASCII letters must also reach the tokenizer's model as it is, but for its case.
+    """
 
     def steps(stage: dict | None, members: str) -> list[dict]:
         return stage.get(members, [stage]) if stage else []
 
+    def upsets_words(added_token: dict) -> bool:
+        content = added_token["content"]
+        return added_token["single_word"] or content.isalpha() or bool(set(content) & set(WHITE_SPACE + CLOSING_MARKS))
+
     splitters = steps(config.get("pre_tokenizer"), "pretokenizers")
-    added = config.get("added_tokens") or []
     return (
         all(step in _WORD_LOCAL_NORMALIZERS for step in steps(config.get("normalizer"), "normalizers"))
         and splitters[:1] == [_WORD_SPLITTER]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters[1:])
         and not config["model"].get("dropout")
-        and not any(token["single_word"] or set(token["content"]) & set(WHITE_SPACE + CLOSING_MARKS) for token in added)
+        and not any(map(upsets_words, config.get("added_tokens") or []))
     )
 
 
-def _load_encoder(library: str, model: bytes) -> Encoder:
-    """The library's own encoding, on the one core that a task has."""
-    if library == "sentencepiece":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), _ID_LISTS)
-
+def _load_tokenizer(model: bytes) -> tokenizers.Tokenizer:
+    """A tokenizer that takes texts whole, on the one core that a task has."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
 
-    def ids_of(texts: list[str]) -> Iterable[list[int]]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encoded = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            yield from (encoding.ids for encoding in encoded)
+def _text_ids(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        batch = _strings(texts[start : start + _TEXTS_PER_CALL])
+        yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False))
 
-    return lambda texts: pa.array(ids_of(texts.to_numpy(zero_copy_only=False).tolist()), _ID_LISTS)
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _text_encoder(library: str, model: bytes) -> Encoder:
+    """The library's own encoding of whole texts."""
+    if library == "sentencepiece":
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        return lambda texts: pa.array(processor.encode(_strings(texts), num_threads=1), _ID_LISTS)
+    tokenizer = _load_tokenizer(model)
+    return lambda texts: pa.array(_text_ids(tokenizer, texts), _ID_LISTS)
 
 
 class _WordMemory:
     """Encodes texts word by word, and asks the tokenizer only for the words that it has not met."""
 
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
+    def __init__(self, model: bytes):
+        self._tokenizer = _load_tokenizer(model)
+        normalizer = self._tokenizer.normalizer
+        self._folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._forget()
 
+    def _encode(self, words: pa.Array) -> pa.LargeListArray:
+        """Words of ASCII letters go straight to the model: the steps before it cost twice as much, to no effect."""
+        is_plain, tokenize = pc.ascii_is_alpha(words), self._tokenizer.model.tokenize
+        others = _text_ids(self._tokenizer, words.filter(pc.invert(is_plain)))
+        spelled = zip(_strings(pc.ascii_lower(words) if self._folds_case else words), np.asarray(is_plain).tolist())
+        ids = ([token.id for token in tokenize(word)] if plain else next(others) for word, plain in spelled)
+        return pa.array(ids, _ID_LISTS)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
@@ -137,7 +162,7 @@ class _WordMemory:
         is_new = places < 0
         new_words = distinct.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
-        self._ids = pa.concat_arrays([self._ids, self._encoder(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
