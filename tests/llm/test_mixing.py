@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import assert_clashes_kept, documents, odd_documents, with_clashes
+from tests.llm.corpus import assert_clashes_kept, documents, library_ids, odd_documents, with_clashes
 from thermocast.llm.columns import text_or_empty
 from thermocast.llm.jobs import MIXTURE_COLUMNS, source_mixture
-from thermocast.llm.mixing import calibrate_mixture, drawn_rows, flattened_targets, rake, vocabulary_topic
+from thermocast.llm.mixing import calibrate_mixture, drawn_rows, flattened_targets, rake, text_profile
+from thermocast.llm.vocabulary import Vocabulary
 
 SCHEMA = "doc_id BIGINT, source STRING, lang STRING, topic INT, n_tokens BIGINT"
 TARGETS = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"0": 1, "1": 1}}
@@ -88,8 +89,11 @@ def test_no_rows_and_bad_targets(spark):
         calibrate_mixture(docs, {"source": {"web": -1}})
 
 
-def test_topics_depend_on_the_text_alone(spark):
-    topics = documents(spark, odd_documents()).select("text", vocabulary_topic(text_or_empty("text"))).collect()
+def test_topics_and_token_counts_depend_on_the_text_alone(spark):
+    profile = text_profile(text_or_empty("text"), Vocabulary(spark))
+    profiles = documents(spark, odd_documents()).select("text", profile).collect()
+    assert all(found.n_tokens == len(library_ids(text)) for text, found in profiles)
+    topics = [(text, found.topic) for text, found in profiles]
     assert len(set(topics)) == len(dict(topics))
     assert dict(topics)[None] == dict(topics)["one"] == 0
     assert {0} < set(dict(topics).values()) <= set(range(8))

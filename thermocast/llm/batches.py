@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,13 @@ _BYTE_KINDS = bytes(
 ).ljust(256, bytes([_OTHER]))
 
 
+class Words(NamedTuple):
+    """The words of several texts in a row, and the offsets at which each text's begin and the last one's end."""
+
+    words: pa.DictionaryArray
+    offsets: np.ndarray
+
+
 def text_runs(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of about ``RUN_BYTES``. No text is cut; texts must not be null."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -45,8 +53,8 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
     return call_once(in_runs, result_type, text)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in a row, and the offsets at which each text's words begin and the last one's end."""
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts at ``WHITE_SPACE``, and before ``CLOSING_MARKS`` that follow a letter."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -63,7 +71,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     letters = data.translate(None, WHITE_SPACE.encode())
     word_offsets = np.append(np.flatnonzero(begins[visible]), len(letters))
     words = pa.LargeStringArray.from_buffers(len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(letters))
-    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), bounds)
+    return Words(words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), bounds))
 
 
 def hash_buckets(words: pa.DictionaryArray, n_buckets: int) -> np.ndarray:

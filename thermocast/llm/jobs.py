@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from thermocast.llm.columns import text_or_empty
 from thermocast.llm.dimension_scan import build_inverted_lists
 from thermocast.llm.metric_tree import build_metric_trees, quantized
-from thermocast.llm.mixing import calibrate_mixture, flattened_targets, vocabulary_topic
+from thermocast.llm.mixing import calibrate_mixture, flattened_targets, text_profile
 from thermocast.llm.packing import SEQUENCE_TOKENS, pack_pieces, token_pieces
 from thermocast.llm.pii import find_personal_data
 from thermocast.llm.quality import MIN_SCORE, fit_quality_model, is_held_out
 from thermocast.llm.sharding import assign_shards
 from thermocast.llm.simhash import near_duplicate_groups
-from thermocast.llm.token_counts import count_tokens, token_count
+from thermocast.llm.token_counts import count_tokens
 from thermocast.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary
 from thermocast.llm.warc import archived_pages, read_archives, write_archives
 from thermocast.operators.skew import spread_scan
@@ -51,9 +51,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str = DEFAULT_
 
 def flattened_mixture(docs: DataFrame, kept: list[str], tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
     """The ``kept`` columns, ``topic``, ``n_tokens``, and the draw of a mixture that evens out ``MIXTURE_COLUMNS``."""
-    text = text_or_empty("text")
-    n_tokens = token_count(text, Vocabulary(docs.sparkSession, tokenizer))
-    profiles = materialize(docs.select(*kept, vocabulary_topic(text).alias("topic"), n_tokens.alias("n_tokens")))
+    profile = text_profile(text_or_empty("text"), Vocabulary(docs.sparkSession, tokenizer))
+    profiles = materialize(docs.select(*kept, profile.alias("profile")).select(*kept, "profile.*"))
     return calibrate_mixture(profiles, flattened_targets(profiles, MIXTURE_COLUMNS))
 
 

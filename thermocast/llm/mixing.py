@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from thermocast.llm.batches import hash_buckets, per_text, split_words
 from thermocast.llm.columns import boxed, column, unboxed
+from thermocast.llm.vocabulary import Vocabulary
 from thermocast.settings import SEED
 
 log = logging.getLogger(__name__)
@@ -36,20 +37,23 @@ _MAX_WEIGHT = 1e100
 TOPIC_WORD_BYTES = 6
 
 
-def vocabulary_topic(text: Column, n_topics: int = 8) -> Column:
-    """A stand-in for corpora without topic labels: the hashed share of the vocabulary that a text uses most.
+def text_profile(text: Column, vocabulary: Vocabulary, n_topics: int = 8) -> Column:
+    """A struct of a text's ``topic`` and ``n_tokens``, from one pass over its words. ``text`` must not be null.
 
-    Ties, and so texts without a long word, go to the lowest topic. ``text`` must not be null.
+    The topic is a stand-in for corpora without topic labels: the hashed share of the vocabulary that a text uses
+    most. Ties, and so texts without a long word, go to the lowest topic.
     """
 
-    def topics(texts: pa.Array) -> pa.Array:
-        words, offsets = split_words(texts)
+    def profiles(texts: pa.Array) -> pa.Array:
+        words, offsets = split = split_words(texts)
         is_long = (pc.binary_length(words.dictionary).to_numpy() >= TOPIC_WORD_BYTES)[words.indices.to_numpy()]
         cells = np.repeat(np.arange(len(texts)) * n_topics, np.diff(offsets)) + hash_buckets(words, n_topics)
         votes = np.bincount(cells, is_long, len(texts) * n_topics)
-        return pa.array(votes.reshape(-1, n_topics).argmax(axis=1), pa.int32())
+        topics = pa.array(votes.reshape(-1, n_topics).argmax(axis=1), pa.int32())
+        n_tokens = vocabulary.encode(texts, split).value_lengths().cast(pa.int64())
+        return pa.StructArray.from_arrays([topics, n_tokens], ["topic", "n_tokens"])
 
-    return per_text(topics, "int", text)
+    return per_text(profiles, "STRUCT<topic: INT, n_tokens: BIGINT>", text)
 
 
 def flattened_targets(

@@ -15,7 +15,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.llm.batches import CLOSING_MARKS, WHITE_SPACE, split_words
+from thermocast.llm.batches import CLOSING_MARKS, WHITE_SPACE, Words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -71,14 +71,14 @@ class Vocabulary:
             return text
         return F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " "))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text. To be called inside tasks."""
+    def encode(self, texts: pa.Array, split: Words | None = None) -> pa.LargeListArray:
+        """The ids of each text. To be called inside tasks, with the texts' ``split_words`` if they are at hand."""
         # A Python worker keeps a broadcast value from task to task, and with it the encoder.
         shipped = self._shipped.value
         if "encoder" not in shipped:
             model = shipped["model"]
             shipped["encoder"] = _WordMemory(model) if self.is_word_local else _text_encoder(self.library, model)
-        return shipped["encoder"](texts)
+        return shipped["encoder"]((split or split_words(texts)) if self.is_word_local else texts)
 
 
 def _is_word_local(config: dict) -> bool:
@@ -166,7 +166,6 @@ class _WordMemory:
         self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
-    def __call__(self, texts: pa.Array) -> pa.LargeListArray:
-        words, text_offsets = split_words(texts)
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
+    def __call__(self, split: Words) -> pa.LargeListArray:
+        ids = self._look_up(split.words.dictionary).take(split.words.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
