@@ -100,7 +100,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(_newest_writes(self.spark, self.path))
+        return is_saved(self.spark, self.path)
 
     def has_write(self, label: str) -> bool:
         """Whether the write with this label has finished."""
@@ -235,6 +235,11 @@ def save_with_rejects(rows: DataFrame, rejects: DataFrame, path: str) -> DataFra
     return stored
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at ``path`` has finished."""
+    return any(_newest_writes(spark, join_path(path)))
+
+
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
     """The present rows of the Parquet table that a job or a stream keeps at ``path``."""
     path = join_path(path)
