@@ -5,6 +5,9 @@ All but the last return ``DOCUMENT_COLUMNS``: other columns are dropped, whateve
 taken whole, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,10 @@ from thermocast.llm.pii import mask_personal_data
 from thermocast.llm.quality import fit_quality_model
 from thermocast.llm.simhash import drop_near_duplicates
 from thermocast.operators.skew import spread_scan
-from thermocast.sources.workspace import materialize
+from thermocast.session import get_session
+from thermocast.sources.paths import join_path
+from thermocast.sources.store import is_saved, read_saved, save
+from thermocast.sources.workspace import output_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,9 +75,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    Results lie under their stages' names in ``out_dir``, by default a new folder on shared storage. A stage that
+    has finished there is not run again, so a stopped job continues where it was, and a new corpus needs a new folder.
+    """
+    docs, out_dir = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for name, stage in STAGES:
+        path = join_path(out_dir, name)
+        docs = read_saved(spark, path) if is_saved(spark, path) else save(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print the number of rows that each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--out-dir", required=True, help="folder for the results; finished stages in it are reused")
+    options, spark = parser.parse_args(argv), get_session("thermocast corpus pipeline")
+    run(spark, options.data_dir, options.out_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {read_saved(spark, join_path(options.out_dir, name)).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
