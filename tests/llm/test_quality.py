@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_clashes_kept, documents, odd_documents, prose, table_rows, with_clashes
 from thermocast.llm.batches import hash_buckets, split_words
 from thermocast.llm.jobs import quality_scores
-from thermocast.llm.quality import best_temperature, fit_quality_model, is_held_out
+from thermocast.llm.quality import QualityModel, best_temperature, fit_quality_model, is_held_out
 from thermocast.llm.word_vectors import BUCKETS, DIMENSIONS, learn_word_vectors, pool_documents
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -72,6 +72,13 @@ def test_neither_held_out_labels_nor_partitioning_change_a_score(spark):
     assert first.score(docs).collect() == second.score(docs).collect()
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs, labels = labelled_corpus(spark)
+    model, path = fit_quality_model(docs, labels), str(tmp_path / "model [1]")
+    model.save(spark, path)
+    assert QualityModel.load(spark, path).score(docs).collect() == model.score(docs).collect()
+
+
 def test_without_both_labels_the_score_is_their_share(spark):
     docs = documents(spark, [(1, "some words"), (2, "more words")])
     for labels, score in (([], 0.5), ([(1, 1), (2, 1)], 0.75)):

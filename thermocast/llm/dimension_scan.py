@@ -5,7 +5,7 @@ are stored in blocks of columns. After each block, a hypothesis test abandons th
 distance is significantly above the query's k-th best. The others get their exact cosine on the original vectors.
 """
 
-from copy import copy
+from dataclasses import dataclass, replace
 from math import isqrt
 
 import numpy as np
@@ -75,30 +75,36 @@ def build_inverted_lists(
     centres = _spherical_k_means(points, min(isqrt(n_rows), len(points) // 8 + 1, MAX_REGIONS))
     rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2)).Q
     method = DimensionScan(centres, rotation, _probes_needed(points, centres, target_recall), SIGNIFICANCE)
-    return VectorIndex(vectors, method, cell_rows)
+    return VectorIndex.build(vectors, method, cell_rows)
 
 
 def measure_recall(
     index: VectorIndex, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> float:
     """The share of the queries' true ``k`` nearest that the index finds, against a full scan of all its lists."""
-    exhaustive = copy(index)
-    exhaustive.method = DimensionScan(index.method.centres, index.method.rotation, MAX_REGIONS, np.inf)
+    exhaustive = replace(index, method=replace(index.method, n_probes=MAX_REGIONS, significance=np.inf))
     truth, found = (searched.search(queries, k, id_col, vector_col) for searched in (exhaustive, index))
     matched = truth.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
     return matched.agg(F.coalesce(F.avg(F.col("rank").isNotNull().cast("int")), F.lit(1.0))).first()[0]
 
 
+@dataclass(frozen=True)
 class DimensionScan(SearchMethod):
     """Lays out and scans the pages of inverted lists."""
 
+    centres: np.ndarray
+    rotation: np.ndarray
+    n_probes: int
+    significance: float
+
     page_schema = "cell BIGINT, page INT, list INT, ids ARRAY<BIGINT>, rotated ARRAY<FLOAT>, originals ARRAY<DOUBLE>"
     score_type = "double"
     lowest_score = -2.0
 
-    def __init__(self, centres: np.ndarray, rotation: np.ndarray, n_probes: int, significance: float):
-        self.centres, self.rotation, self.n_probes, self.significance = centres, rotation, n_probes, significance
-        self.width = len(rotation)
+    @property
+    def width(self) -> int:
+        """The number of components of an indexed vector."""
+        return len(self.rotation)
 
     def on_sphere(self, vectors: pa.Array) -> np.ndarray:
         return _unit(as_matrix(vectors, self.width))[:, : self.width]

@@ -9,6 +9,7 @@ pages. An entry has a vector, its distance from the page's parent, and the cover
 """
 
 import heapq
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -69,20 +70,28 @@ def build_metric_trees(
     n_rows, width, reach = vectors.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
     n_pivots = min(REGIONS_PER_CELL * (n_rows // cell_rows + 1), MAX_REGIONS)
     pivots = bounded_sample(vectors, "id", n_pivots, n_rows).toArrow()["vector"]
-    return VectorIndex(vectors, MetricTree(pivots, width or 1, reach or 1.0, page_entries), cell_rows)
+    return VectorIndex.build(vectors, MetricTree.around(pivots, width or 1, reach or 1.0, page_entries), cell_rows)
 
 
+@dataclass(frozen=True)
 class MetricTree(SearchMethod):
     """Bulk-loads and searches the trees of vectors with ``width`` components and norms up to ``reach``."""
 
+    centres: np.ndarray
+    width: int
+    reach: float
+    page_entries: int
+
     page_schema = """cell BIGINT, page INT, ids ARRAY<BIGINT>, vectors ARRAY<BIGINT>,
         parent_distances ARRAY<DOUBLE>, radii ARRAY<DOUBLE>, children ARRAY<BIGINT>"""
     score_type = "bigint"
     lowest_score = -(2**63 - 1)
 
-    def __init__(self, pivots: pa.Array, width: int, reach: float, page_entries: int):
-        self.width, self.reach, self.page_entries = width, reach, page_entries
-        self.centres = self.on_sphere(pivots)
+    @classmethod
+    def around(cls, pivots: pa.Array, width: int, reach: float, page_entries: int) -> "MetricTree":
+        """The trees whose regions lie around the given integer vectors."""
+        without_regions = cls(np.zeros((0, width + 1)), width, reach, page_entries)
+        return replace(without_regions, centres=without_regions.on_sphere(pivots))
 
     def _integers(self, vectors: pa.Array) -> np.ndarray:
         return as_matrix(vectors.cast(pa.list_(pa.int64())), self.width, np.int64)[:, : self.width]

@@ -8,11 +8,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.llm.batches import per_text
 from thermocast.llm.columns import column, text_or_empty
+from thermocast.llm.parameters import load_parameters, save_parameters
 from thermocast.llm.sampling import bounded_sample
 from thermocast.llm.word_vectors import POOLED_PARTS, POOLED_WIDTH, learn_word_vectors, pool_documents
 from thermocast.settings import SEED
@@ -66,6 +67,16 @@ class QualityModel:
     word_vectors: np.ndarray
     network: Network
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora can be held to the same standard."""
+        save_parameters(spark, {"word_vectors": self.word_vectors, **vars(self.network)}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that was saved at ``path``. It gives exactly the same scores."""
+        parameters = load_parameters(spark, path)
+        return cls(parameters.pop("word_vectors"), Network(**parameters))
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1: how likely the whole text is to be labelled good.
 

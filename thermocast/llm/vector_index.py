@@ -12,14 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocast.functions.udf import call_once
 from thermocast.llm.batches import expand_ranges
 from thermocast.llm.cells import search_cells
 from thermocast.llm.columns import column
+from thermocast.llm.parameters import load_parameters, save_parameters
 from thermocast.session import full_parallelism
+from thermocast.sources.paths import join_path, literal_glob
 from thermocast.sources.workspace import materialize
 
 # The centres travel with every task, so their number is bounded. Regions grow instead, and span more cells.
@@ -97,7 +99,7 @@ class Leaders:
 
 
 class SearchMethod(ABC):
-    """The array work of one kind of index. It travels to the tasks, so it holds no DataFrame."""
+    """The array work of one kind of index. It travels to tasks and is saved, so its fields are arrays and numbers."""
 
     centres: np.ndarray
     page_schema: str
@@ -148,10 +150,18 @@ class Layout:
         return keys // self.n_cells, keys % self.n_cells, region_lists
 
 
+@dataclass(frozen=True)
 class VectorIndex:
-    """A table of index pages over all ``vectors``, which are rows of ``id`` and ``vector``, on shared storage."""
+    """A table of index pages on shared storage, and what it takes to bring queries to them."""
+
+    method: SearchMethod
+    layout: Layout
+    pages: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, method: SearchMethod, cell_rows: int = CELL_ROWS) -> "VectorIndex":
+        """Index all ``vectors``, which are rows of ``id`` and ``vector``."""
 
-    def __init__(self, vectors: DataFrame, method: SearchMethod, cell_rows: int = CELL_ROWS):
         def locate(batch: pa.Array) -> pa.Array:
             points = method.on_sphere(batch)
             regions = nearest_centres(points, method.centres)
@@ -171,7 +181,19 @@ class VectorIndex:
         members = located.withColumn("cell", call_once(cells, "bigint", "region", F.xxhash64("id")))
         by_cell = members.repartition(min(layout.n_cells, full_parallelism(vectors.sparkSession)), "cell")
         pages = by_cell.groupBy("cell").applyInArrow(lambda rows: method.build_pages(rows), method.page_schema)
-        self.method, self.layout, self.pages = method, layout, materialize(pages)
+        return cls(method, layout, materialize(pages))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, so that later jobs can search it without building it again."""
+        self.pages.write.parquet(join_path(folder, "pages"))
+        for part in (self.layout, self.method):
+            save_parameters(self.pages.sparkSession, vars(part), join_path(folder, type(part).__name__))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, method_type: type[SearchMethod]) -> "VectorIndex":
+        """The index that was saved in ``folder``. It is an error if another method built it."""
+        parts = [kind(**load_parameters(spark, join_path(folder, kind.__name__))) for kind in (method_type, Layout)]
+        return cls(*parts, spark.read.schema(method_type.page_schema).parquet(join_path(literal_glob(folder), "pages")))
 
     def search(
         self,
