@@ -177,3 +177,10 @@ def test_blocks_cover_every_item_within_the_budget():
     blocks = list(similar_blocks(sizes, 100))
     assert sorted(np.concatenate(blocks)) == list(range(len(sizes)))
     assert all(len(block) == 1 or len(block) * sizes[block].max() <= 100 for block in blocks)
+
+
+def test_weights_of_a_very_long_series_do_not_overflow_the_sums_of_a_tree():
+    [inputs], [target], sizes = series_block(60)
+    order, weight = np.argsort(inputs.T, axis=1, kind="stable"), np.full(60, 10_000)
+    _, fitted = trees._grow(inputs.T, target, weight, order, sizes, max_depth=3)
+    assert fitted == pytest.approx(plain_tree(inputs, target, 3))
