@@ -111,11 +111,16 @@ class _Networks:
         saved = networks.take(self.members)
         self.means = _matrix(saved.field("means"), len(FEATURES), "means")[:, None]
         self.scales = _matrix(saved.field("scales"), len(FEATURES), "scales")[:, None]
-        self.layers = self.net.layers(_matrix(saved.field("parameters"), self.net.n_parameters(), "parameters"))
+        parameters = _matrix(saved.field("parameters"), self.net.n_parameters(), "parameters")
+        self.is_shared = (parameters == parameters[0]).all()
+        self.layers = self.net.layers(parameters[0].copy() if self.is_shared else parameters)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Per member and row, the output for inputs standardised with the training statistics."""
-        return self.net.activations(self.layers, (inputs - self.means) / self.scales)[-1]
+        scores = (inputs - self.means) / self.scales
+        if self.is_shared:
+            return self.net.outputs(self.layers, scores.reshape(-1, len(FEATURES))).reshape(inputs.shape[:2])
+        return self.net.activations(self.layers, scores)[-1]
 
 
 class Models:
