@@ -128,7 +128,8 @@ class Architecture(NamedTuple):
 
         For dropout, the two ReLU layers are multiplied by ``keep``, a (row, unit) array or 1, and by ``gains``.
         """
-        of_layers = self._graph_slopes if self.mixes_inputs else self._filter_slopes
+        of_graph = self._graph_slopes if isinstance(keep[0], np.ndarray) else self._two_channel_slopes
+        of_layers = of_graph if self.mixes_inputs else self._filter_slopes
         slopes = of_layers(layers, inputs, target, keep, gains)
         return np.concatenate([slopes[name] for name in self.shapes()], axis=None)
 
@@ -150,6 +151,17 @@ class Architecture(NamedTuple):
         by_first = slopes["first"][:-1].reshape(*mixing.shape, -1)
         return slopes | {"filters": np.tensordot(mixing, by_first), "mixing": (by_first @ filters).T}
 
+    def _two_channel_slopes(self, layers: Layers, inputs: np.ndarray, target: np.ndarray, keep, gains) -> Layers:
+        """Without dropout, each channel of a graph layer is a multiple of ReLU(x) or ReLU(-x), so two stand for all."""
+        signs = np.array([[1.0], [-1.0]])
+        multiples = np.maximum(signs * layers["filters"], 0)
+        hidden = layers["hidden"].reshape(len(FEATURES), self.n_filters, self.n_hidden)
+        narrow = layers | {"filters": signs.T, "hidden": (multiples @ hidden).reshape(-1, self.n_hidden)}
+        slopes = self._graph_slopes(narrow, inputs, target, keep, gains)
+        by_hidden = slopes["hidden"].reshape(len(FEATURES), len(signs), self.n_hidden)
+        by_filters = ((by_hidden @ hidden.mT).sum(axis=0) * signs * (multiples > 0)).sum(axis=0)
+        return slopes | {"filters": by_filters, "hidden": multiples.T @ by_hidden}
+
 
 ARCHITECTURES = {
     DENSE_NET: Architecture(5, 64, 32, filter_l2=0.01, hidden_l2=0.01, filter_dropout=0.2, hidden_dropout=0.1),
