@@ -11,7 +11,7 @@ from thermocast.plans.reading import read_history, read_run_models
 from thermocast.settings import MAX_HORIZON, RANDOM_FOREST, REGISTRY_NAME, SEED, SHORT_HORIZON
 from thermocast.sources.inputs import Source, read_input, read_optional_input, supplied_table
 from thermocast.sources.store import save, save_with_rejects
-from thermocast.sources.workspace import materialize, output_folder, side_by_side
+from thermocast.sources.workspace import LARGE_ROWS, materialize, output_folder, side_by_side
 
 
 def _chosen_models(spark: SparkSession, source: Source, model_name: str | None) -> DataFrame:
@@ -27,12 +27,22 @@ def _paths_with_past(
     starts = outlooks.origins_with_past(read_history(spark, source))
     return forecasting.with_path(_chosen_models(spark, source, model_name), starts, months_ahead, noise_seed)
 
+# Documents repeat their keys for every month, so a larger export than this is worth compressing.
+MAX_PLAIN_EXPORT_BYTES = 64 << 20
+
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def save_responses(documents: DataFrame, folder: str) -> DataFrame:
-    """Store response documents as the table ``responses``, and as JSON lines in ``response_files``."""
-    stored = save(documents, f"{folder}/responses")
+    """Store response documents as the table ``responses``, and as JSON lines in ``response_files``.
+
+    Those files are gzipped if the documents take more than ``MAX_PLAIN_EXPORT_BYTES`` together.
+    """
+    stored = save(documents, f"{folder}/responses", compression="zstd", **LARGE_ROWS)
+    [n_bytes] = stored.agg(F.sum(F.octet_length("response_json"))).first()
+    options = _FAST_GZIP if (n_bytes or 0) > MAX_PLAIN_EXPORT_BYTES else {}
     line = F.format_string('{"series_id":%s,"response":%s}', "series_id", "response_json")
-    save(stored.select(line.alias("value")), f"{folder}/response_files", file_format="text")
+    save(stored.select(line.alias("value")), f"{folder}/response_files", file_format="text", **options)
     return stored
 
 
