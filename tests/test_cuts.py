@@ -24,3 +24,21 @@ def test_a_cut_wins_by_less_than_single_precision_can_tell(nudge, expected):
     order, target = np.arange(3)[None], np.array([-1, 0, 1 + nudge])
     _, fitted = trees._grow(order * 1.0, target, np.ones(3, int), order, np.array([3]), max_depth=1)
     assert fitted == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("ridge", [0.0, 1e-9, 1.0, 50.0])
+@pytest.mark.parametrize("offset, scale", [(0, 1), (1, 1e-3), (1, 0), (0, 1e-10)])
+@pytest.mark.parametrize("n_rows", [3, 200, 15_000, 40_000])
+def test_screening_keeps_the_best_of_all_cuts(ridge, offset, scale, n_rows):
+    random, n_nodes = np.random.default_rng(0), 1 + 20_000 // n_rows
+    weight = random.integers(3, size=(n_rows, n_nodes))
+    bits, shares = int(weight.sum(axis=0).max()).bit_length(), offset + scale * random.uniform(-1, 1, weight.shape)
+    left = cuts.weighted(shares / n_rows, weight, bits, cuts.n_steps(weight, bits)).cumsum(axis=0)
+    count, mean = cuts.rough_nodes(left[-1], bits, ridge)
+    gains = cuts.rough_gains(left, count, mean, bits, ridge, has_empty_sides=True)
+
+    def best_of(places):
+        return list(cuts.first_best(places, places % n_nodes, left.take(places), left[-1], bits, ridge))
+
+    screened = np.flatnonzero(gains >= cuts.least_to_contend(gains.max(axis=0), mean, ridge))
+    assert best_of(screened) == best_of(np.arange(left.size))
